@@ -61,7 +61,7 @@ def fingerprint(*texts: Column) -> Column:
 def dominant_script(text: Column) -> Column:
     """The writing system with most code points in a text; ties go to the first by name."""
     candidates = [(NO_SCRIPT, F.lit(0))] + [
-        (name, F.length(F.regexp_replace(text, f"[^{ranges}]+", "")))
+        (name, F.length(text) - F.length(F.regexp_replace(text, f"[{ranges}]+", "")))
         for name, ranges in sorted(SCRIPT_RANGES.items())
     ]
     ranked = [

@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from speechlog import schemas
 from speechlog.functions import event
@@ -13,10 +12,10 @@ from speechlog.sources.datasets import read_table
 from speechlog.sources.events import read_events, write_events
 from speechlog.sources.folders import read_event_folder, read_log_lines
 from speechlog.sources.tables import AppendTable, publish
+from speechlog.sources.workspace import materialize
 
 UNDATED = "undated"
 
-_MERGED_EVENT = StructType([*schemas.STORED_EVENT, StructField("source_file", schemas.STRING)])
 _LINE_KEYS = ("log_name", "line_no")
 
 
@@ -33,28 +32,30 @@ def export_events(spark: SparkSession, events: str, output: str) -> DataFrame:
     return read_events(spark, output, "lines")
 
 
-def merge_event_files(spark: SparkSession, events: str, event_folder: str, output: str) -> DataFrame:
-    """Merge newly logged files and stored events into one table that holds each request once.
+def merge_event_files(
+    spark: SparkSession, events: str, event_folder: str, output: str
+) -> DataFrame:
+    """Merge stored events and newly logged files into one table that holds each request once.
 
     Events never change: a stored one wins over any file, and among files the earliest wins. The
-    merge therefore only appends what ``output`` lacks, in a single commit, and history is never
-    rewritten. Unusable files go to ``quarantine`` with a reason.
+    merge therefore only appends what ``output`` lacks, and history is never rewritten. Unusable
+    files go to ``quarantine`` with a reason.
     """
-    files = audits.screen_event_files(read_event_folder(spark, event_folder, keep_empty=True))
+    merged = AppendTable(spark, f"{output}/events", schemas.SOURCED_EVENT)
+    stored = read_table(spark, events, schemas.SOURCED_EVENT)
+    merged.append(merged.unseen(stored, ["request_id"]).distinct())
+
+    listed = read_event_folder(spark, event_folder, keep_empty=True)
+    files = materialize(audits.screen_event_files(listed))
     quarantine = AppendTable(spark, f"{output}/quarantine")
     unusable = files.filter(F.isnotnull("reason")).drop("event")
     quarantine.append(quarantine.unseen(unusable, ["file_name", "modified_at"]))
 
-    stored = read_table(spark, events, schemas.STORED_EVENT)
     logged = files.filter(F.isnull("reason")).select(
         "event.*", F.col("modified_at").alias("arrived_at"), F.col("file_name").alias("source_file")
     )
-    new = first_per_group(logged, ["request_id"], ["arrived_at", "source_file"]).join(
-        stored.select("request_id").distinct(), "request_id", "left_anti"
-    )
-    candidates = stored.distinct().unionByName(new, allowMissingColumns=True)
-    merged = AppendTable(spark, f"{output}/events", _MERGED_EVENT)
-    merged.append(merged.unseen(candidates, ["request_id"]))
+    new = merged.unseen(logged, ["request_id"])
+    merged.append(first_per_group(new, ["request_id"], ["arrived_at", "source_file"]))
     return merged.read()
 
 

@@ -43,7 +43,7 @@ class Publisher:
 
     def unfinished(self, requests: DataFrame) -> DataFrame:
         """Complete what a stopped run left in the journal, and return the requests still open."""
-        for number in self._journal.commits.numbers():
+        for number in sorted(self._journal.commits):
             if number not in self.responses.commits:
                 self._publish(number)
         return self.responses.unseen(requests, [self.key])

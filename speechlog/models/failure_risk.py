@@ -10,21 +10,25 @@ from speechlog import schemas
 from speechlog.functions.audio import is_served
 from speechlog.functions.settings import LANGUAGES
 from speechlog.models import training
-from speechlog.models.training import size_tokens, token
+from speechlog.models.training import size_step, step_tokens, token
 from speechlog.operators.requests import parse_requests
 from speechlog.sources.datasets import read_table
-from speechlog.sources.workspace import materialize
 
 _FEATURES = 65_536
 
 
 def train_risk_model(calls: DataFrame, model: str) -> None:
-    """Learn ``failed`` from raw calls by logistic regression, and save it in ``model``."""
-    examples = parse_requests(calls).select(
-        _tokens().alias("tokens"), F.col("failed").cast("double").alias("label")
+    """Learn ``failed`` from raw calls by logistic regression, and save it in ``model``.
+
+    Calls with equal features are counted first, so the iterations run over a small table.
+    """
+    examples = (
+        parse_requests(calls)
+        .groupBy(_tokens().alias("tokens"), F.col("failed").cast("int").alias("label"))
+        .agg(F.count("*").alias("weight"))
     )
     learner = LogisticRegression(regParam=1e-3, standardization=False, maxIter=50, tol=1e-4)
-    training.train(materialize(examples), CountVectorizer(vocabSize=_FEATURES), learner, 2, model)
+    training.train(examples, CountVectorizer(vocabSize=_FEATURES), learner, 2, model)
 
 
 def predict_risk(calls: DataFrame, model: str) -> DataFrame:
@@ -58,4 +62,4 @@ def _tokens() -> Column:
         token("speakable", text.rlike(r"[\p{L}\p{N}]")),
         token("malformed", F.isnotnull("bad_field")),
     )
-    return F.concat(traits, size_tokens(F.lit("text"), F.length(text), 1))
+    return F.concat(traits, step_tokens(F.lit("text"), size_step(F.length(text))))

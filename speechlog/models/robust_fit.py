@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speechlog.operators.latency import timed_requests
-from speechlog.plans.broadcasting import broadcast_if_small
+from speechlog.plans.broadcasting import lookup_join
 from speechlog.sources.workspace import materialize
 
 _KEYS = ["provider", "language"]
@@ -84,7 +84,7 @@ def _step(points: DataFrame, fits: DataFrame) -> DataFrame:
     }
     state = F.struct("loss", "intercept", "slope", "pull", "inliers", "outliers")
     return (
-        points.join(broadcast_if_small(moves), _KEYS)
+        lookup_join(points, moves, _KEYS, spread_by="y")
         .select("*", F.inline("lines"))
         .withColumn("residual", F.col("y") - F.col("intercept") - F.col("slope") * F.col("x"))
         .groupBy(*_KEYS, "requests", "former_loss", "intercept", "slope")

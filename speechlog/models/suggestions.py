@@ -35,8 +35,10 @@ class Suggester:
     def train(self, events: DataFrame, model: str) -> None:
         """Learn from the events' texts and choices, and save the model in ``model``."""
         label = F.array_position(F.lit(list(self.choices)), F.col(self.field)) - 1
-        examples = events.select(
-            self.features(F.col("text")).alias("tokens"), label.cast("double").alias("label")
+        examples = (
+            events.groupBy("text", label.alias("label"))
+            .agg(F.count("*").alias("weight"))
+            .withColumn("tokens", self.features(F.col("text")))
         )
         vectorizer = CountVectorizer(vocabSize=_FEATURES, minDF=self.min_texts, binary=True)
         training.train(examples, vectorizer, NaiveBayes(), len(self.choices), model)
@@ -50,7 +52,7 @@ class Suggester:
     def backtest(self, spark: SparkSession, events: str, model: str) -> DataFrame:
         """Train on all but the last week, save the model, and score that week with the saved model."""
         table = dated(read_table(spark, events, schemas.EVENT))
-        held_out = event.second() >= training.holdout_start(table, event.second())
+        held_out = F.col("timestamp") >= training.holdout_start(table, event.second())
         usable = table.filter((F.col("text") != "") & F.col(self.field).isin(*self.choices))
         self.train(distinct_events(usable.filter(~held_out), "text", self.field), model)
         last_week = distinct_events(usable.filter(held_out), "text", F.col(self.field).alias("chosen"))

@@ -1,4 +1,8 @@
-"""Predicting how long a request will take before it runs."""
+"""Predicting how long a request will take before it runs.
+
+The model sees a request only as its *kind*: provider, language, size step and hour of day. There
+are few kinds however many requests there are, so features are built and scored per kind.
+"""
 
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
@@ -7,14 +11,17 @@ from pyspark.sql import functions as F
 
 from speechlog import schemas
 from speechlog.functions import clock, event
-from speechlog.functions.numeric import clamp
+from speechlog.functions.numeric import clamp, floor_div
 from speechlog.models import training
-from speechlog.models.training import size_tokens, token
+from speechlog.models.training import size_step, step_tokens, token
 from speechlog.operators.events import dated, distinct_events
+from speechlog.plans.broadcasting import lookup_join
 from speechlog.sources.datasets import read_table
+from speechlog.sources.workspace import materialize
 
 _INPUTS = ("timestamp", "length", "voice_provider", "language_selected")
 _FEATURES = 1_024
+_STEPS_PER_DOUBLING = 3
 _SECONDS_RANGE = (0.001, 1e9)
 
 
@@ -22,24 +29,28 @@ def train_time_model(events: DataFrame, model: str) -> None:
     """Learn the logarithm of the processing time by ridge regression, and save it in ``model``.
 
     Errors in time are proportional, so the logarithm keeps long and stalled requests from
-    dominating. The normal equations are gathered in a single pass instead of by iterating.
+    dominating. Least squares on each kind's weighted mean equals least squares on its events.
     """
-    examples = events.select(_tokens().alias("tokens"), F.log("processing_time").alias("label"))
+    kinds = events.groupBy(_kind()).agg(
+        F.avg(F.log("processing_time")).alias("label"), F.count("*").alias("weight")
+    )
     learner = LinearRegression(solver="normal", regParam=1e-3, standardization=False)
-    training.train(examples, CountVectorizer(vocabSize=_FEATURES), learner, 1, model)
+    vectorizer = CountVectorizer(vocabSize=_FEATURES)
+    training.train(kinds.withColumn("tokens", _tokens()), vectorizer, learner, 1, model)
 
 
 def predict_time(requests: DataFrame, model: str) -> DataFrame:
-    """Add ``predicted_seconds`` to rows with an event's time, length, provider and language."""
-    seconds = F.round(clamp(F.exp("prediction"), _SECONDS_RANGE), 3)
-    scored = training.score(requests, _tokens(), model)
-    return scored.select(*requests.columns, seconds.alias("predicted_seconds"))
+    """Add ``predicted_seconds`` to rows with an event's id, time, length, provider and language."""
+    seconds = F.round(clamp(F.exp("prediction"), _SECONDS_RANGE), 3).alias("predicted_seconds")
+    kinds = training.score(requests.select(_kind()).distinct(), _tokens(), model)
+    predictions = materialize(kinds.select("kind", seconds))
+    return lookup_join(requests.select("*", _kind()), predictions, ["kind"], "request_id").drop("kind")
 
 
 def backtest_time_model(spark: SparkSession, events: str, model: str) -> DataFrame:
     """Train on all but the last week, save the model, and score that week with the saved model."""
     table = dated(read_table(spark, events, schemas.EVENT))
-    held_out = event.second() >= training.holdout_start(table, event.second())
+    held_out = F.col("timestamp") >= training.holdout_start(table, event.second())
     measured = table.filter((F.col("length") > 0) & (F.col("processing_time") > 0))
     requests = distinct_events(measured, *_INPUTS, "processing_time")
     train_time_model(requests.filter(~held_out), model)
@@ -48,10 +59,21 @@ def backtest_time_model(spark: SparkSession, events: str, model: str) -> DataFra
     )
 
 
+def _kind() -> Column:
+    return F.struct(
+        event.provider(),
+        event.language(),
+        size_step(F.col("length"), _STEPS_PER_DOUBLING).alias("size"),
+        clock.hour_of_day(event.second()).alias("hour"),
+    ).alias("kind")
+
+
 def _tokens() -> Column:
-    """Length per provider and, more coarsely, per language; and the hour, which stands for load."""
+    """Size per provider and, more coarsely, per language; and the hour, which stands for load."""
+    kind = F.col("kind")
+    doublings = floor_div(kind["size"], _STEPS_PER_DOUBLING)
     return F.concat(
-        size_tokens(token("provider", event.provider()), F.col("length"), 3),
-        size_tokens(token("language", event.provider(), event.language()), F.col("length"), 1),
-        F.array(token("hour", clock.hour_of_day(event.second()))),
+        step_tokens(token("provider", kind["provider"]), kind["size"]),
+        step_tokens(token("language", kind["provider"], kind["language"]), doublings),
+        F.array(token("hour", kind["hour"])),
     )

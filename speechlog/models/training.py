@@ -1,6 +1,7 @@
 """What the supervised models share: a held-out last week, and saving and scoring."""
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,23 +21,22 @@ def holdout_start(rows: DataFrame, second: Column, days: int = HELD_OUT_DAYS) ->
 
 
 def train(
-    examples: DataFrame,
-    vectorizer: Estimator | Transformer,
-    learner: Estimator,
-    labels: int,
-    folder: str,
+    examples: DataFrame, vectorizer: CountVectorizer, learner: Estimator, labels: int, folder: str
 ) -> None:
     """Fit a model from ``tokens`` to ``label`` and commit it as the newest one in ``folder``.
 
-    One featureless example is added for each label from 0 to below ``labels``. This weak prior
-    keeps every class known, and the model defined, however little there is to learn from.
+    Equal examples come as one row with their number as ``weight``. One featureless example is
+    added for each label from 0 to below ``labels``. This weak prior keeps every class known, and
+    the model defined, however little there is to learn from.
     """
-    prior = examples.sparkSession.range(labels, numPartitions=1).select(
-        F.array(F.lit("")).alias("tokens"), F.col("id").cast("double").alias("label")
-    )
-    stages = [vectorizer.setInputCol("tokens").setOutputCol("features"), learner]
-    model = Pipeline(stages=stages).fit(examples.select("tokens", "label").union(prior))
-    Commits(examples.sparkSession, folder).add(model.save)
+    spark = examples.sparkSession
+    prior = spark.range(labels, numPartitions=1).select(F.array(F.lit("")), "id", F.lit(1))
+    table = examples.select("tokens", F.col("label").cast("double"), "weight").union(prior)
+    stages = [
+        vectorizer.setInputCol("tokens").setOutputCol("features"),
+        learner.setWeightCol("weight"),
+    ]
+    Commits(spark, folder).add(Pipeline(stages=stages).fit(materialize(table)).save)
 
 
 def score(rows: DataFrame, tokens: Column, folder: str) -> DataFrame:
@@ -52,11 +52,15 @@ def token(name: str, *values: Column) -> Column:
     return F.concat_ws("|", F.lit(name), *values)
 
 
-def size_tokens(scope: Column, size: Column, steps_per_doubling: int) -> Column:
-    """One feature for each logarithmic step that a size reaches.
+def size_step(size: Column, steps_per_doubling: int = 1) -> Column:
+    """A size on a logarithmic scale of whole steps from 0."""
+    return F.floor(F.log2(F.greatest(size, F.lit(1))) * steps_per_doubling)
+
+
+def step_tokens(scope: Column, step: Column) -> Column:
+    """One feature for each step up to the given one.
 
     A linear model then learns a curve over sizes, and a size never seen in training inherits what
     was learned about the smaller ones.
     """
-    steps = F.floor(F.log2(F.greatest(size, F.lit(1))) * steps_per_doubling)
-    return F.transform(F.sequence(F.lit(0), steps), lambda step: token("size", scope, step))
+    return F.transform(F.sequence(F.lit(0), step), lambda reached: token("size", scope, reached))

@@ -22,10 +22,14 @@ _ZONE_STEP_MINUTES = 15
 
 
 def screen_event_files(files: DataFrame) -> DataFrame:
-    """Add each file's ``event`` and, if it cannot be merged into the event table, the ``reason``."""
+    """Add each file's ``event``. One that cannot be merged gets a ``reason`` and keeps its text."""
     parsed = F.col("event")
     reason = _file_fault(parsed).when(parsed["request_id"].isNull(), "no_request_id")
-    return with_parsed_event(files, "content").withColumn("reason", reason)
+    return (
+        with_parsed_event(files, "content")
+        .withColumn("reason", reason)
+        .withColumn("content", F.when(F.isnotnull("reason"), F.col("content")))
+    )
 
 
 def audit_event_files(files: DataFrame) -> DataFrame:

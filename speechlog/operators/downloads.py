@@ -1,6 +1,6 @@
 """Requests for audio files: answering them, and what they reveal about use and sharing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from speechlog.functions import clock, event
@@ -9,7 +9,6 @@ from speechlog.operators.events import dated, distinct_events
 from speechlog.operators.outcomes import FILE_NOT_FOUND, NOT_FOUND, OK
 from speechlog.plans.broadcasting import broadcast_if_small
 from speechlog.plans.components import connected_components
-from speechlog.plans.ordered import earlier_max
 from speechlog.plans.salting import salted_join, with_group_summary
 from speechlog.sources.workspace import materialize
 
@@ -40,24 +39,17 @@ def fetch_audio(downloads: DataFrame, clips: DataFrame) -> DataFrame:
 
 def download_conversion(events: DataFrame, downloads: DataFrame) -> DataFrame:
     """Per day and language, how much of the audio made is fetched, how often and how soon."""
-    made = distinct_events(
-        dated(events).filter(F.isnotnull("filename")),
-        event.audio_name(),
-        event.second(),
-        event.language(),
-    )
-    day = clock.utc_date(F.col("second")).alias("day")
-    supply = made.groupBy(day, "language").agg(F.count("*").alias("events"))
-    demand = (
-        _fetched_events(made, downloads)
-        .groupBy(day, "language")
+    made = F.col("owner.second")
+    return (
+        _credit_downloads(_timeline(events, downloads))
+        .groupBy(clock.utc_date(made).alias("day"), "owner.language")
         .agg(
-            F.count("*").alias("fetched_events"),
+            F.sum("events").alias("events"),
+            F.count("first_download").alias("fetched_events"),
             F.sum("downloads").alias("downloads"),
-            F.avg(F.col("first_download") - F.col("second")).alias("avg_wait_seconds"),
+            F.avg(F.col("first_download") - made).alias("avg_wait_seconds"),
         )
     )
-    return supply.join(demand, ["day", "language"], "left").fillna(0, ["fetched_events", "downloads"])
 
 
 def sharing_groups(downloads: DataFrame, clips: DataFrame) -> DataFrame:
@@ -107,32 +99,47 @@ def sharing_groups(downloads: DataFrame, clips: DataFrame) -> DataFrame:
     return groups.select("client_ip", "group_ip", "group_clients", "group_files")
 
 
-def _fetched_events(made: DataFrame, downloads: DataFrame) -> DataFrame:
-    """The events that were downloaded, with their number of downloads and the time of the first.
-
-    Names are reused, so a download belongs to the latest event of its name up to that second.
-    This as-of join merges both inputs into one timeline per name and carries the latest event
-    forward, which stays linear where a range join would pair every event with every download.
-    """
-    requested = downloads.select(
-        "download_id", "name", F.unix_seconds("requested_at").alias("second")
-    ).distinct()
-    timeline = (
-        made.unionByName(requested, allowMissingColumns=True)
+def _timeline(events: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Per name and second: a row for each language's events, and one without for the downloads."""
+    made = dated(events).select("request_id", event.audio_name(), event.second(), event.language())
+    asked = downloads.select("download_id", "name", F.unix_seconds("requested_at").alias("second"))
+    return (
+        made.unionByName(asked, allowMissingColumns=True)
         .filter(F.isnotnull("name"))
-        .groupBy("name", "second")
+        .distinct()
+        .groupBy("name", "second", "language")
         .agg(
-            F.min_by("language", "request_id").alias("language"),
+            F.count("request_id").alias("events"),
+            F.min("request_id").alias("least_id"),
             F.count("download_id").alias("downloads"),
         )
     )
-    made_now = F.when(F.isnotnull("language"), F.struct("second", "language"))
-    day = clock.period_number(F.col("second"), clock.DAY)
+
+
+def _credit_downloads(timeline: DataFrame) -> DataFrame:
+    """Give each event row, as ``owner``, the downloads that came before its name was used again.
+
+    This as-of join carries the latest event forward along the timeline, which stays linear where
+    a range join would pair every event of a name with every download. Each day of a name is
+    settled on its own. Only two rows of it then meet the name's other days: its last event, and
+    the downloads that came before its first.
+    """
+    totals = [F.sum(name).alias(name) for name in ("events", "downloads")]
+    made = F.when(F.col("events") > 0, F.struct("second", "language"))
+    latest = F.last(made, ignorenulls=True)
+    in_day = Window.partitionBy("name", "day").orderBy("second", F.desc_nulls_last("least_id"))
+    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    spells = (
+        timeline.withColumn("day", clock.utc_date(F.col("second")))
+        .withColumns({"owner": latest.over(in_day), "last_owner": latest.over(whole_day)})
+        .withColumn("closed_in", F.when(F.col("owner") != F.col("last_owner"), F.col("day")))
+        .groupBy("name", "day", "closed_in", "owner")
+        .agg(*totals, F.min(F.when(made.isNull(), F.col("second"))).alias("first_download"))
+    )
+    across_days = Window.partitionBy("name", "closed_in").orderBy("day", F.asc_nulls_first("owner"))
     return (
-        earlier_max(timeline, "made_before", made_now, keys=["name"], block=day, order="second")
-        .withColumn("owner", F.coalesce(made_now, "made_before"))
-        .filter((F.col("downloads") > 0) & F.isnotnull("owner"))
-        .groupBy("name", "owner")
-        .agg(F.sum("downloads").alias("downloads"), F.min("second").alias("first_download"))
-        .select("owner.*", "downloads", "first_download")
+        spells.withColumn("owner", F.last("owner", ignorenulls=True).over(across_days))
+        .filter(F.isnotnull("owner"))
+        .groupBy("name", "closed_in", "owner")
+        .agg(*totals, F.min("first_download").alias("first_download"))
     )

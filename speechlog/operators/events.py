@@ -9,6 +9,8 @@ from speechlog.plans.ordered import top_ranked
 
 RECENT_COUNT = 10
 
+_BUCKETS_PER_EVENT = 16
+
 
 def distinct_events(events: DataFrame, *columns: Column | str) -> DataFrame:
     """``request_id`` and the given columns, once per event.
@@ -47,7 +49,14 @@ def recent_events(events: DataFrame, count: int = RECENT_COUNT) -> DataFrame:
     return top_ranked(events, order, count)
 
 
-def recent_distinct_events(events: DataFrame, count: int = RECENT_COUNT) -> DataFrame:
-    """Like `recent_events`, but an event that was stored twice takes only one place."""
-    newest = recent_events(distinct_events(events, "timestamp"), count).drop("timestamp")
-    return events.join(F.broadcast(newest), "request_id").dropDuplicates(["request_id"])
+def newest_stretch(events: DataFrame, count: int = RECENT_COUNT) -> DataFrame:
+    """Narrow a columnar table to a last stretch of time that surely holds its newest events.
+
+    Ids are hashed into buckets, and the newest times of ``count`` buckets belong to ``count``
+    different events, so nothing older can be among the newest. That bound costs a scan of two
+    columns, and lets the scan of whole events skip almost every row group.
+    """
+    bucket = F.pmod(F.xxhash64("request_id"), F.lit(_BUCKETS_PER_EVENT * count))
+    peaks = events.filter(F.col("timestamp") > 0).groupBy(bucket).agg(F.max("timestamp").alias("peak"))
+    newest = peaks.orderBy(F.desc("peak")).take(count)
+    return events if len(newest) < count else events.filter(F.col("timestamp") >= newest[-1].peak)

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from speechlog.functions import audio, clock, event
 from speechlog.functions.numeric import stable_sum
 from speechlog.operators.events import dated, distinct_events
+from speechlog.plans.broadcasting import lookup_join
 from speechlog.plans.quantiles import exact_percentiles
-from speechlog.plans.salting import salted_join
+from speechlog.sources.workspace import materialize
 
 PERCENTILES = {"p50": 50, "p95": 95, "p99": 99}
 ENGINE_OUTCOMES = ("no_reply", "errors", "no_audio", "served")
@@ -22,15 +23,22 @@ def timed_requests(events: DataFrame) -> DataFrame:
 def latency_percentiles(events: DataFrame) -> DataFrame:
     """Exact nearest-rank percentiles and characters per second for each provider and language."""
     keys = ["provider", "language"]
-    requests = timed_requests(events)
-    measured = F.col("length") > 0
-    characters = F.sum(F.when(measured, F.col("length")))
-    seconds = stable_sum(F.when(measured, F.col("processing_time")))
-    totals = requests.groupBy(*keys).agg(
+    has_length = F.col("length") > 0
+    histogram = materialize(
+        timed_requests(events)
+        .groupBy(*keys, "processing_time")
+        .agg(
+            F.count("*").alias("copies"),
+            F.count_if(has_length).alias("measured"),
+            F.sum(F.when(has_length, F.col("length"))).alias("characters"),
+        )
+    )
+    seconds = stable_sum(F.col("processing_time") * F.col("measured"))
+    totals = histogram.groupBy(*keys).agg(
         F.max("processing_time").alias("max_seconds"),
-        F.try_divide(characters, seconds).alias("chars_per_second"),
+        F.try_divide(F.sum("characters"), seconds).alias("chars_per_second"),
     )
-    percentiles = exact_percentiles(requests, keys, "processing_time", PERCENTILES)
+    percentiles = exact_percentiles(histogram, keys, "processing_time", PERCENTILES)
     return percentiles.withColumnRenamed("n", "requests").join(totals, keys)
 
 
@@ -51,21 +59,26 @@ def approx_latency_percentiles(events: DataFrame, accuracy: int = 10_000) -> Dat
 
 
 def slow_requests(events: DataFrame, factor: float = 4.0, min_peers: int = 10) -> DataFrame:
-    """Requests that took over ``factor`` times the median for their provider, language and size."""
+    """Requests that took over ``factor`` times the median for their provider, language and size.
+
+    The medians are few and normally travel to the events, of which only the slow ones move on.
+    """
     keys = ["provider", "language", "length_bucket"]
-    requests = timed_requests(events.filter(F.col("length") > 0)).withColumn(
-        "length_bucket", event.length_bucket()
+    seconds, typical = F.col("processing_time"), F.col("typical_seconds")
+    rows = events.filter((seconds > 0) & (F.col("length") > 0)).select(
+        "request_id", event.provider(), event.language(), event.length_bucket(), seconds
     )
-    norms = (
-        exact_percentiles(requests, keys, "processing_time", {"typical_seconds": 50})
+    histogram = materialize(rows.distinct().groupBy(*keys, seconds).agg(F.count("*").alias("copies")))
+    norms = materialize(
+        exact_percentiles(histogram, keys, "processing_time", {"typical_seconds": 50})
         .withColumnRenamed("n", "peers")
         .filter(F.col("peers") >= min_peers)
     )
-    seconds, typical = F.col("processing_time"), F.col("typical_seconds")
     return (
-        salted_join(requests, norms, keys, "request_id")
+        lookup_join(rows, norms, keys, "request_id")
         .filter(seconds > factor * typical)
         .select("request_id", seconds, "peers", typical, (seconds / typical).alias("slowdown"))
+        .distinct()
     )
 
 

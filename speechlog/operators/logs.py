@@ -13,8 +13,8 @@ from speechlog.functions import json_text
 from speechlog.functions.numeric import floor_div, round_metric
 from speechlog.functions.settings import or_default
 from speechlog.functions.text import is_blank, text_preview
+from speechlog.plans.broadcasting import lookup_join
 from speechlog.plans.ordered import running_sum, top_per_group
-from speechlog.plans.salting import salted_join
 from speechlog.sources.events import with_parsed_event
 
 TAIL_LENGTH = 10
@@ -35,8 +35,8 @@ def rejected_logs(lines: DataFrame) -> DataFrame:
 def log_events(
     lines: DataFrame, rejected: DataFrame, schema: StructType = schemas.EVENT
 ) -> DataFrame:
-    """The events of all logs but the ``rejected`` ones, with their ``position`` in the log from 1."""
-    sound = salted_join(_entries(lines), rejected, ["log_name"], "line_no", "left_anti")
+    """The events of all logs but the ``rejected`` ones, with their ``position`` from 1."""
+    sound = lookup_join(_entries(lines), rejected, ["log_name"], "line_no", "left_anti")
     block = floor_div(F.col("line_no"), _LINES_PER_BLOCK)
     numbered = running_sum(
         sound, "position", F.lit(1), keys=["log_name"], block=block, order=["line_no"]

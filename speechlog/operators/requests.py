@@ -29,8 +29,8 @@ _BODY = schemas.record(
     volume=schemas.VARIANT,
 )
 _CONTROLS = ("speed", "pitch", "volume")
-_DECIMAL_TEXT = r"\A\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*\z"
-_INTEGER_TEXT = r"\A\s*[+-]?\d++\s*\z"
+_DECIMAL_OR_BOOLEAN = r"\A\s*([+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?|true|false)\s*\z"
+_INTEGER = r"\A\s*[+-]?\d++\s*\z"
 
 
 @dataclass(frozen=True)
@@ -188,23 +188,20 @@ def _text(value: Column) -> Column:
     return F.when(unset, "").otherwise(json_text.string_value(value))
 
 
-def _spells_number(value: Column, pattern: str) -> Column:
-    numeric = json_text.json_type(value).isin("number", "boolean")
-    return numeric | json_text.string_value(value).rlike(pattern)
-
-
 def _factor(value: Column) -> Column:
-    """A speed or pitch; null marks a fault."""
+    """A speed or pitch; null marks a fault. The cast alone would also take ``NaN`` and ``1d``."""
+    plain = F.try_variant_get(value, "$", "string").rlike(_DECIMAL_OR_BOOLEAN)
     number = F.try_variant_get(value, "$", "double")
-    return F.when(value.isNull(), settings.DEFAULT_FACTOR).when(
-        _spells_number(value, _DECIMAL_TEXT), number
-    )
+    return F.when(value.isNull(), settings.DEFAULT_FACTOR).when(plain, number)
 
 
 def _volume(value: Column) -> Column:
     """A volume, truncated and saturating at 64 bits; null marks a fault."""
-    saturated = F.when(F.try_variant_get(value, "$", "double") < 0, -(2**63)).otherwise(2**63 - 1)
-    number = F.coalesce(F.try_variant_get(value, "$", "bigint"), saturated)
-    return F.when(value.isNull(), settings.DEFAULT_VOLUME).when(
-        _spells_number(value, _INTEGER_TEXT), number
+    is_number = json_text.json_type(value) == "number"
+    spells_integer = json_text.string_value(value).rlike(_INTEGER)
+    bound = F.when(F.try_variant_get(value, "$", "double") < 0, -(2**63)).otherwise(2**63 - 1)
+    return F.coalesce(
+        F.when(value.isNull(), settings.DEFAULT_VOLUME),
+        F.try_variant_get(value, "$", "bigint"),
+        F.when(is_number | spells_integer, bound),
     )

@@ -13,7 +13,7 @@ from speechlog.functions import clock, event
 from speechlog.functions.numeric import round_metric, stable_sum
 from speechlog.functions.settings import breakdown_label, or_default
 from speechlog.functions.text import non_empty, text_preview
-from speechlog.operators.events import recent_events
+from speechlog.operators.events import newest_stretch, recent_events
 
 SUMMARY = "summary"
 BREAKDOWNS = ("voice", "emotion", "language")
@@ -145,7 +145,7 @@ def activity_feed(events: DataFrame, count: int = 5) -> DataFrame:
         return or_default(non_empty(F.col(field)), "N/A")
 
     total = events.agg(F.count("*")).scalar()
-    return recent_events(events, count).select(
+    return recent_events(newest_stretch(events, count), count).select(
         (total - F.col("rank") + 1).alias("number"),
         "request_id",
         text_preview(F.col("text")).alias("preview"),

@@ -10,6 +10,7 @@ from speechlog.functions.numeric import clamp, floor_div
 from speechlog.functions.settings import or_default
 from speechlog.operators.events import dated, distinct_events
 from speechlog.plans.ordered import earlier_max
+from speechlog.sources.workspace import materialize
 
 HOURS_PER_DAY = 24
 DAYS_PER_WEEK = 7
@@ -24,9 +25,10 @@ _TICKS_PER_SECOND = 2 * clock.MICROS_PER_SECOND
 
 
 def hourly_counts(events: DataFrame) -> DataFrame:
-    """Distinct events per ``hour`` since the epoch; hours without any are absent."""
+    """Distinct events per ``hour`` since the epoch, computed once; empty hours are absent."""
     hour = clock.period_number(event.second(), clock.HOUR).alias("hour")
-    return distinct_events(dated(events), hour).groupBy("hour").agg(F.count("*").alias("requests"))
+    by_hour = distinct_events(dated(events), hour).groupBy("hour")
+    return materialize(by_hour.agg(F.count("*").alias("requests")))
 
 
 def fill_hours(counts: DataFrame, first: Column, last: Column) -> DataFrame:

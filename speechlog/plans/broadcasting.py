@@ -1,21 +1,39 @@
-"""Broadcasting behind a measured size."""
+"""Broadcasting behind a measured size, with another way beyond it.
+
+Adaptive execution makes the same choice, but only after it has shuffled the large side too.
+Measuring first spares that shuffle. The measured side is computed twice, so it should be cheap.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from speechlog.plans.salting import salted_join
+
 BROADCAST_LIMIT_BYTES = 32 * 1_048_576
-_BYTES_PER_FIELD = 16
 
+_BYTES_PER_FIELD = 16
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark ``rows`` for broadcast if they measure at most ``limit_bytes``; else they are shuffled.
 
-    Adaptive execution makes the same choice, but only after it has shuffled the other side too.
-    Measuring first pays off when that side is heavy, as audio is. ``rows`` are computed twice.
-    """
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows, measured as text with some overhead per field, are within the limit."""
     row_bytes = sum(
         F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) + _BYTES_PER_FIELD
         for name in rows.columns
     )
-    total = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(rows) if total <= limit_bytes else rows
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark rows for broadcast if they fit; otherwise a join shuffles them as usual."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows with popular keys to one row per key: by broadcast if that fits, else salted."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, spread_by, how)

@@ -14,7 +14,7 @@ from speechlog.sources.workspace import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """A ``component`` label for each ``node`` that the undirected links ``(a, b)`` tie to another.
 
-    Neighbourhoods are reduced by aggregation, never collected. Every join is between checkpointed
+    Neighbourhoods are reduced by aggregation, never collected. Every join is between written
     tables, the shape in which adaptive execution splits the partition of a hub.
     """
     remaining = materialize(_simplified(links))

@@ -10,19 +10,16 @@ _BANDS_PER_DOUBLING = 256
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
+    histogram: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:
     """Per group, its size ``n`` and one nearest-rank percentile for each entry of ``percents``.
 
-    Spark's ``percentile`` gathers a group's values in one task. Here a histogram over narrow bands
-    first tells which band holds each wanted position, and only the distinct values of those bands
-    are ordered. Keys must not be null, and values must be positive.
+    ``histogram`` has the number of ``copies`` of each group's distinct values, and is read twice.
+    Spark's ``percentile`` would gather a group's values in one task. Here the sizes of narrow bands
+    first tell which band holds each wanted position, and only the values of those bands are
+    ordered. Keys must not be null, and values must be positive.
     """
-    counts = (
-        rows.groupBy(*keys, value)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("band", F.floor(F.log2(value) * _BANDS_PER_DOUBLING))
-    )
+    counts = histogram.withColumn("band", F.floor(F.log2(value) * _BANDS_PER_DOUBLING))
     positions = {name: F.ceil(F.col("n") * percent / 100) for name, percent in percents.items()}
 
     group = Window.partitionBy(*keys)

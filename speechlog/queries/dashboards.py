@@ -34,7 +34,7 @@ def request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten newest rows of the event table, whole and ranked."""
-    return events.recent_events(load(spark, data_dir, "speech_events"))
+    return events.recent_events(events.newest_stretch(load(spark, data_dir, "speech_events")))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

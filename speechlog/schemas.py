@@ -69,6 +69,7 @@ STREAMED_EVENT = event_fields(
 )
 MINIMAL_EVENT = event_fields("timestamp", "text", "length", "filename")
 STORED_EVENT = T.StructType([*EVENT, T.StructField("arrived_at", INSTANT)])
+SOURCED_EVENT = T.StructType([*STORED_EVENT, T.StructField("source_file", STRING)])
 
 EVENT_FILE = record(file_name=STRING, modified_at=INSTANT, content=STRING)
 LOG_LINE = record(log_name=STRING, line_no=LONG, line=STRING)

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs. No result depends on them."""
+"""The Spark session for the command line and for tests. Jobs work in any other session too."""
 
 from collections.abc import Mapping
 
@@ -8,12 +8,16 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python call site of every column costs more than planning a small query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The active session or a new one. Without ``master``, that of ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("speechlog").config(map={**_DEFAULTS, **(settings or {})})
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """The active session as it is, or a new one. Without ``master``, ``spark-submit`` decides."""
+    if (active := SparkSession.getActiveSession()) is not None:
+        return active
+    builder = SparkSession.builder.appName("speechlog").config(map=_DEFAULTS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

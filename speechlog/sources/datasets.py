@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from speechlog import schemas
+from speechlog.sources import filesystem
+
+SNAPSHOT = "snapshot"
 
 
 def location(data_dir: str, table: str) -> str:
@@ -13,8 +16,14 @@ def location(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A Parquet file or folder under a declared schema, without partition columns beyond it."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    """A Parquet file or folder under a declared schema.
+
+    Of a folder that a job replaces on each run, only the newest snapshot is read. One job's output
+    can therefore be named as the next one's input.
+    """
+    newest = max(filesystem.numbered_children(spark, path, SNAPSHOT), default=None)
+    current = path if newest is None else f"{path}/{SNAPSHOT}={newest}"
+    return spark.read.schema(schema).parquet(current).select(*schema.names)
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -21,10 +21,11 @@ _EVENT_WITH_RAW_ID = StructType([StructField("request_id", schemas.VARIANT), *sc
 def read_events(
     spark: SparkSession, path: str, layout: Layout = "file", schema: StructType = schemas.EVENT
 ) -> DataFrame:
-    """The events at ``path``; none if it is missing or empty. Unreadable JSON is skipped.
+    """The events at ``path``; none if it is missing or empty.
 
-    ``file`` is the service's own folder of one event per file, and adds ``file_name``. ``lines``
-    and ``parquet`` are the stores that `write_events` and the intake jobs fill.
+    ``file`` is the service's own folder of one event per file: it adds ``file_name`` and skips
+    unreadable files. ``lines`` and ``parquet`` are the stores that `write_events` and the intake
+    jobs fill. Those never hold half-written files, so damage in them fails the read.
     """
     if layout == "file":
         return parse_event_files(read_event_folder(spark, path), schema)
@@ -34,12 +35,7 @@ def read_events(
         return no_rows(spark, schema)
     if layout == "parquet":
         return read_table(spark, path, schema)
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    return (
-        lines.filter(json_text.is_json_object(F.col("value")))
-        .select(json_text.once(json_text.object_fields(F.col("value"), schema)).alias("event"))
-        .select("event.*")
-    )
+    return spark.read.json(path, schema, mode="FAILFAST", recursiveFileLookup=True)
 
 
 def write_events(events: DataFrame, path: str, file_format: str = "json") -> None:

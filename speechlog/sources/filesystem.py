@@ -12,19 +12,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if it is missing."""
-    return [status.getPath().getName() for status in _listing(spark, folder)]
+def numbered_children(spark: SparkSession, folder: str, label: str) -> Iterator[int]:
+    """The numbers of a folder's ``<label>=<number>`` entries, in no order; none if it is missing."""
+    filesystem, location = _resolve(spark, folder)
+    if filesystem.exists(location):
+        labelled = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(f"{label}=*")
+        for status in filesystem.listStatus(location, labelled):
+            yield int(status.getPath().getName().removeprefix(f"{label}="))
 
 
-def empty_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
-    """Name and modification time, in epoch milliseconds, of the visible zero-byte files at a path."""
-    found = (
-        (status.getPath().getName(), status.getModificationTime())
-        for status in _listing(spark, path)
-        if status.getLen() == 0 and status.isFile()
-    )
-    return [(name, modified) for name, modified in found if not name.startswith(("_", "."))]
+def empty_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """The visible zero-byte files at a path: name, and modification time in epoch milliseconds."""
+    filesystem, location = _resolve(spark, path)
+    statuses = filesystem.listStatusIterator(location)
+    while statuses.hasNext():
+        status = statuses.next()
+        if status.getLen() == 0 and status.isFile():
+            name = status.getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name, status.getModificationTime()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -55,14 +61,6 @@ class OwnedFolder:
         self._filesystem.delete(self._location, True)
 
 
-def _listing(spark: SparkSession, path: str) -> Iterator[JavaObject]:
-    filesystem, location = _resolve(spark, path)
-    if filesystem.exists(location):
-        statuses = filesystem.listStatusIterator(location)
-        while statuses.hasNext():
-            yield statuses.next()
-
-
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -124,5 +124,6 @@ def _text_file_columns() -> list[Column]:
 
 
 def _empty_files(spark: SparkSession, path: str) -> DataFrame:
-    listed = spark.createDataFrame(filesystem.empty_files(spark, path), "name string, millis long")
+    found = list(filesystem.empty_files(spark, path))
+    listed = spark.createDataFrame(found, "name string, millis long")
     return listed.select("name", F.timestamp_millis("millis").alias("modified_at"))

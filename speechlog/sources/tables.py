@@ -1,20 +1,21 @@
 """Output tables that a stopped or repeated job cannot damage.
 
-Each write lands in a hidden draft folder and becomes visible by one rename to ``commit=<number>``.
+Each write lands in a hidden draft folder and becomes visible by one rename to a numbered folder.
 Readers therefore see all of a write or none of it, and writing a number again changes nothing,
 which is what makes a replayed micro-batch or load harmless. A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from speechlog import schemas
+from speechlog.plans.broadcasting import broadcast_if_small
 from speechlog.sources import filesystem
-from speechlog.sources.datasets import no_rows
+from speechlog.sources.datasets import SNAPSHOT, no_rows
 
 COMMIT = "commit"
 
@@ -23,44 +24,45 @@ KEPT_SNAPSHOTS = 10
 
 
 class Commits:
-    """A folder of numbered subfolders, each of which appeared complete and at once."""
+    """A folder of ``<label>=<number>`` subfolders, each of which appeared complete and at once."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, label: str = COMMIT) -> None:
         self.spark = spark
         self.path = path
+        self.label = label
         self._owned: dict[int, filesystem.OwnedFolder] = {}
 
     def __contains__(self, number: int) -> bool:
         return filesystem.exists(self.spark, self.folder(number))
 
+    def __iter__(self) -> Iterator[int]:
+        return filesystem.numbered_children(self.spark, self.path, self.label)
+
+    def __bool__(self) -> bool:
+        return any(True for _ in self)
+
     def folder(self, number: int) -> str:
         """Where a commit lies."""
-        return f"{self.path}/{COMMIT}={number}"
-
-    def numbers(self) -> list[int]:
-        """The commits so far, oldest first."""
-        names = (name.partition("=") for name in filesystem.child_names(self.spark, self.path))
-        return sorted(int(number) for label, _, number in names if label == COMMIT)
+        return f"{self.path}/{self.label}={number}"
 
     def latest(self) -> int | None:
         """The newest commit, if there is one."""
-        return max(self.numbers(), default=None)
+        return max(self, default=None)
 
     def next_number(self) -> int:
         """The number after the newest commit."""
-        return max(self.numbers(), default=-1) + 1
+        return max(self, default=-1) + 1
 
-    def add(self, write: Callable[[str], None], number: int | None = None) -> int:
-        """Have ``write`` fill a new folder and commit it, unless ``number`` is committed already."""
+    def add(self, write: Callable[[str], None], number: int | None = None) -> None:
+        """Have ``write`` fill a new folder and commit it, unless ``number`` is there already."""
         number = self.next_number() if number is None else number
         if number not in self:
             draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
             write(draft)
             self._owned[number] = filesystem.OwnedFolder(self.spark, draft, self.folder(number))
-        return number
 
     def release(self, keep: int) -> None:
-        """Remove all but the last ``keep`` commits that this object made. Others' are never touched."""
+        """Remove all but the last ``keep`` of the commits that this very object made."""
         for number in sorted(self._owned, reverse=True)[keep:]:
             self._owned.pop(number).remove()
 
@@ -68,6 +70,8 @@ class Commits:
 class _CommittedTable:
     """Rows in committed folders. Without a ``schema``, that of the written rows is used."""
 
+    _LABEL = COMMIT
+
     def __init__(
         self,
         spark: SparkSession,
@@ -79,59 +83,68 @@ class _CommittedTable:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.commits = Commits(spark, path)
+        self.commits = Commits(spark, path, self._LABEL)
         self._file_format = file_format
         self._partition_by = list(partition_by)
 
     def read_commits(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of some commits, each with its ``commit`` number."""
+        return self._load([self.commits.folder(number) for number in numbers])
+
+    def _load(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.format(self._file_format).option("basePath", self.path)
-        folders = [self.commits.folder(number) for number in numbers]
-        if self.schema is None:
-            if not folders:
-                raise FileNotFoundError(f"nothing has been written to {self.path}")
-            return reader.load(folders)
-        schema = StructType([*self.schema, StructField(COMMIT, schemas.LONG)])
-        if not folders:
-            return no_rows(self.spark, schema)
-        return reader.schema(schema).load(folders).select(*schema.names)
-
-    def _write(self, rows: DataFrame, number: int | None) -> int:
+        if self.schema is not None:
+            schema = StructType([*self.schema, StructField(self._LABEL, schemas.LONG)])
+            rows = reader.schema(schema).load(folders) if folders else no_rows(self.spark, schema)
+        elif folders:
+            rows = reader.load(folders)
+        else:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        return rows.withColumnRenamed(self._LABEL, COMMIT)
+
+    def _write(self, rows: DataFrame, number: int | None) -> None:
         self.schema = self.schema or rows.schema
         writer = rows.write.format(self._file_format).partitionBy(*self._partition_by)
-        return self.commits.add(writer.save, number)
+        self.commits.add(writer.save, number)
 
 
 class AppendTable(_CommittedTable):
     """A table that only grows. Any Spark batch or stream reader can read its folder directly."""
 
-    def append(self, rows: DataFrame, number: int | None = None) -> int:
+    def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add rows as commit ``number``, by default the next one."""
-        return self._write(rows, number)
+        self._write(rows, number)
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose keys the table does not hold yet."""
-        if self.commits.latest() is None:
+        """The rows whose keys the table does not hold yet.
+
+        Their keys are sent to the table if they are few enough, so that a small increment scans
+        the table's key columns but does not shuffle them.
+        """
+        if not self.commits:
             return rows
-        return rows.join(self.read().select(*keys), list(keys), "left_anti").select(*rows.columns)
+        offered = broadcast_if_small(rows.select(*keys).distinct())
+        known = self.read().select(*keys).join(offered, list(keys), "left_semi")
+        return rows.join(known, list(keys), "left_anti").select(*rows.columns)
 
     def read(self) -> DataFrame:
         """Every row committed so far."""
-        return self.read_commits(self.commits.numbers()).drop(COMMIT)
+        return self._load([self.path] if self.commits else []).drop(COMMIT)
 
 
 class SnapshotTable(_CommittedTable):
     """A table that each write replaces whole. The former rows stay readable until it succeeds."""
 
-    def replace(self, rows: DataFrame, number: int | None = None) -> int:
+    _LABEL = SNAPSHOT
+
+    def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Make ``rows`` the table's content, as commit ``number`` or by default the next one."""
-        number = self._write(rows, number)
+        self._write(rows, number)
         self.commits.release(keep=KEPT_SNAPSHOTS)
-        return number
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.read_commits(self.commits.numbers()[-1:]).drop(COMMIT)
+        return self.read_commits(sorted(self.commits)[-1:]).drop(COMMIT)
 
 
 class KeyedTable:
@@ -177,8 +190,8 @@ class KeyedTable:
         return versions.groupBy(*self.keys).agg(*newest).select(*self._columns)
 
     def _pieces(self) -> tuple[list[int], list[int]]:
-        base = self._base.commits.numbers()[-1:]
-        return base, [number for number in self.commits.numbers() if not base or number > base[0]]
+        base = sorted(self._base.commits)[-1:]
+        return base, [number for number in sorted(self.commits) if not base or number > base[0]]
 
 
 def publish(

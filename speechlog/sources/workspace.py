@@ -29,8 +29,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage with a checkpoint in the shared folder."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    """Compute rows once and cut their lineage by writing them as a table in the shared folder.
+
+    Unlike a checkpoint, a table tells the optimiser its true size. A checkpoint inherits the
+    estimate of its plan, which in a loop of joins grows until planning itself takes minutes.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "table")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -61,7 +61,7 @@ def start_client_sessions(
     closed = AppendTable(spark, f"{output}/sessions", describe(sessions).schema)
 
     def result() -> DataFrame:
-        if closed.commits.latest() is None:
+        if not closed.commits:
             return closed.read()
         state = spark.read.format("statestore").load(checkpoint_folder(output, "sessions"))
         return closed.read().union(describe(state.select("value.*")))
@@ -103,7 +103,7 @@ def start_reply_matching(
     outcomes = AppendTable(spark, f"{output}/outcomes", settled.schema)
 
     def result() -> DataFrame:
-        if outcomes.commits.latest() is None:
+        if not outcomes.commits:
             return outcomes.read()
         state = spark.read.format("statestore").option("joinSide", "left")
         held = state.load(checkpoint_folder(output, "outcomes")).select("value.call_id")
@@ -119,7 +119,7 @@ def start_rate_alerts(
 ) -> StreamJob:
     """Keep one row in ``alerts`` for each client and minute with more than ``limit`` distinct calls.
 
-    Calls may come in any order, so the moment of exceeding can still move forward in time. Each
+    Calls may come in any order, so the moment of exceeding can still become earlier. Each
     minute therefore keeps its count and its ``limit + 1`` earliest calls, however many there are.
     """
     spark, keys = calls.sparkSession, list(_CLIENT_MINUTE)

@@ -10,15 +10,12 @@ from speechlog.functions.text import is_blank
 from speechlog.jobs.synthesis import KEY, queue_publisher, speak
 from speechlog.operators.outcomes import QUEUE, Service
 from speechlog.operators.synthesis import prepare_hosted
-from speechlog.plans.broadcasting import broadcast_if_small
 from speechlog.plans.ordered import first_per_group
 from speechlog.sources.datasets import no_rows
 from speechlog.sources.events import with_parsed_event
 from speechlog.sources.tables import AppendTable
 from speechlog.streaming.runner import QuerySpec, RunOptions, StreamJob, cached, once_per_batch
 
-_LANDED_EVENT = StructType([*schemas.STORED_EVENT, *schemas.record(source_file=schemas.STRING)])
-
 
 def start_synthesis(
     requests: DataFrame,
@@ -41,7 +38,7 @@ def start_synthesis(
 
     def result() -> DataFrame:
         numbers = no_rows(spark, StructType([schemas.REQUEST[KEY], schemas.EVENT["request_id"]]))
-        if publisher.responses.commits.latest() is not None:
+        if publisher.responses.commits:
             numbers = publisher.responses.read().select(*numbers.columns)
         return publisher.with_stored_clips(numbers.join(publisher.events.read(), "request_id"))
 
@@ -59,7 +56,7 @@ def start_event_landing(
     stream state. Lines without an identifiable event go to ``quarantine``.
     """
     spark = files.sparkSession
-    landed = AppendTable(spark, f"{output}/events", _LANDED_EVENT)
+    landed = AppendTable(spark, f"{output}/events", schemas.SOURCED_EVENT)
     quarantine = AppendTable(spark, f"{output}/quarantine")
     identified = F.isnotnull("event.request_id")
 
@@ -67,9 +64,9 @@ def start_event_landing(
         with cached(_parsed_lines(batch)) as lines:
             quarantine.append(lines.filter(~identified).drop("event"), number)
             events = lines.filter(identified).select("event.*", "arrived_at", "source_file", "line_no")
-            new = _without_landed(events, landed)
+            new = landed.unseen(events, ["request_id"])
             firsts = first_per_group(new, ["request_id"], ["arrived_at", "source_file", "line_no"])
-            landed.append(firsts.select(*_LANDED_EVENT.names), number)
+            landed.append(firsts.select(*schemas.SOURCED_EVENT.names), number)
 
     writer = once_per_batch(files, land, landed.commits)
     return StreamJob(spark, output, [QuerySpec("landing", writer)], options, landed.read)
@@ -83,12 +80,3 @@ def _parsed_lines(files: DataFrame) -> DataFrame:
     )
     entries = lines.filter(~is_blank(F.col("line"))).withColumn("line_no", F.col("line_no") + 1)
     return with_parsed_event(entries, "line")
-
-
-def _without_landed(events: DataFrame, landed: AppendTable) -> DataFrame:
-    """Drop known ids. A batch of usual size is matched against history without shuffling history."""
-    if landed.commits.latest() is None:
-        return events
-    ids = broadcast_if_small(events.select("request_id").distinct())
-    known = landed.read().select("request_id").join(ids, "request_id", "left_semi")
-    return events.join(known, "request_id", "left_anti")

@@ -16,6 +16,7 @@ from speechlog.streaming.runner import RunOptions, StreamJob
 SLICES = 3
 
 _SLICE = "slice"
+_ROWS_PER_PARTITION = 25_000
 
 
 @dataclass(frozen=True)
@@ -25,13 +26,14 @@ class History:
     rows: DataFrame
     arrived: str
 
-    def stage(self, folder: str, slices: int) -> None:
-        """Write all rows into subfolders of about equal size that follow each other in time."""
+    def stage(self, folder: str, slices: int) -> int:
+        """Write all rows into about equal subfolders that follow each other in time; count them."""
         micros = F.unix_micros(self.arrived)
         shares = [part / slices for part in range(1, slices + 1)]
-        ends = self.rows.agg(F.percentile_approx(micros, shares, 100)).first()[0] or []
-        number = sum(((micros > end).cast("int") for end in ends[:-1]), F.lit(0))
+        count, ends = self.rows.agg(F.count("*"), F.percentile_approx(micros, shares, 100)).first()
+        number = sum(((micros > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
         self._write(self.rows.withColumn(_SLICE, number), folder)
+        return count
 
     def watch(self, folder: str) -> DataFrame:
         """The stream of the staged rows that are delivered to a folder."""
@@ -59,25 +61,43 @@ def replay(
     spark: SparkSession,
     start: Callable[..., StreamJob],
     histories: Sequence[History],
+    output: str | None = None,
     slices: int = SLICES,
 ) -> StreamJob:
-    """Run ``start(*streams, output=..., options=...)`` over all of its histories, in a new folder.
+    """Run ``start(*streams, output=..., options=...)`` over the whole of its histories.
 
     They are delivered slice by slice. After each delivery the job is started from its checkpoints,
-    catches up and stops, as a scheduled run would. Returns the last run, which holds the result.
+    catches up and stops, as a scheduled run would. ``output`` must be new, and is by default a
+    folder in the shared working space. Returns the last run, which holds the result.
     """
     folder = new_folder(spark, "replay")
-    feeds = [(f"{folder}/staged-{place}", f"{folder}/inbox-{place}") for place in range(len(histories))]
-    streams = []
-    for history, (staged, inbox) in zip(histories, feeds):
-        history.stage(staged, slices)
-        filesystem.make_folder(spark, inbox)
-        streams.append(history.watch(inbox))
+    feeds = [f"{folder}/feed-{place}" for place in range(len(histories))]
+    streams, rows = [], 0
+    for history, feed in zip(histories, feeds):
+        rows += history.stage(f"{feed}/staged", slices)
+        filesystem.make_folder(spark, f"{feed}/inbox")
+        streams.append(history.watch(f"{feed}/inbox"))
 
     for number in range(slices):
-        for staged, inbox in feeds:
-            if filesystem.exists(spark, part := f"{staged}/{_SLICE}={number}"):
-                filesystem.move(spark, part, f"{inbox}/{number}")
-        job = start(*streams, output=f"{folder}/output", options=RunOptions(drain=True))
+        for feed in feeds:
+            if filesystem.exists(spark, part := f"{feed}/staged/{_SLICE}={number}"):
+                filesystem.move(spark, part, f"{feed}/inbox/{number}")
+        options = _run_options(spark, rows, last=number == slices - 1)
+        job = start(*streams, output=output or f"{folder}/output", options=options)
         job.wait()
     return job
+
+
+def _run_options(spark: SparkSession, rows: int, last: bool) -> RunOptions:
+    """Fit a run to its history, whose size is known in advance.
+
+    Spark never merges state partitions, and each costs several files per batch, so a short history
+    gets fewer than the session's. The extra batch that only moves the watermark is left to the
+    last run: before that, the next delivery does its work.
+    """
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    settings = {
+        "spark.sql.shuffle.partitions": str(min(most, 2 + rows // _ROWS_PER_PARTITION)),
+        "spark.sql.streaming.noDataMicroBatches.enabled": str(last).lower(),
+    }
+    return RunOptions(drain=True, settings=settings)

@@ -101,7 +101,7 @@ class TranscriptSink:
     def read(self, report: Report) -> DataFrame:
         """Every emitted row, with the number of its ``trigger``."""
         transcript = self._transcript(report)
-        rows = transcript.read_commits(transcript.commits.numbers())
+        rows = transcript.read_commits(sorted(transcript.commits))
         return rows.withColumnRenamed(COMMIT, "trigger")
 
     def _transcript(self, report: Report) -> AppendTable:

@@ -7,7 +7,7 @@ from speechlog import schemas
 from speechlog.functions.settings import or_default
 from speechlog.jobs.snapshots import SnapshotStore
 from speechlog.operators import snapshot
-from speechlog.operators.events import recent_distinct_events
+from speechlog.operators.events import newest_stretch, recent_events
 from speechlog.operators.words import word_frequency
 from speechlog.plans.ordered import top_ranked
 from speechlog.sources.datasets import no_rows
@@ -29,12 +29,12 @@ def start_live_snapshot(
     store = SnapshotStore(spark, output, schemas.EVENT)
 
     def fold(batch: DataFrame, number: int) -> None:
-        contenders = batch.unionByName(store.recent.read().drop("rank"))
+        contenders = newest_stretch(batch).unionByName(store.recent.read().drop("rank"))
         tallies = snapshot.tally(batch, earlier=store.tallies.read())
-        store.replace(tallies, recent_distinct_events(contenders), number)
+        store.replace(tallies, recent_events(contenders.distinct()), number)
 
     def result() -> DataFrame:
-        if store.document.commits.latest() is None:
+        if not store.document.commits:
             return snapshot.snapshot_rows(snapshot.tally(no_rows(spark, schemas.EVENT)))
         return store.rows("request_id")
 
