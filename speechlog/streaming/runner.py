@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from speechlog.session import session_settings
 from speechlog.sources.tables import Commits
 
 BatchHandler = Callable[[DataFrame, int], object]
@@ -119,20 +120,5 @@ def _start(
     else:
         writer = writer.trigger(processingTime=options.interval or spec.interval)
     # A query copies the session's settings as it starts, so they can be put back right away.
-    with _session_settings(spark, {**spec.settings, **options.settings}):
+    with session_settings(spark, {**spec.settings, **options.settings}):
         return writer.start()
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

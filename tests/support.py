@@ -1,9 +1,13 @@
-"""Building small tables, and comparing results."""
+"""Building small inputs, interrupting jobs, and comparing results."""
 
+import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -13,7 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from speechlog import schemas
+from speechlog.engines import SynthesizerFactory
 from speechlog.sources.datasets import location
+from speechlog.sources.tables import Commits
 
 # A Monday midnight.
 START = datetime(2026, 3, 2, tzinfo=UTC)
@@ -44,6 +50,48 @@ def write_data_folder(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, contents: Mapping[str, str]) -> str:
+    """Write text files into a folder, with their line breaks exactly as given."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, content in contents.items():
+        (folder / name).write_bytes(content.encode())
+    return str(folder)
+
+
+def recording_engine(folder: Path) -> tuple[SynthesizerFactory, Callable[[], list[dict]]]:
+    """An engine that notes each utterance in a file, and a function that reads the notes.
+
+    It raises on a text that begins with ``raise`` and returns nothing for ``silent``.
+    """
+
+    def synthesize(utterance: Mapping) -> bytes | None:
+        (folder / f"heard-{uuid.uuid4().hex}").write_text(json.dumps(utterance))
+        if utterance["text"].startswith("raise"):
+            raise RuntimeError("refused")
+        return None if utterance["text"].startswith("silent") else b"sound" * 50
+
+    def heard() -> list[dict]:
+        utterances = (json.loads(note.read_text()) for note in folder.glob("heard-*"))
+        return sorted(utterances, key=lambda utterance: utterance["text"])
+
+    return lambda: synthesize, heard
+
+
+def stopping_at(table: str, commit: int, written: bool = False) -> AbstractContextManager:
+    """Interrupt a job just before one commit of one table or, if ``written``, just after it."""
+    add = Commits.add
+
+    def add_or_stop(commits: Commits, write: Callable, number: int | None = None) -> None:
+        number = commits.next_number() if number is None else number
+        stop = commits.path.endswith(table) and number == commit
+        if written or not stop:
+            add(commits, write, number)
+        if stop:
+            raise InterruptedError(commits.folder(number))
+
+    return mock.patch.object(Commits, "add", add_or_stop)
+
+
 def rows(table: DataFrame, *columns: str) -> list[tuple]:
     """A table's rows as tuples, in a fixed order."""
     return _in_order((table.select(*columns) if columns else table).collect())
