@@ -144,7 +144,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _plain_fields(settings: object) -> list[dataclasses.Field]:
-    return [field for field in dataclasses.fields(settings) if get_origin(field.type) is not Mapping]
+    fields = dataclasses.fields(settings)
+    return [field for field in fields if get_origin(field.type) is not Mapping]
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default: object) -> None:

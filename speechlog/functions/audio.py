@@ -42,7 +42,8 @@ def human_size(size_bytes: Column) -> Column:
     """A size for display: ``812 B``, ``75.0 KB``, ``1.12 MB``."""
 
     def scaled(unit: str) -> Column:
-        return F.concat(F.bround(size_bytes / SIZE_UNITS[unit], 2).cast("string"), F.lit(f" {unit}"))
+        amount = F.bround(size_bytes / SIZE_UNITS[unit], 2)
+        return F.concat(amount.cast("string"), F.lit(f" {unit}"))
 
     return (
         F.when(size_bytes >= SIZE_UNITS["MB"], scaled("MB"))

@@ -66,7 +66,7 @@ def minute_label(instant: Column, zone: str = "UTC") -> Column:
 
 
 def wall_clock_second(text: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` read as UTC, in epoch seconds; null unless a real time in that form."""
+    """``yyyy-MM-dd HH:mm:ss`` read as UTC, in epoch seconds; null unless it is a real time."""
     moment = F.when(text.rlike(_WALL_CLOCK_FORM), text.try_cast("timestamp_ntz"))
     return (moment - _zoneless_epoch()).cast("long")
 

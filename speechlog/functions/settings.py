@@ -68,7 +68,9 @@ def speed_label(speed: Column) -> Column:
 def pitch_label(pitch: Column) -> Column:
     """``Low``, ``Normal`` or ``High``."""
     return (
-        F.when(pitch < DEFAULT_FACTOR, "Low").when(pitch > DEFAULT_FACTOR, "High").otherwise("Normal")
+        F.when(pitch < DEFAULT_FACTOR, "Low")
+        .when(pitch > DEFAULT_FACTOR, "High")
+        .otherwise("Normal")
     )
 
 
@@ -83,6 +85,6 @@ def playback_gain(volume: Column) -> Column:
 
 
 def breakdown_label(setting: Column, value: Column) -> Column:
-    """A setting's value on the dashboard: known emotions as icons, voices and languages in capitals."""
+    """A value on the dashboard: known emotions as icons, voices and languages in capitals."""
     icon = F.coalesce(translate_value(value, EMOTION_ICONS), value)
     return F.when(setting == "emotion", icon).otherwise(F.upper(value))

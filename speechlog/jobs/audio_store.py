@@ -11,17 +11,25 @@ from speechlog.sources.folders import read_audio
 from speechlog.sources.tables import publish
 
 
-def serve_downloads(spark: SparkSession, downloads: str, audio: str, output: str) -> DataFrame:
-    """Write each requested clip once to ``audio.parquet``, and one row per download to ``answers``."""
+def serve_downloads(
+    spark: SparkSession, downloads: str, audio: str, output: str, mime: str | None = None
+) -> DataFrame:
+    """Write each requested clip once to ``audio.parquet``, and all downloads' ``answers``.
+
+    A clip's name decides its type, unless ``mime`` gives one for all, as the older endpoint did.
+    """
     requests = read_table(spark, downloads, schemas.DOWNLOAD)
-    delivered = publish(clips_named(read_audio(spark, audio), requests), f"{output}/audio.parquet")
+    clips = clips_named(read_audio(spark, audio), requests)
+    if mime is not None:
+        clips = clips.withColumn("mime", F.lit(mime))
+    delivered = publish(clips, f"{output}/audio.parquet")
     return publish(fetch_audio(requests, delivered), f"{output}/answers")
 
 
 def apply_retention(
     spark: SparkSession, audio: str, downloads: str, output: str, hours: int = RETENTION_HOURS
 ) -> DataFrame:
-    """Write a new ``audio.parquet`` without the clips unused for ``hours``, and list the ``expired``.
+    """Write a new ``audio.parquet`` without the clips unused for ``hours``; list the ``expired``.
 
     Returns the ``decisions`` on all clips, which are stored as well.
     """

@@ -86,14 +86,14 @@ def compact_events(spark: SparkSession, events: str, output: str) -> DataFrame:
 
 
 def import_logs(spark: SparkSession, log_folder: str, output: str) -> DataFrame:
-    """Write the ``events`` of all sound JSON-lines logs in file order, and list the ``rejected`` logs."""
+    """Write the ``events`` of sound JSON-lines logs in file order; list the ``rejected`` logs."""
     lines = read_log_lines(spark, log_folder)
     rejected = publish(logs.rejected_logs(lines), f"{output}/rejected")
     return publish(logs.log_events(lines, rejected), f"{output}/events")
 
 
 def migrate_logs(spark: SparkSession, log_folder: str, output: str) -> tuple[DataFrame, DataFrame]:
-    """Move every good line of the old logs into ``events`` and every broken one into ``quarantine``.
+    """Copy each good line of the old logs to ``events`` and each broken one to ``quarantine``.
 
     Lines are known by log and number, so a rerun adds only the lines written since the last run.
     """
@@ -109,7 +109,7 @@ def migrate_logs(spark: SparkSession, log_folder: str, output: str) -> tuple[Dat
 
 
 def check_event_quality(spark: SparkSession, events: str, output: str) -> DataFrame:
-    """Set aside the ``offenders`` that break the writers' rules, and count ``violations`` per rule."""
+    """Set aside the ``offenders`` against the writers' rules, and count ``violations`` per rule."""
     offending = audits.offending_events(read_table(spark, events, schemas.STORED_EVENT))
     offenders = publish(offending, f"{output}/offenders")
     return publish(audits.rule_violations(offenders), f"{output}/violations")

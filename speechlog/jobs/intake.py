@@ -1,4 +1,4 @@
-"""Intake in bulk: from raw calls and the outside engine's replies to clips, events and responses."""
+"""Intake in bulk: from raw calls and the engine's replies to clips, events and responses."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +44,7 @@ def run_legacy_intake(
     service: Service = outcomes.LEGACY_ENDPOINT,
     context: AuditContext = AuditContext(),
 ) -> Publisher:
-    """The older intake: accept text only, store WAV audio and log audit events with client details."""
+    """The older intake: accept text only, store WAV audio and log events with client details."""
     publisher = Publisher(
         spark,
         output,
@@ -59,7 +59,9 @@ def run_legacy_intake(
     return publisher
 
 
-def run_intake_and_summarize(spark: SparkSession, calls: str, replies: str, output: str) -> DataFrame:
+def run_intake_and_summarize(
+    spark: SparkSession, calls: str, replies: str, output: str
+) -> DataFrame:
     """Run the intake, then compute the analytics figures from the event folder that it wrote."""
     event_folder = run_intake(spark, calls, replies, output).events.path
     events = read_events(spark, event_folder, "lines", snapshot.TALLIED_FIELDS)
@@ -93,6 +95,6 @@ def store_reply_audio(
 def screen_requests(
     spark: SparkSession, requests: str, output: str, rule: TextRule = SERVER_RULE
 ) -> tuple[DataFrame, DataFrame]:
-    """Split queued requests into the tables ``accepted`` and ``rejected``, the latter with a reason."""
+    """Split queued requests into the tables ``accepted`` and, with a reason, ``rejected``."""
     accepted, rejected = validate_requests(read_table(spark, requests, schemas.REQUEST), rule)
     return publish(accepted, f"{output}/accepted"), publish(rejected, f"{output}/rejected")

@@ -14,7 +14,7 @@ from speechlog.sources.workspace import materialize
 
 
 def backfill_metrics(spark: SparkSession, events: str, output: str) -> DataFrame:
-    """Rebuild the request metrics per minute, hour and day from all history, replacing earlier ones."""
+    """Rebuild the request metrics per minute, hour and day from all history, replacing the old."""
     return publish(metrics_by_grain(read_table(spark, events, schemas.EVENT)), output)
 
 
@@ -47,7 +47,7 @@ def update_daily_usage(
 
 
 def estimate_distincts(spark: SparkSession, events: str, output: str) -> DataFrame:
-    """Store small daily ``sketches`` of texts and clients, and the daily and weekly ``estimates``."""
+    """Store small daily ``sketches`` of texts and clients, and daily and weekly ``estimates``."""
     daily = usage.daily_sketches(read_table(spark, events, schemas.EVENT))
     sketches = publish(daily, f"{output}/sketches")
     return publish(usage.distinct_estimates(sketches), f"{output}/estimates")

@@ -12,7 +12,7 @@ from speechlog.sources.tables import SnapshotTable, publish
 
 
 class SnapshotStore:
-    """An analytics snapshot under a folder: its ``tallies``, ``recent`` events and JSON ``document``."""
+    """An analytics snapshot in a folder: ``tallies``, ``recent`` events and a JSON ``document``."""
 
     def __init__(self, spark: SparkSession, output: str, event_schema: StructType) -> None:
         ranked_event = StructType([*event_schema, StructField("rank", schemas.INT)])
@@ -48,7 +48,7 @@ def publish_snapshot(
 
 
 def publish_log_snapshots(spark: SparkSession, log_folder: str, output: str) -> DataFrame:
-    """Publish one JSON document per JSON-lines log: its figures and last ten events, or its error."""
+    """Publish one JSON document per log: its figures and last ten events, or its error."""
     lines = read_log_lines(spark, log_folder, keep_empty=True)
     snapshots = publish(logs.log_snapshot(lines), f"{output}/snapshots")
     publish(logs.log_documents(snapshots), f"{output}/documents", "json")

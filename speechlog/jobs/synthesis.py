@@ -1,7 +1,7 @@
 """Synthesising a queue of requests with an engine that the caller supplies."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,18 +10,23 @@ from speechlog import schemas
 from speechlog.engines import SynthesizerFactory
 from speechlog.functions.audio import clip_name, request_id
 from speechlog.functions.settings import SETTINGS
-from speechlog.functions.text import fingerprint
 from speechlog.jobs.publishing import Publisher
 from speechlog.operators import outcomes
 from speechlog.operators.audio_store import describe_clips
+from speechlog.operators.downloads import clips_named
 from speechlog.operators.outcomes import Service
-from speechlog.operators.synthesis import prepare_hosted, prepare_offline, synthesize_requests
+from speechlog.operators.synthesis import (
+    prepare_hosted,
+    prepare_offline,
+    prepare_shared,
+    synthesize_requests,
+)
 from speechlog.operators.voices import voice_catalog
-from speechlog.plans.salting import salted_join
+from speechlog.plans.broadcasting import lookup_join
 from speechlog.sources.datasets import read_table
 from speechlog.sources.folders import write_audio_files
 from speechlog.sources.tables import AppendTable, publish
-from speechlog.sources.workspace import new_folder
+from speechlog.sources.workspace import materialize, new_folder
 
 KEY = "request_no"
 WAVE_SIZE = 5_000_000
@@ -40,7 +45,9 @@ def queue_publisher(spark: SparkSession, output: str, service: Service) -> Publi
     )
 
 
-def speak(prepared: DataFrame, engine: SynthesizerFactory, service: Service, key: str = KEY) -> DataFrame:
+def speak(
+    prepared: DataFrame, engine: SynthesizerFactory, service: Service, key: str = KEY
+) -> DataFrame:
     """The outcomes of running an engine over prepared requests."""
     return outcomes.check_audio(synthesize_requests(prepared, engine, key), key, service)
 
@@ -62,7 +69,8 @@ def run_bulk_synthesis(
     style_table = read_table(spark, styles, schemas.EMOTION_STYLE)
     publisher = queue_publisher(spark, output, service)
     queue = read_table(spark, requests, schemas.REQUEST)
-    _work_off(queue, lambda wave: prepare_hosted(wave, style_table), engine, publisher, wave_size)
+    for wave in _waves(publisher.unfinished(queue), KEY, wave_size):
+        publisher.record(speak(prepare_hosted(wave, style_table), engine, service))
     return publisher
 
 
@@ -76,7 +84,7 @@ def run_offline_synthesis(
     service: Service = outcomes.OFFLINE_QUEUE,
     wave_size: int = WAVE_SIZE,
 ) -> Publisher:
-    """Synthesise a request table with a host voice and speaking rate for each, storing WAV clips."""
+    """Synthesise each request with a host voice and a speaking rate, storing WAV clips."""
     style_table = read_table(spark, styles, schemas.EMOTION_STYLE)
     catalog = voice_catalog(read_table(spark, voices, schemas.HOST_VOICE))
     keep = [KEY, "voice_index", "gender", "rate", "speed", "pitch", "emotion", "engine_error"]
@@ -89,9 +97,8 @@ def run_offline_synthesis(
         log=None,
     )
     queue = read_table(spark, requests, schemas.REQUEST)
-    _work_off(
-        queue, lambda wave: prepare_offline(wave, style_table, catalog), engine, publisher, wave_size
-    )
+    for wave in _waves(publisher.unfinished(queue), KEY, wave_size):
+        publisher.record(speak(prepare_offline(wave, style_table, catalog), engine, service))
     return publisher
 
 
@@ -103,7 +110,7 @@ def render_speech(
     output: str,
     engine: SynthesizerFactory,
 ) -> Publisher:
-    """Run the offline synthesis with a real engine, and write each clip to ``files`` for playing."""
+    """Run the offline synthesis with a real engine, and write playable clips to ``files``."""
     publisher = run_offline_synthesis(spark, requests, styles, voices, output, engine)
     write_audio_files(publisher.audio.read(), f"{output}/files")
     return publisher
@@ -115,68 +122,51 @@ def run_cached_synthesis(
     styles: str,
     output: str,
     engine: SynthesizerFactory,
-    service: Service = Service("cache"),
+    service: Service = outcomes.CACHE,
+    wave_size: int = WAVE_SIZE,
 ) -> DataFrame:
     """Synthesise each distinct text, language and emotion once, sharing clips across runs.
 
-    ``cache.parquet`` gains the clips that it lacked; failures are not cached, so the next run tries
+    ``cache.parquet`` gains the clips that it lacked. Failures are not cached, so the next run tries
     them again. ``assignments`` names the clip of each request. Returns one row per distinct input.
     """
-    prepared = prepare_hosted(
-        read_table(spark, requests, schemas.REQUEST), read_table(spark, styles, schemas.EMOTION_STYLE)
-    )
-    # The key covers the styled text, so that editing a style retires the clips made with it.
-    spoken = [F.col(f"utterance.{field}").alias(field) for field in ("text", "language", "emotion")]
-    keyed = (
-        prepared.withColumn("input_key", F.hex(fingerprint(*spoken)))
-        .withColumn("name", clip_name(request_id(service.origin, F.col("input_key")), service.extension))
-        .withColumn("utterance", F.struct(*spoken))
+    queue = read_table(spark, requests, schemas.REQUEST)
+    name = clip_name(request_id(service.origin, F.col("input_key")), service.extension)
+    keyed = prepare_shared(queue, read_table(spark, styles, schemas.EMOTION_STYLE))
+    inputs = materialize(
+        keyed.filter(F.isnull("refusal"))
+        .groupBy("input_key", "utterance", "refusal", "language", "emotion")
+        .agg(F.min(KEY).alias("first_request_no"), F.count("*").alias("requests"))
+        .withColumn("name", name)
     )
-    accepted = keyed.filter(F.isnull("refusal"))
-
     cache = AppendTable(spark, f"{output}/cache.parquet", schemas.CLIP)
-    inputs = accepted.select("name", "input_key", "utterance", "refusal").dropDuplicates(["name"])
-    spoken_now = speak(cache.unseen(inputs, ["name"]), engine, service, key="input_key")
-    cache.append(outcomes.build_clips(spoken_now, service))
-
-    cached = cache.read().select("name", F.col("name").alias("clip"))
-    served = salted_join(keyed.select(KEY, "language", "emotion", "name"), cached, ["name"], KEY, "left")
-    assignments = publish(served.withColumnRenamed("name", "wanted"), f"{output}/assignments")
-    return (
-        assignments.filter(F.isnotnull("wanted"))
-        .groupBy(F.col("wanted").alias("name"), "language", "emotion")
-        .agg(F.min(KEY).alias("first_request_no"), F.count("*").alias("requests"))
-        .join(describe_clips(cache.read()), "name", "left")
-        .select(
-            "first_request_no",
-            "language",
-            "emotion",
-            "requests",
-            F.isnotnull("size_bytes").alias("cached"),
-            "size_bytes",
-            F.col("content_sha256").alias("audio_sha256"),
-        )
+    for wave in _waves(cache.unseen(inputs, ["name"]), "name", wave_size):
+        cache.append(outcomes.build_clips(speak(wave, engine, service, "input_key"), service))
+
+    clips = describe_clips(clips_named(cache.read(), inputs))
+    served = materialize(inputs.drop("utterance", "refusal").join(clips, "name", "left"))
+    cached = F.isnotnull("size_bytes").alias("cached")
+    hits = served.filter(cached).select("input_key", F.col("name").alias("clip"))
+    assignments = lookup_join(keyed.select(KEY, "input_key"), hits, ["input_key"], KEY, "left")
+    publish(assignments.select(KEY, "clip"), f"{output}/assignments")
+    return served.select(
+        "first_request_no",
+        "language",
+        "emotion",
+        "requests",
+        cached,
+        "size_bytes",
+        F.col("content_sha256").alias("audio_sha256"),
     )
 
 
-def _work_off(
-    queue: DataFrame,
-    prepare: Callable[[DataFrame], DataFrame],
-    engine: SynthesizerFactory,
-    publisher: Publisher,
-    wave_size: int,
-) -> None:
-    for wave in _waves(publisher.unfinished(queue), wave_size):
-        publisher.record(speak(prepare(wave), engine, publisher.service))
-
-
-def _waves(requests: DataFrame, wave_size: int) -> Iterator[DataFrame]:
+def _waves(requests: DataFrame, key: str, wave_size: int) -> Iterator[DataFrame]:
     """All requests, in parts that are staged once so that no wave scans the others."""
     count = math.ceil(requests.count() / wave_size)
     if count <= 1:
         yield requests
         return
-    dealt = requests.withColumn("wave", F.pmod(F.xxhash64(KEY), F.lit(count)))
+    dealt = requests.withColumn("wave", F.pmod(F.xxhash64(key), F.lit(count)))
     folder = new_folder(requests.sparkSession, "waves")
     staged = publish(dealt.hint("rebalance", "wave"), folder, partition_by=["wave"])
     for wave in range(count):

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from speechlog.functions import clock, event
-from speechlog.functions.numeric import clamp
+from speechlog.functions import clock
+from speechlog.functions.numeric import clamp, floor_div
 from speechlog.functions.settings import or_default
 from speechlog.models.training import holdout_start
 from speechlog.operators.traffic import (
@@ -14,6 +14,7 @@ from speechlog.operators.traffic import (
     hour_start,
     hourly_counts,
 )
+from speechlog.sources.datasets import no_rows
 
 HOURS_PER_WEEK = HOURS_PER_DAY * DAYS_PER_WEEK
 
@@ -37,25 +38,31 @@ def forecast_week(counts: DataFrame, first_hour: int) -> DataFrame:
     ceiling = 2 * F.median(F.when(past, F.col("requests"))).over(same_hour) + 3
     timeline = timeline.withColumn("usual", F.when(past, F.least("requests", ceiling)))
 
-    weekday = F.pmod(F.floor(hour / HOURS_PER_DAY), F.lit(DAYS_PER_WEEK))
-    weekday_factor = _damped_ratio(
-        *(F.sum(F.when(past, F.col(name))).over(Window.partitionBy(weekday)) for name in ("usual", "profile"))
-    )
+    weekday = Window.partitionBy(F.pmod(floor_div(hour, HOURS_PER_DAY), F.lit(DAYS_PER_WEEK)))
+    expected = F.sum(F.when(past, F.col("profile"))).over(weekday)
+    weekday_factor = _damped_ratio(F.sum("usual").over(weekday), expected)
     seasonal = (
         timeline.withColumn("hour_of_day", _hour_of_day(hour))
         .join(_daily_profile(timeline), "hour_of_day")
         .withColumn("seasonal", F.col("profile") * weekday_factor)
     )
-    forecast = F.col("seasonal") * _trend(seasonal.filter(past), first_hour)
-    return seasonal.filter(~past).select(hour, "requests", or_default(forecast, 0.0).alias("forecast"))
+    forecast = or_default(F.col("seasonal") * _trend(seasonal.filter(past), first_hour), 0.0)
+    return seasonal.filter(~past).select(hour, "requests", forecast.alias("forecast"))
 
 
 def backtest_demand(events: DataFrame) -> DataFrame:
-    """Forecast the table's last week from the weeks before, next to what really happened."""
-    first_hour = holdout_start(events, event.second()) // clock.HOUR
-    return forecast_week(hourly_counts(events), first_hour).select(
-        hour_start(), F.col("requests").alias("actual_requests"), F.round("forecast", 3).alias("forecast")
+    """Forecast the table's last week from the weeks before, next to what really happened.
+
+    A table without dated events has no last week, and gives no rows.
+    """
+    counts = hourly_counts(events)
+    first_hour = holdout_start(counts, F.col("hour") * clock.HOUR) // clock.HOUR
+    week = forecast_week(counts, first_hour).select(
+        hour_start(),
+        F.col("requests").alias("actual_requests"),
+        F.round("forecast", 3).alias("forecast"),
     )
+    return no_rows(events.sparkSession, week.schema) if counts.isEmpty() else week
 
 
 def _hour_of_day(hour: Column) -> Column:
@@ -63,7 +70,7 @@ def _hour_of_day(hour: Column) -> Column:
 
 
 def _damped_ratio(observed: Column, expected: Column) -> Column:
-    return (or_default(observed, 0.0) + _PRIOR_REQUESTS) / (or_default(expected, 0.0) + _PRIOR_REQUESTS)
+    return or_default((observed + _PRIOR_REQUESTS) / (expected + _PRIOR_REQUESTS), 1.0)
 
 
 def _daily_profile(timeline: DataFrame) -> DataFrame:
@@ -77,7 +84,7 @@ def _daily_profile(timeline: DataFrame) -> DataFrame:
 
 def _trend(history: DataFrame, first_hour: int) -> Column:
     """The level of the coming week against the seasonal pattern, extrapolated from past weeks."""
-    weeks = history.groupBy(F.floor((F.col("hour") - first_hour) / HOURS_PER_WEEK).alias("week")).agg(
-        _damped_ratio(F.sum("usual"), F.sum("seasonal")).alias("level")
-    )
-    return weeks.agg(clamp(or_default(F.regr_intercept("level", "week"), 1.0), _TREND_RANGE)).scalar()
+    week = floor_div(F.col("hour") - first_hour, HOURS_PER_WEEK).alias("week")
+    level = _damped_ratio(F.sum("usual"), F.sum("seasonal")).alias("level")
+    coming = clamp(or_default(F.regr_intercept("level", "week"), 1.0), _TREND_RANGE)
+    return history.groupBy(week).agg(level).agg(coming).scalar()

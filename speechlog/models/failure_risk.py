@@ -47,7 +47,9 @@ def backtest_risk_model(spark: SparkSession, calls: str, replies: str, model: st
         "call_id", (~is_served(F.col("error"), F.col("audio"))).alias("failed")
     )
     answered = (
-        received.select("call_id", "received_at", "hostname", "body").distinct().join(verdicts, "call_id")
+        received.select("call_id", "received_at", "hostname", "body")
+        .dropDuplicates(["call_id", "received_at"])
+        .join(verdicts, "call_id")
     )
     train_risk_model(answered.filter(~held_out), model)
     return predict_risk(answered.filter(held_out), model).select("call_id", "failed", "risk")

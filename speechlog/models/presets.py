@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from speechlog.functions.settings import FACTOR_RANGE, VOLUME_RANGE, controls_in_range
 from speechlog.operators.events import distinct_events
+from speechlog.plans.ordered import top_ranked
 from speechlog.sources.workspace import materialize
 
 # Each control is measured in lengths of its slider, so that all three weigh the same.
@@ -18,30 +19,32 @@ _SPANS = {
 
 
 def control_presets(events: DataFrame, presets: int = 6, attempts: int = 3) -> DataFrame:
-    """Each distinct valid setting with its requests, its nearest ``preset`` and that preset's centre.
+    """Each distinct valid setting with its requests, its nearest ``preset`` and that one's centre.
 
     Sliders have few positions, so k-means runs over the distinct settings weighted by their use
     rather than over the events. The best of several ``attempts`` guards against a poor start.
     """
     valid = events.filter(controls_in_range(*map(F.col, _SPANS)))
-    position = array_to_vector(F.array(*[F.col(name) / span for name, span in _SPANS.items()]))
     used = materialize(
         distinct_events(valid, *_SPANS)
         .groupBy(*_SPANS)
         .agg(F.count("*").alias("requests"))
         .sortWithinPartitions(*_SPANS)
-    ).withColumn("features", position)
-
-    if used.isEmpty():
-        assigned, centres = used.withColumn("preset", F.lit(0)), [[0.0] * len(_SPANS)]
-    else:
-        learner = KMeans(k=presets, weightCol="requests", predictionCol="preset", maxIter=100)
-        fits = [learner.setInitSteps(presets - 1).setSeed(seed).fit(used) for seed in range(attempts)]
-        best = min(fits, key=lambda fit: fit.summary.trainingCost)
-        assigned, centres = best.transform(used), best.clusterCenters()
-
-    coordinates = {
-        f"preset_{name}": F.lit([float(centre[axis] * span) for centre in centres])[F.col("preset")]
-        for axis, (name, span) in enumerate(_SPANS.items())
+    )
+    if used.count() <= presets:
+        own_centres = {f"preset_{name}": F.col(name).cast("double") for name in _SPANS}
+        numbered = top_ranked(used, list(_SPANS), presets).withColumn("preset", F.col("rank") - 1)
+        return numbered.withColumns(own_centres).drop("rank")
+
+    position = F.array(*[F.col(name) / span for name, span in _SPANS.items()])
+    points = used.withColumn("features", array_to_vector(position))
+    learner = KMeans(
+        k=presets, weightCol="requests", predictionCol="preset", initSteps=presets - 1, maxIter=100
+    )
+    fits = [learner.setSeed(seed).fit(points) for seed in range(attempts)]
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    centres = {
+        f"preset_{name}": F.lit([float(value * span) for value in axis])[F.col("preset")]
+        for (name, span), axis in zip(_SPANS.items(), zip(*best.clusterCenters()))
     }
-    return assigned.withColumns(coordinates).drop("features")
+    return best.transform(points).withColumns(centres).drop("features")

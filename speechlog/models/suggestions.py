@@ -50,12 +50,13 @@ class Suggester:
         return scored.select(*requests.columns, choice.alias("suggested"))
 
     def backtest(self, spark: SparkSession, events: str, model: str) -> DataFrame:
-        """Train on all but the last week, save the model, and score that week with the saved model."""
+        """Train on all but the last week, save the model, and score that week with it."""
         table = dated(read_table(spark, events, schemas.EVENT))
         held_out = F.col("timestamp") >= training.holdout_start(table, event.second())
         usable = table.filter((F.col("text") != "") & F.col(self.field).isin(*self.choices))
         self.train(distinct_events(usable.filter(~held_out), "text", self.field), model)
-        last_week = distinct_events(usable.filter(held_out), "text", F.col(self.field).alias("chosen"))
+        chosen = F.col(self.field).alias("chosen")
+        last_week = distinct_events(usable.filter(held_out), "text", chosen)
         return self.suggest(last_week, model).drop("text")
 
 

@@ -44,7 +44,8 @@ def predict_time(requests: DataFrame, model: str) -> DataFrame:
     seconds = F.round(clamp(F.exp("prediction"), _SECONDS_RANGE), 3).alias("predicted_seconds")
     kinds = training.score(requests.select(_kind()).distinct(), _tokens(), model)
     predictions = materialize(kinds.select("kind", seconds))
-    return lookup_join(requests.select("*", _kind()), predictions, ["kind"], "request_id").drop("kind")
+    classified = requests.select("*", _kind())
+    return lookup_join(classified, predictions, ["kind"], "request_id").drop("kind")
 
 
 def backtest_time_model(spark: SparkSession, events: str, model: str) -> DataFrame:

@@ -1,70 +1,154 @@
-"""Discovering the themes of the texts that are sent for synthesis."""
+"""Discovering the themes of the texts that are sent for synthesis.
 
-from pyspark.ml.clustering import LDA
+Requests are short, so each is taken to have one theme: a mixture of unigrams, fitted by
+expectation-maximisation. Left to itself such a model spends its topics on telling languages apart
+and describes them by their commonest words. So every language gets several topics, and half of a
+text's words are put down to the language's general vocabulary (Zhai, Velivelli and Yu, KDD 2004).
+
+Each pass scans the texts on the executors. Only the model travels, and its size is fixed by the
+vocabulary limit and the number of topics.
+"""
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from speechlog import schemas
+from speechlog.functions.settings import LANGUAGES, translate_value
 from speechlog.functions.text import terms
 from speechlog.operators.events import distinct_events
-from speechlog.sources.datasets import no_rows
 from speechlog.sources.workspace import materialize
 
-TOPIC = schemas.record(
-    topic=schemas.INT, top_words=schemas.STRING, requests=schemas.LONG, share=schemas.DOUBLE
-)
+# The task functions travel with the task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_VOCABULARY = 20_000
-_UPDATES = 20
-_PASSES = 2
+_VOCABULARY_LIMIT = 8_000
+_MIN_TEXTS_PER_WORD = 5
+_GENERAL_SHARE = 0.5
+_STRAY_WORD_PROBABILITY = 1e-7
+_START_NOISE = 0.5
 
 
 def request_topics(
-    events: DataFrame, topics: int = 12, words_shown: int = 10, seed: int = 1
+    events: DataFrame, per_language: int = 6, words_shown: int = 10, passes: int = 12, seed: int = 0
 ) -> DataFrame:
-    """Themes found by latent Dirichlet allocation, with their typical words and share of requests.
+    """The themes found, each with its ``language``, ``top_words``, ``requests`` and ``share``.
 
     Each distinct text is learned from once, so a prefilled greeting cannot buy a theme of its own,
-    but it counts toward the share of its strongest theme as often as it was requested. Texts
-    without any known word are reported under a null topic.
+    but it counts as often as it was requested. The selected language only seeds the model, so
+    texts without one or under the wrong one find their place too. Texts that share no word with
+    others are reported under a null topic.
     """
-    spoken_terms = F.filter(terms(F.col("text")), lambda term: term.rlike(r"\p{L}"))
+    corpus, vocabulary = _indexed_texts(events)
+    counts = _starting_counts(corpus, len(vocabulary), per_language, seed)
+    for _ in range(passes if vocabulary else 0):
+        counts = _expected_counts(corpus, _log_probabilities(counts))
+
+    typical = _typical_words(counts, words_shown)
+    descriptions = [" ".join(vocabulary[word] for word in words) for words in typical]
+    languages = [language for language in LANGUAGES for _ in range(per_language)]
+    topic, requests = F.col("topic"), F.col("requests")
+    return (
+        corpus.withColumn("topic", _likeliest_topic(_log_probabilities(counts)))
+        .groupBy(topic)
+        .agg(F.sum(requests).alias("requests"))
+        .select(
+            topic,
+            F.get(F.lit(languages), topic).alias("language"),
+            F.get(F.lit(descriptions), topic).alias("top_words"),
+            requests,
+            (requests / F.sum(requests).over(Window.partitionBy())).alias("share"),
+        )
+    )
+
+
+def _indexed_texts(events: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Each distinct text as the vocabulary indexes of its ``words``, and that vocabulary."""
+    numbers = {language: number for number, language in enumerate(LANGUAGES)}
+    language = translate_value(F.col("language_selected"), numbers).alias("language")
+    spoken = F.filter(F.array_distinct(terms(F.col("text"))), lambda term: term.rlike(r"\p{L}"))
     texts = materialize(
-        distinct_events(events.filter(F.isnotnull("text")), "text")
+        distinct_events(events.filter(F.isnotnull("text")), "text", language)
         .groupBy("text")
-        .agg(F.count("*").alias("requests"))
-        .select(spoken_terms.alias("terms"), "requests")
+        .agg(F.count("*").alias("requests"), F.min("language").alias("language"))
+        .select(spoken.alias("terms"), "requests", "language")
     )
-    vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=_VOCABULARY, binary=True
+    indexer = CountVectorizer(
+        inputCol="terms", outputCol="found", vocabSize=_VOCABULARY_LIMIT, minDF=_MIN_TEXTS_PER_WORD
     ).fit(texts)
-    if texts.filter(F.size("terms") > 0).isEmpty():
-        return no_rows(events.sparkSession, TOPIC)
-
-    corpus = vectorizer.transform(texts)
-    model = LDA(
-        k=topics, maxIter=_UPDATES, subsamplingRate=_PASSES / _UPDATES, learningOffset=1.0, seed=seed
-    ).fit(corpus)
-
-    mixture = vector_to_array(F.col("topicDistribution"))
-    strongest = F.when(F.array_max(mixture) > 0, F.array_position(mixture, F.array_max(mixture)) - 1)
-    usage = (
-        model.transform(corpus)
-        .groupBy(strongest.cast("int").alias("topic"))
-        .agg(F.sum("requests").alias("requests"))
-    )
-    vocabulary = vectorizer.vocabulary
-    described = events.sparkSession.createDataFrame(
-        [
-            (topic, " ".join(vocabulary[index] for index in indices))
-            for topic, indices, _ in model.describeTopics(words_shown).collect()
-        ],
-        TOPIC[:2],
-    )
-    return (
-        described.join(usage, "topic", "full")
-        .fillna({"requests": 0})
-        .withColumn("share", F.col("requests") / F.sum("requests").over(Window.partitionBy()))
-    )
+    words = F.unwrap_udt("found")["indices"].alias("words")
+    corpus = materialize(indexer.transform(texts).select(words, "requests", "language"))
+    return corpus, indexer.vocabulary
+
+
+def _starting_counts(corpus: DataFrame, size: int, per_language: int, seed: int) -> np.ndarray:
+    """Topic-by-word counts in which each language's topics are noisy copies of its own counts."""
+    counts = np.zeros((len(LANGUAGES), size))
+    uses = corpus.dropna(subset="language").select("language", F.explode("words").alias("word"))
+    for language, word, texts in uses.groupBy("language", "word").count().collect():
+        counts[language, word] = texts
+    copies = np.repeat(counts, per_language, axis=0)
+    return copies * np.random.default_rng(seed).lognormal(0, _START_NOISE, copies.shape)
+
+
+def _expected_counts(corpus: DataFrame, model: np.ndarray) -> np.ndarray:
+    """Share every text's words among the topics by how well each explains the text, and sum."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros_like(model)
+        for batch in batches:
+            words, owners, scores = _scores(batch.column("words"), model)
+            odds = np.exp(scores - scores.max(axis=0))
+            for topic, weights in enumerate(odds / odds.sum(axis=0)):
+                sums[topic] += np.bincount(words, weights[owners], model.shape[1])
+        # Whole thousandths add up alike in any order, and leave most cells out of the shuffle.
+        thousandths = np.rint(sums.ravel() * 1_000).astype(np.int64)
+        cells = np.flatnonzero(thousandths)
+        yield pa.record_batch({"cell": cells, "thousandths": thousandths[cells]})
+
+    partials = corpus.select("words").mapInArrow(count, "cell long, thousandths long")
+    cells, totals = partials.groupBy("cell").sum("thousandths").toArrow().columns
+    counts = np.zeros(model.size)
+    counts[cells.to_numpy()] = totals.to_numpy() / 1_000
+    return counts.reshape(model.shape)
+
+
+def _likeliest_topic(model: np.ndarray) -> Column:
+    @F.arrow_udf("int")
+    def likeliest(texts: pa.Array) -> pa.Array:
+        return pa.array(_scores(texts, model)[-1].argmax(axis=0), pa.int32())
+
+    return F.when(F.size("words") > 0, likeliest("words"))
+
+
+def _scores(texts: pa.Array, model: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A batch's words, the text that each belongs to, and the topic-by-text log likelihoods."""
+    words, owners = texts.flatten().to_numpy(), texts.value_parent_indices().to_numpy()
+    scores = [np.bincount(owners, topic[words], len(texts)) for topic in model]
+    return words, owners, np.stack(scores)
+
+
+def _word_shares(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each topic, the shares of the words in it and their shares in its whole language."""
+    pooled = np.stack([topics.sum(axis=0) for topics in np.split(counts, len(LANGUAGES))])
+    general = np.repeat(pooled, len(counts) // len(LANGUAGES), axis=0)
+    own, general = (rows / np.maximum(rows.sum(1, keepdims=True), 1) for rows in (counts, general))
+    return own, general
+
+
+def _log_probabilities(counts: np.ndarray) -> np.ndarray:
+    own, general = _word_shares(counts)
+    return np.log((1 - _GENERAL_SHARE) * own + _GENERAL_SHARE * general + _STRAY_WORD_PROBABILITY)
+
+
+def _typical_words(counts: np.ndarray, shown: int) -> list[list[int]]:
+    """Per topic, the words that are both frequent in it and far more so than in its language."""
+    own, general = _word_shares(counts)
+    lift = np.log((own + _STRAY_WORD_PROBABILITY) / (general + _STRAY_WORD_PROBABILITY))
+    ranking = np.lexsort((-own, -own * lift**3, own == 0))[:, :shown]
+    return [[word for word in words if own[topic, word] > 0] for topic, words in enumerate(ranking)]

@@ -16,7 +16,7 @@ RETENTION_HOURS = 168
 
 
 def describe_clips(clips: DataFrame) -> DataFrame:
-    """Each clip's ``name``, ``mime``, ``size_bytes`` and ``content_sha256``, without its content."""
+    """Each clip's ``name``, ``mime``, ``size_bytes`` and ``content_sha256``."""
     checksum = audio.checksum(F.col("content")).alias("content_sha256")
     return clips.select("name", "mime", _size(), checksum)
 
@@ -68,7 +68,8 @@ def reconcile_audio(events: DataFrame, clips: DataFrame) -> DataFrame:
 def duplicate_clips(clips: DataFrame) -> DataFrame:
     """Each usable content that several files hold: the oldest file, and what the others take up."""
     return (
-        clips.select("name", "modified_at", _size(), audio.checksum(F.col("content")).alias("digest"))
+        clips.withColumn("digest", audio.checksum(F.col("content")))
+        .select("name", "modified_at", "digest", _size())
         .filter(audio.is_usable(F.col("size_bytes")))
         .groupBy("digest", "size_bytes")
         .agg(

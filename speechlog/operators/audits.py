@@ -1,4 +1,4 @@
-"""Checks on what the writers log: unreadable files, drifting fields, broken rules and odd clocks."""
+"""Checks on what the writers log: unreadable files, drifting fields, broken rules, odd clocks."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,7 +69,7 @@ def audit_event_files(files: DataFrame) -> DataFrame:
 
 
 def schema_drift(files: DataFrame) -> DataFrame:
-    """Every top-level key and value type that the files hold, since when, and whether it is declared."""
+    """Each top-level key and value type in the files, since when, and whether it is declared."""
     content = F.col("content")
     return (
         files.filter(json_text.is_json_object(content))

@@ -40,7 +40,7 @@ def client_sessions(events: DataFrame, pause_seconds: int = VISIT_PAUSE_SECONDS)
 def retry_chains(
     calls: DataFrame, replies: DataFrame, pause_seconds: int = RETRY_PAUSE_SECONDS
 ) -> DataFrame:
-    """Runs of calls in which one client resent the same body, and whether it got audio in the end."""
+    """Runs of calls in which a client resent one body, and whether it got audio in the end."""
     verdicts = replies.select("call_id", is_served(F.col("error"), F.col("audio")).alias("served"))
     attempts = (
         calls.filter(F.isnotnull("client_ip") & F.isnotnull("body"))

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from speechlog.functions import clock, event
+from speechlog.functions.text import is_blank, trim_form_field
 from speechlog.operators.audio_store import describe_clips
-from speechlog.operators.events import dated, distinct_events
+from speechlog.operators.events import dated
 from speechlog.operators.outcomes import FILE_NOT_FOUND, NOT_FOUND, OK
-from speechlog.plans.broadcasting import broadcast_if_small
+from speechlog.plans.broadcasting import broadcast_if_small, lookup_join
 from speechlog.plans.components import connected_components
-from speechlog.plans.salting import salted_join, with_group_summary
+from speechlog.plans.salting import with_group_summary
 from speechlog.sources.workspace import materialize
 
 
@@ -25,8 +26,9 @@ def fetch_audio(downloads: DataFrame, clips: DataFrame) -> DataFrame:
     carrying it, so a popular file is not copied once per download.
     """
     asked = downloads.select("download_id", "name").distinct()
+    described = materialize(describe_clips(clips))
     found = F.isnotnull("mime")
-    return salted_join(asked, describe_clips(clips), ["name"], "download_id", "left").select(
+    return lookup_join(asked, described, ["name"], "download_id", "left").select(
         "download_id",
         "name",
         F.when(found, OK).otherwise(NOT_FOUND).alias("status"),
@@ -37,6 +39,43 @@ def fetch_audio(downloads: DataFrame, clips: DataFrame) -> DataFrame:
     )
 
 
+def download_failures(downloads: DataFrame, clips: DataFrame, events: DataFrame) -> DataFrame:
+    """Why downloads find no file, per UTC day: whether the service or the client is at fault.
+
+    The ``cause`` is ``lost`` if an event says that the file was made, ``misspelt`` if one matches
+    apart from case, padding and extension, ``path`` for an attempt to leave the folder, and else
+    ``no_name`` or ``unknown``. Downloads are counted per name and day before any join.
+    """
+    name = F.col("name")
+    stem = F.substring_index(F.lower(trim_form_field(name)), ".", 1).alias("stem")
+    day = clock.utc_date(F.unix_seconds("requested_at")).alias("day")
+    missed = materialize(
+        downloads.select("download_id", name, day)
+        .distinct()
+        .groupBy(name, "day")
+        .agg(F.count("*").alias("downloads"))
+        .join(clips.select(name), "name", "left_anti")
+        .withColumn("stem", stem)
+    )
+    stems = broadcast_if_small(missed.select("stem").distinct())
+    made = materialize(
+        events.select(event.audio_name()).distinct().select(name, stem).join(stems, "stem")
+    )
+    cause = (
+        F.when(F.col("same_name"), "lost")
+        .when(is_blank(name), "no_name")
+        .when(name.rlike(r"[/\\]"), "path")
+        .when(F.col("same_stem"), "misspelt")
+        .otherwise("unknown")
+    )
+    return (
+        missed.join(made.select(name, F.lit(True).alias("same_name")), "name", "left")
+        .join(made.select("stem", F.lit(True).alias("same_stem")).distinct(), "stem", "left")
+        .groupBy("day", cause.alias("cause"))
+        .agg(F.sum("downloads").alias("downloads"), F.count(name).alias("names"))
+    )
+
+
 def download_conversion(events: DataFrame, downloads: DataFrame) -> DataFrame:
     """Per day and language, how much of the audio made is fetched, how often and how soon."""
     made = F.col("owner.second")
@@ -60,9 +99,9 @@ def sharing_groups(downloads: DataFrame, clips: DataFrame) -> DataFrame:
     """
     fetches = materialize(
         downloads.filter(F.isnotnull("client_ip"))
-        .join(clips.select("name"), "name", "left_semi")
         .select("name", "client_ip")
         .distinct()
+        .transform(lookup_join, clips.select("name"), ["name"], "client_ip", "left_semi")
     )
     links = with_group_summary(
         fetches,

@@ -27,7 +27,7 @@ def dated(events: DataFrame) -> DataFrame:
 
 
 def project_events(events: DataFrame, zone: str = "UTC") -> DataFrame:
-    """The fields that analytics need, with ``event_time`` and its wall-clock reading in ``zone``."""
+    """The fields that analytics need, with ``event_time`` and its reading in ``zone``."""
     return events.select(
         "request_id",
         "timestamp",
@@ -57,6 +57,7 @@ def newest_stretch(events: DataFrame, count: int = RECENT_COUNT) -> DataFrame:
     columns, and lets the scan of whole events skip almost every row group.
     """
     bucket = F.pmod(F.xxhash64("request_id"), F.lit(_BUCKETS_PER_EVENT * count))
-    peaks = events.filter(F.col("timestamp") > 0).groupBy(bucket).agg(F.max("timestamp").alias("peak"))
+    buckets = events.filter(F.col("timestamp") > 0).groupBy(bucket)
+    peaks = buckets.agg(F.max("timestamp").alias("peak"))
     newest = peaks.orderBy(F.desc("peak")).take(count)
     return events if len(newest) < count else events.filter(F.col("timestamp") >= newest[-1].peak)

@@ -68,7 +68,8 @@ def slow_requests(events: DataFrame, factor: float = 4.0, min_peers: int = 10) -
     rows = events.filter((seconds > 0) & (F.col("length") > 0)).select(
         "request_id", event.provider(), event.language(), event.length_bucket(), seconds
     )
-    histogram = materialize(rows.distinct().groupBy(*keys, seconds).agg(F.count("*").alias("copies")))
+    copies = F.count("*").alias("copies")
+    histogram = materialize(rows.distinct().groupBy(*keys, seconds).agg(copies))
     norms = materialize(
         exact_percentiles(histogram, keys, "processing_time", {"typical_seconds": 50})
         .withColumnRenamed("n", "peers")
@@ -83,7 +84,7 @@ def slow_requests(events: DataFrame, factor: float = 4.0, min_peers: int = 10) -
 
 
 def engine_failure_rates(calls: DataFrame, replies: DataFrame) -> DataFrame:
-    """What the engine made of the calls, per day and host. Events cannot show it: all are successes."""
+    """What the engine made of the calls per day and host, which success-only events cannot show."""
     verdict = (
         F.when(F.isnotnull("error"), "errors")
         .when(audio.is_served(F.col("error"), F.col("audio")), "served")
@@ -98,7 +99,7 @@ def engine_failure_rates(calls: DataFrame, replies: DataFrame) -> DataFrame:
         .groupBy("day", "host")
         .agg(
             F.count("*").alias("calls"),
-            *[F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in ENGINE_OUTCOMES],
+            *[F.count_if(F.col("outcome") == name).alias(name) for name in ENGINE_OUTCOMES],
         )
     )
     failures, answered = F.col("errors") + F.col("no_audio"), F.col("calls") - F.col("no_reply")

@@ -27,7 +27,7 @@ _LEGACY_PREVIEW_WIDTH = 30
 
 
 def rejected_logs(lines: DataFrame) -> DataFrame:
-    """Each log that has a line which is neither blank nor one JSON object, with the first of them."""
+    """Each log with a line that is neither blank nor one JSON object, and its first such line."""
     bad_lines = _entries(lines).filter(~json_text.is_json_object(F.col("line")))
     return bad_lines.groupBy("log_name").agg(F.min("line_no").alias("first_bad_line"))
 
@@ -118,7 +118,9 @@ def salvage_lines(lines: DataFrame) -> DataFrame:
         "length", F.coalesce(event["length"], F.length(event["text"]))
     )
     disposition = (
-        F.when(event.isNotNull(), MIGRATED).when(is_blank(F.col("line")), BLANK).otherwise(QUARANTINED)
+        F.when(event.isNotNull(), MIGRATED)
+        .when(is_blank(F.col("line")), BLANK)
+        .otherwise(QUARANTINED)
     )
     return with_parsed_event(lines, "line").withColumns(
         {"disposition": disposition, "event": repaired}

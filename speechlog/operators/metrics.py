@@ -38,7 +38,8 @@ def window_metrics(timed_events: DataFrame, duration: str = "1 minute") -> DataF
 
 def window_counts(timed_events: DataFrame, duration: str = "1 minute") -> DataFrame:
     """Requests per tumbling window of ``event_time``."""
-    return _per_window(timed_events, [F.window("event_time", duration)], F.count("*").alias("count"))
+    window = F.window("event_time", duration)
+    return _per_window(timed_events, [window], F.count("*").alias("count"))
 
 
 def sliding_load(
@@ -55,7 +56,7 @@ def sliding_load(
 
 
 def length_distribution(events: DataFrame, width: int = event.BUCKET_WIDTH) -> DataFrame:
-    """Rows per length bucket, ascending. Events without a length form a null bucket, listed first."""
+    """Rows per length bucket, ascending. Events without a length form a first, null bucket."""
     return events.groupBy(event.length_bucket(width)).count().orderBy("length_bucket")
 
 
@@ -64,8 +65,8 @@ def metrics_by_grain(events: DataFrame) -> DataFrame:
 
     Coarser grains add up the minutes' sums and counts, so their means are still over events.
     """
-    minutes = dated(events).groupBy(clock.period_number(event.second(), clock.MINUTE).alias("minute"))
-    partials = minutes.agg(
+    minute = clock.period_number(event.second(), clock.MINUTE).alias("minute")
+    partials = dated(events).groupBy(minute).agg(
         F.count("*").alias("requests"),
         F.count("length").alias("lengths"),
         F.sum("length").alias("length_sum"),
@@ -104,7 +105,8 @@ def length_profile(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("requests"))
     )
     language = Window.partitionBy("language")
-    share = F.sum("requests").over(language.orderBy("length_bucket")) / F.sum("requests").over(language)
+    requests = F.sum("requests")
+    share = requests.over(language.orderBy("length_bucket")) / requests.over(language)
     return buckets.withColumn("cumulative_share", share)
 
 

@@ -52,6 +52,7 @@ class AuditContext:
 ENDPOINT = Service("call")
 LEGACY_ENDPOINT = Service("legacy-call", provider="Desk Voice", extension="wav")
 QUEUE = Service("request")
+CACHE = Service("cache")
 OFFLINE_QUEUE = Service("offline-request", provider="Desk Voice", extension="wav")
 
 
@@ -163,7 +164,7 @@ def build_responses(
 
 
 def _answers(replies: DataFrame) -> DataFrame:
-    """Replies in the terms of an attempt. Sizes are taken here so that a join can prune the audio."""
+    """Replies as parts of attempts. Sizes are taken here so that a join can prune the audio."""
     return replies.select(
         "call_id",
         "finished_at",

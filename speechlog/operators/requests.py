@@ -13,6 +13,7 @@ from speechlog import schemas
 from speechlog.functions import json_text, settings
 from speechlog.functions.settings import or_default
 from speechlog.functions.text import trim_form_field
+from speechlog.plans.broadcasting import broadcast_if_small
 
 ACCEPTED = "accepted"
 TEXT_REQUIRED = "text_required"
@@ -103,7 +104,7 @@ def parse_text_only(calls: DataFrame, body: str = "body") -> DataFrame:
 def validate_requests(
     requests: DataFrame, rule: TextRule = SERVER_RULE
 ) -> tuple[DataFrame, DataFrame]:
-    """The accepted requests, and the rejected ones with a ``reason``. Together they are the input."""
+    """Split the input into the accepted requests and the rejected ones with their ``reason``."""
     judged = requests.withColumn("reason", rule.verdict(F.col("text")))
     accepted = F.col("reason") == ACCEPTED
     return judged.filter(accepted).drop("reason"), judged.filter(~accepted)
@@ -171,7 +172,7 @@ def apply_emotion(requests: DataFrame, styles: DataFrame) -> DataFrame:
     fallback = styles.filter(F.col("emotion") == settings.DEFAULT_EMOTION).select(chosen).scalar()
     style = F.col("chosen")
     return (
-        requests.join(styles.select("emotion", chosen), "emotion", "left")
+        requests.join(broadcast_if_small(styles.select("emotion", chosen)), "emotion", "left")
         .withColumn("chosen", F.coalesce(style, fallback))
         .select(
             *requests.columns,

@@ -71,7 +71,7 @@ def breakdown(tallies: DataFrame, setting: str) -> DataFrame:
 
 
 def snapshot_rows(tallies: DataFrame) -> DataFrame:
-    """The figures and breakdowns as ``(section, item, value)``, without figures that do not apply."""
+    """The breakdowns and the figures that apply, as rows of ``(section, item, value)``."""
 
     def row(item: Column, value: Column) -> Column:
         return F.struct(item.alias("item"), value.cast("double").alias("value"))
@@ -162,7 +162,8 @@ def usage_cube(events: DataFrame) -> DataFrame:
     ``level`` adds 4, 2 and 1 for a totalled voice, emotion and language. The cube is built from
     the finest combinations, so only those are copied eight times and not the events.
     """
-    cells = _combinations(events).cube(*BREAKDOWNS).agg(F.grouping_id().alias("level"), *_added_up())
+    cube = _combinations(events).cube(*BREAKDOWNS)
+    cells = cube.agg(F.grouping_id().alias("level"), *_added_up())
     return cells.select(
         F.col("level").cast("int"),
         *[or_default(F.col(name), "*").alias(name) for name in BREAKDOWNS],

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from speechlog import engines, schemas
 from speechlog.functions.audio import byte_size
 from speechlog.functions.settings import SETTINGS, speech_rate
+from speechlog.functions.text import fingerprint
 from speechlog.operators.outcomes import BAD_REQUEST, TEXT_REQUIRED, refusal
 from speechlog.operators.requests import ACCEPTED, SERVER_RULE, apply_emotion, normalize_requests
 from speechlog.operators.voices import resolve_voice
@@ -43,6 +44,18 @@ def prepare_hosted(requests: DataFrame, styles: DataFrame) -> DataFrame:
     )
 
 
+def prepare_shared(requests: DataFrame, styles: DataFrame) -> DataFrame:
+    """Like `prepare_hosted`, with one ``input_key`` for all requests that can share a clip.
+
+    A shared clip cannot honour each request's voice and controls, so it is spoken with the default
+    ones. The key covers the styled text, so editing a style retires the clips made with it.
+    """
+    personal = ("voice", "speed", "pitch", "volume")
+    unset = {name: F.lit(None).cast(schemas.REQUEST[name].dataType) for name in personal}
+    key = F.hex(fingerprint(F.col("utterance.text"), F.col("language"), F.col("emotion")))
+    return prepare_hosted(requests.withColumns(unset), styles).withColumn("input_key", key)
+
+
 def prepare_offline(requests: DataFrame, styles: DataFrame, catalog: DataFrame) -> DataFrame:
     """Like `prepare_hosted` for an engine with its own voices, which also speaks empty text.
 

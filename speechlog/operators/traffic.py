@@ -23,6 +23,8 @@ REPLICA_RANGE = (3, 100)
 # A sweep has two ticks per microsecond: one for calls that begin, then one for calls that end.
 _TICKS_PER_SECOND = 2 * clock.MICROS_PER_SECOND
 
+_ARRIVAL_BLOCK_MICROS = 10 * clock.MINUTE * clock.MICROS_PER_SECOND
+
 
 def hourly_counts(events: DataFrame) -> DataFrame:
     """Distinct events per ``hour`` since the epoch, computed once; empty hours are absent."""
@@ -67,7 +69,8 @@ def traffic_anomalies(events: DataFrame, factor: int = 3, margin: int = 10) -> D
         .when(baseline >= factor * requests + margin, "drop")
         .otherwise("normal")
     )
-    return timeline.select(hour_start(), requests, median.alias("baseline")).withColumn("flag", flag)
+    compared = timeline.select(hour_start(), requests, median.alias("baseline"))
+    return compared.withColumn("flag", flag)
 
 
 def peak_concurrency(calls: DataFrame, replies: DataFrame) -> DataFrame:
@@ -115,8 +118,8 @@ def arrival_lateness(
         .groupBy("arrival", "second")
         .agg(F.count("*").alias("events"))
     )
-    minute = floor_div(F.col("arrival"), clock.MINUTE * clock.MICROS_PER_SECOND)
-    seen = earlier_max(arrivals, "newest", F.col("second"), keys=[], block=minute, order="arrival")
+    block = floor_div(F.col("arrival"), _ARRIVAL_BLOCK_MICROS)
+    seen = earlier_max(arrivals, "newest", F.col("second"), keys=[], block=block, order="arrival")
 
     def verdict(allowance: int) -> Column:
         too_late = F.col("newest") - F.col("second") > allowance
@@ -155,11 +158,11 @@ def _flight_changes(calls: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def _fold_stretches(stretches: DataFrame, steps: int) -> DataFrame:
-    """Combine every ``steps`` consecutive stretches. ``peak`` is relative to a stretch's beginning."""
+    """Combine every ``steps`` consecutive stretches. A ``peak`` is relative to its beginning."""
     grouped = stretches.withColumn("coarse", floor_div(F.col("step"), steps))
     reached = F.sum("net").over(Window.partitionBy("coarse").orderBy("step")) - F.col("net")
     return (
         grouped.withColumn("peak", reached + F.col("peak"))
         .groupBy(F.col("coarse").alias("step"))
-        .agg(F.sum("net").alias("net"), F.sum("starts").alias("starts"), F.max("peak").alias("peak"))
+        .agg(*[F.sum(name).alias(name) for name in ("net", "starts")], F.max("peak").alias("peak"))
     )

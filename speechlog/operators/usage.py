@@ -65,7 +65,10 @@ def distinct_estimates(sketches: DataFrame, days: int = 7) -> DataFrame:
         sketches.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .groupBy(F.date_add("day", "ahead").alias("day"))
         .agg(
-            *[F.max(F.when(own_day, F.hll_sketch_estimate(name))).alias(name) for name in _SKETCHED],
+            *[
+                F.max(F.when(own_day, F.hll_sketch_estimate(name))).alias(name)
+                for name in _SKETCHED
+            ],
             *[
                 F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"{name}_{days}d")
                 for name in _SKETCHED

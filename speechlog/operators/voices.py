@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speechlog.functions.settings import DEFAULT_VOICE, or_default
+from speechlog.plans.broadcasting import broadcast_if_small
 
 
 def voice_catalog(host_voices: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def resolve_voice(
     first_voice = catalog.agg(F.min(voice)).scalar()
     return (
         requests.withColumn("wish", F.lower(or_default(F.col("voice"), DEFAULT_VOICE)))
-        .join(answers, "wish", "left")
+        .join(broadcast_if_small(answers), "wish", "left")
         .select(*requests.columns, F.coalesce(name, first_voice).alias(name))
     )
 

@@ -46,7 +46,8 @@ def typical_words(events: DataFrame, count: int = 10, min_occurrences: int = 20)
         .filter(F.col("overall") >= min_occurrences)
         .withColumn("share", F.col("frequency") / F.col("overall"))
     )
-    ranked = top_per_group(shares, ["emotion"], [F.desc("share"), F.desc("frequency"), "word"], count)
+    order = [F.desc("share"), F.desc("frequency"), "word"]
+    ranked = top_per_group(shares, ["emotion"], order, count)
     return ranked.select("emotion", "rank", "word", "frequency", "share")
 
 
@@ -71,7 +72,7 @@ def trending_words(events: DataFrame, count: int = 10, smoothing: int = 5) -> Da
 
 
 def script_mismatch(events: DataFrame) -> DataFrame:
-    """Requests per offered language and writing system; a ``mismatch`` comes out as wrong speech."""
+    """Requests per offered language and writing system; a ``mismatch`` gives wrong speech."""
     offered = events.filter(F.col("language_selected").isin(*LANGUAGE_SCRIPTS))
     counts = (
         distinct_events(offered, event.language(), dominant_script(F.col("text")).alias("script"))

@@ -29,7 +29,7 @@ def salted_join(
 def with_group_summary(
     rows: DataFrame, keys: Sequence[str], spread_by: str, summary: Sequence[Column], having: Column
 ) -> DataFrame:
-    """The rows of the groups whose ``summary`` aggregates satisfy ``having``, with those aggregates.
+    """Add each group's ``summary`` aggregates to its rows, keeping groups that satisfy ``having``.
 
     This stands in for a window over the whole group followed by a filter.
     """

@@ -36,4 +36,5 @@ def session_slots(
     in_order = Window.partitionBy(*keys).orderBy("slot")
     pause = F.col("first_time") - F.lag("last_time").over(in_order)
     opening = F.when(pause.isNull() | (pause > longest_pause), F.col("first_time"))
-    return slots.withColumn("session", opening).withColumn("session", F.max("session").over(in_order))
+    opened = slots.withColumn("session", opening)
+    return opened.withColumn("session", F.max("session").over(in_order))

@@ -58,6 +58,13 @@ def storage_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return audio_store.storage_growth(load(spark, data_dir, "speech_events"))
 
 
+def download_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why downloads find no file, per day: lost audio, misspelt names, paths or unknown names."""
+    fetches = load(spark, data_dir, "audio_downloads")
+    events = load(spark, data_dir, "speech_events")
+    return downloads.download_failures(fetches, _clips(spark, data_dir), events)
+
+
 def download_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much synthesised audio is ever fetched, how often and how soon, per day and language."""
     events = load(spark, data_dir, "speech_events")

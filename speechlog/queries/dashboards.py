@@ -12,7 +12,8 @@ from speechlog.sources.workspace import new_folder
 def analytics_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the event folder's snapshot; gives its figures, breakdowns and ten newest files."""
     folder = location(data_dir, "event_files")
-    return snapshots.publish_snapshot(spark, folder, new_folder(spark, "snapshot")).rows("file_name")
+    store = snapshots.publish_snapshot(spark, folder, new_folder(spark, "snapshot"))
+    return store.rows("file_name")
 
 
 def legacy_log_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ def legacy_log_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event table in one row: total, mean length, speed and pitch, and the last request's time."""
+    """The event table in one row: total, mean length, speed and pitch, and last request time."""
     return snapshot.request_summary(snapshot.tally(load(spark, data_dir, "speech_events")))
 
 

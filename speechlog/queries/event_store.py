@@ -65,7 +65,8 @@ def migrate_legacy_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     blank = load(spark, data_dir, "event_log_lines").filter(is_blank(F.col("line")))
 
     def account(lines: DataFrame, disposition: str, *details: str) -> DataFrame:
-        return lines.select("log_name", "line_no", F.lit(disposition).alias("disposition"), *details)
+        label = F.lit(disposition).alias("disposition")
+        return lines.select("log_name", "line_no", label, *details)
 
     timed = migrated.withColumn("event_time", event.time())
     left_out = account(quarantined, logs.QUARANTINED).union(account(blank, logs.BLANK))

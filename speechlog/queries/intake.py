@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from speechlog import engines
 from speechlog.functions.settings import SETTINGS
 from speechlog.jobs import intake, synthesis
-from speechlog.operators import outcomes, requests, voices
+from speechlog.operators import intake_reports, outcomes, requests, voices
 from speechlog.sources.datasets import load, location
 from speechlog.sources.workspace import new_folder
 
@@ -71,6 +71,16 @@ def resolve_voice(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def call_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which client programs send calls that are refused before synthesis, and why."""
+    return intake_reports.call_rejections(load(spark, data_dir, "api_calls"))
+
+
+def setting_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each setting of the queued requests is kept, defaulted or silently overridden."""
+    return intake_reports.setting_adjustments(load(spark, data_dir, "speech_requests"))
+
+
 def build_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 16-field event of every successful call."""
     settled = outcomes.call_outcomes(
@@ -127,7 +137,7 @@ def bulk_synthesis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offline_synthesis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse offline synthesis with the stand-in engine; gives each request's voice, rate and clip."""
+    """Rehearse offline synthesis with the stand-in engine; gives each voice, rate and clip."""
     stores = synthesis.run_offline_synthesis(
         spark,
         *_queue_tables(data_dir),
@@ -141,7 +151,7 @@ def offline_synthesis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cached_synthesis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse cached synthesis with the stand-in engine; gives each distinct input and its clip."""
+    """Rehearse cached synthesis with the stand-in engine; gives each distinct input's clip."""
     return synthesis.run_cached_synthesis(
         spark, *_queue_tables(data_dir), new_folder(spark, "synthesis"), engines.hosted_stand_in
     )

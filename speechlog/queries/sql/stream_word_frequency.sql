@@ -1 +1 @@
-SELECT word, count(*) AS frequency FROM speech_events JOIN text_words USING (text) GROUP BY word
+SELECT * FROM word_counts

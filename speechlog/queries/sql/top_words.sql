@@ -1,2 +1,2 @@
-SELECT row_number() OVER (ORDER BY count(*) DESC, word)::INT AS rank, word, count(*) AS frequency
-FROM speech_events JOIN text_words USING (text) GROUP BY word QUALIFY rank <= 10
+SELECT row_number() OVER (ORDER BY frequency DESC, word)::INT AS rank, word, frequency
+FROM word_counts QUALIFY rank <= 10

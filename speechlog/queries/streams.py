@@ -25,7 +25,7 @@ def stream_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_console_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Print each trigger's changed minutes, ten commonest words and histogram; gives the transcript."""
+    """Print each trigger's changed minutes, ten top words and histogram; gives the transcript."""
     start = partial(reports.start_analytics, sink=TranscriptSink(new_folder(spark, "transcript")))
     return _all_reports(replay(spark, start, [_folder(spark, data_dir, schemas.STREAMED_EVENT)]))
 
@@ -121,7 +121,8 @@ def stream_client_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, data_dir: str, *fields: str) -> History:
-    return History(load(spark, data_dir, "speech_events").select(*fields, "arrived_at"), "arrived_at")
+    stored = load(spark, data_dir, "speech_events").select(*fields, "arrived_at")
+    return History(stored, "arrived_at")
 
 
 def _calls(spark: SparkSession, data_dir: str) -> History:

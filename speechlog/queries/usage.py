@@ -26,11 +26,21 @@ def approx_daily_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.estimate_distincts(spark, events, new_folder(spark, "distincts"))
 
 
+def length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sorted histogram of all stored text lengths, in buckets of 50."""
+    return metrics.length_distribution(load(spark, data_dir, "speech_events"))
+
+
 def length_profile_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length histograms with cumulative shares, to see whom a length limit would turn away."""
     return metrics.length_profile(load(spark, data_dir, "speech_events"))
 
 
+def word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each word occurs in all stored texts."""
+    return words.word_frequency(load(spark, data_dir, "speech_events"))
+
+
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most commonly synthesised words."""
     return words.top_words(load(spark, data_dir, "speech_events"))

@@ -13,7 +13,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def numbered_children(spark: SparkSession, folder: str, label: str) -> Iterator[int]:
-    """The numbers of a folder's ``<label>=<number>`` entries, in no order; none if it is missing."""
+    """The numbers of a folder's ``<label>=<number>`` entries, unordered; none if it is missing."""
     filesystem, location = _resolve(spark, folder)
     if filesystem.exists(location):
         labelled = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(f"{label}=*")

@@ -27,7 +27,7 @@ def is_packed(path: str) -> bool:
 
 
 def read_event_folder(spark: SparkSession, path: str, keep_empty: bool = False) -> DataFrame:
-    """One row of ``file_name``, ``modified_at`` and ``content`` per file; none for a missing folder.
+    """Each file's ``file_name``, ``modified_at`` and ``content``; no rows for a missing folder.
 
     Spark does not see zero-byte files. ``keep_empty`` adds them, at the cost of a second listing.
     """
@@ -75,7 +75,7 @@ def read_log_lines(spark: SparkSession, path: str, keep_empty: bool = False) ->
 
 
 def read_audio(spark: SparkSession, path: str) -> DataFrame:
-    """One row of ``name``, ``mime``, ``modified_at`` and ``content`` per file, empty ones included."""
+    """Each file's ``name``, ``mime``, ``modified_at`` and ``content``, empty files included."""
     if not filesystem.exists(spark, path):
         files = no_rows(spark, schemas.AUDIO_FILE)
     elif is_packed(path):

@@ -16,6 +16,7 @@ from speechlog import schemas
 from speechlog.plans.broadcasting import broadcast_if_small
 from speechlog.sources import filesystem
 from speechlog.sources.datasets import SNAPSHOT, no_rows
+from speechlog.sources.workspace import materialize
 
 COMMIT = "commit"
 
@@ -119,12 +120,13 @@ class AppendTable(_CommittedTable):
         """The rows whose keys the table does not hold yet.
 
         Their keys are sent to the table if they are few enough, so that a small increment scans
-        the table's key columns but does not shuffle them.
+        the table's key columns but does not shuffle them. The keys found are written down, which
+        lets Spark broadcast them if they are few and split a hot key's partition if they are not.
         """
         if not self.commits:
             return rows
         offered = broadcast_if_small(rows.select(*keys).distinct())
-        known = self.read().select(*keys).join(offered, list(keys), "left_semi")
+        known = materialize(self.read().select(*keys).join(offered, list(keys), "left_semi"))
         return rows.join(known, list(keys), "left_anti").select(*rows.columns)
 
     def read(self) -> DataFrame:

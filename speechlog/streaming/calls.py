@@ -22,7 +22,9 @@ REPLY_LIMIT_SECONDS = 120
 CALLS_PER_MINUTE = 10
 
 # Merge each partition's sessions before the shuffle, so a gateway's calls do not meet in one task.
-_LOCAL_SESSION_MERGE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_LOCAL_SESSION_MERGE = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
 
 _CLIENT_MINUTE = {"client_ip": schemas.STRING, "window_start": schemas.INSTANT}
 _ALERT = schemas.record(**_CLIENT_MINUTE, calls=schemas.LONG, exceeded_at=schemas.INSTANT)
@@ -91,7 +93,8 @@ def start_reply_matching(
         F.col("call_id").alias("answered_id"), "finished_at", verdict.alias("verdict")
     ).withWatermark("finished_at", disorder)
     limit = F.expr(f"INTERVAL {limit_seconds} SECONDS")
-    in_time = F.col("finished_at").between(F.col("received_at") - limit, F.col("received_at") + limit)
+    received = F.col("received_at")
+    in_time = F.col("finished_at").between(received - limit, received + limit)
     matched = _distinct_calls(calls, disorder).join(
         answers, (F.col("call_id") == F.col("answered_id")) & in_time, "left"
     )
@@ -117,7 +120,7 @@ def start_reply_matching(
 def start_rate_alerts(
     calls: DataFrame, output: str, options: RunOptions = RunOptions(), limit: int = CALLS_PER_MINUTE
 ) -> StreamJob:
-    """Keep one row in ``alerts`` for each client and minute with more than ``limit`` distinct calls.
+    """Keep one row in ``alerts`` for each client and minute with over ``limit`` distinct calls.
 
     Calls may come in any order, so the moment of exceeding can still become earlier. Each
     minute therefore keeps its count and its ``limit + 1`` earliest calls, however many there are.
@@ -144,7 +147,8 @@ def start_rate_alerts(
         .dropDuplicates(["call_id"])
     )
     writer = once_per_batch(new_calls, update, alerts.commits)
-    return StreamJob(spark, output, [QuerySpec("alerts", writer, "0 seconds")], options, alerts.read)
+    spec = QuerySpec("alerts", writer, "0 seconds")
+    return StreamJob(spark, output, [spec], options, alerts.read)
 
 
 def _distinct_calls(calls: DataFrame, disorder: str, *columns: str) -> DataFrame:

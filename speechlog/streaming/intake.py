@@ -16,6 +16,8 @@ from speechlog.sources.events import with_parsed_event
 from speechlog.sources.tables import AppendTable
 from speechlog.streaming.runner import QuerySpec, RunOptions, StreamJob, cached, once_per_batch
 
+_ARRIVAL_ORDER = ("arrived_at", "source_file", "line_no")
+
 
 def start_synthesis(
     requests: DataFrame,
@@ -63,9 +65,9 @@ def start_event_landing(
     def land(batch: DataFrame, number: int) -> None:
         with cached(_parsed_lines(batch)) as lines:
             quarantine.append(lines.filter(~identified).drop("event"), number)
-            events = lines.filter(identified).select("event.*", "arrived_at", "source_file", "line_no")
+            events = lines.filter(identified).select("event.*", *_ARRIVAL_ORDER)
             new = landed.unseen(events, ["request_id"])
-            firsts = first_per_group(new, ["request_id"], ["arrived_at", "source_file", "line_no"])
+            firsts = first_per_group(new, ["request_id"], _ARRIVAL_ORDER)
             landed.append(firsts.select(*schemas.SOURCED_EVENT.names), number)
 
     writer = once_per_batch(files, land, landed.commits)

@@ -71,7 +71,7 @@ def start_analytics(
 def start_minute_counts(
     events: DataFrame, output: str, options: RunOptions = RunOptions(), sink: Sink = ConsoleSink()
 ) -> StreamJob:
-    """Count requests per minute, emitting all minutes at each trigger as the older application did."""
+    """The older streaming application: count requests per minute, emitting all at each trigger."""
     return start_reports([count_report(events)], sink, output, options)
 
 
@@ -109,7 +109,7 @@ def start_punctual_metrics(
     options: RunOptions = RunOptions(),
     lateness_seconds: int = LATENESS_SECONDS,
 ) -> StreamJob:
-    """Keep per-minute metrics with bounded state, counting repeats once and setting late events aside.
+    """Keep per-minute metrics in bounded state, counting repeats once, setting late events aside.
 
     An event is late if its own ``arrived_at`` is over ``lateness_seconds`` from its event time, so
     the verdict does not depend on batch boundaries. Events must come in order of arrival. One may

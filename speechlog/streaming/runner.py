@@ -1,5 +1,6 @@
 """Starting, supervising and stopping streaming queries."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -13,6 +14,7 @@ from speechlog.sources.tables import Commits
 BatchHandler = Callable[[DataFrame, int], object]
 
 _POLL_SECONDS = 0.2
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,8 @@ class StreamJob:
         self._drain = options.drain
         try:
             for spec in specs:
-                self.queries.append(_start(spark, spec, checkpoint_folder(output, spec.name), options))
+                checkpoint = checkpoint_folder(output, spec.name)
+                self.queries.append(_start(spark, spec, checkpoint, options))
         except BaseException:
             self.stop()
             raise
@@ -89,7 +92,7 @@ def checkpoint_folder(output: str, name: str) -> str:
 def once_per_batch(
     rows: DataFrame, handle: BatchHandler, done: Commits, mode: str = "append"
 ) -> DataStreamWriter:
-    """A writer that hands each micro-batch to ``handle``, unless ``done`` already has its number."""
+    """A writer that hands each micro-batch to ``handle``, unless its number is in ``done``."""
 
     def handle_new(batch: DataFrame, number: int) -> None:
         if number in done:
@@ -120,5 +123,5 @@ def _start(
     else:
         writer = writer.trigger(processingTime=options.interval or spec.interval)
     # A query copies the session's settings as it starts, so they can be put back right away.
-    with session_settings(spark, {**spec.settings, **options.settings}):
+    with _STARTING, session_settings(spark, {**spec.settings, **options.settings}):
         return writer.start()

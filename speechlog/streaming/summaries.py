@@ -66,7 +66,7 @@ def start_heavy_words(
 
 
 def _merge_counters(counters: DataFrame, counts: DataFrame, capacity: int) -> DataFrame:
-    """Add exact word counts to a summary, then lower all counters by the first that does not fit."""
+    """Add exact counts to a summary, then lower all counters by the first that does not fit."""
     totals = counts.select("frequency").union(counters.agg(F.max("total_words")))
     combined = (
         counters.select("word", "estimate")
@@ -76,8 +76,8 @@ def _merge_counters(counters: DataFrame, counts: DataFrame, capacity: int) -> Da
     )
     leaders = top_ranked(combined, [F.desc("estimate"), "word"], capacity + 1)
     overflow = F.max(F.when(F.col("rank") > capacity, F.col("estimate"))).over(Window.partitionBy())
-    return leaders.select(
-        "word",
-        (F.col("estimate") - or_default(overflow, 0)).alias("estimate"),
-        totals.agg(F.sum("frequency")).scalar().alias("total_words"),
-    ).filter(F.col("estimate") > 0)
+    return (
+        leaders.withColumn("estimate", F.col("estimate") - or_default(overflow, 0))
+        .filter(F.col("rank") <= capacity)
+        .select("word", "estimate", totals.agg(F.sum("frequency")).scalar().alias("total_words"))
+    )

@@ -28,12 +28,12 @@ _TEXTS = [
     None,
     "",
     " ",
-    " \t　",
-    "​",
+    "\u00a0\t\u3000",
+    "\u200b",
     "a",
     "The the an end. café one\ntwo",
     "one two three\n",
-    "one  TWO\r\n three\tfour five  six\n\n",
+    "one  TWO\r\n three\tfour five\u2028 six\n\n",
     'say "hi" \\ 😀' * 6,
     "x" * 50,
     "y" * 51,
@@ -52,6 +52,7 @@ _NOT_OBJECTS = ["", " \t", "null", "[{}]", '"{}"', "{", '{"length": 1} x', "{}{}
 
 # Offsets on and around the minute, retry, lateness, visit, hour, day and week boundaries.
 _OFFSETS = [0, 1, 59, 60, 120, 121, 600, 1_800, 1_801, 3_599, 3_600, 3_601, 7_200]
+_WAITS = [-120.000001, -120, 0, 0.0005, 0.0015, 1, 60, 120, 120.000001, 3_600, 15_000]
 _DAYS = [0, 0, 0, 1, 2, 6, 7, 8]
 
 
@@ -187,7 +188,7 @@ def _call(dice: random.Random, number: int) -> dict:
 
 def _reply(dice: random.Random, call: dict) -> dict:
     received = call["received_at"].timestamp() - START_SECOND
-    wait = dice.choice([-120.000001, -120, 0, 0.0005, 0.0015, 1, 60, 120, 120.000001, 3_600, 15_000])
+    wait = dice.choice(_WAITS)
     return {
         "call_id": call["call_id"],
         "finished_at": at(received + wait),

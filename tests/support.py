@@ -128,6 +128,6 @@ def _in_order(found: Iterable[Sequence]) -> list[tuple]:
         return value.astimezone(UTC) if isinstance(value, datetime) else value
 
     def sort_key(row: tuple) -> list:
-        return [(value is None, round(value, 6) if type(value) is float else value) for value in row]
+        return [(v is None, round(v, 6) if isinstance(v, float) else v) for v in row]
 
     return sorted((tuple(map(plain, row)) for row in found), key=sort_key)

@@ -41,7 +41,6 @@ def test_a_job_takes_its_engine_and_labels_from_options(spark, data_root, tmp_pa
 def test_a_stream_drains_into_the_chosen_sink(spark, tmp_path):
     folder = write_files(tmp_path / "files", {"a": '{"timestamp": 1}\n{"timestamp": 2}'})
     output = tmp_path / "out"
-    cli.main(
-        ["stream-minute-counts", f"--events={folder}", f"--output={output}", "--sink=table", "--drain"]
-    )
+    locations = [f"--events={folder}", f"--output={output}"]
+    cli.main(["stream-minute-counts", *locations, "--sink=table", "--drain"])
     assert rows(SnapshotTable(spark, str(output / "count")).read(), "count") == [(2,)]

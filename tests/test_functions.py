@@ -91,8 +91,8 @@ def test_words_are_dropped_rather_than_cleaned(spark):
 
 def test_trimming_stays_fast_on_a_long_run_of_spaces(spark):
     padded = "a" + " " * 500_000 + "b"
-    samples = [f"﻿　{padded}\n", "​ "]
-    assert evaluate(spark, text.trim_form_field, schemas.STRING, samples) == [padded, "​"]
+    samples = [f"\ufeff\u3000{padded}\n", "\u200b "]
+    assert evaluate(spark, text.trim_form_field, schemas.STRING, samples) == [padded, "\u200b"]
 
 
 def test_previews_count_code_points(spark):
@@ -111,8 +111,9 @@ def test_fingerprints_keep_boundaries_apart(spark):
     [
         (True, ["{}", ' {\n "a": [1, {"b": 2}]\n}\r\n', '{"a": 1, "a": 2}', '{"seal": {"x": 1}}']),
         (False, [None, "", "null", "[{}]", '"{}"', "{", "{}{}", "{} x", "{},{}", "{}]", "{},"]),
-        (False, ["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": "\t"}', '{"a": "\\x"}', '{"a": 1,}']),
-        (False, ['{},{"seal":"0"}]', '{"a": [1', '{"a": "', "﻿{}", '{"a": 1 /* no */}']),
+        (False, ["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}']),
+        (False, ['{"a": "\t"}', '{"a": "\\x"}']),
+        (False, ['{},{"seal":"0"}]', '{"a": [1', '{"a": "', "\ufeff{}", '{"a": 1 /* no */}']),
     ],
 )
 def test_exactly_one_json_object(spark, expected, samples):

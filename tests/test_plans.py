@@ -67,7 +67,8 @@ def test_earlier_max_leaves_out_ties(spark):
 
 def test_percentiles_are_exact(spark):
     percents = {"p1": 1, "p50": 50, "p95": 95, "p100": 100}
-    histogram = frame(spark, POINT, POINTS).groupBy("key", "value").agg(F.count("*").alias("copies"))
+    copies = F.count("*").alias("copies")
+    histogram = frame(spark, POINT, POINTS).groupBy("key", "value").agg(copies)
     expected = set()
     for point in POINTS:
         values = sorted(other["value"] for other in peers(point))
@@ -121,7 +122,8 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(spark):
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_sharing_groups_match_brute_force(spark, data_root, tmp_path, tables):
-    data_dir = str(data_root / "sf0.01") if tables == "sample" else write_awkward_tables(tmp_path, 2)
+    sample = str(data_root / "sf0.01")
+    data_dir = sample if tables == "sample" else write_awkward_tables(tmp_path, seed=2)
     _, fetches = run_sql(
         data_dir,
         "SELECT client_ip, name FROM audio_downloads JOIN audio_files USING (name)"

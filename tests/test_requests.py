@@ -13,7 +13,8 @@ def parse(spark, bodies, *columns):
 
 
 def queue(spark, field, values):
-    return frame(spark, schemas.REQUEST, [{"request_no": n, field: v} for n, v in enumerate(values)])
+    records = [{"request_no": number, field: value} for number, value in enumerate(values)]
+    return frame(spark, schemas.REQUEST, records)
 
 
 def test_absent_keys_take_their_defaults(spark):

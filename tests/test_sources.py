@@ -74,7 +74,7 @@ def test_a_clip_name_cannot_leave_its_folder(spark, tmp_path):
 
 @pytest.mark.parametrize(("file_format", "layout"), [("json", "lines"), ("parquet", "parquet")])
 def test_appending_keeps_values_and_earlier_files(spark, tmp_path, file_format, layout):
-    odd = {"request_id": "a", "text": '"\\\r\n 😀', "datetime": "", "speed": 0.1 + 0.2}
+    odd = {"request_id": "a", "text": '"\\\r\n\u2028😀', "datetime": "", "speed": 0.1 + 0.2}
     events = frame(spark, schemas.EVENT, [odd, {"pitch": float("inf")}, {}])
     write_events(events, str(tmp_path), file_format)
     earlier = {path: path.read_bytes() for path in tmp_path.glob("part-*")}

@@ -69,10 +69,10 @@ def test_each_log_gets_a_document_or_an_error(spark, tmp_path):
     folder = write_files(tmp_path / "logs", logs)
     for location in (folder, f"{folder}/missing"):
         snapshots.publish_log_snapshots(spark, location, str(tmp_path / "out"))
-    found = {document.pop("log_name"): document for document in documents(tmp_path / "out/documents")}
+    found = {each.pop("log_name"): each for each in documents(tmp_path / "out/documents")}
     nothing = {"success": True, "total_requests": 0, "avg_text_length": 0, "events": []}
     assert found == {
-        "good": {"success": True, "total_requests": 12, "avg_text_length": 5.5, "events": events[2:]},
+        "good": nothing | {"total_requests": 12, "avg_text_length": 5.5, "events": events[2:]},
         "bad": {"success": False, "error": "line 2 is not a JSON object"},
         "void": nothing,
         "missing": nothing,

@@ -108,7 +108,8 @@ def test_the_live_snapshot_survives_a_stop_after_any_write(events, drain, table)
     events.deliver(event("a", 5, length=1), event("b", 1, length=4))
     with stopping_at(table, 1, written=True), pytest.raises(StreamingQueryException):
         drain(summaries.start_live_snapshot, events.stream)
-    found = dict(rows(drain(summaries.start_live_snapshot, events.stream).result(), "item", "value"))
+    resumed = drain(summaries.start_live_snapshot, events.stream)
+    found = dict(rows(resumed.result(), "item", "value"))
     assert (found["total_requests"], found["avg_text_length"]) == (3, 2)
     assert (found["a"], found["b"]) == (1, 2)
 
@@ -118,7 +119,8 @@ def test_punctual_metrics_set_late_events_aside_and_forget_closed_minutes(
 ):
     events.deliver(event("early", 1_200, delay=-600), event("late", -1, delay=601))
     drain(reports.start_punctual_metrics, events.stream)
-    events.deliver(event("just", 0, delay=600), event("early", 1_200, delay=-600), event("z", 9_000))
+    repeat = event("early", 1_200, delay=-600)
+    events.deliver(event("just", 0, delay=600), repeat, event("last", 9_000))
     minutes = drain(reports.start_punctual_metrics, events.stream).result()
     found = rows(minutes, "window_start", "requests_per_minute")
     assert found == [(at(0), 1), (at(1_200), 1), (at(9_000), 1)]
@@ -128,9 +130,9 @@ def test_punctual_metrics_set_late_events_aside_and_forget_closed_minutes(
 
 def test_heavy_word_state_stays_within_its_limit(spark, events, drain, output):
     letters = "abcdefghijklmnopqrstuvwxyz"
-    for batch in "xyz":
+    for batch, repeats in [("x", 0), ("y", 100), ("z", 200)]:
         rare = " ".join(batch + first + second for first in letters for second in letters)
-        events.deliver(event(batch, 0, text=rare + " common" * 100))
+        events.deliver(event(batch, 0, text=rare + " common" * repeats))
         job = drain(summaries.start_heavy_words, events.stream, one_in=10)
     [(word, estimate, total)] = rows(job.result())
     assert (word, total) == ("common", 3 * 776) and 300 - total / 40 <= estimate <= 300

@@ -23,7 +23,8 @@ def test_writing_a_commit_again_changes_nothing(spark, tmp_path):
     table.append(pairs(spark, a=1), 0)
     table.append(pairs(spark, a=2), 0)
     table.append(table.unseen(pairs(spark, a=3, b=4), ["key"]))
-    assert rows(table.read()) == rows(read_table(spark, str(tmp_path), PAIR)) == [("a", 1), ("b", 4)]
+    assert rows(table.read()) == [("a", 1), ("b", 4)]
+    assert rows(read_table(spark, str(tmp_path), PAIR)) == [("a", 1), ("b", 4)]
 
 
 def test_a_failed_write_leaves_the_former_rows(spark, tmp_path):
