@@ -20,7 +20,7 @@ from speechlog.queries.registry import QUERIES
 from speechlog.session import build_session
 from speechlog.sources.datasets import read_table, watch_table
 from speechlog.sources.events import stream_events
-from speechlog.sources.folders import watch_event_folder
+from speechlog.sources.folders import watch_event_lines
 from speechlog.sources.tables import publish
 from speechlog.streaming import calls, reports, summaries
 from speechlog.streaming.intake import start_event_landing, start_synthesis
@@ -52,7 +52,7 @@ def run_query(spark: SparkSession, name: str, data: str, output: str | None = No
     return result if output is None else publish(result, output)
 
 
-_EVENTS = {"events": partial(watch_table, schema=schemas.STORED_EVENT)}
+_EVENTS = {"events": partial(stream_events, schema=schemas.EVENT)}
 _CALLS = {"calls": partial(watch_table, schema=schemas.CALL)}
 _REPLIES = {"replies": partial(watch_table, schema=schemas.REPLY)}
 _QUEUE = {
@@ -94,7 +94,7 @@ COMMANDS = {
     "train-language-model": Command(suggestions.LANGUAGE_SUGGESTER.backtest),
     "stream-analytics": Command(reports.start_analytics, {"events": stream_events}),
     "stream-minute-counts": Command(reports.start_minute_counts, _MINIMAL_EVENTS),
-    "stream-landing": Command(start_event_landing, {"files": watch_event_folder}),
+    "stream-landing": Command(start_event_landing, {"lines": watch_event_lines}),
     "stream-synthesis": Command(start_synthesis, _QUEUE),
     "stream-snapshot": Command(summaries.start_live_snapshot, _EVENTS),
     "stream-minute-metrics": Command(reports.start_minute_metrics, _EVENTS),

@@ -1,10 +1,15 @@
 """Strict reading of JSON that outside writers produced."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_FAULTY_TEXT = "_faulty_text"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _FAULTY_TEXT,
+}
 
 
 def is_json_object(text: Column) -> Column:
@@ -30,9 +35,18 @@ def object_fields(text: Column, schema: StructType) -> Column:
     return F.from_json(text, schema, _STRICT)
 
 
-def parse_object(text: Column, schema: StructType) -> Column:
-    """Like `object_fields` for any text: null unless it is exactly one JSON object."""
-    return F.when(is_json_object(text), object_fields(text, schema))
+def with_object(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
+    """Add the `object_fields` of any text as a struct that is null unless it is one JSON object.
+
+    Most texts need only one parse: if that met no fault, and the text's first closing brace is its
+    last byte, then nothing can follow the object. Only the others go through `is_json_object`.
+    """
+    attempt = F.col(name)
+    flat = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+    plainly_sound = text.startswith("{") & flat & attempt[_FAULTY_TEXT].isNull()
+    checked = F.when(plainly_sound | is_json_object(text), attempt.dropFields(_FAULTY_TEXT))
+    parsed = object_fields(text, StructType([*schema, StructField(_FAULTY_TEXT, StringType())]))
+    return rows.withColumn(name, once(parsed)).withColumn(name, once(checked))
 
 
 def json_type(value: Column) -> Column:

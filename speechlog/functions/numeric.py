@@ -28,6 +28,15 @@ def floor_div(value: Column, divisor: int) -> Column:
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 
+def join_key(value: Column) -> Column:
+    """Declare that a derived number is never null, for rows that are joined to their own summary.
+
+    Otherwise the optimiser adds a null filter to one branch only, and the two branches stop sharing
+    their scan and shuffle.
+    """
+    return F.coalesce(value, F.lit(0))
+
+
 def non_negative(value: Column) -> Column:
     """A logged amount in which null and negative readings count as nothing."""
     return F.greatest(value, F.lit(0))

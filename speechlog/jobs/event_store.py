@@ -38,10 +38,10 @@ def merge_event_files(
     """Merge stored events and newly logged files into one table that holds each request once.
 
     Events never change: a stored one wins over any file, and among files the earliest wins. The
-    merge therefore only appends what ``output`` lacks, and history is never rewritten. Unusable
-    files go to ``quarantine`` with a reason.
+    merge therefore only appends what ``events.parquet`` lacks, and history is never rewritten.
+    Unusable files go to ``quarantine`` with a reason.
     """
-    merged = AppendTable(spark, f"{output}/events", schemas.SOURCED_EVENT)
+    merged = AppendTable(spark, f"{output}/events.parquet", schemas.SOURCED_EVENT)
     stored = read_table(spark, events, schemas.SOURCED_EVENT)
     merged.append(merged.unseen(stored, ["request_id"]).distinct())
 

@@ -35,7 +35,9 @@ class Publisher:
         self.key = key
         self.service = service
         self.audio = AppendTable(spark, f"{output}/audio.parquet", schemas.CLIP)
-        self.events = AppendTable(spark, f"{output}/events", schemas.EVENT, "json")
+        self.events = AppendTable(
+            spark, f"{output}/events", schemas.EVENT, "json", ignoreNullFields="false"
+        )
         self.responses = AppendTable(spark, f"{output}/responses")
         self._journal = AppendTable(spark, f"{output}/journal")
         self._respond = respond

@@ -45,9 +45,7 @@ def audit_event_files(files: DataFrame) -> DataFrame:
         | json_text.string_value(parsed["text"]).isNull()
     )
     checked = materialize(
-        files.withColumn(
-            "parsed", json_text.once(json_text.parse_object(F.col("content"), _AUDITED_FIELDS))
-        ).select(
+        json_text.with_object(files, "parsed", F.col("content"), _AUDITED_FIELDS).select(
             "file_name",
             "modified_at",
             json_text.string_value(parsed["request_id"]).alias("request_id"),

@@ -48,9 +48,8 @@ def log_events(
 def log_snapshot(lines: DataFrame, tail_length: int = TAIL_LENGTH) -> DataFrame:
     """Per log: its event count, mean length and ``tail`` of last events, or its first bad line."""
     line, parsed = F.col("line"), F.col("parsed")
-    length_only = json_text.parse_object(line, schemas.record(length=schemas.LONG))
     totals = (
-        lines.withColumn("parsed", json_text.once(length_only))
+        json_text.with_object(lines, "parsed", line, schemas.record(length=schemas.LONG))
         .groupBy("log_name")
         .agg(
             F.min(F.when(parsed.isNull() & ~is_blank(line), F.col("line_no"))).alias("bad_line"),

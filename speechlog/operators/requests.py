@@ -19,6 +19,14 @@ ACCEPTED = "accepted"
 TEXT_REQUIRED = "text_required"
 TOO_LONG = "too_long"
 
+# The service's own styles: emotion, prefix, suffix and speed multiplier.
+STANDARD_STYLES = (
+    ("happy", "", "! 😊", 1.1),
+    ("sad", "", "... 😢", 0.8),
+    ("angry", "", "!! 😠", 1.2),
+    ("calm", "", ". 😌", 0.7),
+)
+
 # Variants tell an absent key from a null, and a number from a string that spells one.
 _BODY = schemas.record(
     text=schemas.VARIANT,
@@ -81,7 +89,7 @@ def parse_requests(calls: DataFrame, body: str = "body") -> DataFrame:
     for name in (*_CONTROLS, "text"):
         bad_field = bad_field.when(F.col(name).isNull(), name)
     return (
-        calls.withColumn("sent", json_text.once(json_text.parse_object(F.col(body), _BODY)))
+        json_text.with_object(calls, "sent", F.col(body), _BODY)
         .withColumns(fields)
         .withColumn("bad_field", json_text.once(bad_field))
         .withColumns({name: F.when(F.isnull("bad_field"), F.col(name)) for name in fields})
@@ -94,7 +102,7 @@ def parse_text_only(calls: DataFrame, body: str = "body") -> DataFrame:
     sent = F.col("sent")
     bad_field = F.when(sent.isNull(), "body").when(F.isnull("text"), "text")
     return (
-        calls.withColumn("sent", json_text.once(json_text.parse_object(F.col(body), _BODY[:1])))
+        json_text.with_object(calls, "sent", F.col(body), _BODY[:1])
         .withColumn("text", _text(sent["text"]))
         .withColumn("bad_field", bad_field)
         .drop(body, "sent")
@@ -162,12 +170,14 @@ def control_labels(requests: DataFrame) -> DataFrame:
     )
 
 
-def apply_emotion(requests: DataFrame, styles: DataFrame) -> DataFrame:
+def apply_emotion(requests: DataFrame, styles: DataFrame | None = None) -> DataFrame:
     """Add ``styled_text``, the text between its emotion's prefix and suffix.
 
     Engines have no emotion control, so punctuation does the work. An emotion without a style gets
     the default one; ``style`` and ``speed_multiplier`` report which was used.
     """
+    if styles is None:
+        styles = requests.sparkSession.createDataFrame(STANDARD_STYLES, schemas.EMOTION_STYLE)
     chosen = F.struct("emotion", "prefix", "suffix", "speed_multiplier").alias("chosen")
     fallback = styles.filter(F.col("emotion") == settings.DEFAULT_EMOTION).select(chosen).scalar()
     style = F.col("chosen")

@@ -17,6 +17,7 @@ from speechlog.functions.text import fingerprint
 from speechlog.operators.outcomes import BAD_REQUEST, TEXT_REQUIRED, refusal
 from speechlog.operators.requests import ACCEPTED, SERVER_RULE, apply_emotion, normalize_requests
 from speechlog.operators.voices import resolve_voice
+from speechlog.session import shuffle_partitions
 
 # The bundled engines travel with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(engines)
@@ -120,7 +121,7 @@ def synthesize_requests(
                     yield pa.RecordBatch.from_arrays([*inputs.columns, *outputs], names)
                     attempts, held_bytes = [], 0
 
-    tasks = tasks or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks or shuffle_partitions(requests.sparkSession)
     schema = StructType([*requests.select(*kept).schema, *_ATTEMPT])
     return (
         requests.repartition(tasks, key)

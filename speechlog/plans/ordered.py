@@ -11,6 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from speechlog.functions.numeric import join_key
+
 Order = Sequence[Column | str]
 
 _BLOCK = "_block"
@@ -68,7 +70,7 @@ def _with_carry(
     block: Column,
 ) -> DataFrame:
     """Give every row its block and the aggregate of all its key's earlier blocks."""
-    blocked = rows.withColumn(_BLOCK, block)
+    blocked = rows.withColumn(_BLOCK, join_key(block))
     earlier = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carries = (
         blocked.groupBy(*keys, _BLOCK)

@@ -10,6 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from speechlog.functions.numeric import join_key
+from speechlog.session import shuffle_partitions
+
 _SALT = "_salt"
 _SALTS_PER_PARTITION = 4
 
@@ -44,6 +47,5 @@ def with_group_summary(
 
 
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.lit(_SALTS_PER_PARTITION * partitions)
-    return rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), salts))
+    salts = F.lit(_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    return rows.withColumn(_SALT, join_key(F.pmod(F.xxhash64(spread_by), salts)))

@@ -10,12 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from speechlog.functions.numeric import floor_div
+from speechlog.functions.numeric import floor_div, join_key
 
 
 def slot_of(time: str, longest_pause: int) -> Column:
-    """The ``slot`` of an integer time."""
-    return floor_div(F.col(time), longest_pause).alias("slot")
+    """The ``slot`` of a non-null integer time."""
+    return join_key(floor_div(F.col(time), longest_pause)).alias("slot")
 
 
 def session_slots(

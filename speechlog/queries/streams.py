@@ -11,10 +11,11 @@ from speechlog.functions import event
 from speechlog.functions.clock import minute_label
 from speechlog.functions.settings import or_default
 from speechlog.sources.datasets import load
+from speechlog.sources.folders import lines_of_files
 from speechlog.sources.workspace import new_folder
 from speechlog.streaming import calls, intake, reports, summaries
 from speechlog.streaming.replay import FolderHistory, History, replay
-from speechlog.streaming.runner import StreamJob
+from speechlog.streaming.runner import RunOptions, StreamJob
 from speechlog.streaming.sinks import TableSink, TranscriptSink
 
 
@@ -99,8 +100,12 @@ def stream_synthesis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_event_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events landed from the event folder, each request once, with the file it came from."""
-    files = History(load(spark, data_dir, "event_files"), "modified_at")
-    landed = replay(spark, intake.start_event_landing, [files]).result()
+
+    def start(files: DataFrame, output: str, options: RunOptions) -> StreamJob:
+        return intake.start_event_landing(lines_of_files(files), output, options)
+
+    folder = History(load(spark, data_dir, "event_files"), "modified_at")
+    landed = replay(spark, start, [folder]).result()
     return landed.select("request_id", "source_file", event.time(), "text", "length")
 
 

@@ -1,10 +1,12 @@
-"""The Spark session for the command line and for tests. Jobs work in any other session too."""
+"""Building a Spark session, and reading its settings. Jobs work in any other session too."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -17,11 +19,27 @@ _DEFAULTS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """The active session as it is, or a new one. Without ``master``, ``spark-submit`` decides."""
+    """The active session as it is, or a new one. Without ``master``, ``spark-submit`` decides.
+
+    A single machine gets one shuffle partition per core unless another number was asked for.
+    """
     if (active := SparkSession.getActiveSession()) is not None:
         return active
     builder = SparkSession.builder.appName("speechlog").config(map=_DEFAULTS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and not spark.sparkContext.getConf().contains(SHUFFLE_PARTITIONS):
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session splits a shuffle, which is its measure of the cluster."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager

@@ -8,10 +8,10 @@ from pyspark.sql.types import StructField, StructType
 
 from speechlog import schemas
 from speechlog.functions import json_text
-from speechlog.functions.text import is_blank, non_empty
+from speechlog.functions.text import non_empty
 from speechlog.sources import filesystem
-from speechlog.sources.datasets import no_rows, read_table
-from speechlog.sources.folders import read_event_folder
+from speechlog.sources.datasets import no_rows, read_table, watch_table
+from speechlog.sources.folders import is_packed, read_event_folder, watch_event_lines
 
 Layout = Literal["file", "lines", "parquet"]
 
@@ -51,16 +51,16 @@ def write_events(events: DataFrame, path: str, file_format: str = "json") -> Non
 def stream_events(
     spark: SparkSession, path: str, schema: StructType = schemas.STREAMED_EVENT
 ) -> DataFrame:
-    """A stream of one event per non-blank line of the files that appear under ``path``.
+    """A stream of events, with their ``arrived_at``, from the files that appear under ``path``.
 
-    File names play no part. A line that is not one JSON object becomes an event of nulls.
+    A path that ends in ``.parquet`` is an event table. Any other holds JSON text, whatever the
+    files' names: each non-blank line is an event, of nulls if it is not one JSON object.
     """
-    lines = spark.readStream.text(path, recursiveFileLookup=True)
-    return (
-        lines.filter(~is_blank(F.col("value")))
-        .select(json_text.once(json_text.parse_object(F.col("value"), schema)).alias("event"))
-        .select("event.*")
-    )
+    if is_packed(path):
+        return watch_table(spark, path, StructType([*schema, schemas.STORED_EVENT["arrived_at"]]))
+    lines = watch_event_lines(spark, path)
+    events = json_text.with_object(lines, "event", F.col("line"), schema)
+    return events.select("event.*", "arrived_at")
 
 
 def has_event_name() -> Column:
@@ -70,13 +70,9 @@ def has_event_name() -> Column:
 
 def parse_event_files(files: DataFrame, schema: StructType = schemas.EVENT) -> DataFrame:
     """``file_name`` and the event fields of every ``.json`` file that is exactly one object."""
-    content = F.col("content")
-    event = json_text.once(json_text.object_fields(content, schema))
-    return (
-        files.filter(has_event_name() & json_text.is_json_object(content))
-        .select("file_name", event.alias("event"))
-        .select("file_name", "event.*")
-    )
+    named = files.filter(has_event_name())
+    parsed = json_text.with_object(named, "event", F.col("content"), schema)
+    return parsed.filter(F.isnotnull("event")).select("file_name", "event.*")
 
 
 def with_parsed_event(rows: DataFrame, text: str) -> DataFrame:
@@ -85,8 +81,6 @@ def with_parsed_event(rows: DataFrame, text: str) -> DataFrame:
     It is null unless the text is exactly one object, and its ``request_id`` is null unless that
     was logged as a non-empty string.
     """
-    parsed = json_text.once(json_text.parse_object(F.col(text), _EVENT_WITH_RAW_ID))
+    parsed = json_text.with_object(rows, "event", F.col(text), _EVENT_WITH_RAW_ID)
     identity = non_empty(json_text.string_value(F.col("event.request_id")))
-    return rows.withColumn("event", parsed).withColumn(
-        "event", F.col("event").withField("request_id", identity)
-    )
+    return parsed.withColumn("event", F.col("event").withField("request_id", identity))

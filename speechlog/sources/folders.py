@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from speechlog import schemas
 from speechlog.functions.audio import mime_type
+from speechlog.functions.text import is_blank
 from speechlog.plans.ordered import running_sum
 from speechlog.sources import filesystem
-from speechlog.sources.datasets import no_rows, read_table
+from speechlog.sources.datasets import no_rows, read_table, watch_table
 
 PACKED_SUFFIX = ".parquet"
 
@@ -35,18 +36,42 @@ def read_event_folder(spark: SparkSession, path: str, keep_empty: bool = False)
         return no_rows(spark, schemas.EVENT_FILE)
     if is_packed(path):
         return read_table(spark, path, schemas.EVENT_FILE)
-    files = spark.read.text(path, wholetext=True).select(*_text_file_columns())
+    files = spark.read.text(path, wholetext=True).select(
+        _file_name().alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("value").alias("content"),
+    )
     if not keep_empty:
         return files
     return files.union(_empty_files(spark, path).withColumn("content", F.lit("")))
 
 
-def watch_event_folder(spark: SparkSession, path: str) -> DataFrame:
-    """`read_event_folder` as a stream of the files that appear. Each must appear complete."""
+def watch_event_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A stream of the non-blank lines of the files that appear, each of which must appear complete.
+
+    A row has ``source_file``, ``arrived_at``, ``split`` and ``line``. Large files are read in
+    parallel: ``split`` orders a file's pieces, and within a piece rows come in line order.
+    """
     if is_packed(path):
-        return spark.readStream.schema(schemas.EVENT_FILE).parquet(path, recursiveFileLookup=True)
-    files = spark.readStream.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select(*_text_file_columns())
+        return lines_of_files(watch_table(spark, path, schemas.EVENT_FILE))
+    lines = spark.readStream.text(path, recursiveFileLookup=True).select(
+        _file_name().alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("line"),
+    )
+    return lines.filter(~is_blank(F.col("line")))
+
+
+def lines_of_files(files: DataFrame) -> DataFrame:
+    """Packed event files as the rows that `watch_event_lines` gives."""
+    lines = files.select(
+        F.col("file_name").alias("source_file"),
+        F.col("modified_at").alias("arrived_at"),
+        F.lit(0).alias("split"),
+        F.explode(F.split("content", r"[\r\n]")).alias("line"),
+    )
+    return lines.filter(~is_blank(F.col("line")))
 
 
 def read_log_lines(spark: SparkSession, path: str, keep_empty: bool = False) -> DataFrame:
@@ -115,14 +140,6 @@ def _file_name() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
-def _text_file_columns() -> list[Column]:
-    return [
-        _file_name().alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("content"),
-    ]
-
-
 def _empty_files(spark: SparkSession, path: str) -> DataFrame:
     found = list(filesystem.empty_files(spark, path))
     listed = spark.createDataFrame(found, "name string, millis long")

@@ -80,6 +80,7 @@ class _CommittedTable:
         schema: StructType | None = None,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
+        **write_options: str,
     ) -> None:
         self.spark = spark
         self.path = path
@@ -87,6 +88,7 @@ class _CommittedTable:
         self.commits = Commits(spark, path, self._LABEL)
         self._file_format = file_format
         self._partition_by = list(partition_by)
+        self._write_options = write_options
 
     def read_commits(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of some commits, each with its ``commit`` number."""
@@ -106,7 +108,7 @@ class _CommittedTable:
     def _write(self, rows: DataFrame, number: int | None) -> None:
         self.schema = self.schema or rows.schema
         writer = rows.write.format(self._file_format).partitionBy(*self._partition_by)
-        self.commits.add(writer.save, number)
+        self.commits.add(writer.options(**self._write_options).save, number)
 
 
 class AppendTable(_CommittedTable):

@@ -6,7 +6,6 @@ from pyspark.sql.types import StructType
 
 from speechlog import schemas
 from speechlog.engines import SynthesizerFactory
-from speechlog.functions.text import is_blank
 from speechlog.jobs.synthesis import KEY, queue_publisher, speak
 from speechlog.operators.outcomes import QUEUE, Service
 from speechlog.operators.synthesis import prepare_hosted
@@ -16,7 +15,7 @@ from speechlog.sources.events import with_parsed_event
 from speechlog.sources.tables import AppendTable
 from speechlog.streaming.runner import QuerySpec, RunOptions, StreamJob, cached, once_per_batch
 
-_ARRIVAL_ORDER = ("arrived_at", "source_file", "line_no")
+_ARRIVAL_ORDER = ("arrived_at", "source_file", "split", "read_order")
 
 
 def start_synthesis(
@@ -49,36 +48,28 @@ def start_synthesis(
 
 
 def start_event_landing(
-    files: DataFrame, output: str, options: RunOptions = RunOptions()
+    lines: DataFrame, output: str, options: RunOptions = RunOptions()
 ) -> StreamJob:
-    """Land the lines of a watched event folder in the table ``events``, each request once.
+    """Land the lines of a watched event folder in ``events.parquet``, each request once.
 
     The first occurrence of an id wins, by file time, file name and line, however much later a
     repeat comes. The landed table itself is the memory of ids, so there is no second copy of it in
     stream state. Lines without an identifiable event go to ``quarantine``.
     """
-    spark = files.sparkSession
-    landed = AppendTable(spark, f"{output}/events", schemas.SOURCED_EVENT)
+    spark = lines.sparkSession
+    landed = AppendTable(spark, f"{output}/events.parquet", schemas.SOURCED_EVENT)
     quarantine = AppendTable(spark, f"{output}/quarantine")
     identified = F.isnotnull("event.request_id")
 
     def land(batch: DataFrame, number: int) -> None:
-        with cached(_parsed_lines(batch)) as lines:
-            quarantine.append(lines.filter(~identified).drop("event"), number)
-            events = lines.filter(identified).select("event.*", *_ARRIVAL_ORDER)
+        in_order = batch.withColumn("read_order", F.monotonically_increasing_id())
+        with cached(with_parsed_event(in_order, "line")) as parsed:
+            unusable = parsed.filter(~identified).select("source_file", "arrived_at", "line")
+            quarantine.append(unusable, number)
+            events = parsed.filter(identified).select("event.*", *_ARRIVAL_ORDER)
             new = landed.unseen(events, ["request_id"])
             firsts = first_per_group(new, ["request_id"], _ARRIVAL_ORDER)
             landed.append(firsts.select(*schemas.SOURCED_EVENT.names), number)
 
-    writer = once_per_batch(files, land, landed.commits)
+    writer = once_per_batch(lines, land, landed.commits)
     return StreamJob(spark, output, [QuerySpec("landing", writer)], options, landed.read)
-
-
-def _parsed_lines(files: DataFrame) -> DataFrame:
-    lines = files.select(
-        F.col("file_name").alias("source_file"),
-        F.col("modified_at").alias("arrived_at"),
-        F.posexplode(F.split("content", r"\r\n|\r|\n")).alias("line_no", "line"),
-    )
-    entries = lines.filter(~is_blank(F.col("line"))).withColumn("line_no", F.col("line_no") + 1)
-    return with_parsed_event(entries, "line")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from speechlog.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from speechlog.sources import filesystem
 from speechlog.sources.datasets import watch_table
 from speechlog.sources.events import stream_events
@@ -95,9 +96,8 @@ def _run_options(spark: SparkSession, rows: int, last: bool) -> RunOptions:
     gets fewer than the session's. The extra batch that only moves the watermark is left to the
     last run: before that, the next delivery does its work.
     """
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
     settings = {
-        "spark.sql.shuffle.partitions": str(min(most, 2 + rows // _ROWS_PER_PARTITION)),
+        SHUFFLE_PARTITIONS: str(min(shuffle_partitions(spark), 2 + rows // _ROWS_PER_PARTITION)),
         "spark.sql.streaming.noDataMicroBatches.enabled": str(last).lower(),
     }
     return RunOptions(drain=True, settings=settings)

@@ -97,6 +97,11 @@ def rows(table: DataFrame, *columns: str) -> list[tuple]:
     return _in_order((table.select(*columns) if columns else table).collect())
 
 
+def read_records(data_dir: str, table: str) -> list[dict]:
+    """A table's rows as plain records, for brute-force checks."""
+    return pq.read_table(location(data_dir, table)).to_pylist()
+
+
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for a statement over a data folder."""
     with duckdb.connect() as database:

@@ -1,15 +1,15 @@
 """Approximate queries must stay within their stated bounds of the exact answers."""
 
 import bisect
+from collections import defaultdict
+from datetime import UTC, datetime
 
 import pytest
 
 from speechlog.queries.registry import QUERIES
 from speechlog.queries.statements import statement
 from tests.awkward import write_awkward_tables
-from tests.support import rows, run_sql
-
-DAY = "DATE '1970-01-01' + floor(timestamp / 86400)::INT"
+from tests.support import read_records, rows, run_sql
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
@@ -19,29 +19,35 @@ def data_dir(request, data_root, tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=4)
 
 
-def test_distinct_counts_are_within_three_percent(spark, data_dir):
-    sql = f"SELECT {DAY}, text, client_ip FROM speech_events WHERE timestamp > 0"
-    _, seen = run_sql(data_dir, sql)
+@pytest.fixture(scope="module")
+def dated_events(data_dir):
+    return [
+        (datetime.fromtimestamp(int(event["timestamp"]), UTC).date(), event)
+        for event in read_records(data_dir, "speech_events")
+        if event["timestamp"] is not None
+    ]
+
+
+def test_distinct_counts_are_within_three_percent(spark, data_dir, dated_events):
     found = rows(QUERIES["approx_daily_distincts"](spark, data_dir))
-    assert [row[0] for row in found] == sorted({row[0] for row in seen})
-    for day, *estimates in found:
+    assert [row[0] for row in found] == sorted({day for day, _ in dated_events})
+    for today, *estimates in found:
         exact = [
-            len({row[field] for row in seen if 0 <= (day - row[0]).days < span} - {None})
+            len({e[field] for day, e in dated_events if 0 <= (today - day).days < span} - {None})
             for span in (1, 7)
-            for field in (1, 2)
+            for field in ("text", "client_ip")
         ]
         assert estimates == pytest.approx(exact, rel=0.03)
 
 
-def test_percentiles_hold_nearly_the_right_position(spark, data_dir):
-    _, groups = run_sql(
-        data_dir,
-        f"SELECT {DAY}, coalesce(voice_provider, 'unknown'), list_sort(list(processing_time))"
-        " FROM speech_events WHERE timestamp > 0 AND processing_time > 0 GROUP BY 1, 2",
-    )
+def test_percentiles_hold_nearly_the_right_position(spark, data_dir, dated_events):
+    groups = defaultdict(list)
+    for day, event in dated_events:
+        if (seconds := event["processing_time"] or 0) > 0:
+            bisect.insort(groups[day, event["voice_provider"] or "unknown"], seconds)
     found = rows(QUERIES["approx_latency_percentiles"](spark, data_dir))
-    for (day, provider, times), row in zip(groups, found, strict=True):
-        assert row[:3] == (day, provider, len(times))
+    for (group, times), row in zip(sorted(groups.items()), found, strict=True):
+        assert row[:3] == (*group, len(times))
         slack = 0.001 * len(times) + 1
         for share, value in zip((0.5, 0.95, 0.99), row[3:]):
             first, last = bisect.bisect_left(times, value) + 1, bisect.bisect_right(times, value)

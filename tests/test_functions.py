@@ -20,6 +20,17 @@ def evaluate(spark, function, kind, values):
     return [row[0] for row in table.select(function(F.col("value"))).collect()]
 
 
+def parse_events(spark, samples):
+    table = frame(spark, schemas.record(raw=schemas.STRING), [{"raw": raw} for raw in samples])
+    parsed = json_text.with_object(table, "event", F.col("raw"), schemas.EVENT)
+    return [row.event for row in parsed.collect()]
+
+
+def assert_recognised(spark, samples, expected):
+    assert evaluate(spark, json_text.is_json_object, schemas.STRING, samples) == expected
+    assert [event is not None for event in parse_events(spark, samples)] == expected
+
+
 def test_rounding_follows_the_binary_value(spark):
     values = [1.125, 2.675, 2.665, 18.9 / 12, -2.675, 1e15 + 0.125, 123_456.785, 0.0]
     values += [number / 1_000 for number in range(-3_000, 20_000)]
@@ -117,8 +128,7 @@ def test_fingerprints_keep_boundaries_apart(spark):
     ],
 )
 def test_exactly_one_json_object(spark, expected, samples):
-    found = evaluate(spark, json_text.is_json_object, schemas.STRING, samples)
-    assert found == [expected] * len(samples)
+    assert_recognised(spark, samples, [expected] * len(samples))
 
 
 @settings(max_examples=10, deadline=None, database=None)
@@ -131,21 +141,17 @@ def test_json_check_agrees_with_python_on_damaged_objects(spark, seed):
             return False
 
     dice = random.Random(seed)
-    sound = '{"a": [1, 2.5e3, {"b": null}], "c": "x\\"y", "d": true}'
+    nested = '{"a": [1, 2.5e3, {"b": null}], "c": "x\\"y", "d": true}'
+    flat = '{"length": 12, "text": "x\\"y", "other": "z", "speed": 1.5, "success": true}'
     samples = []
-    for _ in range(500):
+    for sound in [nested, flat] * 400:
         cut = dice.randrange(len(sound) + 1)
         patch = dice.choice(["", *'{}[]",: 0\\'])
         samples.append(sound[:cut] + patch + sound[cut + dice.randrange(3) :])
-    found = evaluate(spark, json_text.is_json_object, schemas.STRING, samples)
-    assert found == [is_object(sample) for sample in samples]
+    assert_recognised(spark, samples, [is_object(sample) for sample in samples])
 
 
 def test_a_mistyped_field_spoils_no_other(spark):
     logged = '{"timestamp": "1", "length": 3000000000, "volume": 1.0, "text": [1], "speed": 2}'
-
-    def parse(value):
-        return json_text.parse_object(value, schemas.EVENT)
-
-    [event] = evaluate(spark, parse, schemas.STRING, [logged])
+    [event] = parse_events(spark, [logged])
     assert {k: v for k, v in event.asDict().items() if v is not None} == {"text": "[1]", "speed": 2}

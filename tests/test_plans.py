@@ -15,7 +15,7 @@ from speechlog.plans.salting import salted_join, with_group_summary
 from speechlog.queries.audio import audio_sharing_groups
 from speechlog.session import session_settings
 from tests.awkward import write_awkward_tables
-from tests.support import frame, rows, run_sql
+from tests.support import frame, read_records, rows
 
 POINT = schemas.record(id=schemas.LONG, key=schemas.STRING, time=schemas.LONG, value=schemas.DOUBLE)
 LINK = schemas.record(a=schemas.LONG, b=schemas.LONG)
@@ -124,11 +124,12 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(spark):
 def test_sharing_groups_match_brute_force(spark, data_root, tmp_path, tables):
     sample = str(data_root / "sf0.01")
     data_dir = sample if tables == "sample" else write_awkward_tables(tmp_path, seed=2)
-    _, fetches = run_sql(
-        data_dir,
-        "SELECT client_ip, name FROM audio_downloads JOIN audio_files USING (name)"
-        " WHERE client_ip IS NOT NULL",
-    )
+    stored = {file["name"] for file in read_records(data_dir, "audio_files")}
+    fetches = [
+        (download["client_ip"], download["name"])
+        for download in read_records(data_dir, "audio_downloads")
+        if download["client_ip"] is not None and download["name"] in stored
+    ]
     groups = brute_force_groups((("client", client), ("file", name)) for client, name in fetches)
     expected = set()
     for client, _ in fetches:

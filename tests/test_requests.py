@@ -73,6 +73,7 @@ def test_unknown_emotions_get_the_default_style(spark):
     sent = queue(spark, "emotion", ["sad", "Sad", None]).fillna({"text": "hi"})
     styled = requests.apply_emotion(sent, frame(spark, schemas.EMOTION_STYLE, STYLES))
     assert rows(styled, "request_no", "styled_text") == [(0, "oh hi"), (1, "hi :-)"), (2, "hi :-)")]
+    assert rows(requests.apply_emotion(sent), "request_no", "styled_text")[0] == (0, "hi... 😢")
 
 
 def test_male_matches_female_unless_gender_must_be_exact(spark):

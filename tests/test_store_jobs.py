@@ -103,9 +103,9 @@ def test_an_interrupted_merge_can_be_run_again(spark, tmp_path):
     }
     folder, output = write_files(tmp_path / "files", files), str(tmp_path / "out")
     merge = partial(event_store.merge_event_files, spark, table, folder, output)
-    with stopping_at("events", commit=1), pytest.raises(InterruptedError):
+    with stopping_at("events.parquet", commit=1), pytest.raises(InterruptedError):
         merge()
-    assert rows(AppendTable(spark, f"{output}/events").read(), "text") == [("stored",)]
+    assert rows(AppendTable(spark, f"{output}/events.parquet").read(), "text") == [("stored",)]
 
     for _ in range(2):
         assert rows(merge(), "text", "source_file") == [("logged", "new.json"), ("stored", None)]

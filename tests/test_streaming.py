@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from speechlog import schemas
+from speechlog.session import session_settings
 from speechlog.sources.datasets import watch_table
 from speechlog.sources.events import stream_events, write_events
-from speechlog.sources.folders import watch_event_folder
+from speechlog.sources.folders import watch_event_lines
 from speechlog.sources.tables import AppendTable
 from speechlog.streaming import calls, intake, reports, summaries
 from speechlog.streaming.runner import RunOptions, checkpoint_folder
@@ -198,15 +199,21 @@ def test_streamed_requests_are_spoken_and_logged_once(spark, drain, output, tmp_
 
 
 def test_landing_keeps_the_first_occurrence_from_a_real_folder(spark, drain, output, tmp_path):
-    first = '{"request_id": "a", "length": 1}\n{"request_id": "a", "length": 2}\n\n{"cut'
-    files = watch_event_folder(spark, write_files(tmp_path / "files", {"1.txt": first}))
-    drain(intake.start_event_landing, files)
+    edits = [json.dumps({"request_id": "a", "length": length}) for length in range(1, 500)]
+    folder = write_files(tmp_path / "files", {"1.txt": "\n".join([*edits, "", '{"cut'])})
+    lines = watch_event_lines(spark, folder)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        drain(intake.start_event_landing, lines)
     write_files(tmp_path / "files", {"2.json": '{"request_id": "a"}\n{"request_id": "b"}\n{}'})
-    landed = drain(intake.start_event_landing, files).result()
+    landed = drain(intake.start_event_landing, lines).result()
     found = rows(landed, "request_id", "source_file", "length")
     assert found == [("a", "1.txt", 1), ("b", "2.json", None)]
     quarantine = AppendTable(spark, f"{output}/quarantine").read()
-    assert rows(quarantine, "source_file", "line_no") == [("1.txt", 4), ("2.json", 3)]
+    assert rows(quarantine, "source_file", "line") == [("1.txt", '{"cut'), ("2.json", "{}")]
+
+    downstream = stream_events(spark, f"{output}/events.parquet")
+    histogram = drain(reports.start_length_distribution, downstream).result()
+    assert rows(histogram) == [(0, 1), (None, 1)]
 
 
 def test_the_transcript_prints_and_keeps_each_trigger(spark, drain, output, tmp_path, capsys):
