@@ -7,7 +7,7 @@ from speechlog.functions import audio, clock, event
 from speechlog.functions.numeric import stable_sum
 from speechlog.operators.events import dated, distinct_events
 from speechlog.plans.broadcasting import lookup_join
-from speechlog.plans.quantiles import exact_percentiles
+from speechlog.plans.quantiles import exact_percentiles, value_histogram
 from speechlog.sources.workspace import materialize
 
 PERCENTILES = {"p50": 50, "p95": 95, "p99": 99}
@@ -24,14 +24,12 @@ def latency_percentiles(events: DataFrame) -> DataFrame:
     """Exact nearest-rank percentiles and characters per second for each provider and language."""
     keys = ["provider", "language"]
     has_length = F.col("length") > 0
-    histogram = materialize(
-        timed_requests(events)
-        .groupBy(*keys, "processing_time")
-        .agg(
-            F.count("*").alias("copies"),
-            F.count_if(has_length).alias("measured"),
-            F.sum(F.when(has_length, F.col("length"))).alias("characters"),
-        )
+    histogram = value_histogram(
+        timed_requests(events),
+        keys,
+        "processing_time",
+        F.count_if(has_length).alias("measured"),
+        F.sum(F.when(has_length, F.col("length"))).alias("characters"),
     )
     seconds = stable_sum(F.col("processing_time") * F.col("measured"))
     totals = histogram.groupBy(*keys).agg(
@@ -68,8 +66,7 @@ def slow_requests(events: DataFrame, factor: float = 4.0, min_peers: int = 10) -
     rows = events.filter((seconds > 0) & (F.col("length") > 0)).select(
         "request_id", event.provider(), event.language(), event.length_bucket(), seconds
     )
-    copies = F.count("*").alias("copies")
-    histogram = materialize(rows.distinct().groupBy(*keys, seconds).agg(copies))
+    histogram = value_histogram(rows.distinct(), keys, "processing_time")
     norms = materialize(
         exact_percentiles(histogram, keys, "processing_time", {"typical_seconds": 50})
         .withColumnRenamed("n", "peers")

@@ -9,7 +9,7 @@ from speechlog.functions import clock, event
 from speechlog.functions.numeric import clamp, floor_div
 from speechlog.functions.settings import or_default
 from speechlog.operators.events import dated, distinct_events
-from speechlog.plans.ordered import earlier_max
+from speechlog.plans.ordered import balanced_blocks, earlier_max
 from speechlog.sources.workspace import materialize
 
 HOURS_PER_DAY = 24
@@ -21,9 +21,7 @@ WORKERS_PER_REPLICA = 4
 REPLICA_RANGE = (3, 100)
 
 # A sweep has two ticks per microsecond: one for calls that begin, then one for calls that end.
-_TICKS_PER_SECOND = 2 * clock.MICROS_PER_SECOND
-
-_ARRIVAL_BLOCK_MICROS = 10 * clock.MINUTE * clock.MICROS_PER_SECOND
+_TICKS_PER_TENTH = 2 * clock.MICROS_PER_SECOND // 10
 
 
 def hourly_counts(events: DataFrame) -> DataFrame:
@@ -77,11 +75,12 @@ def peak_concurrency(calls: DataFrame, replies: DataFrame) -> DataFrame:
     """Per hour with calls in flight: how many, the most at one instant, and the replicas needed.
 
     The number in flight is a running sum of starts and ends. A stretch of it is fully described by
-    its net change and its highest point, and stretches combine, so minutes are swept in parallel,
-    then folded into hours, and only one row per hour is put in order.
+    its net change and its highest point, and stretches combine, so ticks are folded into tenths of
+    a second and those into hours. No fold has more than 200,000 rows, however sharp a burst is, and
+    only one row per hour is put in order.
     """
-    minutes = _fold_stretches(_flight_changes(calls, replies), _TICKS_PER_SECOND * clock.MINUTE)
-    hours = _fold_stretches(minutes, clock.HOUR // clock.MINUTE)
+    tenths = _fold_stretches(_flight_changes(calls, replies), _TICKS_PER_TENTH)
+    hours = _fold_stretches(tenths, 10 * clock.HOUR)
 
     in_order = Window.orderBy("step")
     at_end = F.sum("net").over(in_order)
@@ -118,8 +117,9 @@ def arrival_lateness(
         .groupBy("arrival", "second")
         .agg(F.count("*").alias("events"))
     )
-    block = floor_div(F.col("arrival"), _ARRIVAL_BLOCK_MICROS)
-    seen = earlier_max(arrivals, "newest", F.col("second"), keys=[], block=block, order="arrival")
+    seen = balanced_blocks(arrivals, ["arrival"]).transform(
+        earlier_max, "newest", F.col("second"), keys=[], block=F.col("block"), order="arrival"
+    )
 
     def verdict(allowance: int) -> Column:
         too_late = F.col("newest") - F.col("second") > allowance

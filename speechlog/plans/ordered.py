@@ -2,8 +2,8 @@
 
 A plain window sends all rows of a key to one task. The running aggregates here cut each key's rows
 into *blocks*, aggregate inside the blocks in parallel, and pass only one summary row per block
-through the per-key window. The caller supplies the block as a non-null expression that never
-decreases along the order, such as the minute of a time or a line number divided by a constant.
+through the per-key window. The block is any non-null expression that never decreases along the
+order: a unique line number divided by a constant, or else the one that `balanced_blocks` gives.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from speechlog.functions.numeric import join_key
+from speechlog.sources.workspace import materialize
 
 Order = Sequence[Column | str]
 
@@ -40,6 +41,16 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataF
     return top_per_group(rows, keys, order, 1).drop("rank")
 
 
+def balanced_blocks(rows: DataFrame, order: Order) -> DataFrame:
+    """Add a ``block`` that rises along ``order`` and holds about as many rows as any other.
+
+    Boundaries follow the data, so a burst is spread like anything else. They are drawn from a
+    sample, hence the rows are written down: every later read must see the same blocks.
+    """
+    ranged = rows.repartitionByRange(*order)
+    return materialize(ranged.withColumn("block", F.spark_partition_id()))
+
+
 def running_sum(
     rows: DataFrame, name: str, value: Column, *, keys: Sequence[str], block: Column, order: Order
 ) -> DataFrame:

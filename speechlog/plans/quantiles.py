@@ -1,49 +1,53 @@
-"""Exact percentiles for groups of any size."""
+"""Exact percentiles for groups of any size.
+
+Spark's ``percentile`` gathers a group's values in one task. Here equal values are counted and cut
+into blocks. The blocks' sizes tell which one holds each wanted position, and only those are sorted.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Values in one band differ by less than 0.3%.
-_BANDS_PER_DOUBLING = 256
+from speechlog.plans.ordered import balanced_blocks
+
+
+def value_histogram(rows: DataFrame, keys: Sequence[str], value: str, *more: Column) -> DataFrame:
+    """The ``copies`` of each group's distinct values, and ``more`` aggregates, in blocks."""
+    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"), *more)
+    return balanced_blocks(counts, [*keys, value])
 
 
 def exact_percentiles(
     histogram: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:
-    """Per group, its size ``n`` and one nearest-rank percentile for each entry of ``percents``.
+    """Per group of a `value_histogram`, its size ``n`` and the named nearest-rank percentiles.
 
-    ``histogram`` has the number of ``copies`` of each group's distinct values, and is read twice.
-    Spark's ``percentile`` would gather a group's values in one task. Here the sizes of narrow bands
-    first tell which band holds each wanted position, and only the values of those bands are
-    ordered. Keys must not be null, and values must be positive.
+    Keys and values must not be null.
     """
-    counts = histogram.withColumn("band", F.floor(F.log2(value) * _BANDS_PER_DOUBLING))
     positions = {name: F.ceil(F.col("n") * percent / 100) for name, percent in percents.items()}
-
     group = Window.partitionBy(*keys)
-    bands = (
-        counts.groupBy(*keys, "band")
+    blocks = (
+        histogram.groupBy(*keys, "block")
         .agg(F.sum("copies").alias("size"))
         .withColumn("n", F.sum("size").over(group))
-        .withColumn("below", F.sum("size").over(group.orderBy("band")) - F.col("size"))
+        .withColumn("below", F.sum("size").over(group.orderBy("block")) - F.col("size"))
     )
-    wanted_bands = bands.filter(
+    wanted_blocks = blocks.filter(
         F.exists(
             F.array(*positions.values()),
             lambda position: (position - F.col("below")).between(1, F.col("size")),
         )
     )
 
-    in_band = Window.partitionBy(*keys, "band").orderBy(value)
+    in_block = Window.partitionBy(*keys, "block").orderBy(value)
     picks = [
         F.min(F.when(F.col("reached") >= position, F.col(value))).alias(name)
         for name, position in positions.items()
     ]
     return (
-        counts.join(wanted_bands, [*keys, "band"])
-        .withColumn("reached", F.col("below") + F.sum("copies").over(in_band))
+        histogram.join(wanted_blocks, [*keys, "block"])
+        .withColumn("reached", F.col("below") + F.sum("copies").over(in_block))
         .groupBy(*keys, "n")
         .agg(*picks)
     )

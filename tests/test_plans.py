@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from speechlog import schemas
 from speechlog.plans import broadcasting, ordered
 from speechlog.plans.components import connected_components
-from speechlog.plans.quantiles import exact_percentiles
+from speechlog.plans.quantiles import exact_percentiles, value_histogram
 from speechlog.plans.salting import salted_join, with_group_summary
 from speechlog.queries.audio import audio_sharing_groups
 from speechlog.session import session_settings
@@ -20,6 +20,11 @@ from tests.support import frame, read_records, rows
 POINT = schemas.record(id=schemas.LONG, key=schemas.STRING, time=schemas.LONG, value=schemas.DOUBLE)
 LINK = schemas.record(a=schemas.LONG, b=schemas.LONG)
 
+MANY_BLOCKS = {
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _DICE = random.Random(7)
 POINTS = [
     {
@@ -54,9 +59,10 @@ def test_running_sum_numbers_rows_across_blocks(spark):
 
 
 def test_earlier_max_leaves_out_ties(spark):
-    block = F.floor(F.col("time") / 8)
+    with session_settings(spark, MANY_BLOCKS):
+        blocks = ordered.balanced_blocks(frame(spark, POINT, POINTS), ["time"])
     found = ordered.earlier_max(
-        frame(spark, POINT, POINTS), "peak", F.col("value"), keys=["key"], block=block, order="time"
+        blocks, "peak", F.col("value"), keys=["key"], block=F.col("block"), order="time"
     )
     expected = [
         (p["id"], max((o["value"] for o in peers(p) if o["time"] < p["time"]), default=None))
@@ -67,8 +73,9 @@ def test_earlier_max_leaves_out_ties(spark):
 
 def test_percentiles_are_exact(spark):
     percents = {"p1": 1, "p50": 50, "p95": 95, "p100": 100}
-    copies = F.count("*").alias("copies")
-    histogram = frame(spark, POINT, POINTS).groupBy("key", "value").agg(copies)
+    with session_settings(spark, MANY_BLOCKS):
+        histogram = value_histogram(frame(spark, POINT, POINTS), ["key"], "value")
+    assert histogram.filter("key = 'hot'").select("block").distinct().count() > 3
     expected = set()
     for point in POINTS:
         values = sorted(other["value"] for other in peers(point))
