@@ -12,6 +12,7 @@ from functools import partial
 from typing import Any, Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from speechlog import schemas
 from speechlog.jobs import audio_store, event_store, intake, packing, rollups, snapshots, synthesis
@@ -37,6 +38,17 @@ class Command:
     function: Callable[..., object]
     sources: Mapping[str, Source] = dataclasses.field(default_factory=dict)
 
+    @property
+    def signature(self) -> inspect.Signature:
+        """The function's signature."""
+        return inspect.signature(self.function)
+
+    @property
+    def returns_unwritten_table(self) -> bool:
+        """Whether writing the result is left to the command line."""
+        signature = self.signature
+        return signature.return_annotation is DataFrame and "output" not in signature.parameters
+
 
 def list_queries() -> None:
     """List the queries that the command ``query`` can run."""
@@ -44,22 +56,27 @@ def list_queries() -> None:
         print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
 
 
-def run_query(spark: SparkSession, name: str, data: str, output: str | None = None) -> DataFrame:
-    """Run a query over a data folder, and write its whole result to ``output`` if that is given."""
+def run_query(spark: SparkSession, name: str, data: str) -> DataFrame:
+    """Run a query by its name over a data folder."""
     if name not in QUERIES:
         raise SystemExit(f"there is no query {name!r}; the command 'list' names them all")
-    result = QUERIES[name](spark, data)
-    return result if output is None else publish(result, output)
+    return QUERIES[name](spark, data)
+
+
+def _stored(schema: StructType) -> Source:
+    return partial(read_table, schema=schema)
+
+
+def _watched(schema: StructType) -> Source:
+    return partial(watch_table, schema=schema)
 
 
 _EVENTS = {"events": partial(stream_events, schema=schemas.EVENT)}
-_CALLS = {"calls": partial(watch_table, schema=schemas.CALL)}
-_REPLIES = {"replies": partial(watch_table, schema=schemas.REPLY)}
-_QUEUE = {
-    "requests": partial(watch_table, schema=schemas.REQUEST),
-    "styles": partial(read_table, schema=schemas.EMOTION_STYLE),
-}
 _MINIMAL_EVENTS = {"events": partial(stream_events, schema=schemas.MINIMAL_EVENT)}
+_CALLS = {"calls": _watched(schemas.CALL)}
+_REPLIES = {"replies": _watched(schemas.REPLY)}
+_QUEUE = {"requests": _watched(schemas.REQUEST), "styles": _stored(schemas.EMOTION_STYLE)}
+_STORED_QUEUE = {"requests": _stored(schemas.REQUEST)}
 _SINKS = {"console": lambda _: ConsoleSink(), "table": TableSink, "transcript": TranscriptSink}
 
 COMMANDS = {
@@ -92,6 +109,10 @@ COMMANDS = {
     "train-risk-model": Command(failure_risk.backtest_risk_model),
     "train-emotion-model": Command(suggestions.EMOTION_SUGGESTER.backtest),
     "train-language-model": Command(suggestions.LANGUAGE_SUGGESTER.backtest),
+    "predict-time": Command(synthesis_time.predict_time, {"requests": _stored(schemas.EVENT)}),
+    "predict-risk": Command(failure_risk.predict_risk, {"calls": _stored(schemas.CALL)}),
+    "suggest-emotion": Command(suggestions.EMOTION_SUGGESTER.suggest, _STORED_QUEUE),
+    "suggest-language": Command(suggestions.LANGUAGE_SUGGESTER.suggest, _STORED_QUEUE),
     "stream-analytics": Command(reports.start_analytics, {"events": stream_events}),
     "stream-minute-counts": Command(reports.start_minute_counts, _MINIMAL_EVENTS),
     "stream-landing": Command(start_event_landing, {"lines": watch_event_lines}),
@@ -116,7 +137,9 @@ def build_parser() -> argparse.ArgumentParser:
     for name, command in COMMANDS.items():
         manual = inspect.getdoc(command.function)
         subcommand = subcommands.add_parser(name, help=manual.splitlines()[0], description=manual)
-        for parameter in inspect.signature(command.function).parameters.values():
+        if command.returns_unwritten_table:
+            subcommand.add_argument("--output", help="a folder to write the whole result to")
+        for parameter in command.signature.parameters.values():
             if parameter.name == "sink":
                 subcommand.add_argument("--sink", choices=_SINKS, default="console")
             elif dataclasses.is_dataclass(parameter.default):
@@ -132,8 +155,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A stream runs until it ends or is interrupted; a table is previewed."""
     given = vars(build_parser().parse_args(argv))
     command = COMMANDS[given["command"]]
-    parameters = inspect.signature(command.function).parameters.values()
+    parameters = command.signature.parameters.values()
     result = command.function(*[_argument(command, parameter, given) for parameter in parameters])
+    if command.returns_unwritten_table and given["output"]:
+        result = publish(result, given["output"])
     if isinstance(result, DataFrame):
         result.show()
     elif isinstance(result, StreamJob):

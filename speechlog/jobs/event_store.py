@@ -8,6 +8,7 @@ from speechlog.functions import event
 from speechlog.functions.settings import or_default
 from speechlog.operators import audits, logs
 from speechlog.plans.ordered import first_per_group
+from speechlog.session import run_together
 from speechlog.sources.datasets import read_table
 from speechlog.sources.events import read_events, write_events
 from speechlog.sources.folders import read_event_folder, read_log_lines
@@ -93,7 +94,7 @@ def import_logs(spark: SparkSession, log_folder: str, output: str) -> DataFrame:
 
 
 def migrate_logs(spark: SparkSession, log_folder: str, output: str) -> tuple[DataFrame, DataFrame]:
-    """Copy each good line of the old logs to ``events`` and each broken one to ``quarantine``.
+    """Copy the old logs' good lines to ``events.parquet`` and their broken ones to ``quarantine``.
 
     Lines are known by log and number, so a rerun adds only the lines written since the last run.
     """
@@ -105,7 +106,12 @@ def migrate_logs(spark: SparkSession, log_folder: str, output: str) -> tuple[Dat
         table.append(table.unseen(rows, _LINE_KEYS))
         return table.read()
 
-    return keep("events", logs.MIGRATED, "event.*"), keep("quarantine", logs.QUARANTINED, "line")
+    migrated, quarantined = run_together(
+        spark,
+        lambda: keep("events.parquet", logs.MIGRATED, "event.*"),
+        lambda: keep("quarantine", logs.QUARANTINED, "line"),
+    )
+    return migrated, quarantined
 
 
 def check_event_quality(spark: SparkSession, events: str, output: str) -> DataFrame:

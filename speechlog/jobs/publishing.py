@@ -9,6 +9,7 @@ from speechlog import schemas
 from speechlog.functions.audio import clip_name
 from speechlog.operators.audio_store import describe_clips
 from speechlog.operators.outcomes import Service, build_clips
+from speechlog.session import run_together
 from speechlog.sources.tables import COMMIT, AppendTable
 
 Derivation = Callable[[DataFrame], DataFrame]
@@ -67,7 +68,8 @@ class Publisher:
 
     def _publish(self, number: int) -> None:
         outcomes = self._journal.read_commits([number]).drop(COMMIT)
-        self.audio.append(build_clips(outcomes, self.service), number)
+        writes = [lambda: self.audio.append(build_clips(outcomes, self.service), number)]
         if self._log is not None:
-            self.events.append(self._log(outcomes), number)
+            writes.append(lambda: self.events.append(self._log(outcomes), number))
+        run_together(outcomes.sparkSession, *writes)
         self.responses.append(self._respond(outcomes), number)

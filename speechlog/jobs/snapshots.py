@@ -6,6 +6,7 @@ from pyspark.sql.types import StructField, StructType
 from speechlog import schemas
 from speechlog.operators import logs, snapshot
 from speechlog.operators.events import recent_events
+from speechlog.session import run_together
 from speechlog.sources.events import Layout, read_events
 from speechlog.sources.folders import read_log_lines
 from speechlog.sources.tables import SnapshotTable, publish
@@ -22,8 +23,11 @@ class SnapshotStore:
 
     def replace(self, tallies: DataFrame, recent: DataFrame, number: int | None = None) -> None:
         """Store a new snapshot. The document is made from the stored parts and appears last."""
-        self.tallies.replace(tallies, number)
-        self.recent.replace(recent, number)
+        run_together(
+            tallies.sparkSession,
+            lambda: self.tallies.replace(tallies, number),
+            lambda: self.recent.replace(recent, number),
+        )
         document = snapshot.snapshot_document(self.tallies.read(), self.recent.read())
         self.document.replace(document, number)
 

@@ -39,7 +39,7 @@ def predict_risk(calls: DataFrame, model: str) -> DataFrame:
 
 
 def backtest_risk_model(spark: SparkSession, calls: str, replies: str, model: str) -> DataFrame:
-    """Train on all but the last week, save the model, and score that week with the saved model."""
+    """Train the risk model on all but the last week, save it, and score that week with it."""
     received = read_table(spark, calls, schemas.CALL)
     second = F.unix_seconds("received_at")
     held_out = second >= training.holdout_start(received, second)

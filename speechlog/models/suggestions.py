@@ -50,7 +50,7 @@ class Suggester:
         return scored.select(*requests.columns, choice.alias("suggested"))
 
     def backtest(self, spark: SparkSession, events: str, model: str) -> DataFrame:
-        """Train on all but the last week, save the model, and score that week with it."""
+        """Train the suggester on all but the last week, save it, and score that week with it."""
         table = dated(read_table(spark, events, schemas.EVENT))
         held_out = F.col("timestamp") >= training.holdout_start(table, event.second())
         usable = table.filter((F.col("text") != "") & F.col(self.field).isin(*self.choices))

@@ -49,7 +49,7 @@ def predict_time(requests: DataFrame, model: str) -> DataFrame:
 
 
 def backtest_time_model(spark: SparkSession, events: str, model: str) -> DataFrame:
-    """Train on all but the last week, save the model, and score that week with the saved model."""
+    """Train the time model on all but the last week, save it, and score that week with it."""
     table = dated(read_table(spark, events, schemas.EVENT))
     held_out = F.col("timestamp") >= training.holdout_start(table, event.second())
     measured = table.filter((F.col("length") > 0) & (F.col("processing_time") > 0))

@@ -1,8 +1,10 @@
-"""Building a Spark session, and reading its settings. Jobs work in any other session too."""
+"""Building a Spark session and working with one. Jobs work in any other session too."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -56,3 +58,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions side by side, so that each fills the cores the others leave idle.
+
+    Returns their results in order. A failure is raised only after all of them have ended.
+    """
+    with ThreadPoolExecutor(len(actions)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

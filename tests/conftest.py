@@ -12,9 +12,12 @@ from speechlog.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """The session's zone has an odd offset and changes its clocks, to expose any reliance on it."""
+    """A session that tries a failed task once more, as a cluster would.
+
+    Its zone has an odd offset and changes its clocks, to expose any reliance on it.
+    """
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -38,6 +38,15 @@ def test_a_job_takes_its_engine_and_labels_from_options(spark, data_root, tmp_pa
     assert rows(served.select("provider").distinct()) == [("Rehearsal",)]
 
 
+def test_a_trained_model_scores_new_requests(spark, data_root, tmp_path):
+    tables, model = data_root / "sf0.001", f"--model={tmp_path}/model"
+    cli.main(["train-emotion-model", f"--events={tables}/speech_events.parquet", model])
+    queue = f"{tables}/speech_requests.parquet"
+    cli.main(["suggest-emotion", f"--requests={queue}", model, f"--output={tmp_path}/out"])
+    suggested = SnapshotTable(spark, f"{tmp_path}/out").read().dropna(subset="suggested")
+    assert suggested.count() == spark.read.parquet(queue).count()
+
+
 def test_a_stream_drains_into_the_chosen_sink(spark, tmp_path):
     folder = write_files(tmp_path / "files", {"a": '{"timestamp": 1}\n{"timestamp": 2}'})
     output = tmp_path / "out"

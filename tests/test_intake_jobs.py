@@ -1,12 +1,14 @@
 """What the intake and synthesis jobs leave in their stores, also after stops and reruns."""
 
 import json
+import os
 import sys
 import wave
 from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from speechlog import engines, schemas
 from speechlog.jobs import intake, synthesis
@@ -116,6 +118,24 @@ def test_a_stopped_run_resumes_without_speaking_anything_again(spark, styles, tm
     assert stores.audio.read().count() == stores.responses.read().count() == len(texts)
 
 
+def test_a_worker_that_dies_midway_neither_loses_nor_doubles_anything(spark, styles, tmp_path):
+    def dying_engine():
+        def synthesize(utterance):
+            if "07" in utterance["text"] and TaskContext.get().attemptNumber() == 0:
+                (tmp_path / "died").touch()
+                os._exit(1)
+            return utterance["text"].encode() * 20
+
+        return synthesize
+
+    texts = [f"text {number:02}" for number in range(30)]
+    queue = write_queue(tmp_path / "queue.parquet", texts)
+    stores = synthesis.run_bulk_synthesis(spark, queue, styles, str(tmp_path / "out"), dying_engine)
+    assert (tmp_path / "died").exists()
+    assert sorted(event["text"] for event in logged_events(stores)) == texts
+    assert rows(stores.audio.read(), "content") == [(f"{t} :-)".encode() * 20,) for t in texts]
+
+
 def test_audio_stays_with_its_request_when_batches_are_cut(spark, styles, tmp_path, monkeypatch):
     monkeypatch.setattr(synthesis_operators, "_AUDIO_BYTES_PER_BATCH", 1_000)
     queue = write_queue(tmp_path / "queue.parquet", ["x" * size for size in range(20, 80)])
