@@ -29,7 +29,10 @@ from speechlog.sources.tables import AppendTable, publish
 from speechlog.sources.workspace import materialize, new_folder
 
 KEY = "request_no"
-WAVE_SIZE = 5_000_000
+
+# A stop costs at most one wave of engine time. A huge queue gets larger waves rather than more.
+WAVE_SIZE = 250_000
+_MOST_WAVES = 1_000
 
 
 def queue_publisher(spark: SparkSession, output: str, service: Service) -> Publisher:
@@ -162,7 +165,7 @@ def run_cached_synthesis(
 
 def _waves(requests: DataFrame, key: str, wave_size: int) -> Iterator[DataFrame]:
     """All requests, in parts that are staged once so that no wave scans the others."""
-    count = math.ceil(requests.count() / wave_size)
+    count = min(math.ceil(requests.count() / wave_size), _MOST_WAVES)
     if count <= 1:
         yield requests
         return

@@ -112,9 +112,9 @@ def sharing_groups(downloads: DataFrame, clips: DataFrame) -> DataFrame:
     ).select(F.col("client_ip").alias("a"), F.col("first_client").alias("b"))
 
     # Crediting each file to its least client counts it exactly once in its group.
-    credits = fetches.groupBy("name").agg(F.min("client_ip").alias("client_ip"))
+    credited = fetches.groupBy("name").agg(F.min("client_ip").alias("client_ip"))
     clients = (
-        credits.unionByName(fetches.select("client_ip"), allowMissingColumns=True)
+        credited.unionByName(fetches.select("client_ip"), allowMissingColumns=True)
         .groupBy("client_ip")
         .agg(F.count("name").alias("files"))
     )

@@ -37,6 +37,10 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
-def watch_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A stream of the rows in the Parquet files that appear under a folder."""
-    return spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)
+def watch_table(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
+    """A stream of the rows in the Parquet files that appear under a folder.
+
+    ``options`` go to Spark's file source, such as ``maxBytesPerTrigger`` to pace a backlog.
+    """
+    reader = spark.readStream.schema(schema).options(**options)
+    return reader.parquet(path, recursiveFileLookup=True)

@@ -49,16 +49,18 @@ def write_events(events: DataFrame, path: str, file_format: str = "json") -> Non
 
 
 def stream_events(
-    spark: SparkSession, path: str, schema: StructType = schemas.STREAMED_EVENT
+    spark: SparkSession, path: str, schema: StructType = schemas.STREAMED_EVENT, **options: str
 ) -> DataFrame:
     """A stream of events, with their ``arrived_at``, from the files that appear under ``path``.
 
     A path that ends in ``.parquet`` is an event table. Any other holds JSON text, whatever the
     files' names: each non-blank line is an event, of nulls if it is not one JSON object.
+    ``options`` go to Spark's file source.
     """
     if is_packed(path):
-        return watch_table(spark, path, StructType([*schema, schemas.STORED_EVENT["arrived_at"]]))
-    lines = watch_event_lines(spark, path)
+        stored = StructType([*schema, schemas.STORED_EVENT["arrived_at"]])
+        return watch_table(spark, path, stored, **options)
+    lines = watch_event_lines(spark, path, **options)
     events = json_text.with_object(lines, "event", F.col("line"), schema)
     return events.select("event.*", "arrived_at")
 

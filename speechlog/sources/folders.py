@@ -46,15 +46,15 @@ def read_event_folder(spark: SparkSession, path: str, keep_empty: bool = False)
     return files.union(_empty_files(spark, path).withColumn("content", F.lit("")))
 
 
-def watch_event_lines(spark: SparkSession, path: str) -> DataFrame:
+def watch_event_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """A stream of the non-blank lines of the files that appear, each of which must appear complete.
 
     A row has ``source_file``, ``arrived_at``, ``split`` and ``line``. Large files are read in
     parallel: ``split`` orders a file's pieces, and within a piece rows come in line order.
     """
     if is_packed(path):
-        return lines_of_files(watch_table(spark, path, schemas.EVENT_FILE))
-    lines = spark.readStream.text(path, recursiveFileLookup=True).select(
+        return lines_of_files(watch_table(spark, path, schemas.EVENT_FILE, **options))
+    lines = spark.readStream.options(**options).text(path, recursiveFileLookup=True).select(
         _file_name().alias("source_file"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("_metadata.file_block_start").alias("split"),

@@ -124,6 +124,7 @@ def start_rate_alerts(
 
     Calls may come in any order, so the moment of exceeding can still become earlier. Each
     minute therefore keeps its count and its ``limit + 1`` earliest calls, however many there are.
+    A repeat may come at any distance from its call, so call ids stay in state for good.
     """
     spark, keys = calls.sparkSession, list(_CLIENT_MINUTE)
     tallies = KeyedTable(spark, f"{output}/tallies", _MINUTE_TALLY, keys)
@@ -131,11 +132,7 @@ def start_rate_alerts(
 
     def update(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            first, last = batch.select(F.unix_seconds("window_start").alias("second")).agg(
-                F.min("second"), F.max("second")
-            ).first()
-            span = (F.timestamp_seconds(F.lit(second).cast("long")) for second in (first, last))
-            stored = tallies.read().filter(F.col("window_start").between(*span))
+            stored = tallies.read().filter(_within_minutes_of(batch))
             tallies.upsert(_add_calls(stored, batch, limit + 1), number)
         exceeded = tallies.changes(number).filter(F.col("calls") > limit)
         alerts.upsert(exceeded.withColumn("exceeded_at", F.get("earliest", limit)), number)
@@ -157,6 +154,13 @@ def _distinct_calls(calls: DataFrame, disorder: str, *columns: str) -> DataFrame
     return timed.dropDuplicates(["call_id", "received_at"])
 
 
+def _within_minutes_of(calls: DataFrame) -> Column:
+    """A constant range around the calls' minutes, by which a scan skips older tallies."""
+    second = F.unix_seconds("window_start")
+    bounds = calls.agg(F.min(second), F.max(second)).first()
+    return F.col("window_start").between(*[F.timestamp_seconds(F.lit(end or 0)) for end in bounds])
+
+
 def _add_calls(tallies: DataFrame, calls: DataFrame, kept: int) -> DataFrame:
     """The tallies of the client minutes that new calls fall in, with those calls added."""
     keys = list(_CLIENT_MINUTE)

@@ -13,7 +13,6 @@ from speechlog.sources.tables import AppendTable
 from speechlog.streaming.runner import QuerySpec, RunOptions, StreamJob, once_per_batch
 from speechlog.streaming.sinks import ConsoleSink, Report, Sink, TableSink
 
-WORDS_SHOWN = 10
 LATENESS_SECONDS = 600
 
 
@@ -25,8 +24,7 @@ def minute_report(events: DataFrame, watermark: str | None = None) -> Report:
 def word_report(events: DataFrame) -> Report:
     """Running word counts. Tables get only the words that changed, screens the commonest ten."""
     counts = word_frequency(events)
-    commonest = counts.orderBy(F.desc("frequency"), "word").limit(WORDS_SHOWN)
-    return Report("word", counts, ("word",), "update", "30 seconds", digest=commonest)
+    return Report("word", counts, ("word",), "update", "30 seconds", ranked_by="frequency")
 
 
 def length_report(events: DataFrame) -> Report:

@@ -2,6 +2,7 @@
 
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent import futures
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -13,7 +14,6 @@ from speechlog.sources.tables import Commits
 
 BatchHandler = Callable[[DataFrame, int], object]
 
-_POLL_SECONDS = 0.2
 _STARTING = threading.Lock()
 
 
@@ -68,15 +68,16 @@ class StreamJob:
 
         A query's failure is raised. Whatever ends the wait, an interrupt too, stops all queries.
         """
-        try:
-            if self._drain:
-                for query in self.queries:
-                    query.awaitTermination()
-            else:
-                while not any(query.awaitTermination(_POLL_SECONDS) for query in self.queries):
-                    continue
-        finally:
-            self.stop()
+        until = futures.FIRST_EXCEPTION if self._drain else futures.FIRST_COMPLETED
+        # Other threads block on the JVM, since an interrupt would break this thread's connection.
+        with futures.ThreadPoolExecutor(len(self.queries)) as threads:
+            try:
+                endings = [threads.submit(query.awaitTermination) for query in self.queries]
+                futures.wait(endings, return_when=until)
+            finally:
+                self.stop()
+        for ending in endings:
+            ending.result()
 
     def stop(self) -> None:
         """Stop all queries. They resume from their checkpoints when the job is started again."""

@@ -4,11 +4,14 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from speechlog.sources.tables import COMMIT, AppendTable, KeyedTable, SnapshotTable
 from speechlog.streaming.runner import once_per_batch
 
+TOP_ROWS = 10
+
 _ALL_ROWS = 2**31 - 1
 
 
@@ -16,8 +19,8 @@ _ALL_ROWS = 2**31 - 1
 class Report:
     """A running aggregate with one row per ``keys``, emitted every ``interval``.
 
-    In ``update`` mode a trigger emits the rows that changed, in ``complete`` mode all of them.
-    ``digest`` is a short complete-mode view for people, where the whole is too long to read.
+    In ``update`` mode a trigger emits the rows that changed, in ``complete`` mode all of them. A
+    report that is too long to read names a column to rank by, and people see only its top rows.
     """
 
     name: str
@@ -25,11 +28,18 @@ class Report:
     keys: tuple[str, ...]
     mode: str
     interval: str
-    digest: DataFrame | None = None
+    ranked_by: str | None = None
+
+    def in_reading_order(self, rows: DataFrame) -> DataFrame:
+        """Rows of this report, by rank if it has one and then by key."""
+        rank = [F.desc(self.ranked_by)] if self.ranked_by else []
+        return rows.orderBy(*rank, *self.keys)
 
     def for_people(self) -> tuple[DataFrame, str]:
         """The rows to show on a screen, and their output mode."""
-        return (self.rows, self.mode) if self.digest is None else (self.digest, "complete")
+        if self.ranked_by is None:
+            return self.rows, self.mode
+        return self.in_reading_order(self.rows).limit(TOP_ROWS), "complete"
 
 
 class Sink(Protocol):
@@ -84,7 +94,7 @@ class TranscriptSink:
     """Prints a screenful of each trigger for an operator, and keeps all of it for looking back."""
 
     folder: str
-    screen_rows: int = 20
+    screen_rows: int = 100
 
     def writer(self, report: Report) -> DataStreamWriter:
         """Appends each trigger's rows to the transcript, then prints from there."""
@@ -94,7 +104,7 @@ class TranscriptSink:
         def record_and_print(batch: DataFrame, number: int) -> None:
             transcript.append(batch, number)
             recorded = transcript.read_commits([number]).withColumnRenamed(COMMIT, "trigger")
-            recorded.show(self.screen_rows, truncate=False)
+            report.in_reading_order(recorded).show(self.screen_rows, truncate=False)
 
         return once_per_batch(rows, record_and_print, transcript.commits, mode)
 

@@ -1,6 +1,9 @@
 """Streaming jobs across deliveries, stops and replayed batches. Broken input is made up."""
 
 import json
+import os
+import signal
+import threading
 import time
 from functools import partial
 
@@ -246,3 +249,11 @@ def test_a_running_job_stops_as_a_whole_when_one_query_ends(spark, output, tmp_p
     assert not any(query.isActive for query in job.queries)
     assert rows(job.result("length")) == [(2, 1)]
     assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
+def test_an_interrupt_stops_every_query(spark, output, tmp_path):
+    job = reports.start_analytics(stream_events(spark, write_files(tmp_path / "files", {})), output)
+    threading.Timer(2, os.kill, [os.getpid(), signal.SIGINT]).start()
+    with pytest.raises(KeyboardInterrupt):
+        job.wait()
+    assert not any(query.isActive for query in job.queries)
