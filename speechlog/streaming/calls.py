@@ -1,5 +1,7 @@
 """Watching the call stream: live visits, replies that do not come in time, and rate alerts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from speechlog import schemas
 from speechlog.functions import clock
 from speechlog.functions.audio import is_served
 from speechlog.operators.clients import VISIT_PAUSE_SECONDS
+from speechlog.plans.copies import distinct_stream
 from speechlog.plans.ordered import top_per_group
 from speechlog.sources.tables import AppendTable, KeyedTable
 from speechlog.streaming.runner import (
@@ -21,7 +24,7 @@ from speechlog.streaming.runner import (
 REPLY_LIMIT_SECONDS = 120
 CALLS_PER_MINUTE = 10
 
-# Merge each partition's sessions before the shuffle, so a gateway's calls do not meet in one task.
+# Merge each partition's sessions before the shuffle, so a busy key's rows do not meet in one task.
 _LOCAL_SESSION_MERGE = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -40,37 +43,18 @@ def start_client_sessions(
 ) -> StreamJob:
     """Write each client's visit to ``sessions`` once it has been silent for over ``pause_seconds``.
 
-    Calls may be out of order by ``disorder``. Only open visits are kept in state; the result adds
-    them to the closed ones by reading that state, and is meant for a stopped or drained job.
+    Calls may be out of order by ``disorder``. Only open visits are kept in state, and the result
+    adds them to the closed ones.
     """
-    spark = calls.sparkSession
-    sessions = (
-        _distinct_calls(calls.filter(F.isnotnull("client_ip")), disorder, "client_ip")
+    known = calls.filter(F.isnotnull("client_ip")).select("call_id", "client_ip", "received_at")
+    visits = (
+        distinct_stream(known, "call_id", watermark=("received_at", disorder))
         .groupBy("client_ip", F.session_window("received_at", f"{pause_seconds} seconds"))
-        .count()
+        .agg(F.min("received_at"), F.max("received_at"), F.count("*"))
+        .toDF("client_ip", "session_window", "first_call_at", "last_call_at", "calls")
     )
-
-    def describe(windows: DataFrame) -> DataFrame:
-        pause_micros = pause_seconds * clock.MICROS_PER_SECOND
-        last_call = F.timestamp_micros(F.unix_micros("session_window.end") - pause_micros)
-        return windows.select(
-            "client_ip",
-            F.col("session_window.start").alias("first_call_at"),
-            last_call.alias("last_call_at"),
-            F.col("count").alias("calls"),
-        )
-
-    closed = AppendTable(spark, f"{output}/sessions", describe(sessions).schema)
-
-    def result() -> DataFrame:
-        if not closed.commits:
-            return closed.read()
-        state = spark.read.format("statestore").load(checkpoint_folder(output, "sessions"))
-        return closed.read().union(describe(state.select("value.*")))
-
-    writer = once_per_batch(describe(sessions), closed.append, closed.commits)
-    spec = QuerySpec("sessions", writer, settings=_LOCAL_SESSION_MERGE)
-    return StreamJob(spark, output, [spec], options, result)
+    columns = ["client_ip", "first_call_at", "last_call_at", "calls"]
+    return _start_session_table("sessions", visits, columns, output, options)
 
 
 def start_reply_matching(
@@ -83,38 +67,30 @@ def start_reply_matching(
 ) -> StreamJob:
     """Write to ``outcomes`` whether each call was ``served``, ``failed`` or left ``unanswered``.
 
-    A reply counts within ``limit_seconds`` either side of its call, since clocks disagree. Either
-    stream may be out of order by ``disorder``, and state is dropped once both are past the limit.
-    The result adds the calls that are still waiting, and is meant for a stopped or drained job.
+    A reply counts within ``limit_seconds`` either side of its call, since clocks disagree. That is
+    exactly when the two fall into one session of their id. Sessions also absorb repeated calls, so
+    this needs one state store where deduplicating and joining the streams would need five.
+
+    Either stream may be out of order by ``disorder``. A call is written and forgotten once both
+    streams are past its limit, and the result adds the calls that are still waiting.
     """
-    spark = calls.sparkSession
-    verdict = F.when(is_served(F.col("error"), F.col("audio")), "served").otherwise("failed")
-    answers = replies.select(
-        F.col("call_id").alias("answered_id"), "finished_at", verdict.alias("verdict")
-    ).withWatermark("finished_at", disorder)
-    limit = F.expr(f"INTERVAL {limit_seconds} SECONDS")
-    received = F.col("received_at")
-    in_time = F.col("finished_at").between(received - limit, received + limit)
-    matched = _distinct_calls(calls, disorder).join(
-        answers, (F.col("call_id") == F.col("answered_id")) & in_time, "left"
+    asked = calls.select("call_id", F.col("received_at").alias("time"), "received_at")
+    reply = F.struct("finished_at", is_served(F.col("error"), F.col("audio")).alias("served"))
+    answered = replies.select("call_id", F.col("finished_at").alias("time"), reply.alias("reply"))
+    exchanges = (
+        asked.withWatermark("time", disorder)
+        .unionByName(answered.withWatermark("time", disorder), allowMissingColumns=True)
+        .groupBy("call_id", F.session_window("time", f"{limit_seconds} seconds"))
+        .agg(F.min("received_at").alias("received_at"), F.max("reply").alias("reply"))
     )
-    settled = matched.select(
+    outcome = F.when(F.col("reply.served"), "served").when(~F.col("reply.served"), "failed")
+    columns = [
         "call_id",
-        F.coalesce("verdict", F.lit("unanswered")).alias("outcome"),
-        clock.micros_between(F.col("received_at"), F.col("finished_at")).alias("wait_micros"),
-    )
-    outcomes = AppendTable(spark, f"{output}/outcomes", settled.schema)
-
-    def result() -> DataFrame:
-        if not outcomes.commits:
-            return outcomes.read()
-        state = spark.read.format("statestore").option("joinSide", "left")
-        held = state.load(checkpoint_folder(output, "outcomes")).select("value.call_id")
-        waiting = outcomes.unseen(held, ["call_id"]).withColumn("outcome", F.lit("unanswered"))
-        return outcomes.read().unionByName(waiting, allowMissingColumns=True)
-
-    writer = once_per_batch(settled, outcomes.append, outcomes.commits)
-    return StreamJob(spark, output, [QuerySpec("outcomes", writer)], options, result)
+        outcome.otherwise("unanswered").alias("outcome"),
+        clock.micros_between(F.col("received_at"), F.col("reply.finished_at")).alias("wait_micros"),
+    ]
+    has_call = F.isnotnull("received_at")
+    return _start_session_table("outcomes", exchanges, columns, output, options, has_call)
 
 
 def start_rate_alerts(
@@ -141,17 +117,43 @@ def start_rate_alerts(
     new_calls = (
         calls.filter(F.isnotnull("client_ip"))
         .select("call_id", "client_ip", minute, "received_at")
-        .dropDuplicates(["call_id"])
+        .transform(distinct_stream, "call_id", watermark=None)
     )
     writer = once_per_batch(new_calls, update, alerts.commits)
     spec = QuerySpec("alerts", writer, "0 seconds")
     return StreamJob(spark, output, [spec], options, alerts.read)
 
 
-def _distinct_calls(calls: DataFrame, disorder: str, *columns: str) -> DataFrame:
-    """Each call once. Copies share their time, so ids can be forgotten as the watermark passes."""
-    timed = calls.select("call_id", "received_at", *columns).withWatermark("received_at", disorder)
-    return timed.dropDuplicates(["call_id", "received_at"])
+def _start_session_table(
+    name: str,
+    sessions: DataFrame,
+    columns: Sequence[Column | str],
+    output: str,
+    options: RunOptions,
+    wanted: Column | None = None,
+) -> StreamJob:
+    """Append the ``wanted`` sessions to a table as they close; the result adds the open ones.
+
+    Open sessions are read from the query's state, so the result is meant for a stopped or drained
+    job. The state holds key and window, then each aggregate's buffer under the function's name. So
+    there can be one count, one minimum and one maximum, whose buffers are their values.
+    """
+    spark = sessions.sparkSession
+
+    def report(windows: DataFrame) -> DataFrame:
+        return (windows if wanted is None else windows.filter(wanted)).select(*columns)
+
+    closed = AppendTable(spark, f"{output}/{name}", report(sessions).schema)
+
+    def result() -> DataFrame:
+        if not closed.commits:
+            return closed.read()
+        state = spark.read.load(checkpoint_folder(output, name), "statestore").select("value.*")
+        return closed.read().union(report(state.toDF(*state.columns[:2], *sessions.columns[2:])))
+
+    writer = once_per_batch(report(sessions), closed.append, closed.commits)
+    spec = QuerySpec(name, writer, settings=_LOCAL_SESSION_MERGE)
+    return StreamJob(spark, output, [spec], options, result)
 
 
 def _within_minutes_of(calls: DataFrame) -> Column:

@@ -9,6 +9,7 @@ from speechlog.functions import event
 from speechlog.functions.clock import MICROS_PER_SECOND, micros_between
 from speechlog.operators import metrics
 from speechlog.operators.words import word_frequency
+from speechlog.plans.copies import distinct_stream
 from speechlog.sources.tables import AppendTable
 from speechlog.streaming.runner import QuerySpec, RunOptions, StreamJob, once_per_batch
 from speechlog.streaming.sinks import ConsoleSink, Report, Sink, TableSink
@@ -118,9 +119,9 @@ def start_punctual_metrics(
     delay = F.abs(micros_between(event.time(), F.col("arrived_at")))
     punctual = F.coalesce(delay <= lateness_seconds * MICROS_PER_SECOND, F.lit(False))
 
-    timed = metrics.with_event_time(events.filter(punctual), f"{2 * lateness_seconds + 1} seconds")
-    counted = timed.select("request_id", "event_time", "length", "processing_time")
-    minutes = _minute_report(counted.dropDuplicates(["request_id", "event_time"]))
+    timed = events.filter(punctual).select("request_id", event.time(), "length", "processing_time")
+    watermark = ("event_time", f"{2 * lateness_seconds + 1} seconds")
+    minutes = _minute_report(distinct_stream(timed, "request_id", watermark))
     sink = TableSink(output)
 
     set_aside = AppendTable(spark, f"{output}/set_aside", events.schema)

@@ -171,7 +171,17 @@ def test_waiting_calls_survive_a_stop(spark, incoming_calls, drain, output, tmp_
     )
     found = rows(match().result())
     assert found == [(1, "served", 120_000_000), (2, "unanswered", None), (3, "failed", -1_000_000)]
-    assert rows(state(spark, output, "outcomes", joinSide="left"), "value.call_id") == [(3,)]
+    assert rows(state(spark, output, "outcomes"), "value.call_id") == [(3,)]
+
+
+def test_calls_wait_for_a_reply_stream_that_lags(spark, incoming_calls, drain, tmp_path):
+    replies = Inbox(spark, tmp_path / "replies", schemas.REPLY)
+    match = partial(drain, calls.start_reply_matching, incoming_calls.stream, replies.stream)
+    incoming_calls.deliver(call(1, 10), call(2, 86_400))
+    replies.deliver({"call_id": 0, "finished_at": at(0)})
+    match()
+    replies.deliver({"call_id": 1, "finished_at": at(11)})
+    assert rows(match().result(), "call_id", "outcome") == [(1, "failed"), (2, "unanswered")]
 
 
 def test_an_alert_is_corrected_but_never_doubled(incoming_calls, drain):
