@@ -1,5 +1,7 @@
 """Every query with an exact result must agree with its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from speechlog.queries.registry import QUERIES
@@ -18,9 +20,24 @@ def data_dir(request, data_root, tmp_path_factory):
     return write_data_folder(folder, emotion_styles=STYLES, host_voices=VOICES)
 
 
+@pytest.fixture(scope="module")
+def answers(request, spark, data_dir):
+    """The selected queries, started a few at a time: one small query leaves most cores idle."""
+
+    def answer(name):
+        result = QUERIES[name](spark, data_dir)
+        return result.columns, rows(result)
+
+    tests = [item for item in request.session.items if "answers" in item.fixturenames]
+    names = sorted({test.callspec.params["name"] for test in tests})
+    threads = ThreadPoolExecutor(4)
+    yield {name: threads.submit(answer, name) for name in names}
+    threads.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", stated_queries())
-def test_query_matches_its_statement(spark, data_dir, name):
-    columns, expected = run_sql(data_dir, statement(name))
-    result = QUERIES[name](spark, data_dir)
-    assert result.columns == columns
-    assert_same_rows(rows(result), expected)
+def test_query_matches_its_statement(answers, data_dir, name):
+    expected_columns, expected_rows = run_sql(data_dir, statement(name))
+    columns, found = answers[name].result()
+    assert columns == expected_columns
+    assert_same_rows(found, expected_rows)

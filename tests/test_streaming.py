@@ -11,6 +11,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from speechlog import schemas
+from speechlog.queries.statements import statement
+from speechlog.queries.streams import stream_console_report
 from speechlog.session import session_settings
 from speechlog.sources.datasets import watch_table
 from speechlog.sources.events import stream_events, write_events
@@ -19,13 +21,14 @@ from speechlog.sources.tables import AppendTable
 from speechlog.streaming import calls, intake, reports, summaries
 from speechlog.streaming.runner import RunOptions, checkpoint_folder
 from speechlog.streaming.sinks import TableSink, TranscriptSink
-from tests.awkward import STYLES
+from tests.awkward import STYLES, write_awkward_tables
 from tests.support import (
     START_SECOND,
     at,
     frame,
     recording_engine,
     rows,
+    run_sql,
     stopping_at,
     write_files,
     write_table,
@@ -241,6 +244,20 @@ def test_the_transcript_prints_and_keeps_each_trigger(spark, drain, output, tmp_
     assert all(part in printed for part in ("zzz", "length_bucket", "requests_per_minute"))
 
 
+def test_the_console_report_ends_on_the_true_figures(spark, tmp_path):
+    data_dir = write_awkward_tables(tmp_path, seed=6)
+    _, truth = run_sql(data_dir, statement("stream_analytics"))
+    commonest = sorted((-total, item) for report, item, total, *_ in truth if report == "word")[:10]
+    expected = {(report, item): total for report, item, total, *_ in truth if report != "word"}
+    expected |= {("word", word): -total for total, word in commonest}
+
+    emitted = rows(stream_console_report(spark, data_dir), "trigger", "report", "item", "total")
+    assert {trigger for trigger, *_ in emitted} == {0, 1, 2}
+    # Minutes are emitted only when they change; words and lengths are replaced at each trigger.
+    current = [row[1:] for row in emitted if row[0] == 2 or row[1] == "minute"]
+    assert {(report, item): total for report, item, total in current} == expected
+
+
 def test_all_reports_reach_the_console_by_default(spark, drain, tmp_path):
     folder = write_files(tmp_path / "files", {"a.json": '{"timestamp": 61, "text": "one"}'})
     job = drain(reports.start_analytics, stream_events(spark, folder))
