@@ -8,7 +8,7 @@ one long chain needs only logarithmically many steps, each cheaper than the one
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speechlog.sources.workspace import materialize
+from speechlog.sources.workspace import WorkingTables, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,17 +17,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     Neighbourhoods are reduced by aggregation, never collected. Every join is between written
     tables, the shape in which adaptive execution splits the partition of a hub.
     """
-    remaining = materialize(_simplified(links))
-    levels = [materialize(_leaders(remaining, step=0))]
-    while not (remaining := materialize(_contracted(remaining, levels[-1]))).isEmpty():
-        levels.append(materialize(_leaders(remaining, step=len(levels))))
-
-    labels = levels.pop()
-    for level in reversed(levels):
-        labels = level.join(labels.toDF("leader", "final"), "leader", "left").select(
-            "node", F.coalesce("final", "leader").alias("leader")
-        )
-    return labels.toDF("node", "component")
+    with WorkingTables() as tables:
+        remaining = tables.write(_simplified(links))
+        levels = []
+        while not levels or not remaining.isEmpty():
+            levels.append(tables.write(_leaders(remaining, step=len(levels))))
+            superseded, remaining = remaining, tables.write(_contracted(remaining, levels[-1]))
+            tables.release(superseded)
+
+        labels = levels.pop()
+        for level in reversed(levels):
+            labels = level.join(labels.toDF("leader", "final"), "leader", "left").select(
+                "node", F.coalesce("final", "leader").alias("leader")
+            )
+        return materialize(labels.toDF("node", "component"))
 
 
 def _simplified(links: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The few folder operations that jobs need, on any file system that Spark can reach."""
 
 from collections.abc import Iterator
+from typing import Self
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -50,11 +51,30 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 class OwnedFolder:
-    """A folder that this run put in place, which makes it the only kind it may remove again."""
+    """A folder that this run put in place, which makes it the only kind it may remove again.
 
-    def __init__(self, spark: SparkSession, draft: str, path: str) -> None:
-        move(spark, draft, path)
+    Get one from `created` or `published`. Both refuse a path that already exists.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._filesystem, self._location = _resolve(spark, path)
+        if self._filesystem.exists(self._location):
+            raise FileExistsError(path)
+
+    @classmethod
+    def created(cls, spark: SparkSession, path: str) -> Self:
+        """A new, empty folder."""
+        folder = cls(spark, path)
+        make_folder(spark, path)
+        return folder
+
+    @classmethod
+    def published(cls, spark: SparkSession, draft: str, path: str) -> Self:
+        """A finished draft under its final name."""
+        folder = cls(spark, path)
+        move(spark, draft, path)
+        return folder
 
     def remove(self) -> None:
         """Delete the folder with its contents."""

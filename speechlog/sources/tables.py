@@ -60,7 +60,8 @@ class Commits:
         if number not in self:
             draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
             write(draft)
-            self._owned[number] = filesystem.OwnedFolder(self.spark, draft, self.folder(number))
+            folder = filesystem.OwnedFolder.published(self.spark, draft, self.folder(number))
+            self._owned[number] = folder
 
     def release(self, keep: int) -> None:
         """Remove all but the last ``keep`` of the commits that this very object made."""

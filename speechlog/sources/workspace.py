@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from speechlog.session import is_local
+from speechlog.sources.filesystem import OwnedFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -36,7 +38,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a table tells the optimiser its true size. A checkpoint inherits the
     estimate of its plan, which in a loop of joins grows until planning itself takes minutes.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "table")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, new_folder(rows.sparkSession, "table"))
+
+
+class WorkingTables:
+    """The intermediate tables of one computation, removed when its ``with`` block ends.
+
+    A result that is to outlive the block must be passed through `materialize` inside it.
+    """
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, OwnedFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, but the table lasts only until it is released."""
+        spark = rows.sparkSession
+        folder = OwnedFolder.created(spark, new_folder(spark, "table"))
+        self._folders[rows] = folder
+        table = _written(rows, folder.path)
+        self._folders[table] = self._folders.pop(rows)
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that `write` returned and that nothing will read again."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
