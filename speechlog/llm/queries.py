@@ -2,15 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from speechlog.llm import corpus, mixing, quality
+from speechlog.llm import corpus, language_id, mixing, quality, toxicity
+from speechlog.llm.chat import rotate_perspectives
 from speechlog.llm.corpus import load
 from speechlog.llm.decontamination import find_contamination
+from speechlog.llm.extraction import main_text
 from speechlog.llm.jaccard.join import jaccard_join
 from speechlog.llm.token_store import token_manifest, write_token_store
 from speechlog.llm.tokenizing import tokenizer_file
+from speechlog.llm.warc.pages import archive_pages, archived_pages
 from speechlog.sources.workspace import new_folder
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that has not seen the labels of a held-out fifth."""
+    documents, held_out = load(spark, data_dir, "documents"), corpus.fold(5) == 0
+    model = toxicity.fit_toxicity(documents, load(spark, data_dir, "labels").filter(~held_out))
+    scored = toxicity.score_toxicity(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training mix: one row for each document and epoch in which it is used."""
     sizes = mixing.count_tokens(load(spark, data_dir, "documents"))
@@ -18,6 +29,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.draw_mix(sizes, plan, corpus.RECIPE, carry=sizes.columns)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    tree = main_text.fit_block_classifier(main_text.labelled_pages(spark))
+    return main_text.extract_main_text(load(spark, data_dir, "pages"), tree)
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation rendered for each of its participants, with the spans to train on."""
+    return rotate_perspectives(load(spark, data_dir, "conversations"))
+
+
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measurements and failure bits, and whether the standard policy keeps it."""
     ledger = quality.store_ledger(load(spark, data_dir, "documents"), new_folder(spark, "ledger"))
@@ -46,9 +68,24 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_contamination(documents, benchmark)
 
 
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages with each payload stored once, and read back every page's record."""
+    folder = new_folder(spark, "archives")
+    archive_pages(load(spark, data_dir, "pages"), folder)
+    return archived_pages(spark, folder)
+
+
 def token_store_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all documents as token ids in ORC, and read back each one's place and checksum."""
     store, vocabulary = new_folder(spark, "tokens"), tokenizer_file(corpus.VOCABULARY)
     documents = load(spark, data_dir, "documents")
     write_token_store(documents, store, vocabulary, corpus.END_ID, by_word=True)
     return token_manifest(spark, store)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, from a model that has not seen a held-out quarter."""
+    documents, held_out = load(spark, data_dir, "documents"), corpus.fold(4) == 2
+    model = language_id.fit_language_model(documents.filter(~held_out))
+    named = language_id.identify_languages(documents, model)
+    return named.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
