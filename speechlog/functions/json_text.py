@@ -1,6 +1,6 @@
 """Strict reading of JSON that outside writers produced."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -12,6 +12,15 @@ _STRICT = {
 }
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Have a session read a nested object that repeats a key, which is valid JSON, as a variant.
+
+    By default Spark gives null for it, as if the value were absent. The setting is consulted only
+    when a query runs, so it has to stay on.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def is_json_object(text: Column) -> Column:
     """Whether a text is exactly one JSON object, with at most white space around it. Never null.
 
@@ -41,6 +50,7 @@ def with_object(rows: DataFrame, name: str, text: Column, schema: StructType) ->
     Most texts need only one parse: if that met no fault, and the text's first closing brace is its
     last byte, then nothing can follow the object. Only the others go through `is_json_object`.
     """
+    allow_repeated_keys(rows.sparkSession)
     attempt = F.col(name)
     flat = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
     plainly_sound = text.startswith("{") & flat & attempt[_FAULTY_TEXT].isNull()

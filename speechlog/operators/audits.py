@@ -8,7 +8,7 @@ from speechlog.functions import clock, event, json_text
 from speechlog.functions.audio import is_display_size
 from speechlog.functions.settings import EMOTIONS, controls_in_range, or_default
 from speechlog.functions.text import is_blank
-from speechlog.operators.events import dated, distinct_events
+from speechlog.operators.events import counted_events, dated, distinct_events
 from speechlog.plans.salting import with_group_summary
 from speechlog.sources.events import has_event_name, with_parsed_event
 from speechlog.sources.workspace import materialize
@@ -68,6 +68,7 @@ def audit_event_files(files: DataFrame) -> DataFrame:
 
 def schema_drift(files: DataFrame) -> DataFrame:
     """Each top-level key and value type in the files, since when, and whether it is declared."""
+    json_text.allow_repeated_keys(files.sparkSession)
     content = F.col("content")
     return (
         files.filter(json_text.is_json_object(content))
@@ -86,8 +87,7 @@ def offending_events(events: DataFrame) -> DataFrame:
     """Each event that breaks a writer's rule, once, with its ``copies`` and ``broken_rules``."""
     names = [F.when(broken, rule) for rule, broken in _quality_rules().items()]
     return (
-        events.groupBy(*events.columns)
-        .agg(F.count("*").alias("copies"))
+        counted_events(events, *events.drop("request_id").columns)
         .withColumn("broken_rules", F.array_compact(F.array(*names)))
         .filter(F.size("broken_rules") > 0)
     )

@@ -55,22 +55,20 @@ def download_failures(downloads: DataFrame, clips: DataFrame, events: DataFrame)
         .groupBy(name, "day")
         .agg(F.count("*").alias("downloads"))
         .join(clips.select(name), "name", "left_anti")
-        .withColumn("stem", stem)
-    )
-    stems = broadcast_if_small(missed.select("stem").distinct())
-    made = materialize(
-        events.select(event.audio_name()).distinct().select(name, stem).join(stems, "stem")
-    )
-    cause = (
-        F.when(F.col("same_name"), "lost")
-        .when(is_blank(name), "no_name")
-        .when(name.rlike(r"[/\\]"), "path")
-        .when(F.col("same_stem"), "misspelt")
-        .otherwise("unknown")
     )
+    names = missed.select(name).distinct()
+    evident = F.when(is_blank(name), "no_name").when(name.rlike(r"[/\\]"), "path")
+    # Paths and other names that begin with a dot all have the same, empty stem.
+    spellings = materialize(names.filter(evident.isNull()).select(name, stem))
+    made = events.select(event.audio_name()).distinct()
+    lost = made.join(broadcast_if_small(names), "name", "left_semi")
+    stems = broadcast_if_small(spellings.select("stem").distinct())
+    known_stems = materialize(made.select(stem).join(stems, "stem", "left_semi").distinct())
+    misspelt = lookup_join(spellings, known_stems, ["stem"], "name", "left_semi")
+    cause = F.coalesce("lost", evident, "misspelt", F.lit("unknown"))
     return (
-        missed.join(made.select(name, F.lit(True).alias("same_name")), "name", "left")
-        .join(made.select("stem", F.lit(True).alias("same_stem")).distinct(), "stem", "left")
+        missed.join(lost.select(name, F.lit("lost").alias("lost")), "name", "left")
+        .join(misspelt.select(name, F.lit("misspelt").alias("misspelt")), "name", "left")
         .groupBy("day", cause.alias("cause"))
         .agg(F.sum("downloads").alias("downloads"), F.count(name).alias("names"))
     )

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from speechlog.functions import event
 from speechlog.functions.clock import local_datetime
+from speechlog.plans.broadcasting import broadcast_if_small
 from speechlog.plans.ordered import top_ranked
+from speechlog.sources.workspace import materialize
 
 RECENT_COUNT = 10
 
@@ -21,6 +23,19 @@ def distinct_events(events: DataFrame, *columns: Column | str) -> DataFrame:
     return events.select("request_id", *columns).distinct()
 
 
+def counted_events(events: DataFrame, *columns: Column | str) -> DataFrame:
+    """`distinct_events` for bulky columns, with the number of each event's ``copies``.
+
+    The repeated ids are found first. While they fit a broadcast, only their rows are shuffled.
+    """
+    rows = events.select("request_id", *columns)
+    copies = events.groupBy(F.col("request_id").alias("repeated_id")).count()
+    repeated = broadcast_if_small(materialize(copies.filter("count > 1").drop("count")))
+    same_id = F.col("request_id").eqNullSafe(F.col("repeated_id"))
+    single = rows.join(repeated, same_id, "left_anti").withColumn("copies", F.lit(1).cast("long"))
+    return single.union(rows.join(repeated, same_id, "left_semi").groupBy(*rows.columns).count())
+
+
 def dated(events: DataFrame) -> DataFrame:
     """The events that say when they happened."""
     return events.filter(F.col("timestamp").isNotNull() & event.second().isNotNull())

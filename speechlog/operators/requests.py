@@ -38,7 +38,7 @@ _BODY = schemas.record(
     volume=schemas.VARIANT,
 )
 _CONTROLS = ("speed", "pitch", "volume")
-_DECIMAL_OR_BOOLEAN = r"\A\s*([+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?|true|false)\s*\z"
+_DECIMAL = r"\A\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*\z"
 _INTEGER = r"\A\s*[+-]?\d++\s*\z"
 
 
@@ -201,7 +201,7 @@ def _text(value: Column) -> Column:
 
 def _factor(value: Column) -> Column:
     """A speed or pitch; null marks a fault. The cast alone would also take ``NaN`` and ``1d``."""
-    plain = F.try_variant_get(value, "$", "string").rlike(_DECIMAL_OR_BOOLEAN)
+    plain = or_default(json_text.string_value(value).rlike(_DECIMAL), True)
     number = F.try_variant_get(value, "$", "double")
     return F.when(value.isNull(), settings.DEFAULT_FACTOR).when(plain, number)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from speechlog.functions.settings import DEFAULT_VOICE, or_default
 from speechlog.plans.broadcasting import broadcast_if_small
+from speechlog.sources.workspace import materialize
 
 
 def voice_catalog(host_voices: DataFrame) -> DataFrame:
@@ -27,23 +28,32 @@ def resolve_voice(
 
     Without a match the first voice of all is taken. Since ``female`` contains ``male``, that wish
     gets a female voice unless ``exact_gender`` demands the whole word.
+    """
+    chosen = F.col("strict" if exact_gender else "loose").alias(name)
+    return match_voices(requests, catalog).select(*requests.columns, chosen)
+
+
+def match_voices(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add the voices that `resolve_voice` picks by either rule, as ``loose`` and ``strict``.
 
     The catalogue is expanded into every wish that it can satisfy, which turns the substring search
     into a hash join that costs one lookup per request.
     """
     voice = F.struct("voice_index", "id", "name", "gender")
-    gender_wishes = F.array("gender") if exact_gender else _substrings(F.col("gender"))
-    wishes = F.concat(gender_wishes, _substrings(F.lower("name")))
-    answers = (
-        catalog.select(F.explode(wishes).alias("wish"), voice.alias(name))
+    wishes = F.concat(_substrings(F.col("gender")), _substrings(F.lower("name")))
+    exact = (F.col("wish") == F.col("gender")) | F.lower("name").contains(F.col("wish"))
+    answers = materialize(
+        catalog.withColumn("wish", F.explode(wishes))
         .groupBy("wish")
-        .agg(F.min(name).alias(name))
+        .agg(F.min(voice).alias("loose"), F.min(F.when(exact, voice)).alias("strict"))
     )
-    first_voice = catalog.agg(F.min(voice)).scalar()
+    # Every name contains the empty wish, so its answer is the first voice of all.
+    first_voice = answers.filter(F.col("wish") == "").select("loose").scalar()
+    found = [F.coalesce(rule, first_voice).alias(rule) for rule in ("loose", "strict")]
     return (
         requests.withColumn("wish", F.lower(or_default(F.col("voice"), DEFAULT_VOICE)))
         .join(broadcast_if_small(answers), "wish", "left")
-        .select(*requests.columns, F.coalesce(name, first_voice).alias(name))
+        .select(*requests.columns, *found)
     )
 
 

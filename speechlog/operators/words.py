@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from speechlog.functions import event
 from speechlog.functions.settings import EMOTIONS, translate_value
 from speechlog.functions.text import NO_SCRIPT, dominant_script, words
-from speechlog.operators.events import dated, distinct_events
+from speechlog.operators.events import counted_events, dated, distinct_events
 from speechlog.plans.ordered import top_per_group, top_ranked
 
 # The writing system that each offered language is spoken from.
@@ -41,7 +41,7 @@ def typical_words(events: DataFrame, count: int = 10, min_occurrences: int = 20)
     """
     chosen = events.filter(F.col("emotion_selected").isin(*EMOTIONS))
     shares = (
-        word_frequency(distinct_events(chosen, event.emotion(), "text"), "emotion")
+        word_frequency(counted_events(chosen, event.emotion(), "text"), "emotion")
         .withColumn("overall", F.sum("frequency").over(Window.partitionBy("word")))
         .filter(F.col("overall") >= min_occurrences)
         .withColumn("share", F.col("frequency") / F.col("overall"))
@@ -56,7 +56,7 @@ def trending_words(events: DataFrame, count: int = 10, smoothing: int = 5) -> Da
 
     ``smoothing`` is added to both counts, so that a rise from none to one does not win.
     """
-    daily = word_frequency(distinct_events(dated(events), event.day(), "text"), "day")
+    daily = word_frequency(counted_events(dated(events), event.day(), "text"), "day")
     by_day = Window.partitionBy("word").orderBy("day")
     used_yesterday = F.lag("day").over(by_day) == F.date_sub("day", 1)
     frequency, previous = F.col("frequency"), F.col("previous_frequency")

@@ -56,18 +56,13 @@ def voice_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_voice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The host voice of each queued request, by substring and by exact gender."""
-    catalog = voice_catalog(spark, data_dir)
-    return (
-        load(spark, data_dir, "speech_requests")
-        .transform(voices.resolve_voice, catalog, name="loose")
-        .transform(voices.resolve_voice, catalog, exact_gender=True, name="strict")
-        .select(
-            "request_no",
-            "loose.voice_index",
-            F.col("loose.name").alias("voice_name"),
-            "loose.gender",
-            F.col("strict.voice_index").alias("strict_voice_index"),
-        )
+    queue = load(spark, data_dir, "speech_requests")
+    return voices.match_voices(queue, voice_catalog(spark, data_dir)).select(
+        "request_no",
+        "loose.voice_index",
+        F.col("loose.name").alias("voice_name"),
+        "loose.gender",
+        F.col("strict.voice_index").alias("strict_voice_index"),
     )
 
 

@@ -23,7 +23,7 @@ def test_absent_keys_take_their_defaults(spark):
 
 
 def test_speed_accepts_numbers_booleans_and_decimal_strings(spark):
-    sent = {'"1.5"': 1.5, '" 2 "': 2, "true": 1, "1e3": 1_000, "-0.25": -0.25}
+    sent = {'"1.5"': 1.5, '" 2 "': 2, "true": 1, "1e3": 1_000, "-0.25": -0.25, "1e999": float("inf")}
     sent |= dict.fromkeys(["null", '"abc"', '"NaN"', '"1d"', '"0x1p1"', '"true"', '""', "[1]"])
     found = parse(spark, [f'{{"speed": {value}}}' for value in sent], "speed")
     assert found == [(speed,) for speed in sent.values()]
@@ -45,6 +45,8 @@ def test_the_first_fault_is_named(spark):
         '{"text": 1, "volume": "x", "pitch": null}': "pitch",
         '{"text": 1, "volume": "x"}': "volume",
         '{"text": 1}': "text",
+        '{"speed": {"a": 1, "a": 2}}': "speed",
+        '{"text": {"b": {"a": 1, "a": 2}, "text": "inner"}, "speed": 1}': "text",
         '{"text": 1, "text": ""}': None,
     }
     assert parse(spark, bodies, "bad_field") == [(fault,) for fault in bodies.values()]
