@@ -28,7 +28,7 @@ from speechlog.streaming.intake import start_event_landing, start_synthesis
 from speechlog.streaming.runner import StreamJob
 from speechlog.streaming.sinks import ConsoleSink, TableSink, TranscriptSink
 
-Source = Callable[[SparkSession, str], DataFrame]
+Source = Callable[..., DataFrame]
 
 
 @dataclasses.dataclass(frozen=True)
@@ -43,6 +43,11 @@ class Command:
         """The function's signature."""
         return inspect.signature(self.function)
 
+    @property
+    def is_stream(self) -> bool:
+        """Whether the command watches its inputs."""
+        return self.signature.return_annotation is StreamJob
+
     @property
     def returns_unwritten_table(self) -> bool:
         """Whether writing the result is left to the command line."""
@@ -64,7 +69,7 @@ def run_query(spark: SparkSession, name: str, data: str) -> DataFrame:
 
 
 def _stored(schema: StructType) -> Source:
-    return partial(read_table, schema=schema)
+    return lambda spark, path, **_: read_table(spark, path, schema)
 
 
 def _watched(schema: StructType) -> Source:
@@ -78,6 +83,10 @@ _REPLIES = {"replies": _watched(schemas.REPLY)}
 _QUEUE = {"requests": _watched(schemas.REQUEST), "styles": _stored(schemas.EMOTION_STYLE)}
 _STORED_QUEUE = {"requests": _stored(schemas.REQUEST)}
 _SINKS = {"console": lambda _: ConsoleSink(), "table": TableSink, "transcript": TranscriptSink}
+_WATCH_HELP = (
+    "an option of Spark's file source, such as maxBytesPerTrigger=10g, maxFileAge=30d, or "
+    "cleanSource=archive with sourceArchiveDir=FOLDER; may be repeated"
+)
 
 COMMANDS = {
     "list": Command(list_queries),
@@ -139,6 +148,8 @@ def build_parser() -> argparse.ArgumentParser:
         subcommand = subcommands.add_parser(name, help=manual.splitlines()[0], description=manual)
         if command.returns_unwritten_table:
             subcommand.add_argument("--output", help="a folder to write the whole result to")
+        if command.is_stream:
+            subcommand.add_argument("--watch", action="append", metavar="NAME=VALUE", help=_WATCH_HELP)
         for parameter in command.signature.parameters.values():
             if parameter.name == "sink":
                 subcommand.add_argument("--sink", choices=_SINKS, default="console")
@@ -195,7 +206,8 @@ def _argument(command: Command, parameter: inspect.Parameter, given: Mapping[str
     if name == "sink":
         return _SINKS[given["sink"]](given["output"])
     if name in command.sources:
-        return command.sources[name](build_session(), given[name])
+        options = dict(option.split("=", 1) for option in given.get("watch") or [])
+        return command.sources[name](build_session(), given[name], **options)
     if dataclasses.is_dataclass(parameter.default):
         chosen = {field.name: given[field.name] for field in _plain_fields(parameter.default)}
         return dataclasses.replace(parameter.default, **chosen)

@@ -37,5 +37,19 @@ def apply_retention(
     plan = plan_retention(clips, read_table(spark, downloads, schemas.DOWNLOAD), hours)
     decisions = publish(plan, f"{output}/decisions")
     publish(decisions.filter("expired").select("name"), f"{output}/expired")
-    publish(clips_named(clips, decisions.filter(~F.col("expired"))), f"{output}/audio.parquet")
+    publish(retained_clips(clips, decisions), f"{output}/audio.parquet")
     return decisions
+
+
+def retained_clips(clips: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The clips that have not expired.
+
+    Those written after the last expired one was used need only a filter. Just the older ones are
+    looked up, among the names that a download has kept alive.
+    """
+    last_expired = decisions.filter("expired").agg(F.max(F.unix_micros("last_used"))).first()[0]
+    if last_expired is None:
+        return clips
+    recent = F.col("modified_at") > F.timestamp_micros(F.lit(last_expired))
+    fetched = decisions.filter(~F.col("expired") & (F.col("downloads") > 0))
+    return clips.filter(recent).unionByName(clips_named(clips.filter(~recent), fetched))

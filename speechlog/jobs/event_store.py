@@ -12,7 +12,7 @@ from speechlog.session import run_together
 from speechlog.sources.datasets import read_table
 from speechlog.sources.events import read_events, write_events
 from speechlog.sources.folders import read_event_folder, read_log_lines
-from speechlog.sources.tables import AppendTable, publish
+from speechlog.sources.tables import AppendTable, indexed_by, publish
 from speechlog.sources.workspace import materialize
 
 UNDATED = "undated"
@@ -42,7 +42,8 @@ def merge_event_files(
     merge therefore only appends what ``events.parquet`` lacks, and history is never rewritten.
     Unusable files go to ``quarantine`` with a reason.
     """
-    merged = AppendTable(spark, f"{output}/events.parquet", schemas.SOURCED_EVENT)
+    by_id = indexed_by("request_id")
+    merged = AppendTable(spark, f"{output}/events.parquet", schemas.SOURCED_EVENT, **by_id)
     stored = read_table(spark, events, schemas.SOURCED_EVENT)
     merged.append(merged.unseen(stored, ["request_id"]).distinct())
 

@@ -5,14 +5,18 @@ from pyspark.sql import functions as F
 
 from speechlog import schemas
 from speechlog.functions.audio import clip_name, human_size
-from speechlog.jobs.publishing import Publisher
+from speechlog.jobs.publishing import ClipSupplier, Publisher
 from speechlog.operators import outcomes, snapshot
 from speechlog.operators.audio_store import describe_clips
 from speechlog.operators.outcomes import AuditContext, Service
 from speechlog.operators.requests import SERVER_RULE, TextRule, validate_requests
+from speechlog.plans.broadcasting import keep_listed
 from speechlog.sources.datasets import read_table
 from speechlog.sources.events import read_events
 from speechlog.sources.tables import AppendTable, publish
+from speechlog.sources.workspace import WorkingTables
+
+_ANSWERED = ("call_id", "engine_error")
 
 
 def run_intake(
@@ -22,17 +26,19 @@ def run_intake(
 
     A bad call fails alone. Calls that ``output`` has answered before are left as they are.
     """
+    answers = read_table(spark, replies, schemas.REPLY)
     publisher = Publisher(
         spark,
         output,
         "call_id",
         service,
-        respond=lambda settled: outcomes.build_responses(settled, service, keep=["call_id"]),
+        respond=lambda settled: outcomes.build_responses(settled, service, _ANSWERED),
         log=lambda settled: outcomes.build_events(settled, service),
+        supply_clips=_copying_from(answers, service),
     )
-    open_calls = publisher.unfinished(read_table(spark, calls, schemas.CALL))
-    answers = read_table(spark, replies, schemas.REPLY)
-    publisher.record(outcomes.call_outcomes(open_calls, answers, service))
+    with WorkingTables() as tables:
+        open_calls = publisher.unfinished(read_table(spark, calls, schemas.CALL), tables)
+        publisher.record(outcomes.call_outcomes(open_calls, answers, service))
     return publisher
 
 
@@ -45,17 +51,19 @@ def run_legacy_intake(
     context: AuditContext = AuditContext(),
 ) -> Publisher:
     """The older intake: accept text only, store WAV audio and log events with client details."""
+    answers = read_table(spark, replies, schemas.REPLY)
     publisher = Publisher(
         spark,
         output,
         "call_id",
         service,
-        respond=lambda settled: outcomes.build_responses(settled, service, ["call_id"], echo=()),
+        respond=lambda settled: outcomes.build_responses(settled, service, _ANSWERED, echo=()),
         log=lambda settled: outcomes.build_audit_events(settled, service, context),
+        supply_clips=_copying_from(answers, service),
     )
-    open_calls = publisher.unfinished(read_table(spark, calls, schemas.CALL))
-    answers = read_table(spark, replies, schemas.REPLY)
-    publisher.record(outcomes.legacy_call_outcomes(open_calls, answers, service))
+    with WorkingTables() as tables:
+        open_calls = publisher.unfinished(read_table(spark, calls, schemas.CALL), tables)
+        publisher.record(outcomes.legacy_call_outcomes(open_calls, answers, service))
     return publisher
 
 
@@ -98,3 +106,13 @@ def screen_requests(
     """Split queued requests into the tables ``accepted`` and, with a reason, ``rejected``."""
     accepted, rejected = validate_requests(read_table(spark, requests, schemas.REQUEST), rule)
     return publish(accepted, f"{output}/accepted"), publish(rejected, f"{output}/rejected")
+
+
+def _copying_from(replies: DataFrame, service: Service) -> ClipSupplier:
+    """Outcomes are settled on sizes alone. Only then is the audio of the successes read, once."""
+
+    def copy(store: AppendTable, successes: DataFrame, number: int) -> None:
+        usable = outcomes.reply_outcomes(replies, service).filter("success")
+        store.append(outcomes.build_clips(keep_listed(usable, successes, "call_id"), service), number)
+
+    return copy

@@ -8,19 +8,21 @@ from pyspark.sql import functions as F
 from speechlog import schemas
 from speechlog.functions.audio import clip_name
 from speechlog.operators.audio_store import describe_clips
-from speechlog.operators.outcomes import Service, build_clips
+from speechlog.operators.outcomes import Service
 from speechlog.session import run_together
 from speechlog.sources.tables import COMMIT, AppendTable
+from speechlog.sources.workspace import WorkingTables
 
 Derivation = Callable[[DataFrame], DataFrame]
+ClipSupplier = Callable[[AppendTable, DataFrame, int], None]
 
 
 class Publisher:
     """Fills ``audio``, ``events`` and ``responses`` under an output folder, once per request.
 
-    Outcomes are first committed to a journal, and the stores are derived from that commit under
-    the same number. So the engine runs once although there are three outputs, and a job that was
-    stopped between two of them completes the rest from the journal when it starts again.
+    Outcomes are first committed to a journal, without their audio, and the stores follow under the
+    same number: ``supply_clips`` gets the audio store, the successes and that number. A job that
+    was stopped between two stores completes the rest from the journal when it starts again.
     Responses go last: a request that has one is finished.
     """
 
@@ -32,6 +34,7 @@ class Publisher:
         service: Service,
         respond: Derivation,
         log: Derivation | None,
+        supply_clips: ClipSupplier,
     ) -> None:
         self.key = key
         self.service = service
@@ -43,18 +46,23 @@ class Publisher:
         self._journal = AppendTable(spark, f"{output}/journal")
         self._respond = respond
         self._log = log
+        self._supply_clips = supply_clips
 
-    def unfinished(self, requests: DataFrame) -> DataFrame:
+    def unfinished(self, requests: DataFrame, tables: WorkingTables) -> DataFrame:
         """Complete what a stopped run left in the journal, and return the requests still open."""
         for number in sorted(self._journal.commits):
             if number not in self.responses.commits:
                 self._publish(number)
-        return self.responses.unseen(requests, [self.key])
+        return self.responses.unseen(requests, [self.key], tables.write)
 
-    def record(self, outcomes: DataFrame, number: int | None = None) -> None:
-        """Evaluate ``outcomes`` once and publish them as commit ``number``, by default the next."""
-        number = self.responses.commits.next_number() if number is None else number
-        self._journal.append(outcomes, number)
+    def next_number(self) -> int:
+        """The commit that `record` will make."""
+        return self.responses.commits.next_number()
+
+    def record(self, outcomes: DataFrame) -> None:
+        """Evaluate the ``outcomes`` of `unfinished` requests once, and publish them."""
+        number = self.next_number()
+        self._journal.append(outcomes.drop("content"), number)
         self._publish(number)
         self._journal.commits.release(keep=0)
 
@@ -68,7 +76,9 @@ class Publisher:
 
     def _publish(self, number: int) -> None:
         outcomes = self._journal.read_commits([number]).drop(COMMIT)
-        writes = [lambda: self.audio.append(build_clips(outcomes, self.service), number)]
+        name = clip_name(F.col("request_id"), self.service.extension)
+        successes = outcomes.filter("success").withColumn("name", name)
+        writes = [lambda: self._supply_clips(self.audio, successes, number)]
         if self._log is not None:
             writes.append(lambda: self.events.append(self._log(outcomes), number))
         run_together(outcomes.sparkSession, *writes)

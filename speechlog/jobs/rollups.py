@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechlog import schemas
+from speechlog.functions import event
+from speechlog.functions.clock import DAY
 from speechlog.operators import usage
 from speechlog.operators.metrics import metrics_by_grain
 from speechlog.sources.datasets import read_table
-from speechlog.sources.tables import KeyedTable, publish
-from speechlog.sources.workspace import materialize
+from speechlog.sources.tables import AppendTable, KeyedTable, publish
+from speechlog.sources.workspace import WorkingTables
+
+# What a load applies of the input: the rows of one version of a file that arrived on one date.
+_DELIVERY = schemas.record(file=schemas.STRING, written=schemas.INSTANT, arrival_date=schemas.DATE)
 
 
 def backfill_metrics(spark: SparkSession, events: str, output: str) -> DataFrame:
@@ -21,28 +26,40 @@ def backfill_metrics(spark: SparkSession, events: str, output: str) -> DataFrame
 def update_daily_usage(
     spark: SparkSession, events: str, output: str, max_loads: int = 4
 ) -> DataFrame:
-    """Add the events that arrived since the last run to the daily usage table.
+    """Bring the daily usage table up to date with the event files that it has not seen yet.
 
-    The backlog is applied in order of arrival date, in at most ``max_loads`` loads. A load upserts
-    only the days and languages that it has events for, so late events correct earlier days. Its
-    commit is numbered with its last arrival time, which is also where the next run takes up: no
-    load is applied twice, and none is skipped after a stop.
+    Their rows are applied in order of arrival date, in at most ``max_loads`` loads, whatever times
+    earlier files carried. A load recomputes only the days and languages that it has events for, so
+    late events correct earlier days, and applying it twice or meeting a repeat changes nothing.
+    Each load is then noted in ``applied``, which is where the next run takes up.
     """
     arrived = read_table(spark, events, schemas.STORED_EVENT)
     keys = list(usage.USAGE_KEYS)
     table = KeyedTable(spark, output, usage.DAILY_USAGE, keys)
-    if (applied_until := table.commits.latest()) is not None:
-        arrived = arrived.filter(F.col("arrived_at") > F.timestamp_micros(F.lit(applied_until)))
-
-    backlog = materialize(usage.usage_by_arrival(arrived))
-    arrival_dates = sorted(backlog.groupBy("last_arrival_date").max("last_arrival").collect())
-    dates_per_load = max(1, math.ceil(len(arrival_dates) / max_loads))
-    for start in range(0, len(arrival_dates), dates_per_load):
-        dates, last_arrivals = zip(*arrival_dates[start : start + dates_per_load])
-        load = backlog.filter(F.col("last_arrival_date").between(dates[0], dates[-1]))
-        touched = table.read().join(load, keys, "left_semi")
-        updated = usage.total_usage(touched.unionByName(load.drop("last_arrival")))
-        table.upsert(updated, last_arrivals[-1])
+    applied = AppendTable(spark, f"{output}/applied", _DELIVERY)
+    deliveries = arrived.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_modification_time").alias("written"),
+        usage.arrival_date(),
+        event.day(),
+        event.language(),
+    )
+    with WorkingTables() as tables:
+        backlog = tables.write(deliveries.distinct().join(applied.read(), _DELIVERY.names, "left_anti"))
+        day_start = F.unix_date("day").cast("long") * DAY
+        dates, start, end = backlog.agg(
+            F.sort_array(F.collect_set("arrival_date")), F.min(day_start), F.max(day_start) + DAY
+        ).first()
+        parts = tables.write(usage.usage_by_arrival(arrived.filter(F.col("timestamp").between(start, end))))
+
+        per_load = max(1, math.ceil(len(dates) / max_loads))
+        for own_dates in (dates[at : at + per_load] for at in range(0, len(dates), per_load)):
+            load = backlog.filter(F.col("arrival_date").between(own_dates[0], own_dates[-1]))
+            reached = F.greatest("last_arrival_date", F.lit(own_dates[-1])).alias("reached")
+            touched = load.select(*keys).distinct().join(table.read(), keys, "left")
+            due = parts.join(touched.select(*keys, reached), keys).filter("last_arrival_date <= reached")
+            table.upsert(usage.total_usage(due), table.commits.next_number())
+            applied.append(load.select(*_DELIVERY.names).distinct())
     return table.read()
 
 

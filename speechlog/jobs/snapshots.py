@@ -5,11 +5,14 @@ from pyspark.sql.types import StructField, StructType
 
 from speechlog import schemas
 from speechlog.operators import logs, snapshot
-from speechlog.operators.events import recent_events
+from speechlog.operators.events import newest_stretch, recent_events
 from speechlog.session import run_together
-from speechlog.sources.events import Layout, read_events
-from speechlog.sources.folders import read_log_lines
+from speechlog.sources.events import Layout, parse_event_files, read_events
+from speechlog.sources.folders import read_event_folder, read_log_lines
 from speechlog.sources.tables import SnapshotTable, publish
+from speechlog.sources.workspace import cached
+
+_RANKED_FIELDS = StructType([schemas.EVENT["request_id"], *snapshot.TALLIED_FIELDS])
 
 
 class SnapshotStore:
@@ -43,12 +46,21 @@ def publish_snapshot(
     """Publish totals, averages, three breakdowns and the ten newest events of an event folder.
 
     Unreadable files are skipped, and a missing or empty folder gives zeros and empty collections.
+    The folder is listed once and read once; only the ten newest files are parsed again, in full.
     """
-    tallies = snapshot.tally(read_events(spark, events, layout, snapshot.TALLIED_FIELDS))
-    whole_events = read_events(spark, events, layout)
-    store = SnapshotStore(spark, output, whole_events.schema)
-    store.replace(tallies, recent_events(whole_events))
-    return store
+
+    def published(tallied: DataFrame, contenders: DataFrame) -> SnapshotStore:
+        store = SnapshotStore(spark, output, contenders.schema)
+        store.replace(snapshot.tally(tallied), recent_events(contenders))
+        return store
+
+    if layout != "file":
+        stored = read_events(spark, events, layout)
+        return published(stored, newest_stretch(stored))
+    files = read_event_folder(spark, events)
+    with cached(parse_event_files(files, _RANKED_FIELDS)) as narrow:
+        newest = [row.file_name for row in recent_events(narrow).collect()]
+        return published(narrow, parse_event_files(files.filter(files["file_name"].isin(newest))))
 
 
 def publish_log_snapshots(spark: SparkSession, log_folder: str, output: str) -> DataFrame:

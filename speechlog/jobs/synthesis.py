@@ -1,16 +1,16 @@
 """Synthesising a queue of requests with an engine that the caller supplies."""
 
-import math
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechlog import schemas
 from speechlog.engines import SynthesizerFactory
-from speechlog.functions.audio import clip_name, request_id
+from speechlog.functions.audio import clip_name, is_usable, request_id
 from speechlog.functions.settings import SETTINGS
 from speechlog.jobs.publishing import Publisher
+from speechlog.jobs.spool import Spool
 from speechlog.operators import outcomes
 from speechlog.operators.audio_store import describe_clips
 from speechlog.operators.downloads import clips_named
@@ -26,33 +26,41 @@ from speechlog.plans.broadcasting import lookup_join
 from speechlog.sources.datasets import read_table
 from speechlog.sources.folders import write_audio_files
 from speechlog.sources.tables import AppendTable, publish
-from speechlog.sources.workspace import materialize, new_folder
+from speechlog.sources.workspace import WorkingTables, materialize
 
 KEY = "request_no"
 
-# A stop costs at most one wave of engine time. A huge queue gets larger waves rather than more.
-WAVE_SIZE = 250_000
-_MOST_WAVES = 1_000
 
-
-def queue_publisher(spark: SparkSession, output: str, service: Service) -> Publisher:
-    """The stores of a queue job. Its responses keep the settings and the engine's own error."""
-    keep = [KEY, *SETTINGS, "engine_error"]
+def queue_publisher(
+    spark: SparkSession,
+    output: str,
+    service: Service,
+    settings: Sequence[str] = SETTINGS,
+    log_events: bool = True,
+) -> Publisher:
+    """The stores of a queue job. Its responses keep the ``settings`` and the engine's own error."""
+    keep = [KEY, *settings, "engine_error"]
     return Publisher(
         spark,
         output,
         KEY,
         service,
         respond=lambda settled: outcomes.build_responses(settled, service, keep, echo=()),
-        log=lambda settled: outcomes.build_events(settled, service),
+        log=(lambda settled: outcomes.build_events(settled, service)) if log_events else None,
+        supply_clips=lambda store, made, number: Spool(spark, output, number).hand_over(store, made),
     )
 
 
-def speak(
-    prepared: DataFrame, engine: SynthesizerFactory, service: Service, key: str = KEY
-) -> DataFrame:
-    """The outcomes of running an engine over prepared requests."""
-    return outcomes.check_audio(synthesize_requests(prepared, engine, key), key, service)
+def speak_and_publish(
+    prepared: DataFrame, engine: SynthesizerFactory, publisher: Publisher, output: str
+) -> None:
+    """Run an engine over prepared requests by way of a spool, and publish what became of them."""
+    service = publisher.service
+    named = prepared.withColumn("name", _clip_name(KEY, service))
+    spool = Spool(prepared.sparkSession, output, publisher.next_number())
+    spool.speak(named, engine)
+    attempts = named.join(spool.attempts(), "name", "left").drop("name", "utterance")
+    publisher.record(outcomes.check_audio(attempts, KEY, service))
 
 
 def run_bulk_synthesis(
@@ -62,18 +70,18 @@ def run_bulk_synthesis(
     output: str,
     engine: SynthesizerFactory,
     service: Service = outcomes.QUEUE,
-    wave_size: int = WAVE_SIZE,
 ) -> Publisher:
     """Synthesise a request table, storing audio, logging events and answering every request.
 
-    Work is committed in waves of about ``wave_size`` requests. After a stop, the finished waves
-    are neither synthesised nor logged again.
+    Tasks keep their work in small batches as they go. After a stop, only the batches under way are
+    synthesised again, and nothing is logged twice.
     """
     style_table = read_table(spark, styles, schemas.EMOTION_STYLE)
     publisher = queue_publisher(spark, output, service)
     queue = read_table(spark, requests, schemas.REQUEST)
-    for wave in _waves(publisher.unfinished(queue), KEY, wave_size):
-        publisher.record(speak(prepare_hosted(wave, style_table), engine, service))
+    with WorkingTables() as tables:
+        prepared = prepare_hosted(publisher.unfinished(queue, tables), style_table)
+        speak_and_publish(prepared, engine, publisher, output)
     return publisher
 
 
@@ -85,23 +93,16 @@ def run_offline_synthesis(
     output: str,
     engine: SynthesizerFactory,
     service: Service = outcomes.OFFLINE_QUEUE,
-    wave_size: int = WAVE_SIZE,
 ) -> Publisher:
     """Synthesise each request with a host voice and a speaking rate, storing WAV clips."""
     style_table = read_table(spark, styles, schemas.EMOTION_STYLE)
     catalog = voice_catalog(read_table(spark, voices, schemas.HOST_VOICE))
-    keep = [KEY, "voice_index", "gender", "rate", "speed", "pitch", "emotion", "engine_error"]
-    publisher = Publisher(
-        spark,
-        output,
-        KEY,
-        service,
-        respond=lambda settled: outcomes.build_responses(settled, service, keep, echo=()),
-        log=None,
-    )
+    settings = ["voice_index", "gender", "rate", "speed", "pitch", "emotion"]
+    publisher = queue_publisher(spark, output, service, settings, log_events=False)
     queue = read_table(spark, requests, schemas.REQUEST)
-    for wave in _waves(publisher.unfinished(queue), KEY, wave_size):
-        publisher.record(speak(prepare_offline(wave, style_table, catalog), engine, service))
+    with WorkingTables() as tables:
+        prepared = prepare_offline(publisher.unfinished(queue, tables), style_table, catalog)
+        speak_and_publish(prepared, engine, publisher, output)
     return publisher
 
 
@@ -126,7 +127,6 @@ def run_cached_synthesis(
     output: str,
     engine: SynthesizerFactory,
     service: Service = outcomes.CACHE,
-    wave_size: int = WAVE_SIZE,
 ) -> DataFrame:
     """Synthesise each distinct text, language and emotion once, sharing clips across runs.
 
@@ -134,17 +134,17 @@ def run_cached_synthesis(
     them again. ``assignments`` names the clip of each request. Returns one row per distinct input.
     """
     queue = read_table(spark, requests, schemas.REQUEST)
-    name = clip_name(request_id(service.origin, F.col("input_key")), service.extension)
     keyed = prepare_shared(queue, read_table(spark, styles, schemas.EMOTION_STYLE))
     inputs = materialize(
         keyed.filter(F.isnull("refusal"))
         .groupBy("input_key", "utterance", "refusal", "language", "emotion")
         .agg(F.min(KEY).alias("first_request_no"), F.count("*").alias("requests"))
-        .withColumn("name", name)
+        .withColumn("name", _clip_name("input_key", service))
     )
     cache = AppendTable(spark, f"{output}/cache.parquet", schemas.CLIP)
-    for wave in _waves(cache.unseen(inputs, ["name"]), "name", wave_size):
-        cache.append(outcomes.build_clips(speak(wave, engine, service, "input_key"), service))
+    spool = Spool(spark, output, cache.commits.next_number())
+    spool.speak(cache.unseen(inputs, ["name"]), engine)
+    spool.hand_over(cache, spool.attempts().filter(is_usable(F.col("size_bytes"))))
 
     clips = describe_clips(clips_named(cache.read(), inputs))
     served = materialize(inputs.drop("utterance", "refusal").join(clips, "name", "left"))
@@ -163,14 +163,5 @@ def run_cached_synthesis(
     )
 
 
-def _waves(requests: DataFrame, key: str, wave_size: int) -> Iterator[DataFrame]:
-    """All requests, in parts that are staged once so that no wave scans the others."""
-    count = min(math.ceil(requests.count() / wave_size), _MOST_WAVES)
-    if count <= 1:
-        yield requests
-        return
-    dealt = requests.withColumn("wave", F.pmod(F.xxhash64(key), F.lit(count)))
-    folder = new_folder(requests.sparkSession, "waves")
-    staged = publish(dealt.hint("rebalance", "wave"), folder, partition_by=["wave"])
-    for wave in range(count):
-        yield staged.filter(F.col("wave") == wave).drop("wave")
+def _clip_name(key: str, service: Service) -> Column:
+    return clip_name(request_id(service.origin, F.col(key)), service.extension)

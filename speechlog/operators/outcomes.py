@@ -1,8 +1,8 @@
 """What became of each request, and the clips, events and responses that follow from it.
 
 An *attempt* is a request with its ``refusal``, if it was turned away, and the engine's answer:
-``started_at``, ``finished_at``, ``engine_error``, ``content`` and ``size_bytes``. `check_audio`
-settles attempts into *outcomes*, which add ``request_id``, ``status``, ``error`` and ``success``.
+``started_at``, ``finished_at``, ``engine_error`` and ``size_bytes``. `check_audio` needs no audio to
+settle attempts into *outcomes*, which add ``request_id``, ``status``, ``error`` and ``success``.
 """
 
 from collections.abc import Sequence
@@ -23,7 +23,8 @@ SERVER_ERROR = 500
 INVALID_REQUEST = "Invalid request"
 TEXT_REQUIRED = "Text required"
 GENERATION_FAILED = "Speech generation failed"
-NOT_CREATED = "{} file not created"
+NOT_CREATED = "MP3 file not created"
+CONVERSION_FAILED = "Audio conversion failed"
 FILE_NOT_FOUND = "File not found"
 
 CALL_CONTEXT = ("method", "endpoint", "client_ip", "user_agent", "hostname", "platform")
@@ -38,6 +39,7 @@ class Service:
     extension: str = "mp3"
     cost: str = "$0.00"
     zone: str = "UTC"
+    no_audio_error: str = NOT_CREATED
 
 
 @dataclass(frozen=True)
@@ -50,10 +52,10 @@ class AuditContext:
 
 
 ENDPOINT = Service("call")
-LEGACY_ENDPOINT = Service("legacy-call", provider="Desk Voice", extension="wav")
+LEGACY_ENDPOINT = Service("legacy-call", "Desk Voice", "wav", no_audio_error=CONVERSION_FAILED)
 QUEUE = Service("request")
 CACHE = Service("cache")
-OFFLINE_QUEUE = Service("offline-request", provider="Desk Voice", extension="wav")
+OFFLINE_QUEUE = Service("offline-request", "Desk Voice", "wav", no_audio_error="WAV file not created")
 
 
 def refusal(status: int, error: str) -> Column:
@@ -64,19 +66,17 @@ def refusal(status: int, error: str) -> Column:
 def check_audio(attempts: DataFrame, key: str, service: Service) -> DataFrame:
     """Settle attempts. A refusal comes first, then a failed or silent engine, then a stub clip."""
     engine_failed = F.isnull("finished_at") | F.isnotnull("engine_error")
-    not_created = NOT_CREATED.format(service.extension.upper())
+    no_audio = refusal(SERVER_ERROR, service.no_audio_error)
     failure = F.coalesce(
         "refusal",
         F.when(engine_failed, refusal(SERVER_ERROR, GENERATION_FAILED)),
-        F.when(~audio.is_usable(F.col("size_bytes")), refusal(SERVER_ERROR, not_created)),
+        F.when(~audio.is_usable(F.col("size_bytes")), no_audio),
     )
-    success = F.isnull("refusal")
     verdict = {
         "request_id": audio.request_id(service.origin, F.col(key)),
         "status": F.coalesce("refusal.status", F.lit(OK)),
         "error": F.col("refusal.error"),
-        "success": success,
-        "content": F.when(success, F.col("content")),
+        "success": F.isnull("refusal"),
     }
     return attempts.withColumn("refusal", failure).withColumns(verdict).drop("refusal")
 

@@ -2,7 +2,7 @@
 
 import sys
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -22,10 +22,14 @@ from speechlog.session import shuffle_partitions
 # The bundled engines travel with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(engines)
 
-# Audio is far larger than text, so output batches are cut by bytes rather than by rows.
+# Attempts leave a task in batches that are cut by their audio and by the time they took. A task's
+# first batches are small too, so that a batch is never more than a small part of its work so far.
 _AUDIO_BYTES_PER_BATCH = 32 * 1_048_576
+_MICROS_PER_BATCH = 60_000_000
+_FIRST_BATCH_ROWS = 8
+_BATCH_SHARE = 0.2
 
-_ATTEMPT = schemas.record(
+ATTEMPT = schemas.record(
     started_at=schemas.INSTANT,
     finished_at=schemas.INSTANT,
     engine_error=schemas.STRING,
@@ -95,8 +99,20 @@ def synthesize_requests(
     (by default one per shuffle partition), which also bounds the load on a hosted engine. Every
     action on the result synthesises again: write it once and derive the rest from that.
     """
-    kept = [name for name in requests.columns if name != "utterance"]
-    names = [*kept, *_ATTEMPT.names]
+    tasks = tasks or shuffle_partitions(requests.sparkSession)
+    schema = StructType([*requests.drop("utterance").schema, *ATTEMPT])
+    return (
+        requests.repartition(tasks, key)
+        .mapInArrow(speaker(make_synthesizer), schema)
+        .withColumn("size_bytes", byte_size(F.col("content")))
+    )
+
+
+def speaker(
+    make_synthesizer: engines.SynthesizerFactory,
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What a task of `synthesize_requests` does with its batches of requests."""
+    attempt_names = ATTEMPT.names
 
     def attempt(synthesize: engines.Synthesizer, utterance: engines.Utterance | None) -> tuple:
         started, error, audio = time.time_ns() // 1_000, None, None
@@ -108,23 +124,23 @@ def synthesize_requests(
         return started, time.time_ns() // 1_000, error, audio
 
     def speak(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        synthesize = None
-        for batch in batches:
+        synthesize, handed_over = None, 0
+        for batch in filter(len, batches):
             synthesize = synthesize or make_synthesizer()
             attempts, held_bytes = [], 0
             for done, utterance in enumerate(batch.column("utterance").to_pylist(), start=1):
                 attempts.append(attempt(synthesize, utterance))
                 held_bytes += sys.getsizeof(attempts[-1][-1])
-                if held_bytes >= _AUDIO_BYTES_PER_BATCH or done == batch.num_rows:
-                    inputs = batch.select(kept).slice(done - len(attempts), len(attempts))
-                    outputs = map(pa.array, zip(*attempts), _ATTEMPT_TYPES)
-                    yield pa.RecordBatch.from_arrays([*inputs.columns, *outputs], names)
+                if (
+                    done == batch.num_rows
+                    or held_bytes >= _AUDIO_BYTES_PER_BATCH
+                    or attempts[-1][1] - attempts[0][0] >= _MICROS_PER_BATCH
+                    or len(attempts) >= max(_FIRST_BATCH_ROWS, handed_over * _BATCH_SHARE)
+                ):
+                    inputs = batch.drop_columns("utterance").slice(done - len(attempts), len(attempts))
+                    columns = [*inputs.columns, *map(pa.array, zip(*attempts), _ATTEMPT_TYPES)]
+                    yield pa.RecordBatch.from_arrays(columns, [*inputs.column_names, *attempt_names])
+                    handed_over += len(attempts)
                     attempts, held_bytes = [], 0
 
-    tasks = tasks or shuffle_partitions(requests.sparkSession)
-    schema = StructType([*requests.select(*kept).schema, *_ATTEMPT])
-    return (
-        requests.repartition(tasks, key)
-        .mapInArrow(speak, schema)
-        .withColumn("size_bytes", byte_size(F.col("content")))
-    )
+    return speak

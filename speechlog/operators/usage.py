@@ -23,17 +23,20 @@ _SKETCH_PRECISION = 14
 _SKETCHED = {"texts": "text", "clients": "client_ip"}
 
 
+def arrival_date() -> Column:
+    """The UTC date on which an event reached the store."""
+    return clock.utc_date(F.unix_seconds("arrived_at")).alias("arrival_date")
+
+
 def usage_by_arrival(events: DataFrame) -> DataFrame:
     """Usage per day and language, kept apart by the UTC date on which the events arrived."""
     requests = distinct_events(
         dated(events), event.day(), event.language(), "length", "processing_time", "arrived_at"
     )
-    arrival_date = clock.utc_date(F.unix_seconds("arrived_at")).alias("last_arrival_date")
-    return requests.groupBy(*USAGE_KEYS, arrival_date).agg(
+    return requests.groupBy(*USAGE_KEYS, arrival_date().alias("last_arrival_date")).agg(
         F.count("*").alias("requests"),
         F.sum(non_negative(F.col("length"))).alias("characters"),
         stable_sum(non_negative(F.col("processing_time"))).alias("processing_seconds"),
-        F.max(F.unix_micros("arrived_at")).alias("last_arrival"),
     )
 
 

@@ -30,6 +30,18 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def keep_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The bulky rows whose non-null ``key`` is listed.
+
+    They stay where they are as long as either the listed keys or the others fit a broadcast.
+    """
+    wanted = listed.select(key)
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), key, "left_semi")
+    others = rows.select(key).join(wanted, key, "left_anti")
+    return rows.join(broadcast_if_small(others), key, "left_anti")
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:

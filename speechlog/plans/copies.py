@@ -6,10 +6,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def distinct_stream(rows: DataFrame, key: str, watermark: tuple[str, str] | None) -> DataFrame:
+def distinct_stream(rows: DataFrame, key: str, watermark: tuple[str, str]) -> DataFrame:
     """Each row of a stream once, where rows with the same ``key`` are exact copies.
 
-    With a ``watermark`` of time column and delay, keys are forgotten as it passes them. Copies
+    Keys are forgotten as the ``watermark``, a time column and a delay, passes them. Copies
     share their time, so none can slip through afterwards.
 
     Spark's streaming deduplication has no map-side step, and would send every copy of a key to one
@@ -22,7 +22,5 @@ def distinct_stream(rows: DataFrame, key: str, watermark: tuple[str, str] | None
             yield from groups.aggregate([]).to_batches()
 
     thinned = rows.mapInArrow(thin, rows.schema)
-    if watermark is None:
-        return thinned.dropDuplicates([key])
     time, delay = watermark
     return thinned.withWatermark(time, delay).dropDuplicates([key, time])

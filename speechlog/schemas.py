@@ -10,7 +10,6 @@ BOOLEAN = T.BooleanType()
 BINARY = T.BinaryType()
 DATE = T.DateType()
 INSTANT = T.TimestampType()
-INSTANTS = T.ArrayType(INSTANT)
 VARIANT = T.VariantType()
 
 

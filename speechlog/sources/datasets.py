@@ -9,6 +9,9 @@ from speechlog.sources import filesystem
 
 SNAPSHOT = "snapshot"
 
+# Left to itself, Spark passes over files a week older than the newest, such as restored ones.
+WATCH_DEFAULTS = {"maxFileAge": "365000d"}
+
 
 def location(data_dir: str, table: str) -> str:
     """Where a data folder keeps a table."""
@@ -41,6 +44,7 @@ def watch_table(spark: SparkSession, path: str, schema: StructType, **options: s
     """A stream of the rows in the Parquet files that appear under a folder.
 
     ``options`` go to Spark's file source, such as ``maxBytesPerTrigger`` to pace a backlog.
+    Files count however old they are, unless ``maxFileAge`` sets a limit.
     """
-    reader = spark.readStream.schema(schema).options(**options)
+    reader = spark.readStream.schema(schema).options(**WATCH_DEFAULTS | options)
     return reader.parquet(path, recursiveFileLookup=True)

@@ -1,10 +1,13 @@
 """The few folder operations that jobs need, on any file system that Spark can reach."""
 
+import re
 from collections.abc import Iterator
 from typing import Self
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|_draft-.*|\..*\.crc")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -22,16 +25,31 @@ def numbered_children(spark: SparkSession, folder: str, label: str) -> Iterator[
             yield int(status.getPath().getName().removeprefix(f"{label}="))
 
 
-def empty_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
-    """The visible zero-byte files at a path: name, and modification time in epoch milliseconds."""
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark listed for a scan, also of the empty ones that it skips."""
+    spark, java = scan.sparkSession, scan.sparkSession._jvm
+    uris = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    table = spark._jsparkSession.createDataset(uris, java.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(table.toDF(), spark).toDF("uri")
+
+
+def hidden_names(spark: SparkSession, folder: str) -> list[str]:
+    """A folder's entries that Spark never lists, because they begin with ``_`` or ``.``.
+
+    The markers, checksums and drafts of Spark and of this library are left out.
+    """
+    filesystem, location = _resolve(spark, folder)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    paths = hadoop.FileUtil.stat2Paths(filesystem.listStatus(location, hadoop.GlobFilter("[._]*")))
+    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+    names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
+    return [name for name in names if not _BOOKKEEPING.fullmatch(name)]
+
+
+def task_uri(spark: SparkSession, path: str) -> str:
+    """A location as the full URI under which PyArrow finds it from any machine."""
     filesystem, location = _resolve(spark, path)
-    statuses = filesystem.listStatusIterator(location)
-    while statuses.hasNext():
-        status = statuses.next()
-        if status.getLen() == 0 and status.isFile():
-            name = status.getPath().getName()
-            if not name.startswith(("_", ".")):
-                yield name, status.getModificationTime()
+    return filesystem.makeQualified(location).toUri().toASCIIString().replace("s3a:", "s3:", 1)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

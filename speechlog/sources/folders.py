@@ -5,9 +5,11 @@ line whose path ends in ``.parquet``, and gives the same columns for both. Listi
 files costs more than reading them, so large folders should be packed once and read packed.
 """
 
-from collections.abc import Iterable
+import warnings
+from collections.abc import Iterable, Iterator
 from pathlib import PurePosixPath
 
+import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from speechlog.functions.audio import mime_type
 from speechlog.functions.text import is_blank
 from speechlog.plans.ordered import running_sum
 from speechlog.sources import filesystem
-from speechlog.sources.datasets import no_rows, read_table, watch_table
+from speechlog.sources.datasets import WATCH_DEFAULTS, no_rows, read_table, watch_table
 
 PACKED_SUFFIX = ".parquet"
 
@@ -30,20 +32,20 @@ def is_packed(path: str) -> bool:
 def read_event_folder(spark: SparkSession, path: str, keep_empty: bool = False) -> DataFrame:
     """Each file's ``file_name``, ``modified_at`` and ``content``; no rows for a missing folder.
 
-    Spark does not see zero-byte files. ``keep_empty`` adds them, at the cost of a second listing.
+    Files count whatever their names begin with. Those of zero bytes do only with ``keep_empty``.
     """
     if not filesystem.exists(spark, path):
         return no_rows(spark, schemas.EVENT_FILE)
     if is_packed(path):
         return read_table(spark, path, schemas.EVENT_FILE)
-    files = spark.read.text(path, wholetext=True).select(
+    scan = spark.read.text(path, wholetext=True)
+    files = scan.select(
         _file_name().alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value").alias("content"),
     )
-    if not keep_empty:
-        return files
-    return files.union(_empty_files(spark, path).withColumn("content", F.lit("")))
+    skipped = _skipped_files(scan, path, empty=keep_empty)
+    return files.union(skipped.withColumn("content", F.col("content").cast("string")))
 
 
 def watch_event_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
@@ -51,10 +53,16 @@ def watch_event_lines(spark: SparkSession, path: str, **options: str) -> DataFra
 
     A row has ``source_file``, ``arrived_at``, ``split`` and ``line``. Large files are read in
     parallel: ``split`` orders a file's pieces, and within a piece rows come in line order.
+
+    Files count however old they are. Spark cannot watch those whose names begin with ``_`` or
+    ``.``, so a warning names the ones present at the start; the batch jobs do read them.
     """
     if is_packed(path):
         return lines_of_files(watch_table(spark, path, schemas.EVENT_FILE, **options))
-    lines = spark.readStream.options(**options).text(path, recursiveFileLookup=True).select(
+    if hidden := filesystem.hidden_names(spark, path):
+        warnings.warn(f"{len(hidden)} hidden files will not be streamed, such as {path}/{hidden[0]}")
+    reader = spark.readStream.options(**WATCH_DEFAULTS | options)
+    lines = reader.text(path, recursiveFileLookup=True).select(
         _file_name().alias("source_file"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -85,7 +93,8 @@ def read_log_lines(spark: SparkSession, path: str, keep_empty: bool = False) ->
         return spark.createDataFrame(blank, schemas.LOG_LINE)
     if is_packed(path):
         return read_table(spark, path, schemas.LOG_LINE)
-    lines = spark.read.text(path).select(
+    scan = spark.read.text(path)
+    lines = scan.select(
         _file_name().alias("log_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("read_order"),
@@ -96,23 +105,20 @@ def read_log_lines(spark: SparkSession, path: str, keep_empty: bool = False) ->
     ).select(*schemas.LOG_LINE.names)
     if not keep_empty:
         return numbered
-    return numbered.union(_empty_files(spark, path).select("name", F.lit(1), F.lit("")))
+    empty = _skipped_files(scan, path, hidden=False)
+    return numbered.union(empty.select("name", F.lit(1), F.lit("")))
 
 
 def read_audio(spark: SparkSession, path: str) -> DataFrame:
-    """Each file's ``name``, ``mime``, ``modified_at`` and ``content``, empty files included."""
+    """Each file's ``name``, ``mime``, ``modified_at`` and ``content``, empty and hidden ones too."""
     if not filesystem.exists(spark, path):
         files = no_rows(spark, schemas.AUDIO_FILE)
     elif is_packed(path):
         files = read_table(spark, path, schemas.AUDIO_FILE)
     else:
-        files = (
-            spark.read.format("binaryFile")
-            .load(path)
-            .select(_file_name(), "modificationTime", "content")
-            .toDF(*schemas.AUDIO_FILE.names)
-            .union(_empty_files(spark, path).withColumn("content", F.lit(b"")))
-        )
+        scan = spark.read.format("binaryFile").load(path)
+        files = scan.select(_file_name(), "modificationTime", "content")
+        files = files.toDF(*schemas.AUDIO_FILE.names).union(_skipped_files(scan, path))
     return files.withColumn("mime", mime_type(F.col("name"))).select(*schemas.CLIP.names)
 
 
@@ -136,11 +142,38 @@ def write_audio_files(clips: DataFrame, folder: str) -> None:
 
 
 def _file_name() -> Column:
-    """The scanned file's name. Spark reports it percent-encoded, with ``+`` left as it is."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return _unquoted(F.col("_metadata.file_name"))
+
 
+def _unquoted(name: Column) -> Column:
+    """Spark reports names percent-encoded, with ``+`` left as it is."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
-def _empty_files(spark: SparkSession, path: str) -> DataFrame:
-    found = list(filesystem.empty_files(spark, path))
-    listed = spark.createDataFrame(found, "name string, millis long")
-    return listed.select("name", F.timestamp_millis("millis").alias("modified_at"))
+
+def _skipped_files(scan: DataFrame, path: str, empty: bool = True, hidden: bool = True) -> DataFrame:
+    """``name``, ``modified_at`` and ``content`` of the files that Spark's readers pass over.
+
+    They are found by comparing listings as tables, and are then opened by tasks.
+    """
+    spark = scan.sparkSession
+    names = no_rows(spark, schemas.AUDIO_FILE).select("name")
+    if empty:
+        listed = filesystem.listed_files(scan).select(_unquoted(F.substring_index("uri", "/", -1)))
+        filled = spark.read.format("binaryFile").load(path).select(_file_name())
+        names = names.union(listed.subtract(filled))
+    if hidden and (found := filesystem.hidden_names(spark, path)):
+        names = names.union(spark.createDataFrame(pa.table({"name": found})))
+    uri = filesystem.task_uri(spark, path)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            source, root = arrow_fs.FileSystem.from_uri(uri)
+            folder = root.rpartition("/")[0] if source.get_file_info(root).is_file else root
+            for file in source.get_file_info([f"{folder}/{name}" for name in batch["name"]]):
+                if file.is_file:
+                    with source.open_input_file(file.path) as opened:
+                        modified = pa.array([file.mtime_ns // 10**6 * 1_000], pa.timestamp("us", "UTC"))
+                        row = [[file.base_name], modified, [opened.read()]]
+                    yield pa.record_batch(row, ["name", "modified_at", "content"])
+
+    return names.mapInArrow(read, schemas.AUDIO_FILE)

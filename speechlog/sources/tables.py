@@ -23,6 +23,19 @@ COMMIT = "commit"
 # Superseded snapshots stay for this many further writes, for readers that are still on them.
 KEPT_SNAPSHOTS = 10
 
+# Up to this many keys are looked up by name, so that a scan can skip the files that lack them.
+_NAMED_KEYS = 500
+
+
+def indexed_by(column: str) -> dict[str, str]:
+    """Write options for Parquet files that can say whether they hold a value of ``column``."""
+    return {
+        f"parquet.bloom.filter.enabled#{column}": "true",
+        f"parquet.bloom.filter.fpp#{column}": "0.000001",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        f"parquet.bloom.filter.candidates.number#{column}": "8",
+    }
+
 
 class Commits:
     """A folder of ``<label>=<number>`` subfolders, each of which appeared complete and at once."""
@@ -60,8 +73,12 @@ class Commits:
         if number not in self:
             draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
             write(draft)
-            folder = filesystem.OwnedFolder.published(self.spark, draft, self.folder(number))
-            self._owned[number] = folder
+            self.adopt(draft, number)
+
+    def adopt(self, finished: str, number: int) -> None:
+        """Make a finished folder on the same file system commit ``number``, without copying it."""
+        folder = filesystem.OwnedFolder.published(self.spark, finished, self.folder(number))
+        self._owned[number] = folder
 
     def release(self, keep: int) -> None:
         """Remove all but the last ``keep`` of the commits that this very object made."""
@@ -119,17 +136,26 @@ class AppendTable(_CommittedTable):
         """Add rows as commit ``number``, by default the next one."""
         self._write(rows, number)
 
-    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def unseen(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        write: Callable[[DataFrame], DataFrame] = materialize,
+    ) -> DataFrame:
         """The rows whose keys the table does not hold yet.
 
-        Their keys are sent to the table if they are few enough, so that a small increment scans
-        the table's key columns but does not shuffle them. The keys found are written down, which
-        lets Spark broadcast them if they are few and split a hot key's partition if they are not.
+        Their keys are sent to the table if they are few enough, so that a small increment does not
+        shuffle the table's keys, and a very small one reads only the row groups that may hold them.
+        The keys found are put down with ``write``, which lets Spark broadcast them if they are few
+        and split a hot key's partition if they are not.
         """
         if not self.commits:
             return rows
+        stored = self.read().select(*keys)
+        if len(named := rows.select(keys[0]).distinct().take(_NAMED_KEYS + 1)) <= _NAMED_KEYS:
+            stored = stored.filter(F.col(keys[0]).isin([value for (value,) in named]))
         offered = broadcast_if_small(rows.select(*keys).distinct())
-        known = materialize(self.read().select(*keys).join(offered, list(keys), "left_semi"))
+        known = write(stored.join(offered, list(keys), "left_semi"))
         return rows.join(known, list(keys), "left_anti").select(*rows.columns)
 
     def read(self) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +43,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written(rows, new_folder(rows.sparkSession, "table"))
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold rows while several actions use them. What a lost executor held is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 class WorkingTables:
     """The intermediate tables of one computation, removed when its ``with`` block ends.
 

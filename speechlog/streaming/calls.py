@@ -12,12 +12,13 @@ from speechlog.operators.clients import VISIT_PAUSE_SECONDS
 from speechlog.plans.copies import distinct_stream
 from speechlog.plans.ordered import top_per_group
 from speechlog.sources.tables import AppendTable, KeyedTable
+from speechlog.sources.workspace import cached
 from speechlog.streaming.runner import (
     QuerySpec,
     RunOptions,
     StreamJob,
-    cached,
     checkpoint_folder,
+    closed_until,
     once_per_batch,
 )
 
@@ -31,7 +32,7 @@ _LOCAL_SESSION_MERGE = {
 
 _CLIENT_MINUTE = {"client_ip": schemas.STRING, "window_start": schemas.INSTANT}
 _ALERT = schemas.record(**_CLIENT_MINUTE, calls=schemas.LONG, exceeded_at=schemas.INSTANT)
-_MINUTE_TALLY = schemas.record(**_CLIENT_MINUTE, calls=schemas.LONG, earliest=schemas.INSTANTS)
+_COUNTED_CALL = schemas.record(call_id=schemas.LONG, **_CLIENT_MINUTE, received_at=schemas.INSTANT)
 
 
 def start_client_sessions(
@@ -43,8 +44,8 @@ def start_client_sessions(
 ) -> StreamJob:
     """Write each client's visit to ``sessions`` once it has been silent for over ``pause_seconds``.
 
-    Calls may be out of order by ``disorder``. Only open visits are kept in state, and the result
-    adds them to the closed ones.
+    Calls may be out of order by ``disorder``; those that come too late to count go to ``set_aside``.
+    Only open visits are kept in state, and the result adds them to the closed ones.
     """
     known = calls.filter(F.isnotnull("client_ip")).select("call_id", "client_ip", "received_at")
     visits = (
@@ -54,7 +55,8 @@ def start_client_sessions(
         .toDF("client_ip", "session_window", "first_call_at", "last_call_at", "calls")
     )
     columns = ["client_ip", "first_call_at", "last_call_at", "calls"]
-    return _start_session_table("sessions", visits, columns, output, options)
+    inputs = known.withColumnRenamed("received_at", "time")
+    return _start_session_table("sessions", inputs, visits, columns, output, options)
 
 
 def start_reply_matching(
@@ -72,7 +74,8 @@ def start_reply_matching(
     this needs one state store where deduplicating and joining the streams would need five.
 
     Either stream may be out of order by ``disorder``. A call is written and forgotten once both
-    streams are past its limit, and the result adds the calls that are still waiting.
+    streams are past its limit, and the result adds the calls that are still waiting. A call or
+    reply that comes later than that may have missed its counterpart, and is noted in ``set_aside``.
     """
     asked = calls.select("call_id", F.col("received_at").alias("time"), "received_at")
     reply = F.struct("finished_at", is_served(F.col("error"), F.col("audio")).alias("served"))
@@ -90,7 +93,10 @@ def start_reply_matching(
         clock.micros_between(F.col("received_at"), F.col("reply.finished_at")).alias("wait_micros"),
     ]
     has_call = F.isnotnull("received_at")
-    return _start_session_table("outcomes", exchanges, columns, output, options, has_call)
+    inputs = asked.select("call_id", F.lit("call").alias("kind"), "time").union(
+        answered.select("call_id", F.lit("reply"), "time")
+    )
+    return _start_session_table("outcomes", inputs, exchanges, columns, output, options, has_call)
 
 
 def start_rate_alerts(
@@ -98,34 +104,31 @@ def start_rate_alerts(
 ) -> StreamJob:
     """Keep one row in ``alerts`` for each client and minute with over ``limit`` distinct calls.
 
-    Calls may come in any order, so the moment of exceeding can still become earlier. Each
-    minute therefore keeps its count and its ``limit + 1`` earliest calls, however many there are.
-    A repeat may come at any distance from its call, so call ids stay in state for good.
+    Calls and their repeats may come in any order, so every call is noted once in ``calls`` and the
+    minutes that a batch touches are counted again from there. The query itself has no state, and
+    its scans skip the stored calls outside the batch's span of time.
     """
     spark, keys = calls.sparkSession, list(_CLIENT_MINUTE)
-    tallies = KeyedTable(spark, f"{output}/tallies", _MINUTE_TALLY, keys)
+    counted = AppendTable(spark, f"{output}/calls", _COUNTED_CALL)
     alerts = KeyedTable(spark, f"{output}/alerts", _ALERT, keys)
 
     def update(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            stored = tallies.read().filter(_within_minutes_of(batch))
-            tallies.upsert(_add_calls(stored, batch, limit + 1), number)
-        exceeded = tallies.changes(number).filter(F.col("calls") > limit)
-        alerts.upsert(exceeded.withColumn("exceeded_at", F.get("earliest", limit)), number)
+        with cached(batch.distinct()) as arrived:
+            same_span = _within_minutes_of(arrived)
+            new = arrived.join(counted.read().filter(same_span), "call_id", "left_anti")
+            counted.append(new.sortWithinPartitions("window_start"), number)
+            touched = counted.read().filter(same_span).join(arrived, keys, "left_semi")
+            alerts.upsert(_exceeding(touched, limit), number)
 
     minute = clock.period_start(F.unix_seconds("received_at"), clock.MINUTE).alias("window_start")
-    new_calls = (
-        calls.filter(F.isnotnull("client_ip"))
-        .select("call_id", "client_ip", minute, "received_at")
-        .transform(distinct_stream, "call_id", watermark=None)
-    )
-    writer = once_per_batch(new_calls, update, alerts.commits)
-    spec = QuerySpec("alerts", writer, "0 seconds")
+    known = calls.filter(F.isnotnull("client_ip")).select("call_id", "client_ip", minute, "received_at")
+    spec = QuerySpec("alerts", once_per_batch(known, update, alerts.commits), "0 seconds")
     return StreamJob(spark, output, [spec], options, alerts.read)
 
 
 def _start_session_table(
     name: str,
+    inputs: DataFrame,
     sessions: DataFrame,
     columns: Sequence[Column | str],
     output: str,
@@ -134,51 +137,60 @@ def _start_session_table(
 ) -> StreamJob:
     """Append the ``wanted`` sessions to a table as they close; the result adds the open ones.
 
-    Open sessions are read from the query's state, so the result is meant for a stopped or drained
-    job. The state holds key and window, then each aggregate's buffer under the function's name. So
-    there can be one count, one minimum and one maximum, whose buffers are their values.
+    The ``inputs`` pass through the same query beside their sessions, so that each is held against
+    the very watermark that its session was. Those whose ``time`` is behind it are set aside.
     """
-    spark = sessions.sparkSession
+    spark, checkpoint = sessions.sparkSession, checkpoint_folder(output, name)
 
     def report(windows: DataFrame) -> DataFrame:
         return (windows if wanted is None else windows.filter(wanted)).select(*columns)
 
     closed = AppendTable(spark, f"{output}/{name}", report(sessions).schema)
+    set_aside = AppendTable(spark, f"{output}/set_aside", inputs.schema)
+
+    def store(batch: DataFrame, number: int) -> None:
+        horizon = F.timestamp_millis(F.lit(closed_until(spark, checkpoint, number)))
+        with cached(batch):
+            set_aside.append(batch.select("input.*").filter(F.col("time") <= horizon), number)
+            closed.append(batch.filter(F.isnotnull("closed")).select("closed.*"), number)
 
     def result() -> DataFrame:
         if not closed.commits:
             return closed.read()
-        state = spark.read.load(checkpoint_folder(output, name), "statestore").select("value.*")
-        return closed.read().union(report(state.toDF(*state.columns[:2], *sessions.columns[2:])))
+        return closed.read().union(report(_open_sessions(sessions, checkpoint)))
 
-    writer = once_per_batch(report(sessions), closed.append, closed.commits)
-    spec = QuerySpec(name, writer, settings=_LOCAL_SESSION_MERGE)
+    both = (
+        report(sessions)
+        .select(F.struct("*").alias("closed"))
+        .unionByName(inputs.select(F.struct("*").alias("input")), allowMissingColumns=True)
+    )
+    spec = QuerySpec(name, once_per_batch(both, store, closed.commits), settings=_LOCAL_SESSION_MERGE)
     return StreamJob(spark, output, [spec], options, result)
 
 
+def _open_sessions(sessions: DataFrame, checkpoint: str) -> DataFrame:
+    """The sessions in a stopped or drained query's state.
+
+    The state holds key and window, then each aggregate's buffer under the function's name. So
+    there can be one count, one minimum and one maximum, whose buffers are their values.
+    """
+    state = sessions.sparkSession.read.load(checkpoint, "statestore").select("value.*")
+    buffers, aggregates = state.dtypes[2:], sessions.dtypes[2:]
+    if buffers != [(name, kind) for name, (_, kind) in zip(("min", "max", "count"), aggregates)]:
+        raise RuntimeError(f"the state holds {buffers}, which cannot be read as {aggregates}")
+    return state.toDF(*state.columns[:2], *sessions.columns[2:])
+
+
 def _within_minutes_of(calls: DataFrame) -> Column:
-    """A constant range around the calls' minutes, by which a scan skips older tallies."""
+    """A constant range around the calls' minutes, by which a scan skips all others."""
     second = F.unix_seconds("window_start")
     bounds = calls.agg(F.min(second), F.max(second)).first()
     return F.col("window_start").between(*[F.timestamp_seconds(F.lit(end or 0)) for end in bounds])
 
 
-def _add_calls(tallies: DataFrame, calls: DataFrame, kept: int) -> DataFrame:
-    """The tallies of the client minutes that new calls fall in, with those calls added."""
+def _exceeding(calls: DataFrame, limit: int) -> DataFrame:
+    """An alert for each client minute that has over ``limit`` of the given distinct calls."""
     keys = list(_CLIENT_MINUTE)
-    counts = calls.groupBy(*keys).agg(F.count("*").alias("added"))
-    firsts = (
-        top_per_group(calls, keys, ["received_at"], kept)
-        .groupBy(*keys)
-        .agg(F.collect_list("received_at").alias("firsts"))
-    )
-    contenders = F.sort_array(F.concat("firsts", F.coalesce("earliest", F.array())))
-    return (
-        counts.join(firsts, keys)
-        .join(tallies, keys, "left")
-        .select(
-            *keys,
-            (F.col("added") + F.coalesce("calls", F.lit(0))).alias("calls"),
-            F.slice(contenders, 1, kept).alias("earliest"),
-        )
-    )
+    excess = top_per_group(calls, keys, ["received_at"], limit + 1).filter(F.col("rank") > limit)
+    counts = calls.groupBy(*keys).agg(F.count("*").alias("calls"))
+    return counts.join(excess.withColumnRenamed("received_at", "exceeded_at"), keys)

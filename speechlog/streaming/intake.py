@@ -6,14 +6,15 @@ from pyspark.sql.types import StructType
 
 from speechlog import schemas
 from speechlog.engines import SynthesizerFactory
-from speechlog.jobs.synthesis import KEY, queue_publisher, speak
+from speechlog.jobs.synthesis import KEY, queue_publisher, speak_and_publish
 from speechlog.operators.outcomes import QUEUE, Service
 from speechlog.operators.synthesis import prepare_hosted
 from speechlog.plans.ordered import first_per_group
 from speechlog.sources.datasets import no_rows
 from speechlog.sources.events import with_parsed_event
-from speechlog.sources.tables import AppendTable
-from speechlog.streaming.runner import QuerySpec, RunOptions, StreamJob, cached, once_per_batch
+from speechlog.sources.tables import AppendTable, indexed_by
+from speechlog.sources.workspace import WorkingTables, cached
+from speechlog.streaming.runner import QuerySpec, RunOptions, StreamJob
 
 _ARRIVAL_ORDER = ("arrived_at", "source_file", "split", "read_order")
 
@@ -29,13 +30,16 @@ def start_synthesis(
     """Validate, synthesise, store and log each request once as it arrives.
 
     Rejected and failed requests get a response with status and reason, and never stop the stream.
+    Requests that ``output`` has answered before, in bulk or in a replayed batch, are left alone.
     The result is the logged events, each with its request number and stored clip's size.
     """
     spark = requests.sparkSession
     publisher = queue_publisher(spark, output, service)
 
-    def serve(batch: DataFrame, number: int) -> None:
-        publisher.record(speak(prepare_hosted(batch, styles), engine, service), number)
+    def serve(batch: DataFrame, _: int) -> None:
+        with WorkingTables() as tables:
+            prepared = prepare_hosted(publisher.unfinished(batch, tables), styles)
+            speak_and_publish(prepared, engine, publisher, output)
 
     def result() -> DataFrame:
         numbers = no_rows(spark, StructType([schemas.REQUEST[KEY], schemas.EVENT["request_id"]]))
@@ -43,7 +47,7 @@ def start_synthesis(
             numbers = publisher.responses.read().select(*numbers.columns)
         return publisher.with_stored_clips(numbers.join(publisher.events.read(), "request_id"))
 
-    writer = once_per_batch(requests, serve, publisher.responses.commits)
+    writer = requests.writeStream.foreachBatch(serve)
     return StreamJob(spark, output, [QuerySpec("synthesis", writer, "0 seconds")], options, result)
 
 
@@ -53,23 +57,25 @@ def start_event_landing(
     """Land the lines of a watched event folder in ``events.parquet``, each request once.
 
     The first occurrence of an id wins, by file time, file name and line, however much later a
-    repeat comes. The landed table itself is the memory of ids, so there is no second copy of it in
-    stream state. Lines without an identifiable event go to ``quarantine``.
+    repeat comes. The landed table itself is the memory of ids, so the stream can follow a merge
+    into the same table, and a replayed batch adds nothing. Lines without an identifiable event go
+    to ``quarantined_lines``.
     """
     spark = lines.sparkSession
-    landed = AppendTable(spark, f"{output}/events.parquet", schemas.SOURCED_EVENT)
-    quarantine = AppendTable(spark, f"{output}/quarantine")
+    by_id = indexed_by("request_id")
+    landed = AppendTable(spark, f"{output}/events.parquet", schemas.SOURCED_EVENT, **by_id)
+    quarantine = AppendTable(spark, f"{output}/quarantined_lines")
     identified = F.isnotnull("event.request_id")
 
-    def land(batch: DataFrame, number: int) -> None:
+    def land(batch: DataFrame, _: int) -> None:
         in_order = batch.withColumn("read_order", F.monotonically_increasing_id())
-        with cached(with_parsed_event(in_order, "line")) as parsed:
+        with cached(with_parsed_event(in_order, "line")) as parsed, WorkingTables() as tables:
             unusable = parsed.filter(~identified).select("source_file", "arrived_at", "line")
-            quarantine.append(unusable, number)
+            quarantine.append(quarantine.unseen(unusable, unusable.columns, tables.write))
             events = parsed.filter(identified).select("event.*", *_ARRIVAL_ORDER)
-            new = landed.unseen(events, ["request_id"])
+            new = landed.unseen(events, ["request_id"], tables.write)
             firsts = first_per_group(new, ["request_id"], _ARRIVAL_ORDER)
-            landed.append(firsts.select(*schemas.SOURCED_EVENT.names), number)
+            landed.append(firsts.select(*schemas.SOURCED_EVENT.names))
 
-    writer = once_per_batch(lines, land, landed.commits)
+    writer = lines.writeStream.foreachBatch(land)
     return StreamJob(spark, output, [QuerySpec("landing", writer)], options, landed.read)

@@ -51,7 +51,7 @@ def start_reports(
 ) -> StreamJob:
     """Start one query per report. ``result(name)`` reads a report back, by default the first."""
     by_name = {report.name: report for report in reports}
-    specs = [QuerySpec(report.name, sink.writer(report), report.interval) for report in reports]
+    specs = [QuerySpec(each.name, sink.writer(each, output), each.interval) for each in reports]
 
     def result(name: str = reports[0].name) -> DataFrame:
         return sink.read(by_name[name])
@@ -130,7 +130,8 @@ def start_punctual_metrics(
         lambda batch, number: set_aside.append(batch.distinct(), number),
         set_aside.commits,
     )
-    specs = [QuerySpec(minutes.name, sink.writer(minutes)), QuerySpec("set_aside", late_writer)]
+    minute_writer = sink.writer(minutes, output)
+    specs = [QuerySpec(minutes.name, minute_writer), QuerySpec("set_aside", late_writer)]
     return StreamJob(spark, output, specs, options, lambda: sink.read(minutes))
 
 

@@ -1,9 +1,8 @@
 """Starting, supervising and stopping streaming queries."""
 
 import threading
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent import futures
-from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +15,14 @@ BatchHandler = Callable[[DataFrame, int], object]
 
 _STARTING = threading.Lock()
 
+# State lives on disk rather than on the heap, and a trigger saves only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class RunOptions:
@@ -23,7 +30,7 @@ class RunOptions:
 
     ``drain`` processes what has arrived and then stops. Otherwise the job runs until stopped, at
     each query's own pace or every ``interval``. ``settings`` are Spark settings for this job only;
-    the number of shuffle partitions and the state store provider are fixed at its first start.
+    its shuffle partitions and state store, by default RocksDB, are fixed at its first start.
     """
 
     drain: bool = False
@@ -90,29 +97,36 @@ def checkpoint_folder(output: str, name: str) -> str:
     return f"{output}/checkpoints/{name}"
 
 
+def closed_until(spark: SparkSession, checkpoint: str, number: int) -> int:
+    """The watermark, in epoch milliseconds, up to which a query had let go before batch ``number``."""
+    if number == 0:
+        return 0
+    logged = spark.read.json(f"{checkpoint}/offsets/{number - 1}", "batchWatermarkMs long")
+    [(watermark,)] = logged.dropna().collect()
+    return watermark
+
+
 def once_per_batch(
     rows: DataFrame, handle: BatchHandler, done: Commits, mode: str = "append"
 ) -> DataStreamWriter:
-    """A writer that hands each micro-batch to ``handle``, unless its number is in ``done``."""
+    """A writer that hands each micro-batch to ``handle``, unless its number is in ``done``.
+
+    The table behind ``done`` must be the query's alone. Where batch jobs write to a table too,
+    numbers say nothing, and a handler must instead leave out the rows that the table has.
+    """
 
     def handle_new(batch: DataFrame, number: int) -> None:
         if number in done:
-            # Spark saves a batch's state only as the batch is computed.
-            batch.write.format("noop").mode("append").save()
+            consume(batch)
         else:
             handle(batch, number)
 
     return rows.writeStream.outputMode(mode).foreachBatch(handle_new)
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Hold a micro-batch while several actions use it."""
-    batch.persist()
-    try:
-        yield batch
-    finally:
-        batch.unpersist()
+def consume(batch: DataFrame) -> None:
+    """Compute a micro-batch whose rows are not needed, since only that makes Spark save its state."""
+    batch.write.format("noop").mode("append").save()
 
 
 def _start(
@@ -124,5 +138,6 @@ def _start(
     else:
         writer = writer.trigger(processingTime=options.interval or spec.interval)
     # A query copies the session's settings as it starts, so they can be put back right away.
-    with _STARTING, session_settings(spark, {**spec.settings, **options.settings}):
+    settings = {**_STATE_SETTINGS, **spec.settings, **options.settings}
+    with _STARTING, session_settings(spark, settings):
         return writer.start()

@@ -1,6 +1,8 @@
 """Where running aggregates go: to the console, to tables, or to both."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import islice
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -8,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from speechlog.sources.tables import COMMIT, AppendTable, KeyedTable, SnapshotTable
-from speechlog.streaming.runner import once_per_batch
+from speechlog.sources.workspace import cached
+from speechlog.streaming.runner import consume, once_per_batch
 
 TOP_ROWS = 10
-
-_ALL_ROWS = 2**31 - 1
+PAGE_ROWS = 100
 
 
 @dataclass(frozen=True)
@@ -35,18 +37,42 @@ class Report:
         rank = [F.desc(self.ranked_by)] if self.ranked_by else []
         return rows.orderBy(*rank, *self.keys)
 
-    def for_people(self) -> tuple[DataFrame, str]:
-        """The rows to show on a screen, and their output mode."""
+    def for_people(self, output: str) -> Callable[[DataFrame, int], DataFrame]:
+        """A function from a micro-batch and its number to the rows to show on a screen.
+
+        What is ranked only ever rises, so the top rows are among the former ones and those that
+        just changed. They are kept under ``output``, and the whole report is never ranked again.
+        """
         if self.ranked_by is None:
-            return self.rows, self.mode
-        return self.in_reading_order(self.rows).limit(TOP_ROWS), "complete"
+            return lambda batch, _: batch
+        spark, schema = self.rows.sparkSession, self.rows.schema
+        leaders = SnapshotTable(spark, f"{output}/leaders/{self.name}", schema)
+        latest = F.max_by(F.struct(*schema.names), self.ranked_by).alias("row")
+
+        def merged(batch: DataFrame, number: int) -> DataFrame:
+            contenders = batch.union(leaders.read()).groupBy(*self.keys).agg(latest).select("row.*")
+            if number in leaders.commits:
+                consume(batch)
+            leaders.replace(self.in_reading_order(contenders).limit(TOP_ROWS), number)
+            return leaders.read()
+
+        return merged
+
+
+def print_pages(title: str, rows: DataFrame) -> None:
+    """Print all rows uncut, fetching one partition at a time and repeating the heading each page."""
+    spelt = rows.select(*(F.col(name).cast("string") for name in rows.columns)).toLocalIterator()
+    while page := list(islice(spelt, PAGE_ROWS)):
+        cells = [rows.columns, *(["NULL" if cell is None else cell for cell in row] for row in page)]
+        widths = [max(map(len, column)) for column in zip(*cells)]
+        print("\n".join([title, *(" | ".join(map(str.ljust, row, widths)) for row in cells), ""]))
 
 
 class Sink(Protocol):
     """A destination for reports. Any Spark stream writer can be put behind it."""
 
-    def writer(self, report: Report) -> DataStreamWriter:
-        """The writer that delivers a report."""
+    def writer(self, report: Report, output: str) -> DataStreamWriter:
+        """The writer that delivers a report of the job that keeps its progress in ``output``."""
 
     def read(self, report: Report) -> DataFrame:
         """What has been delivered so far."""
@@ -55,11 +81,15 @@ class Sink(Protocol):
 class ConsoleSink:
     """Prints every trigger's rows in full."""
 
-    def writer(self, report: Report) -> DataStreamWriter:
-        """Spark's console writer, with neither values nor rows cut off."""
-        rows, mode = report.for_people()
-        console = rows.writeStream.format("console").outputMode(mode)
-        return console.options(truncate=False, numRows=_ALL_ROWS)
+    def writer(self, report: Report, output: str) -> DataStreamWriter:
+        """Prints page by page, with neither values nor rows cut off."""
+        shown = report.for_people(output)
+
+        def show(batch: DataFrame, number: int) -> None:
+            with cached(shown(batch, number)) as rows:
+                print_pages(f"{report.name}, trigger {number}", report.in_reading_order(rows))
+
+        return report.rows.writeStream.outputMode(report.mode).foreachBatch(show)
 
     def read(self, report: Report) -> DataFrame:
         """Always fails: nothing is kept."""
@@ -72,7 +102,7 @@ class TableSink:
 
     folder: str
 
-    def writer(self, report: Report) -> DataStreamWriter:
+    def writer(self, report: Report, output: str) -> DataStreamWriter:
         """Upserts changed rows, or replaces the table with a complete result."""
         table = self._table(report)
         write = table.upsert if isinstance(table, KeyedTable) else table.replace
@@ -91,22 +121,20 @@ class TableSink:
 
 @dataclass(frozen=True)
 class TranscriptSink:
-    """Prints a screenful of each trigger for an operator, and keeps all of it for looking back."""
+    """Prints all of each trigger for an operator, and keeps it for looking back."""
 
     folder: str
-    screen_rows: int = 100
 
-    def writer(self, report: Report) -> DataStreamWriter:
+    def writer(self, report: Report, output: str) -> DataStreamWriter:
         """Appends each trigger's rows to the transcript, then prints from there."""
-        rows, mode = report.for_people()
-        transcript = self._transcript(report)
+        shown, transcript = report.for_people(output), self._transcript(report)
 
         def record_and_print(batch: DataFrame, number: int) -> None:
-            transcript.append(batch, number)
-            recorded = transcript.read_commits([number]).withColumnRenamed(COMMIT, "trigger")
-            report.in_reading_order(recorded).show(self.screen_rows, truncate=False)
+            transcript.append(shown(batch, number), number)
+            recorded = transcript.read_commits([number]).drop(COMMIT)
+            print_pages(f"{report.name}, trigger {number}", report.in_reading_order(recorded))
 
-        return once_per_batch(rows, record_and_print, transcript.commits, mode)
+        return once_per_batch(report.rows, record_and_print, transcript.commits, report.mode)
 
     def read(self, report: Report) -> DataFrame:
         """Every emitted row, with the number of its ``trigger``."""
@@ -115,5 +143,5 @@ class TranscriptSink:
         return rows.withColumnRenamed(COMMIT, "trigger")
 
     def _transcript(self, report: Report) -> AppendTable:
-        rows, _ = report.for_people()
+        rows = report.rows
         return AppendTable(rows.sparkSession, f"{self.folder}/{report.name}", rows.schema)

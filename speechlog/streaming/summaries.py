@@ -12,7 +12,8 @@ from speechlog.operators.words import word_frequency
 from speechlog.plans.ordered import top_ranked
 from speechlog.sources.datasets import no_rows
 from speechlog.sources.tables import SnapshotTable
-from speechlog.streaming.runner import QuerySpec, RunOptions, StreamJob, cached, once_per_batch
+from speechlog.sources.workspace import cached
+from speechlog.streaming.runner import QuerySpec, RunOptions, StreamJob, once_per_batch
 
 _WORD_COUNTER = schemas.record(word=schemas.STRING, estimate=schemas.LONG, total_words=schemas.LONG)
 
@@ -29,9 +30,10 @@ def start_live_snapshot(
     store = SnapshotStore(spark, output, schemas.EVENT)
 
     def fold(batch: DataFrame, number: int) -> None:
-        contenders = newest_stretch(batch).unionByName(store.recent.read().drop("rank"))
-        tallies = snapshot.tally(batch, earlier=store.tallies.read())
-        store.replace(tallies, recent_events(contenders.distinct()), number)
+        with cached(batch):
+            contenders = newest_stretch(batch).unionByName(store.recent.read().drop("rank"))
+            tallies = snapshot.tally(batch, earlier=store.tallies.read())
+            store.replace(tallies, recent_events(contenders.distinct()), number)
 
     def result() -> DataFrame:
         if not store.document.commits:

@@ -66,6 +66,7 @@ def test_intake_stores_logs_and_answers_once(spark, call_tables, tmp_path):
         (4, 500, "Speech generation failed"),
         (5, 500, "Speech generation failed"),
     ]
+    assert (4, "cut off") in rows(stores.responses.read(), "call_id", "engine_error")
     [event] = logged_events(stores)
     assert len(event) == 16
     assert (event["length"], event["speed"], event["processing_time"]) == (4, 2.0, 1.002)
@@ -79,6 +80,7 @@ def test_legacy_intake_logs_audit_events(spark, call_tables, tmp_path):
     stores = intake.run_legacy_intake(spark, *call_tables, str(tmp_path / "out"), context=context)
     [event] = logged_events(stores)
     assert len(event) == 20
+    assert (3, "Audio conversion failed") in rows(stores.responses.read(), "call_id", "error")
     assert (event["service"], event["version"], event["client_ip"]) == ("desk", "2", "known")
     assert rows(stores.audio.read(), "name", "mime") == [(f"{event['filename']}.wav", "audio/wav")]
 
@@ -107,10 +109,11 @@ def test_a_stopped_run_resumes_without_speaking_anything_again(spark, styles, tm
     queue = write_queue(tmp_path / "queue.parquet", texts)
     engine, heard = recording_engine(tmp_path)
     output = str(tmp_path / "out")
-    run = partial(synthesis.run_bulk_synthesis, spark, queue, styles, output, engine, wave_size=10)
-    with stopping_at(store, commit=1), pytest.raises(InterruptedError):
+    run = partial(synthesis.run_bulk_synthesis, spark, queue, styles, output, engine)
+    with stopping_at(store, commit=0), pytest.raises(InterruptedError):
         run()
-    assert 0 < len(heard()) < len(texts)
+    for journalled in Path(output).glob("journal/commit=*"):
+        assert "content" not in spark.read.parquet(str(journalled)).columns
 
     stores = run()
     assert [utterance["text"] for utterance in heard()] == [f"{text} :-)" for text in texts]
@@ -118,6 +121,35 @@ def test_a_stopped_run_resumes_without_speaking_anything_again(spark, styles, tm
     assert stores.audio.read().count() == stores.responses.read().count() == len(texts)
 
 
+def test_a_job_killed_at_its_last_request_repeats_only_a_small_batch(spark, styles, tmp_path):
+    texts = [f"text {number:03}" for number in range(200)]
+    queue, output = write_queue(tmp_path / "queue.parquet", texts), str(tmp_path / "out")
+    engine, heard = recording_engine(tmp_path)
+
+    def dying_engine():
+        return lambda utterance: os._exit(1) if "199" in utterance["text"] else engine()(utterance)
+
+    with pytest.raises(Exception, match="exited unexpectedly"):
+        synthesis.run_bulk_synthesis(spark, queue, styles, output, dying_engine)
+    assert len(heard()) > 8
+    stores = synthesis.run_bulk_synthesis(spark, queue, styles, output, engine)
+    # Four tasks and one second try may each have had a batch of eight under way.
+    assert len(heard()) <= len(texts) + 5 * 8
+    assert sorted(event["text"] for event in logged_events(stores)) == texts
+    assert len(set(rows(stores.audio.read(), "name"))) == stores.audio.read().count() == len(texts)
+
+
+def test_clips_that_two_tries_of_a_task_both_kept_are_stored_once(spark, styles, tmp_path):
+    queue, output = write_queue(tmp_path / "queue.parquet", ["x" * 30] * 5), tmp_path / "out"
+    run = partial(synthesis.run_bulk_synthesis, spark, queue, styles, str(output))
+    with stopping_at("journal", commit=0), pytest.raises(InterruptedError):
+        run(engines.hosted_stand_in)
+    spooled = next(output.glob("spool/0/clips/*.parquet"))
+    spooled.with_name("second-try.parquet").write_bytes(spooled.read_bytes())
+    stores = run(engines.hosted_stand_in)
+    assert stores.audio.read().count() == len(logged_events(stores)) == 5
+
+
 def test_a_worker_that_dies_midway_neither_loses_nor_doubles_anything(spark, styles, tmp_path):
     def dying_engine():
         def synthesize(utterance):

@@ -1,6 +1,7 @@
 """What the snapshot and upkeep jobs write, also after stops and reruns. Broken input is made up."""
 
 import json
+import re
 from functools import partial
 from pathlib import Path
 
@@ -8,11 +9,14 @@ import pytest
 
 from speechlog import schemas
 from speechlog.jobs import audio_store, event_store, rollups, snapshots
+from speechlog.operators.audio_store import plan_retention
 from speechlog.operators.snapshot import breakdown
+from speechlog.plans import broadcasting
+from speechlog.session import session_settings
 from speechlog.sources.datasets import read_table
 from speechlog.sources.folders import read_audio
 from speechlog.sources.tables import AppendTable, SnapshotTable
-from tests.support import START_SECOND, at, rows, stopping_at, write_files, write_table
+from tests.support import START_SECOND, at, frame, rows, stopping_at, write_files, write_table
 
 DAY = 86_400
 
@@ -142,8 +146,7 @@ def test_daily_usage_resumes_and_lets_late_events_correct_a_day(spark, tmp_path)
     first = [stored_event("a", 0, 0), stored_event("a", 0, 0), stored_event("b", 1, 1)]
     write_table(folder / "1.parquet", schemas.STORED_EVENT, first)
     update = partial(rollups.update_daily_usage, spark, str(folder), str(output))
-    second_load = round(at(DAY).timestamp() * 1e6)
-    with stopping_at("changes", commit=second_load), pytest.raises(InterruptedError):
+    with stopping_at("changes", commit=1), pytest.raises(InterruptedError):
         update()
     for _ in range(2):
         assert [count for _, count in rows(update(), "day", "requests")] == [1, 1]
@@ -153,6 +156,10 @@ def test_daily_usage_resumes_and_lets_late_events_correct_a_day(spark, tmp_path)
     last_load = spark.read.parquet(str(max((output / "changes").glob("commit=*"))))
     assert rows(last_load, "day") == [(at(0).date(),)]
 
+    backdated = [stored_event("tied", 0, 1.5), stored_event("earlier", 0, 0.5), first[0]]
+    write_table(folder / "3.parquet", schemas.STORED_EVENT, backdated)
+    assert [count for _, count in rows(update(), "day", "requests")] == [4, 1]
+
 
 def test_retention_and_downloads_copy_audio_unchanged(spark, tmp_path):
     files = [{"name": name, "modified_at": at(0), "content": name.encode()} for name in "abc"]
@@ -173,3 +180,15 @@ def test_retention_and_downloads_copy_audio_unchanged(spark, tmp_path):
     assert clips("kept") == [("b", b"b")]
     assert rows(SnapshotTable(spark, str(tmp_path / "kept/expired")).read()) == [("a",), ("c",)]
     assert read_audio(spark, audio).count() == 3
+
+
+def test_recent_clips_are_retained_without_a_shuffle(spark, monkeypatch, capsys):
+    monkeypatch.setattr(broadcasting, "BROADCAST_LIMIT_BYTES", -1)
+    times = {"expired": 0, "fetched": 0, "recent": 8 * DAY}
+    clips = frame(spark, schemas.CLIP, [{"name": n, "modified_at": at(t)} for n, t in times.items()])
+    fetches = frame(spark, schemas.DOWNLOAD, [{"name": "fetched", "requested_at": at(DAY)}])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = audio_store.retained_clips(clips, plan_retention(clips, fetches))
+        kept.explain()
+    assert rows(kept, "name") == [("fetched",), ("recent",)]
+    assert re.search(r"Union\n[^\n]*(Scan|Filter)", capsys.readouterr().out)

@@ -6,11 +6,14 @@ import signal
 import threading
 import time
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from speechlog import schemas
+from speechlog.jobs.event_store import merge_event_files
+from speechlog.jobs.synthesis import run_bulk_synthesis
 from speechlog.queries.statements import statement
 from speechlog.queries.streams import stream_console_report
 from speechlog.session import session_settings
@@ -20,7 +23,7 @@ from speechlog.sources.folders import watch_event_lines
 from speechlog.sources.tables import AppendTable
 from speechlog.streaming import calls, intake, reports, summaries
 from speechlog.streaming.runner import RunOptions, checkpoint_folder
-from speechlog.streaming.sinks import TableSink, TranscriptSink
+from speechlog.streaming.sinks import ConsoleSink, TableSink, TranscriptSink
 from tests.awkward import STYLES, write_awkward_tables
 from tests.support import (
     START_SECOND,
@@ -192,7 +195,7 @@ def test_an_alert_is_corrected_but_never_doubled(incoming_calls, drain):
     incoming_calls.deliver(call(1, 30), call(2, 40), call(2, 40), call(9, 86_400))
     assert rows(watch().result()) == []
     incoming_calls.deliver(call(3, 50))
-    with stopping_at("tallies/changes", 1, written=True), pytest.raises(StreamingQueryException):
+    with stopping_at("out/calls", 1, written=True), pytest.raises(StreamingQueryException):
         watch()
     assert rows(watch().result(), "calls", "exceeded_at") == [(3, at(50))]
     incoming_calls.deliver(call(1, 30), call(4, 10))
@@ -224,7 +227,7 @@ def test_landing_keeps_the_first_occurrence_from_a_real_folder(spark, drain, out
     landed = drain(intake.start_event_landing, lines).result()
     found = rows(landed, "request_id", "source_file", "length")
     assert found == [("a", "1.txt", 1), ("b", "2.json", None)]
-    quarantine = AppendTable(spark, f"{output}/quarantine").read()
+    quarantine = AppendTable(spark, f"{output}/quarantined_lines").read()
     assert rows(quarantine, "source_file", "line") == [("1.txt", '{"cut'), ("2.json", "{}")]
 
     downstream = stream_events(spark, f"{output}/events.parquet")
@@ -258,10 +261,83 @@ def test_the_console_report_ends_on_the_true_figures(spark, tmp_path):
     assert {(report, item): total for report, item, total in current} == expected
 
 
-def test_all_reports_reach_the_console_by_default(spark, drain, tmp_path):
+def test_all_reports_reach_the_console_by_default(spark, drain, tmp_path, capsys):
     folder = write_files(tmp_path / "files", {"a.json": '{"timestamp": 61, "text": "one"}'})
-    job = drain(reports.start_analytics, stream_events(spark, folder))
-    assert [query.lastProgress.sink.numOutputRows for query in job.queries] == [1, 1, 1]
+    drain(reports.start_analytics, stream_events(spark, folder))
+    pages = [page.strip().splitlines() for page in capsys.readouterr().out.strip().split("\n\n")]
+    shown = {title: len(lines) for title, _, *lines in pages}
+    assert shown == {f"{name}, trigger 0": 1 for name in ("minute", "word", "length")}
+
+
+@pytest.mark.parametrize("sink", [lambda _: ConsoleSink(), TranscriptSink])
+def test_every_changed_minute_is_printed(events, drain, output, capsys, sink):
+    events.deliver(*(event(str(n), 60 * n, length=1_000 + n) for n in range(300)))
+    drain(reports.start_reports, [reports.minute_report(events.stream)], sink(output))
+    printed = capsys.readouterr().out
+    assert all(f" {1_000 + n}.0 " in printed for n in range(300))
+
+
+def test_a_month_old_file_counts_and_a_hidden_one_is_reported(spark, drain, output, tmp_path):
+    folder = write_files(tmp_path / "files", {"a.json": '{"request_id": "a"}', "_x.json": "{}"})
+    with pytest.warns(UserWarning, match="1 hidden files .*/_x.json"):
+        lines, watched = watch_event_lines(spark, folder), stream_events(spark, folder)
+    drain(intake.start_event_landing, lines)
+    drain(reports.start_length_distribution, watched)
+    write_files(tmp_path / "files", {"restored.json": '{"request_id": "old"}'})
+    os.utime(tmp_path / "files/restored.json", (time.time() - 31 * 86_400,) * 2)
+    assert rows(drain(intake.start_event_landing, lines).result(), "request_id") == [("a",), ("old",)]
+    assert rows(drain(reports.start_length_distribution, watched).result()) == [(None, 2)]
+
+
+def test_landing_follows_a_merge_and_leaves_no_working_tables(spark, drain, output, tmp_path):
+    table = write_table(tmp_path / "stored.parquet", schemas.STORED_EVENT, [event("stored", 0)])
+    folder = write_files(tmp_path / "files", {"1.json": '{"request_id": "merged"}'})
+    merge_event_files(spark, table, folder, output)
+    working = set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir())
+
+    write_files(tmp_path / "files", {"2.json": '{"request_id": "streamed"}\noops\noops'})
+    land = partial(drain, intake.start_event_landing, watch_event_lines(spark, folder))
+    with stopping_at("events.parquet", 2, written=True), pytest.raises(StreamingQueryException):
+        land()
+    assert rows(land().result(), "request_id") == [("merged",), ("stored",), ("streamed",)]
+    assert rows(AppendTable(spark, f"{output}/quarantined_lines").read(), "line") == [("oops",)] * 2
+    assert set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir()) == working
+
+
+def test_streamed_synthesis_follows_a_bulk_run(spark, drain, output, tmp_path):
+    queue = Inbox(spark, tmp_path / "queue", schemas.REQUEST)
+    engine, heard = recording_engine(tmp_path)
+    styles = write_table(tmp_path / "styles.parquet", schemas.EMOTION_STYLE, STYLES)
+    queue.deliver({"request_no": 1, "text": "bulk"})
+    run_bulk_synthesis(spark, str(tmp_path / "queue"), styles, output, engine)
+
+    queue.deliver({"request_no": 2, "text": "streamed"})
+    serve = partial(drain, intake.start_synthesis, queue.stream, spark.read.parquet(styles), engine)
+    with stopping_at("responses", 1, written=True), pytest.raises(StreamingQueryException):
+        serve()
+    assert rows(serve().result(), "text", "size_bytes") == [("bulk", 250), ("streamed", 250)]
+    assert len(heard()) == 2
+
+
+def test_calls_and_replies_that_come_too_late_are_set_aside(spark, incoming_calls, tmp_path):
+    replies = Inbox(spark, tmp_path / "replies", schemas.REPLY)
+
+    def run():
+        visits = calls.start_client_sessions(incoming_calls.stream, str(tmp_path / "visits"), DRAIN)
+        visits.wait()
+        streams = incoming_calls.stream, replies.stream
+        calls.start_reply_matching(*streams, str(tmp_path / "matches"), DRAIN).wait()
+        return visits.result()
+
+    incoming_calls.deliver(call(1, 0), call(2, 600))
+    replies.deliver({"call_id": 2, "finished_at": at(601)})
+    run()
+    incoming_calls.deliver(call(3, 300), call(4, 541))
+    replies.deliver({"call_id": 1, "finished_at": at(1)})
+    assert rows(run(), "calls") == [(3,)]
+    assert rows(spark.read.parquet(str(tmp_path / "visits/set_aside")), "call_id") == [(3,)]
+    late = spark.read.parquet(str(tmp_path / "matches/set_aside"))
+    assert rows(late, "call_id", "kind") == [(1, "reply"), (3, "call")]
 
 
 def test_a_running_job_stops_as_a_whole_when_one_query_ends(spark, output, tmp_path):

@@ -1,11 +1,13 @@
 """Output tables under repeated and interrupted writes, and the shared working space."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from speechlog import schemas
+from speechlog.session import session_settings
 from speechlog.sources import tables, workspace
 from speechlog.sources.datasets import read_table
 from tests.support import frame, rows
@@ -27,6 +29,33 @@ def test_writing_a_commit_again_changes_nothing(spark, tmp_path):
     assert rows(read_table(spark, str(tmp_path), PAIR)) == [("a", 1), ("b", 4)]
 
 
+def test_a_few_keys_are_looked_up_without_reading_the_history(spark, tmp_path):
+    table = tables.AppendTable(spark, str(tmp_path), PAIR, **tables.indexed_by("key"))
+    key = F.md5(F.col("id").cast("string")).alias("key")
+    offered, read = spark.range(-50, 1).select(key), []
+
+    def noting_rows_read(known):
+        known.collect()
+        scan = known._jdf.queryExecution().executedPlan().collectLeaves().head()
+        read.append(scan.metrics().apply("numOutputRows").value())
+        return known
+
+    for start in range(0, 20_000, 5_000):
+        table.append(spark.range(start, start + 5_000, 1, 1).select(key, F.col("id").alias("value")))
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            assert table.unseen(offered, ["key"], noting_rows_read).count() == 50
+    assert read == [5_000] * 4
+
+
+def test_working_tables_are_removed_also_after_a_failure(spark):
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.iterdir())
+    with pytest.raises(Exception, match="lost"), workspace.WorkingTables() as working:
+        assert rows(working.write(pairs(spark, a=1))) == [("a", 1)]
+        working.write(spark.range(1).select(F.raise_error("lost").cast("string").alias("key")))
+    assert set(folder.iterdir()) == before
+
+
 def test_a_failed_write_leaves_the_former_rows(spark, tmp_path):
     tables.publish(pairs(spark, a=1), str(tmp_path))
     failing = spark.range(1).select(F.raise_error("lost").cast("string").alias("key"), "id")
