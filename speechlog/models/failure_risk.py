@@ -1,7 +1,6 @@
 """Predicting which calls the speech engine will fail."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +13,6 @@ from speechlog.models.training import size_step, step_tokens, token
 from speechlog.operators.requests import parse_requests
 from speechlog.sources.datasets import read_table
 
-_FEATURES = 65_536
-
 
 def train_risk_model(calls: DataFrame, model: str) -> None:
     """Learn ``failed`` from raw calls by logistic regression, and save it in ``model``.
@@ -28,7 +25,7 @@ def train_risk_model(calls: DataFrame, model: str) -> None:
         .agg(F.count("*").alias("weight"))
     )
     learner = LogisticRegression(regParam=1e-3, standardization=False, maxIter=50, tol=1e-4)
-    training.train(examples, CountVectorizer(vocabSize=_FEATURES), learner, 2, model)
+    training.train(examples, learner, 2, model)
 
 
 def predict_risk(calls: DataFrame, model: str) -> DataFrame:

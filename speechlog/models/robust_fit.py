@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from speechlog.operators.latency import timed_requests
 from speechlog.plans.broadcasting import lookup_join
-from speechlog.sources.workspace import materialize
+from speechlog.sources.workspace import WorkingTables, materialize
 
 _KEYS = ["provider", "language"]
 _OUTLIER_CURVATURES = (1.0, 0.3, 0.1, 0.02, 0.003, 0.0001)
@@ -25,7 +25,12 @@ _MAX_STEPS = 100
 def robust_latency_fit(events: DataFrame, min_requests: int = 30) -> DataFrame:
     """Fixed overhead and seconds per character for each group with enough requests to tell."""
     requests = timed_requests(events.filter(F.col("length") > 0))
-    points = materialize(
+    with WorkingTables() as tables:
+        return materialize(_fitted(requests, min_requests, tables))
+
+
+def _fitted(requests: DataFrame, min_requests: int, tables: WorkingTables) -> DataFrame:
+    points = tables.write(
         requests.groupBy(
             *_KEYS, F.col("length").cast("double").alias("x"), F.col("processing_time").alias("y")
         ).agg(F.count("*").alias("copies"))
@@ -35,12 +40,14 @@ def robust_latency_fit(events: DataFrame, min_requests: int = 30) -> DataFrame:
         .agg(F.sum("copies").alias("requests"), (F.min("x") < F.max("x")).alias("varied"), _start())
         .filter((F.col("requests") >= min_requests) & F.col("varied"))
     )
-    fits = materialize(groups.select(*_KEYS, "requests", "best", F.lit(True).alias("improving")))
+    fits = tables.write(groups.select(*_KEYS, "requests", "best", F.lit(True).alias("improving")))
     for _ in range(_MAX_STEPS):
         unsettled = fits.filter("improving")
         if unsettled.isEmpty():
             break
-        fits = materialize(fits.filter(~F.col("improving")).unionByName(_step(points, unsettled)))
+        stepped = fits.filter(~F.col("improving")).unionByName(_step(points, unsettled))
+        superseded, fits = fits, tables.write(stepped)
+        tables.release(superseded)
     else:
         raise ArithmeticError(f"the fit did not settle within {_MAX_STEPS} steps")
     return fits.select(

@@ -3,51 +3,79 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechlog import schemas
 from speechlog.functions import event
 from speechlog.functions.settings import EMOTIONS, LANGUAGES
-from speechlog.functions.text import terms
+from speechlog.functions.text import fingerprint, terms
 from speechlog.models import training
 from speechlog.operators.events import dated, distinct_events
+from speechlog.plans.broadcasting import lookup_join
 from speechlog.sources.datasets import read_table
+from speechlog.sources.tables import Commits
+from speechlog.sources.workspace import WorkingTables, materialize
 
-_FEATURES = 262_144
+# Every text has this feature, whose weights are how popular the choices are.
+_ANY_TEXT = ""
+
+# Weights are whole numbers of this size, which add up alike in any order.
+_WEIGHT_UNIT = 1e-6
 
 
 @dataclass(frozen=True)
 class Suggester:
     """A naive Bayes model from a text to the event ``field`` that holds one of ``choices``.
 
-    It is trained by counting, in two passes whatever the size of the data. Features seen in fewer
-    than ``min_texts`` texts say more about chance than about the choice, and are left out.
+    The model is a table with a row of weights for every feature ever seen, and is applied by a join.
+    Each feature counts as if ``caution`` more requests had used it and chosen as everyone does, so
+    a rare one says little instead of being left out.
     """
 
     field: str
     choices: tuple[str, ...]
     features: Callable[[Column], Column]
-    min_texts: int
+    caution: float
 
     def train(self, events: DataFrame, model: str) -> None:
         """Learn from the events' texts and choices, and save the model in ``model``."""
-        label = F.array_position(F.lit(list(self.choices)), F.col(self.field)) - 1
-        examples = (
-            events.groupBy("text", label.alias("label"))
-            .agg(F.count("*").alias("weight"))
-            .withColumn("tokens", self.features(F.col("text")))
-        )
-        vectorizer = CountVectorizer(vocabSize=_FEATURES, minDF=self.min_texts, binary=True)
-        training.train(examples, vectorizer, NaiveBayes(), len(self.choices), model)
+        spark = events.sparkSession
+        chosen = [F.count_if(F.col(self.field) == choice).alias(choice) for choice in self.choices]
+        summed = [F.sum(choice).alias(choice) for choice in self.choices]
+        any_text = F.col("feature") == _ANY_TEXT
+        with WorkingTables() as tables:
+            uses = events.groupBy("text").agg(*chosen).select(self._each_feature(), *self.choices)
+            one_each = spark.range(1).select(F.lit(_ANY_TEXT), *(F.lit(1) for _ in self.choices))
+            counts = tables.write(uses.union(one_each).groupBy("feature").agg(*summed))
+            totals = counts.agg(*summed).first()
+            weights = []
+            for choice, total in zip(self.choices, totals):
+                lift = F.col(choice) * (sum(totals) / total) + self.caution
+                weight = F.log(F.when(any_text, F.col(choice)).otherwise(lift))
+                weights.append((weight / _WEIGHT_UNIT).cast("long"))
+            table = counts.select("feature", F.array(*weights).alias("weights"))
+            Commits(spark, model).add(table.write.parquet)
 
     def suggest(self, requests: DataFrame, model: str) -> DataFrame:
-        """Add the choice that the saved model ``suggested`` for each row's ``text``."""
-        choice = F.get(F.lit(list(self.choices)), F.col("prediction").cast("int"))
-        scored = training.score(requests, self.features(F.col("text")), model)
-        return scored.select(*requests.columns, choice.alias("suggested"))
+        """Add the choice that the saved model ``suggested`` for each row's ``text``.
+
+        Each distinct text is scored once. The first column should tell rows apart.
+        """
+        spark = requests.sparkSession
+        weights = spark.read.parquet(training.newest_model(spark, model))
+        keyed = requests.withColumn("text_key", fingerprint(F.coalesce("text", F.lit(""))))
+        texts = keyed.select("text_key", F.coalesce("text", F.lit("")).alias("text")).distinct()
+        uses = texts.select("text_key", self._each_feature())
+        scores = F.array(*(F.sum(F.col("weights")[place]) for place in range(len(self.choices))))
+        best = F.array_position(scores, F.array_max(scores)).cast("int")
+        suggestions = materialize(
+            lookup_join(uses, weights, ["feature"], "text_key")
+            .groupBy("text_key")
+            .agg(F.element_at(F.lit(list(self.choices)), best).alias("suggested"))
+        )
+        suggested = lookup_join(keyed, suggestions, ["text_key"], requests.columns[0])
+        return suggested.select(*requests.columns, "suggested")
 
     def backtest(self, spark: SparkSession, events: str, model: str) -> DataFrame:
         """Train the suggester on all but the last week, save it, and score that week with it."""
@@ -59,6 +87,10 @@ class Suggester:
         last_week = distinct_events(usable.filter(held_out), "text", chosen)
         return self.suggest(last_week, model).drop("text")
 
+    def _each_feature(self) -> Column:
+        features = F.array_union(self.features(F.col("text")), F.lit([_ANY_TEXT]))
+        return F.explode(features).alias("feature")
+
 
 def _terms_and_letters(text: Column) -> Column:
     """Terms plus the letters used, which tell a language even from words never seen before."""
@@ -66,5 +98,5 @@ def _terms_and_letters(text: Column) -> Column:
     return F.array_union(terms(text), letters)
 
 
-EMOTION_SUGGESTER = Suggester("emotion_selected", EMOTIONS, terms, min_texts=4)
-LANGUAGE_SUGGESTER = Suggester("language_selected", LANGUAGES, _terms_and_letters, min_texts=4)
+EMOTION_SUGGESTER = Suggester("emotion_selected", EMOTIONS, terms, caution=30)
+LANGUAGE_SUGGESTER = Suggester("language_selected", LANGUAGES, _terms_and_letters, caution=4)

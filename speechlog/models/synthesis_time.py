@@ -4,7 +4,6 @@ The model sees a request only as its *kind*: provider, language, size step and h
 are few kinds however many requests there are, so features are built and scored per kind.
 """
 
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,6 @@ from speechlog.sources.datasets import read_table
 from speechlog.sources.workspace import materialize
 
 _INPUTS = ("timestamp", "length", "voice_provider", "language_selected")
-_FEATURES = 1_024
 _STEPS_PER_DOUBLING = 3
 _SECONDS_RANGE = (0.001, 1e9)
 
@@ -34,9 +32,8 @@ def train_time_model(events: DataFrame, model: str) -> None:
     kinds = events.groupBy(_kind()).agg(
         F.avg(F.log("processing_time")).alias("label"), F.count("*").alias("weight")
     )
-    learner = LinearRegression(solver="normal", regParam=1e-3, standardization=False)
-    vectorizer = CountVectorizer(vocabSize=_FEATURES)
-    training.train(kinds.withColumn("tokens", _tokens()), vectorizer, learner, 1, model)
+    learner = LinearRegression(solver="l-bfgs", regParam=1e-3, standardization=False, maxIter=50)
+    training.train(kinds.withColumn("tokens", _tokens()), learner, 1, model)
 
 
 def predict_time(requests: DataFrame, model: str) -> DataFrame:

@@ -5,8 +5,9 @@ expectation-maximisation. Left to itself such a model spends its topics on telli
 and describes them by their commonest words. So every language gets several topics, and half of a
 text's words are put down to the language's general vocabulary (Zhai, Velivelli and Yu, KDD 2004).
 
-Each pass scans the texts on the executors. Only the model travels, and its size is fixed by the
-vocabulary limit and the number of topics.
+Each pass scans the texts on the executors. Every word is hashed into the model, which therefore
+has a fixed size although no word is left out. Themes are then described from a table of the words
+themselves, so no vocabulary is ever gathered in one place.
 """
 
 import sys
@@ -14,93 +15,93 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.ml.feature import CountVectorizer
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from speechlog.functions.settings import LANGUAGES, translate_value
 from speechlog.functions.text import terms
 from speechlog.operators.events import distinct_events
-from speechlog.sources.workspace import materialize
+from speechlog.plans.ordered import top_per_group
+from speechlog.sources.workspace import WorkingTables, materialize
 
 # The task functions travel with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_VOCABULARY_LIMIT = 8_000
-_MIN_TEXTS_PER_WORD = 5
+_BUCKETS = 1 << 17
 _GENERAL_SHARE = 0.5
 _STRAY_WORD_PROBABILITY = 1e-7
 _START_NOISE = 0.5
 
+# A text with this share of all requests, and at least this many, is a theme by itself.
+_STOCK_SHARE = 0.02
+_STOCK_REQUESTS = 10
+
 
 def request_topics(
     events: DataFrame, per_language: int = 6, words_shown: int = 10, passes: int = 12, seed: int = 0
 ) -> DataFrame:
     """The themes found, each with its ``language``, ``top_words``, ``requests`` and ``share``.
 
-    Each distinct text is learned from once, so a prefilled greeting cannot buy a theme of its own,
-    but it counts as often as it was requested. The selected language only seeds the model, so
-    texts without one or under the wrong one find their place too. Texts that share no word with
-    others are reported under a null topic.
+    Each distinct text is learned from once, but counts as often as it was requested. A stock text,
+    such as a prefilled greeting, is reported as a theme of its own so that it swamps no other. The
+    selected language only seeds the model, so texts without one or under the wrong one find their
+    place too. Texts that share no word with others are reported under a null topic.
     """
-    corpus, vocabulary = _indexed_texts(events)
-    counts = _starting_counts(corpus, len(vocabulary), per_language, seed)
-    for _ in range(passes if vocabulary else 0):
-        counts = _expected_counts(corpus, _log_probabilities(counts))
-
-    typical = _typical_words(counts, words_shown)
-    descriptions = [" ".join(vocabulary[word] for word in words) for words in typical]
-    languages = [language for language in LANGUAGES for _ in range(per_language)]
-    topic, requests = F.col("topic"), F.col("requests")
-    return (
-        corpus.withColumn("topic", _likeliest_topic(_log_probabilities(counts)))
-        .groupBy(topic)
-        .agg(F.sum(requests).alias("requests"))
-        .select(
-            topic,
-            F.get(F.lit(languages), topic).alias("language"),
-            F.get(F.lit(descriptions), topic).alias("top_words"),
-            requests,
-            (requests / F.sum(requests).over(Window.partitionBy())).alias("share"),
+    context = events.sparkSession.sparkContext
+    with WorkingTables() as tables:
+        corpus = tables.write(_distinct_texts(events))
+        counts = _starting_counts(corpus, per_language, seed)
+        for _ in range(passes if counts.any() else 0):
+            model = context.broadcast(_log_probabilities(counts))
+            counts = _expected_counts(corpus, model)
+            model.unpersist()
+
+        likeliest = _likeliest_topic(context.broadcast(_log_probabilities(counts)))
+        placed = tables.write(corpus.select("text_hash", "terms", "requests", likeliest.alias("topic")))
+        language = F.get(F.lit(list(LANGUAGES)), (F.col("topic") / per_language).cast("int"))
+        texts = _with_stock_themes(placed.withColumn("language", language), first=len(counts))
+        requests = F.col("requests")
+        return materialize(
+            texts.groupBy("topic", "language")
+            .agg(F.sum(requests).alias("requests"))
+            .unionByName(_typical_words(texts, words_shown, tables), allowMissingColumns=True)
+            .groupBy("topic", "language")
+            .agg(F.max("top_words").alias("top_words"), F.sum(requests).alias("requests"))
+            .withColumn("share", requests / F.sum(requests).over(Window.partitionBy()))
         )
-    )
 
 
-def _indexed_texts(events: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Each distinct text as the vocabulary indexes of its ``words``, and that vocabulary."""
+def _distinct_texts(events: DataFrame) -> DataFrame:
+    """Each distinct text's ``terms``, and the buckets of those as ``words``."""
     numbers = {language: number for number, language in enumerate(LANGUAGES)}
     language = translate_value(F.col("language_selected"), numbers).alias("language")
     spoken = F.filter(F.array_distinct(terms(F.col("text"))), lambda term: term.rlike(r"\p{L}"))
-    texts = materialize(
+    return (
         distinct_events(events.filter(F.isnotnull("text")), "text", language)
         .groupBy("text")
         .agg(F.count("*").alias("requests"), F.min("language").alias("language"))
-        .select(spoken.alias("terms"), "requests", "language")
+        .select(F.xxhash64("text").alias("text_hash"), spoken.alias("terms"), "requests", "language")
+        .withColumn("words", F.transform("terms", lambda term: F.pmod(F.hash(term), F.lit(_BUCKETS))))
     )
-    indexer = CountVectorizer(
-        inputCol="terms", outputCol="found", vocabSize=_VOCABULARY_LIMIT, minDF=_MIN_TEXTS_PER_WORD
-    ).fit(texts)
-    words = F.unwrap_udt("found")["indices"].alias("words")
-    corpus = materialize(indexer.transform(texts).select(words, "requests", "language"))
-    return corpus, indexer.vocabulary
 
 
-def _starting_counts(corpus: DataFrame, size: int, per_language: int, seed: int) -> np.ndarray:
+def _starting_counts(corpus: DataFrame, per_language: int, seed: int) -> np.ndarray:
     """Topic-by-word counts in which each language's topics are noisy copies of its own counts."""
-    counts = np.zeros((len(LANGUAGES), size))
+    counts = np.zeros((len(LANGUAGES), _BUCKETS))
     uses = corpus.dropna(subset="language").select("language", F.explode("words").alias("word"))
-    for language, word, texts in uses.groupBy("language", "word").count().collect():
-        counts[language, word] = texts
+    languages, words, texts = map(np.asarray, uses.groupBy("language", "word").count().toArrow())
+    counts[languages, words] = texts
     copies = np.repeat(counts, per_language, axis=0)
     return copies * np.random.default_rng(seed).lognormal(0, _START_NOISE, copies.shape)
 
 
-def _expected_counts(corpus: DataFrame, model: np.ndarray) -> np.ndarray:
+def _expected_counts(corpus: DataFrame, shared: Broadcast) -> np.ndarray:
     """Share every text's words among the topics by how well each explains the text, and sum."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros_like(model)
+        model = shared.value
+        sums = np.zeros(model.shape)
         for batch in batches:
             words, owners, scores = _scores(batch.column("words"), model)
             odds = np.exp(scores - scores.max(axis=0))
@@ -113,17 +114,20 @@ def _expected_counts(corpus: DataFrame, model: np.ndarray) -> np.ndarray:
 
     partials = corpus.select("words").mapInArrow(count, "cell long, thousandths long")
     cells, totals = partials.groupBy("cell").sum("thousandths").toArrow().columns
-    counts = np.zeros(model.size)
+    counts = np.zeros(shared.value.size)
     counts[cells.to_numpy()] = totals.to_numpy() / 1_000
-    return counts.reshape(model.shape)
+    return counts.reshape(shared.value.shape)
+
 
+def _likeliest_topic(model: Broadcast) -> Column:
+    """Null for a text that all topics explain equally badly."""
 
-def _likeliest_topic(model: np.ndarray) -> Column:
     @F.arrow_udf("int")
     def likeliest(texts: pa.Array) -> pa.Array:
-        return pa.array(_scores(texts, model)[-1].argmax(axis=0), pa.int32())
+        scores = _scores(texts, model.value)[-1]
+        return pa.array(scores.argmax(axis=0), pa.int32(), mask=np.ptp(scores, axis=0) == 0)
 
-    return F.when(F.size("words") > 0, likeliest("words"))
+    return likeliest("words")
 
 
 def _scores(texts: pa.Array, model: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -133,22 +137,43 @@ def _scores(texts: pa.Array, model: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return words, owners, np.stack(scores)
 
 
-def _word_shares(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each topic, the shares of the words in it and their shares in its whole language."""
-    pooled = np.stack([topics.sum(axis=0) for topics in np.split(counts, len(LANGUAGES))])
-    general = np.repeat(pooled, len(counts) // len(LANGUAGES), axis=0)
-    own, general = (rows / np.maximum(rows.sum(1, keepdims=True), 1) for rows in (counts, general))
-    return own, general
+def _log_probabilities(counts: np.ndarray) -> np.ndarray:
+    """A word's first use is discounted, or every text would hold on to the topic that it is in."""
+
+    def shares(rows: np.ndarray) -> np.ndarray:
+        repeated = np.maximum(rows.astype(np.float32) - 1.01, 0)
+        return repeated / np.maximum(repeated.sum(axis=-1, keepdims=True), 1)
 
+    by_language = counts.reshape(len(LANGUAGES), -1, _BUCKETS)
+    own, general = shares(by_language), shares(by_language.sum(axis=1, keepdims=True))
+    mixed = (1 - _GENERAL_SHARE) * own + _GENERAL_SHARE * general + _STRAY_WORD_PROBABILITY
+    return np.log(mixed).reshape(counts.shape)
 
-def _log_probabilities(counts: np.ndarray) -> np.ndarray:
-    own, general = _word_shares(counts)
-    return np.log((1 - _GENERAL_SHARE) * own + _GENERAL_SHARE * general + _STRAY_WORD_PROBABILITY)
+
+def _with_stock_themes(texts: DataFrame, first: int) -> DataFrame:
+    """Give each stock text, of which its share allows only a few, a topic from ``first`` on."""
+    total = texts.agg(F.sum("requests")).first()[0] or 0
+    stock = texts.filter(F.col("requests") >= max(total * _STOCK_SHARE, _STOCK_REQUESTS))
+    hashes = F.lit(sorted(row.text_hash for row in stock.select("text_hash").collect()))
+    place = F.array_position(hashes.cast("array<long>"), F.col("text_hash")).cast("int")
+    return texts.withColumn("topic", F.when(place > 0, first + place - 1).otherwise(F.col("topic")))
 
 
-def _typical_words(counts: np.ndarray, shown: int) -> list[list[int]]:
-    """Per topic, the words that are both frequent in it and far more so than in its language."""
-    own, general = _word_shares(counts)
-    lift = np.log((own + _STRAY_WORD_PROBABILITY) / (general + _STRAY_WORD_PROBABILITY))
-    ranking = np.lexsort((-own, -own * lift**3, own == 0))[:, :shown]
-    return [[word for word in words if own[topic, word] > 0] for topic, words in enumerate(ranking)]
+def _typical_words(texts: DataFrame, shown: int, tables: WorkingTables) -> DataFrame:
+    """Per topic, the ``top_words`` that are frequent in it and far more so than in its language."""
+    theme = F.struct("topic", "language").alias("theme")
+    uses = tables.write(
+        texts.select(theme, F.explode("terms").alias("term")).groupBy("theme", "term").count()
+    )
+    language = Window.partitionBy("theme.language")
+    sizes = uses.groupBy("theme").agg(F.sum("count").alias("in_topic"))
+    sizes = sizes.withColumn("in_language", F.sum("in_topic").over(language))
+    own = F.col("count") / F.col("in_topic")
+    general = F.sum("count").over(Window.partitionBy("theme.language", "term")) / F.col("in_language")
+    scored = uses.join(F.broadcast(sizes), "theme").withColumn("merit", own * F.log(own / general) ** 3)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
+    return (
+        top_per_group(scored, ["theme"], [F.desc("merit"), F.desc("count"), "term"], shown)
+        .groupBy("theme.topic", "theme.language")
+        .agg(F.array_join(in_order, " ").alias("top_words"))
+    )

@@ -1,16 +1,18 @@
 """What the supervised models share: a held-out last week, and saving and scoring."""
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechlog.functions.clock import DAY
 from speechlog.sources.tables import Commits
-from speechlog.sources.workspace import materialize
+from speechlog.sources.workspace import WorkingTables
 
 HELD_OUT_DAYS = 7
 
+_HASHED_WEIGHTS = 1 << 15
+
 
 def holdout_start(rows: DataFrame, second: Column, days: int = HELD_OUT_DAYS) -> int:
     """The epoch second that opens the last ``days`` UTC dates of a table.
@@ -21,11 +23,11 @@ def holdout_start(rows: DataFrame, second: Column, days: int = HELD_OUT_DAYS) ->
     return (last // DAY - days + 1) * DAY
 
 
-def train(
-    examples: DataFrame, vectorizer: CountVectorizer, learner: Estimator, labels: int, folder: str
-) -> None:
+def train(examples: DataFrame, learner: Estimator, labels: int, folder: str) -> None:
     """Fit a model from ``tokens`` to ``label`` and commit it as the newest one in ``folder``.
 
+    Every token is hashed onto a weight, so none is left out and no vocabulary is gathered.
+
     Equal examples come as one row with their number as ``weight``. One featureless example is
     added for each label from 0 to below ``labels``. This weak prior keeps every class known, and
     the model defined, however little there is to learn from.
@@ -34,18 +36,25 @@ def train(
     prior = spark.range(labels, numPartitions=1).select(F.array(F.lit("")), "id", F.lit(1))
     table = examples.select("tokens", F.col("label").cast("double"), "weight").union(prior)
     stages = [
-        vectorizer.setInputCol("tokens").setOutputCol("features"),
+        HashingTF(numFeatures=_HASHED_WEIGHTS, inputCol="tokens", outputCol="features"),
         learner.setWeightCol("weight"),
     ]
-    Commits(spark, folder).add(Pipeline(stages=stages).fit(materialize(table)).save)
+    with WorkingTables() as tables:
+        Commits(spark, folder).add(Pipeline(stages=stages).fit(tables.write(table)).save)
 
 
-def score(rows: DataFrame, tokens: Column, folder: str) -> DataFrame:
-    """Apply the newest model in ``folder`` to the ``tokens`` of each row."""
-    models = Commits(rows.sparkSession, folder)
+def newest_model(spark: SparkSession, folder: str) -> str:
+    """Where the model lies that was last committed in ``folder``."""
+    models = Commits(spark, folder)
     if (newest := models.latest()) is None:
         raise FileNotFoundError(f"no model has been saved in {folder}")
-    return PipelineModel.load(models.folder(newest)).transform(rows.withColumn("tokens", tokens))
+    return models.folder(newest)
+
+
+def score(rows: DataFrame, tokens: Column, folder: str) -> DataFrame:
+    """Apply the newest model in ``folder`` to the ``tokens`` of each row."""
+    model = PipelineModel.load(newest_model(rows.sparkSession, folder))
+    return model.transform(rows.withColumn("tokens", tokens))
 
 
 def token(name: str, *values: Column) -> Column:

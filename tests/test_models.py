@@ -1,5 +1,6 @@
 """The models: accuracy on held-out data, planted answers, and hardly any data at all."""
 
+import itertools
 import random
 
 import numpy as np
@@ -69,6 +70,33 @@ def test_suggestions_beat_always_offering_the_commonest_choice(spark, sample):
     assert (languages.chosen == languages.suggested).mean() > 0.9
 
 
+def test_the_stricter_targets_hold_with_more_to_learn_from(spark, data_root):
+    large = str(data_root / "sf0.1")
+    emotions = learning.emotion_suggestion(spark, large).toPandas()
+    assert (emotions.chosen == emotions.suggested).mean() > (emotions.chosen == "happy").mean() + 0.08
+    languages = learning.language_suggestion(spark, large).toPandas()
+    assert (languages.chosen == languages.suggested).mean() > 0.9
+
+    risks = learning.engine_failure_model(spark, large).toPandas()
+    failed, served = risks.risk[risks.failed].to_numpy(), risks.risk[~risks.failed].to_numpy()
+    assert (1 + np.sign(failed[:, None] - served).mean()) / 2 > 0.75
+
+    hours = learning.demand_forecast(spark, large).toPandas()
+    dated = pd.read_parquet(location(large, "speech_events")).dropna(subset="timestamp")
+    flat = (dated.request_id.nunique() - hours.actual_requests.sum()) / (21 * 24)
+    errors = [(guess - hours.actual_requests).abs().mean() for guess in (hours.forecast, flat)]
+    assert errors[0] < 0.65 * errors[1]
+
+
+def test_a_word_of_one_often_requested_text_is_learned(spark, tmp_path):
+    records = [{"text": f"hello {n}", "emotion_selected": "happy"} for n in range(200)]
+    records += [{"text": "condolences", "emotion_selected": "sad"}] * 50
+    suggestions.EMOTION_SUGGESTER.train(event_table(spark, records), str(tmp_path))
+    texts = event_table(spark, [{"text": "my condolences"}])
+    suggested = suggestions.EMOTION_SUGGESTER.suggest(texts, str(tmp_path))
+    assert set(rows(suggested, "suggested")) == {("sad",)}
+
+
 def test_a_saved_suggester_handles_missing_classes_and_odd_texts(spark, tmp_path):
     lessons = [("gloom", "sad"), ("breeze", "calm")]
     records = [{"text": f"{t} {n}", "emotion_selected": e} for t, e in lessons for n in range(6)]
@@ -173,6 +201,16 @@ def test_topics_recover_planted_themes_below_the_common_words(spark):
     assert (leftover.topic, leftover.share) == (None, 2 / 202)
 
 
+def test_a_theme_of_rare_words_and_a_stock_text_both_get_their_words(spark):
+    common = ["".join(letters) for letters in itertools.product("bcdfghjklm", repeat=4)] * 8
+    random.Random(2).shuffle(common)
+    texts = [(" ".join(common[at : at + 40]), "en") for at in range(0, len(common), 40)]
+    texts += [(f"regen wind schnee {n}", "de") for n in range(4)] + [("good morning", "en")] * 99
+    records = [{"text": text, "language_selected": language} for text, language in texts]
+    found = topics.request_topics(event_table(spark, records), per_language=2, passes=3)
+    assert {("regen schnee wind", 4), ("good morning", 99)} <= set(rows(found, "top_words", "requests"))
+
+
 @pytest.mark.parametrize("size", [0, 1])
 def test_models_answer_without_anything_to_learn_from(spark, tmp_path, size):
     event = {"request_id": "a", "timestamp": START_SECOND, "text": " ", "length": 1}
