@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from speechlog import schemas
 from speechlog.jobs import audio_store, event_store, intake, packing, rollups, snapshots, synthesis
+from speechlog.jobs.erasure import erase_clients
+from speechlog.jobs.narration import narrate
 from speechlog.models import failure_risk, suggestions, synthesis_time
 from speechlog.queries.registry import QUERIES
 from speechlog.session import build_session
@@ -94,11 +96,13 @@ COMMANDS = {
     "intake": Command(intake.run_intake),
     "legacy-intake": Command(intake.run_legacy_intake),
     "intake-and-summarize": Command(intake.run_intake_and_summarize),
+    "answer-failures": Command(intake.answer_failures),
     "store-audio": Command(intake.store_reply_audio),
     "screen-requests": Command(intake.screen_requests),
     "synthesize": Command(synthesis.run_bulk_synthesis),
     "synthesize-offline": Command(synthesis.run_offline_synthesis),
     "synthesize-cached": Command(synthesis.run_cached_synthesis),
+    "narrate": Command(narrate),
     "render-speech": Command(synthesis.render_speech),
     "snapshot": Command(snapshots.publish_snapshot),
     "log-snapshots": Command(snapshots.publish_log_snapshots),
@@ -110,6 +114,8 @@ COMMANDS = {
     "import-logs": Command(event_store.import_logs),
     "migrate-logs": Command(event_store.migrate_logs),
     "serve-downloads": Command(audio_store.serve_downloads),
+    "restore-audio": Command(audio_store.restore_audio),
+    "erase-clients": Command(erase_clients),
     "apply-retention": Command(audio_store.apply_retention),
     "backfill-metrics": Command(rollups.backfill_metrics),
     "update-daily-usage": Command(rollups.update_daily_usage),
@@ -136,12 +142,14 @@ COMMANDS = {
     "stream-sessions": Command(calls.start_client_sessions, _CALLS),
     "stream-rate-alerts": Command(calls.start_rate_alerts, _CALLS),
     "stream-timeouts": Command(calls.start_reply_matching, _CALLS | _REPLIES),
+    "stream-incidents": Command(calls.start_host_incidents, _CALLS | _REPLIES),
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser with one subcommand for each of `COMMANDS`."""
-    parser = argparse.ArgumentParser(prog="speechlog", description=__doc__.splitlines()[0])
+    summary = __doc__.splitlines()[0]
+    parser = argparse.ArgumentParser("speechlog", description=summary, fromfile_prefix_chars="@")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
         manual = inspect.getdoc(command.function)
@@ -192,6 +200,8 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default:
         option |= {"type": pkgutil.resolve_name, "metavar": "MODULE:FACTORY"}
     elif kind is bool:
         option["action"] = "store_true"
+    elif get_origin(kind) is Sequence:
+        option |= {"nargs": "+", "help": "@FILE stands for the lines of a file"}
     elif get_origin(kind) is Literal:
         option["choices"] = get_args(kind)
     elif int in (kind, *get_args(kind)):

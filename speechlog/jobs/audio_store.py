@@ -1,14 +1,22 @@
-"""Delivering audio, and thinning out the store. Neither job changes its input."""
+"""Delivering audio, and repairing and thinning out the store. No job changes its input."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechlog import schemas
-from speechlog.operators.audio_store import RETENTION_HOURS, plan_retention
+from speechlog.functions.audio import mime_type
+from speechlog.operators.audio_store import (
+    RETENTION_HOURS,
+    describe_clips,
+    plan_restoration,
+    plan_retention,
+)
 from speechlog.operators.downloads import clips_named, fetch_audio
+from speechlog.plans.broadcasting import broadcast_if_small, lookup_join
 from speechlog.sources.datasets import read_table
 from speechlog.sources.folders import read_audio
 from speechlog.sources.tables import publish
+from speechlog.sources.workspace import WorkingTables
 
 
 def serve_downloads(
@@ -26,6 +34,34 @@ def serve_downloads(
     return publish(fetch_audio(requests, delivered), f"{output}/answers")
 
 
+def restore_audio(spark: SparkSession, events: str, audio: str, output: str) -> DataFrame:
+    """Write a new ``audio.parquet`` in which equal requests' clips replace lost and damaged ones.
+
+    Names that only the engine can restore go to ``queue`` with their text and settings. Files
+    without an event are kept. Returns the action for each name, with its clip as read back.
+    """
+    logged, clips = read_table(spark, events, schemas.EVENT), read_audio(spark, audio)
+    action = F.col("action")
+    with WorkingTables() as tables:
+        plan = publish(plan_restoration(logged, clips, tables), f"{output}/actions")
+        copies = plan.filter(action == "copied").select("name", "source_name")
+        originals = clips_named(clips, copies.select(F.col("source_name").alias("name")))
+        originals = tables.write(originals.withColumnRenamed("name", "source_name"))
+        copied = lookup_join(copies, originals, ["source_name"], "name").drop("source_name")
+        damaged = plan.filter(action != "kept").join(clips, "name", "left_semi").select("name")
+        sound = clips.join(broadcast_if_small(damaged), "name", "left_anti")
+        repaired = sound.unionByName(copied.withColumn("mime", mime_type(F.col("name"))))
+        stored = publish(repaired, f"{output}/audio.parquet")
+
+    queued = plan.filter(action == "queued").select("name", "request_id")
+    wishes = logged.join(broadcast_if_small(queued), "request_id").withColumnsRenamed(
+        {"voice_selection": "voice", "language_selected": "language", "emotion_selected": "emotion"}
+    )
+    wanted = [*queued.columns, *schemas.REQUEST.names[2:], "voice_provider", "output_format"]
+    publish(wishes.select(*wanted).distinct(), f"{output}/queue")
+    return plan.join(describe_clips(stored).drop("mime"), "name", "left")
+
+
 def apply_retention(
     spark: SparkSession, audio: str, downloads: str, output: str, hours: int = RETENTION_HOURS
 ) -> DataFrame:

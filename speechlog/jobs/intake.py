@@ -76,6 +76,16 @@ def run_intake_and_summarize(
     return publish(snapshot.snapshot_rows(snapshot.tally(events)), f"{output}/figures")
 
 
+def answer_failures(spark: SparkSession, calls: str, replies: str, output: str) -> DataFrame:
+    """Write what the current and the older endpoint answer to each call that fails under them."""
+    inputs = read_table(spark, calls, schemas.CALL), read_table(spark, replies, schemas.REPLY)
+    lead = f"{outcomes.GENERATION_FAILED}: "
+    current = outcomes.error_responses(outcomes.call_outcomes(*inputs), lead)
+    legacy = outcomes.error_responses(outcomes.legacy_call_outcomes(*inputs), lead="")
+    both = current.withColumn("service", F.lit("current"))
+    return publish(both.union(legacy.withColumn("service", F.lit("legacy"))), output)
+
+
 def store_reply_audio(
     spark: SparkSession, replies: str, output: str, service: Service = outcomes.ENDPOINT
 ) -> DataFrame:

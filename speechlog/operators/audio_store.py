@@ -9,11 +9,17 @@ from pyspark.sql import functions as F
 from speechlog.functions import audio, clock, event
 from speechlog.functions.numeric import stable_sum
 from speechlog.functions.settings import or_default
+from speechlog.functions.text import fingerprint
 from speechlog.operators.events import dated, distinct_events
+from speechlog.plans.broadcasting import lookup_join
 from speechlog.plans.salting import with_group_summary
+from speechlog.sources.workspace import WorkingTables
 
 RETENTION_HOURS = 168
 
+# The event fields that decide what a clip sounds like.
+_SOUND = ("text", "voice_provider", "output_format", "language_selected", "emotion_selected")
+
 
 def describe_clips(clips: DataFrame) -> DataFrame:
     """Each clip's ``name``, ``mime``, ``size_bytes`` and ``content_sha256``."""
@@ -132,6 +138,40 @@ def plan_retention(
     )
 
 
+def plan_restoration(events: DataFrame, clips: DataFrame, tables: WorkingTables) -> DataFrame:
+    """The ``action`` that each ``name`` needs, going by its newest event, ``request_id``.
+
+    A usable clip within 1% of its logged size is ``kept``. Any other is ``unrecoverable`` without a
+    text, ``copied`` from ``source_name`` if an equal request has such a clip, and else ``queued``.
+    """
+    sound = fingerprint(F.to_json(F.struct(*_SOUND))).alias("sound")
+    logged = audio.displayed_bytes(F.col("file_size")).alias("logged")
+    owner = F.struct(event.age(), "request_id", logged, sound, (F.trim("text") != "").alias("has_text"))
+    size = F.col("size_bytes")
+    intact = audio.is_usable(size) & (100 * size).between(99 * F.col("logged"), 101 * F.col("logged"))
+    names = tables.write(
+        events.filter(F.isnotnull("filename"))
+        .groupBy(event.audio_name())
+        .agg(F.min(owner).alias("owner"))
+        .select("name", "owner.*")
+        .join(clips.select("name", _size()), "name", "left")
+        .withColumn("intact", intact)
+    )
+    sources = names.filter("intact").groupBy("sound").agg(F.min("name").alias("source_name"))
+    action = (
+        F.when(F.col("intact"), "kept")
+        .when(~or_default(F.col("has_text"), False), "unrecoverable")
+        .when(F.isnotnull("source_name"), "copied")
+        .otherwise("queued")
+    )
+    return lookup_join(names, sources, ["sound"], "name", "left").select(
+        "name",
+        "request_id",
+        action.alias("action"),
+        F.when(action == "copied", F.col("source_name")).alias("source_name"),
+    )
+
+
 def _size() -> Column:
     return audio.byte_size(F.col("content")).alias("size_bytes")
 

@@ -9,6 +9,7 @@ from speechlog.functions.numeric import non_negative, stable_sum
 from speechlog.functions.text import fingerprint
 from speechlog.operators.events import dated, distinct_events
 from speechlog.plans.sessions import session_slots, slot_of
+from speechlog.sources.workspace import materialize
 
 VISIT_PAUSE_SECONDS = 1_800
 RETRY_PAUSE_SECONDS = 120
@@ -116,3 +117,32 @@ def cache_savings(events: DataFrame) -> DataFrame:
             stable_sum(F.col("seconds") - unavoidable_seconds).alias("seconds_saved"),
         )
     )
+
+
+def client_cohorts(events: DataFrame, calls: DataFrame) -> DataFrame:
+    """Of the clients first seen on each UTC day, how many are active on each day since.
+
+    A client is reduced to its set of days before the shuffle, so a busy one weighs no more than
+    the calendar is long.
+    """
+    called = calls.select("client_ip", clock.utc_date(F.unix_seconds("received_at")))
+    activity = events.select("client_ip", event.day()).union(called).dropna()
+    active = materialize(
+        activity.groupBy("client_ip")
+        .agg(F.collect_set("day").alias("days"))
+        .select(F.array_min("days").alias("cohort_day"), F.explode("days").alias("day"))
+        .groupBy("cohort_day", F.datediff("day", "cohort_day").alias("days_since"))
+        .agg(F.count("*").alias("active_clients"))
+    )
+    last_day = active.agg(F.max(F.date_add("cohort_day", "days_since"))).scalar()
+    cohorts = active.filter(F.col("days_since") == 0).select(
+        "cohort_day",
+        F.col("active_clients").alias("cohort_clients"),
+        F.sequence(F.lit(0), F.datediff(last_day, "cohort_day")).alias("days_since"),
+    )
+    return (
+        cohorts.withColumn("days_since", F.explode("days_since"))
+        .join(active, ["cohort_day", "days_since"], "left")
+        .fillna(0, "active_clients")
+        .withColumn("retention", F.col("active_clients") / F.col("cohort_clients"))
+    )

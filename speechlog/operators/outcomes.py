@@ -25,6 +25,7 @@ TEXT_REQUIRED = "Text required"
 GENERATION_FAILED = "Speech generation failed"
 NOT_CREATED = "MP3 file not created"
 CONVERSION_FAILED = "Audio conversion failed"
+NO_REPLY = "no reply"
 FILE_NOT_FOUND = "File not found"
 
 CALL_CONTEXT = ("method", "endpoint", "client_ip", "user_agent", "hostname", "platform")
@@ -55,6 +56,7 @@ ENDPOINT = Service("call")
 LEGACY_ENDPOINT = Service("legacy-call", "Desk Voice", "wav", no_audio_error=CONVERSION_FAILED)
 QUEUE = Service("request")
 CACHE = Service("cache")
+NARRATION = Service("narration")
 OFFLINE_QUEUE = Service("offline-request", "Desk Voice", "wav", no_audio_error="WAV file not created")
 
 
@@ -163,6 +165,24 @@ def build_responses(
     )
 
 
+def error_responses(outcomes: DataFrame, lead: str) -> DataFrame:
+    """Each failed call's ``status`` and ``error``, and the JSON ``response`` that carries it.
+
+    Where the engine is at fault, the error is ``lead`` followed by the ``engine_error`` itself.
+    """
+    engine_error = F.when(
+        F.col("error") == GENERATION_FAILED, F.coalesce("engine_error", F.lit(NO_REPLY))
+    )
+    error = F.coalesce(F.concat(F.lit(lead), engine_error), "error").alias("error")
+    return outcomes.filter(~F.col("success")).select(
+        "call_id",
+        "status",
+        error,
+        engine_error.alias("engine_error"),
+        F.to_json(F.struct("success", error)).alias("response"),
+    )
+
+
 def _answers(replies: DataFrame) -> DataFrame:
     """Replies as parts of attempts. Sizes are taken here so that a join can prune the audio."""
     return replies.select(

@@ -176,21 +176,23 @@ def apply_emotion(requests: DataFrame, styles: DataFrame | None = None) -> DataF
     Engines have no emotion control, so punctuation does the work. An emotion without a style gets
     the default one; ``style`` and ``speed_multiplier`` report which was used.
     """
+    style = F.col("chosen")
+    return with_style(requests, styles).select(
+        *requests.columns,
+        style["emotion"].alias("style"),
+        F.concat(style["prefix"], "text", style["suffix"]).alias("styled_text"),
+        style["speed_multiplier"].alias("speed_multiplier"),
+    )
+
+
+def with_style(requests: DataFrame, styles: DataFrame | None = None) -> DataFrame:
+    """Add the style ``chosen`` for each request's emotion, or the default one, as a struct."""
     if styles is None:
         styles = requests.sparkSession.createDataFrame(STANDARD_STYLES, schemas.EMOTION_STYLE)
     chosen = F.struct("emotion", "prefix", "suffix", "speed_multiplier").alias("chosen")
     fallback = styles.filter(F.col("emotion") == settings.DEFAULT_EMOTION).select(chosen).scalar()
-    style = F.col("chosen")
-    return (
-        requests.join(broadcast_if_small(styles.select("emotion", chosen)), "emotion", "left")
-        .withColumn("chosen", F.coalesce(style, fallback))
-        .select(
-            *requests.columns,
-            style["emotion"].alias("style"),
-            F.concat(style["prefix"], "text", style["suffix"]).alias("styled_text"),
-            style["speed_multiplier"].alias("speed_multiplier"),
-        )
-    )
+    joined = requests.join(broadcast_if_small(styles.select("emotion", chosen)), "emotion", "left")
+    return joined.select(*requests.columns, F.coalesce("chosen", fallback).alias("chosen"))
 
 
 def _text(value: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechlog.functions.audio import is_usable
-from speechlog.jobs.audio_store import apply_retention, serve_downloads
+from speechlog.jobs.audio_store import apply_retention, restore_audio, serve_downloads
 from speechlog.operators import audio_store, downloads
 from speechlog.sources.datasets import load, location
 from speechlog.sources.folders import read_audio
@@ -37,6 +37,12 @@ def audio_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def restore_lost_audio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the audio store from the clips of equal requests; gives what was done for each name."""
+    events, audio = location(data_dir, "speech_events"), location(data_dir, "audio_files")
+    return restore_audio(spark, events, audio, new_folder(spark, "restored"))
+
+
 def filename_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that share an audio name, and whose audio was overwritten."""
     return audio_store.filename_collisions(load(spark, data_dir, "speech_events"))

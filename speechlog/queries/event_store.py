@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from speechlog.functions import event
 from speechlog.functions.text import is_blank
 from speechlog.jobs import event_store
+from speechlog.jobs.erasure import erase_clients
 from speechlog.operators import audits, events, logs
 from speechlog.sources.datasets import load, location
 from speechlog.sources.events import read_events
@@ -75,6 +76,12 @@ def migrate_legacy_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def erase_client_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all stores anew without three clients; gives the erased and kept rows of each."""
+    addresses = ["192.0.2.10", "10.0.0.3", "2001:db8:1::5"]
+    return erase_clients(spark, addresses, data_dir, new_folder(spark, "erased"))
+
+
 def event_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every file in the event folder."""
     return audits.audit_event_files(load(spark, data_dir, "event_files"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from speechlog import engines
 from speechlog.functions.settings import SETTINGS
-from speechlog.jobs import intake, synthesis
+from speechlog.jobs import intake, narration, synthesis
 from speechlog.operators import intake_reports, outcomes, requests, voices
 from speechlog.sources.datasets import load, location
 from speechlog.sources.workspace import new_folder
@@ -115,6 +115,12 @@ def legacy_synthesis_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def error_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the current and the older endpoint answer to each failed call."""
+    answers = intake.answer_failures(spark, *_call_tables(data_dir), new_folder(spark, "errors"))
+    return answers.select("call_id", "service", "status", "error", "engine_error")
+
+
 def requests_to_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take raw calls through the intake, and give the analytics figures of the events it logged."""
     output = new_folder(spark, "intake")
@@ -152,6 +158,13 @@ def cached_synthesis(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def narrate_long_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse speaking texts piece by piece with the stand-in engine; gives the seek index."""
+    return narration.narrate(
+        spark, *_queue_tables(data_dir), new_folder(spark, "narration"), engines.hosted_stand_in
+    )
+
+
 def _call_tables(data_dir: str) -> tuple[str, str]:
     return location(data_dir, "api_calls"), location(data_dir, "engine_replies")
 

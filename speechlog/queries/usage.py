@@ -66,6 +66,12 @@ def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return clients.client_sessions(load(spark, data_dir, "speech_events"))
 
 
+def client_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the clients first seen on each day, the share that is back on each later day."""
+    events, calls = load(spark, data_dir, "speech_events"), load(spark, data_dir, "api_calls")
+    return clients.client_cohorts(events, calls)
+
+
 def retry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients resending a request in quick succession, and whether they got audio in the end."""
     calls, replies = load(spark, data_dir, "api_calls"), load(spark, data_dir, "engine_replies")

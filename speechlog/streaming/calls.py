@@ -1,6 +1,6 @@
-"""Watching the call stream: live visits, replies that do not come in time, and rate alerts."""
+"""Watching the call stream: live visits, late replies, failing hosts and rate alerts."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from speechlog import schemas
 from speechlog.functions import clock
 from speechlog.functions.audio import is_served
+from speechlog.operators import incidents
 from speechlog.operators.clients import VISIT_PAUSE_SECONDS
+from speechlog.operators.requests import parse_text_only
 from speechlog.plans.copies import distinct_stream
 from speechlog.plans.ordered import top_per_group
-from speechlog.sources.tables import AppendTable, KeyedTable
+from speechlog.sources.datasets import no_rows
+from speechlog.sources.tables import AppendTable, KeyedTable, SnapshotTable
 from speechlog.sources.workspace import cached
 from speechlog.streaming.runner import (
     QuerySpec,
@@ -77,28 +80,70 @@ def start_reply_matching(
     streams are past its limit, and the result adds the calls that are still waiting. A call or
     reply that comes later than that may have missed its counterpart, and is noted in ``set_aside``.
     """
-    asked = calls.select("call_id", F.col("received_at").alias("time"), "received_at")
-    reply = F.struct("finished_at", is_served(F.col("error"), F.col("audio")).alias("served"))
-    answered = replies.select("call_id", F.col("finished_at").alias("time"), reply.alias("reply"))
-    exchanges = (
-        asked.withWatermark("time", disorder)
-        .unionByName(answered.withWatermark("time", disorder), allowMissingColumns=True)
-        .groupBy("call_id", F.session_window("time", f"{limit_seconds} seconds"))
-        .agg(F.min("received_at").alias("received_at"), F.max("reply").alias("reply"))
-    )
+    inputs, exchanges = _exchanges(calls, replies, F.struct("received_at"), limit_seconds, disorder)
+    wait = clock.micros_between(F.col("call.received_at"), F.col("reply.finished_at"))
     outcome = F.when(F.col("reply.served"), "served").when(~F.col("reply.served"), "failed")
     columns = [
         "call_id",
         outcome.otherwise("unanswered").alias("outcome"),
-        clock.micros_between(F.col("received_at"), F.col("reply.finished_at")).alias("wait_micros"),
+        wait.alias("wait_micros"),
     ]
-    has_call = F.isnotnull("received_at")
-    inputs = asked.select("call_id", F.lit("call").alias("kind"), "time").union(
-        answered.select("call_id", F.lit("reply"), "time")
-    )
+    has_call = F.isnotnull("call")
     return _start_session_table("outcomes", inputs, exchanges, columns, output, options, has_call)
 
 
+def start_host_incidents(
+    calls: DataFrame,
+    replies: DataFrame,
+    output: str,
+    options: RunOptions = RunOptions(),
+    failures: int = incidents.FAILURES_PER_INCIDENT,
+    limit_seconds: int = REPLY_LIMIT_SECONDS,
+    disorder: str = "1 minute",
+) -> StreamJob:
+    """Keep a row in ``incidents`` for each time that a host fails ``failures`` valid calls running.
+
+    Calls are matched with replies as in `start_reply_matching`, which also notes late rows in
+    ``set_aside``. They join their host's run once no earlier call can still be waiting, so an
+    incident is upserted as it opens, grows and ends, and is never withdrawn. The result adds what
+    the remaining calls would come to if nothing more arrived.
+    """
+    spark, checkpoint = calls.sparkSession, checkpoint_folder(output, "judged")
+    no_runs = incidents.failure_runs(no_rows(spark, incidents.JUDGED_CALL), failures)
+    latest_runs = SnapshotTable(spark, f"{output}/runs", no_runs.schema)
+    raised = KeyedTable(spark, f"{output}/incidents", incidents.INCIDENT, ["first_call_id"])
+
+    def settled_before(number: int) -> Column:
+        # A call is closed at most two limits after it came: one for its reply, one of silence.
+        millis = closed_until(spark, checkpoint, number) - 2_000 * limit_seconds
+        return F.col("received_at") < F.timestamp_millis(F.lit(millis))
+
+    def continued(judged: DataFrame, number: int) -> DataFrame:
+        new = judged.filter(~settled_before(number))
+        return incidents.failure_runs(new.union(incidents.carried_calls(latest_runs.read())), failures)
+
+    def extend_runs(judged: DataFrame, number: int) -> None:
+        latest_runs.replace(continued(judged.filter(settled_before(number + 1)), number), number)
+        raised.upsert(incidents.incidents(latest_runs.read(), failures), number)
+
+    valid = parse_text_only(calls).filter(F.isnotnull("hostname") & (F.col("text") != ""))
+    call = F.struct("received_at", "hostname")
+    inputs, exchanges = _exchanges(valid, replies, call, limit_seconds, disorder)
+    served = F.coalesce("reply.served", F.lit(False)).alias("served")
+    columns = ["call.hostname", "call_id", "call.received_at", served, F.lit(1).alias("weight")]
+    job = _start_session_table(
+        "judged", inputs, exchanges, columns, output, options, F.isnotnull("call"), extend_runs
+    )
+    all_judged = job.result
+
+    def result() -> DataFrame:
+        rest = incidents.incidents(continued(all_judged(), raised.commits.next_number()), failures)
+        return raised.read().filter(F.isnotnull("recovered_at")).union(rest)
+
+    job.result = result
+    return job
+
+
 def start_rate_alerts(
     calls: DataFrame, output: str, options: RunOptions = RunOptions(), limit: int = CALLS_PER_MINUTE
 ) -> StreamJob:
@@ -126,6 +171,22 @@ def start_rate_alerts(
     return StreamJob(spark, output, [spec], options, alerts.read)
 
 
+def _exchanges(
+    calls: DataFrame, replies: DataFrame, call: Column, limit_seconds: int, disorder: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of both streams, and the sessions in which an id's ``call`` and ``reply`` meet."""
+    reply = F.struct("finished_at", is_served(F.col("error"), F.col("audio")).alias("served"))
+    asked = calls.select("call_id", F.col("received_at").alias("time"), call.alias("call"))
+    answered = replies.select("call_id", F.col("finished_at").alias("time"), reply.alias("reply"))
+    inputs = asked.select("call_id", F.lit("call").alias("kind"), "time")
+    return inputs.union(answered.select("call_id", F.lit("reply"), "time")), (
+        asked.withWatermark("time", disorder)
+        .unionByName(answered.withWatermark("time", disorder), allowMissingColumns=True)
+        .groupBy("call_id", F.session_window("time", f"{limit_seconds} seconds"))
+        .agg(F.min("call").alias("call"), F.max("reply").alias("reply"))
+    )
+
+
 def _start_session_table(
     name: str,
     inputs: DataFrame,
@@ -134,11 +195,13 @@ def _start_session_table(
     output: str,
     options: RunOptions,
     wanted: Column | None = None,
+    follow_up: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamJob:
     """Append the ``wanted`` sessions to a table as they close; the result adds the open ones.
 
     The ``inputs`` pass through the same query beside their sessions, so that each is held against
     the very watermark that its session was. Those whose ``time`` is behind it are set aside.
+    ``follow_up`` gets all sessions closed so far in each batch, and may be run twice for one.
     """
     spark, checkpoint = sessions.sparkSession, checkpoint_folder(output, name)
 
@@ -152,7 +215,10 @@ def _start_session_table(
         horizon = F.timestamp_millis(F.lit(closed_until(spark, checkpoint, number)))
         with cached(batch):
             set_aside.append(batch.select("input.*").filter(F.col("time") <= horizon), number)
-            closed.append(batch.filter(F.isnotnull("closed")).select("closed.*"), number)
+            newly_closed = batch.filter(F.isnotnull("closed")).select("closed.*")
+            if follow_up is not None:
+                follow_up(newly_closed.union(closed.read()), number)
+            closed.append(newly_closed, number)
 
     def result() -> DataFrame:
         if not closed.commits:

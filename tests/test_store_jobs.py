@@ -9,6 +9,7 @@ import pytest
 
 from speechlog import schemas
 from speechlog.jobs import audio_store, event_store, rollups, snapshots
+from speechlog.jobs.erasure import erase_clients
 from speechlog.operators.audio_store import plan_retention
 from speechlog.operators.snapshot import breakdown
 from speechlog.plans import broadcasting
@@ -16,7 +17,16 @@ from speechlog.session import session_settings
 from speechlog.sources.datasets import read_table
 from speechlog.sources.folders import read_audio
 from speechlog.sources.tables import AppendTable, SnapshotTable
-from tests.support import START_SECOND, at, frame, rows, stopping_at, write_files, write_table
+from tests.support import (
+    START_SECOND,
+    at,
+    frame,
+    rows,
+    stopping_at,
+    write_data_folder,
+    write_files,
+    write_table,
+)
 
 DAY = 86_400
 
@@ -192,3 +202,42 @@ def test_recent_clips_are_retained_without_a_shuffle(spark, monkeypatch, capsys)
         kept.explain()
     assert rows(kept, "name") == [("fetched",), ("recent",)]
     assert re.search(r"Union\n[^\n]*(Scan|Filter)", capsys.readouterr().out)
+
+
+def test_a_repaired_store_has_kept_copied_and_unlogged_clips(spark, tmp_path):
+    texts = {"good": "one", "cut": "one", "lost": "two", "blank": " "}
+    logged = [stored_event(n, 0, 0, filename=n, text=t, file_size="200 B") for n, t in texts.items()]
+    stored = {"good.mp3": b"g" * 198, "cut.mp3": b"c" * 197, "blank.mp3": b"", "stray": b"s"}
+    files = [{"name": name, "content": content} for name, content in stored.items()]
+    events = write_table(tmp_path / "events.parquet", schemas.STORED_EVENT, logged * 2)
+    audio = write_table(tmp_path / "audio.parquet", schemas.AUDIO_FILE, files)
+    audio_store.restore_audio(spark, events, audio, str(tmp_path / "out"))
+    repaired = rows(read_audio(spark, str(tmp_path / "out/audio.parquet")), "name", "content")
+    assert repaired == [("cut.mp3", b"g" * 198), ("good.mp3", b"g" * 198), ("stray", b"s")]
+    queue = SnapshotTable(spark, str(tmp_path / "out/queue")).read()
+    assert rows(queue, "name", "text") == [("lost.mp3", "two")]
+
+
+def test_erasing_follows_calls_and_events_and_can_be_repeated(spark, tmp_path):
+    lines = ['{"ip": "gone"', '"a": 1 "x"gone"', '"gone too" gone', '"gone']
+    data = write_data_folder(
+        tmp_path / "data",
+        speech_events=[stored_event(ip, 0, 0, client_ip=ip, filename="f") for ip in ("gone", "stays")],
+        api_calls=[{"call_id": 1, "client_ip": "gone"}] * 2 + [{"call_id": 2}],
+        engine_replies=[{"call_id": 1}, {"call_id": 2}],
+        audio_files=[{"name": "f.mp3"}, {"name": "f.wav"}],
+        event_log_lines=[{"log_name": "l", "line_no": n, "line": text} for n, text in enumerate(lines)],
+    )
+    erase = partial(erase_clients, spark, ["gone", "unused"])
+    with stopping_at("audio_files.parquet", commit=0), pytest.raises(InterruptedError):
+        erase(data, str(tmp_path / "once"))
+    accounts = rows(erase(data, str(tmp_path / "once")))
+    assert [account for account in accounts if account[1]] == [
+        ("api_calls", 2, 1),
+        ("audio_files", 1, 1),
+        ("engine_replies", 1, 1),
+        ("event_log_lines", 2, 2),
+        ("speech_events", 1, 1),
+    ]
+    again = erase(str(tmp_path / "once"), str(tmp_path / "twice"))
+    assert rows(again) == [(store, 0, kept) for store, _, kept in accounts]

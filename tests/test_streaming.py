@@ -14,13 +14,14 @@ from pyspark.errors import StreamingQueryException
 from speechlog import schemas
 from speechlog.jobs.event_store import merge_event_files
 from speechlog.jobs.synthesis import run_bulk_synthesis
+from speechlog.operators.incidents import INCIDENT
 from speechlog.queries.statements import statement
 from speechlog.queries.streams import stream_console_report
 from speechlog.session import session_settings
 from speechlog.sources.datasets import watch_table
 from speechlog.sources.events import stream_events, write_events
 from speechlog.sources.folders import watch_event_lines
-from speechlog.sources.tables import AppendTable
+from speechlog.sources.tables import AppendTable, KeyedTable
 from speechlog.streaming import calls, intake, reports, summaries
 from speechlog.streaming.runner import RunOptions, checkpoint_folder
 from speechlog.streaming.sinks import ConsoleSink, TableSink, TranscriptSink
@@ -190,6 +191,30 @@ def test_calls_wait_for_a_reply_stream_that_lags(spark, incoming_calls, drain, t
     assert rows(match().result(), "call_id", "outcome") == [(1, "failed"), (2, "unanswered")]
 
 
+def test_an_incident_opens_grows_and_ends_across_stops(spark, incoming_calls, drain, output, tmp_path):
+    replies = Inbox(spark, tmp_path / "replies", schemas.REPLY)
+    watch = partial(drain, calls.start_host_incidents, incoming_calls.stream, replies.stream)
+    stored = KeyedTable(spark, f"{output}/incidents", INCIDENT, ["first_call_id"])
+
+    def deliver(*seconds, served=()):
+        """Calls to one host, then a served one elsewhere that moves time on."""
+        hosts = dict.fromkeys(seconds, "h") | {seconds[-1] + 900: "other"}
+        valid = {"body": '{"text": "hi"}'}
+        incoming_calls.deliver(*(call(n, n) | valid | {"hostname": h} for n, h in hosts.items()))
+        answered = [*served, seconds[-1] + 900]
+        replies.deliver(*({"call_id": n, "finished_at": at(n), "audio": b"x" * 101} for n in answered))
+
+    deliver(0, 1)
+    assert rows(watch().result()) == []
+    deliver(1_000, 1_001)
+    with stopping_at("incidents/changes", 3, written=True), pytest.raises(StreamingQueryException):
+        watch()
+    assert rows(watch().result()) == rows(stored.read()) == [("h", 0, at(0), at(1_000), None, 4)]
+    deliver(5, 2_000, 2_001, 2_002, served=[2_001])
+    assert rows(watch().result()) == rows(stored.read()) == [("h", 0, at(0), at(1_000), at(2_001), 5)]
+    assert rows(spark.read.parquet(f"{output}/set_aside"), "call_id") == [(5,)]
+
+
 def test_an_alert_is_corrected_but_never_doubled(incoming_calls, drain):
     watch = partial(drain, calls.start_rate_alerts, incoming_calls.stream, limit=2)
     incoming_calls.deliver(call(1, 30), call(2, 40), call(2, 40), call(9, 86_400))
