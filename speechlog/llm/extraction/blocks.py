@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, replace
 from html.parser import HTMLParser
+from itertools import accumulate
 
 BLOCK = "struct<text: string, words: int, link_words: int, heading: int, place: int>"
 
@@ -19,20 +20,23 @@ _UNSEEN = set(
     "template textarea title video".split()
 )
 _BREAKING = _HEADINGS | _FURNITURE | set(
-    "address article blockquote body caption center dd details div dl dt fieldset figcaption figure "
-    "hgroup hr html legend li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
+    "address article blockquote body caption center dd details div dl dt fieldset figcaption "
+    "figure hgroup hr html legend li main ol p pre section summary table tbody td tfoot th thead "
+    "tr ul".split()
 )
 _SELF_ENDING = set("a dd dt li td th".split())
 
 # ARIA roles, and words in class names and ids, by which sites mark what surrounds an article.
 _FURNITURE_ROLES = set(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
+    "search".split()
 )
 _FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies copyright disclaimer foot footer gdpr header legal login masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo recommended related replies reply share "
-    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
+    "cookie cookies copyright disclaimer foot footer gdpr header legal login masthead menu modal "
+    "nav navbar navigation newsletter notice pagination popup promo recommended related replies "
+    "reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
+    "widget".split()
 )
 _CONTENT_WORDS = set("article entry post story".split())
 _CONTENT_PARTS = set("body content header main text".split())
@@ -49,23 +53,23 @@ _BY_NAME, _MAIN, _ARTICLE = 1, 2, 3
 
 
 def flat_blocks(html: str) -> list[dict]:
-    """The visible blocks of a page in order, as records of type `BLOCK`. Any markup is tolerated."""
+    """A page's visible blocks in order, as records of type `BLOCK`. Any markup is tolerated."""
     flattener = _Flattener()
     # The standard parser gives up on unknown marked sections, which browsers take for comments.
     flattener.feed(html.replace("<![", "<!-["))
     flattener.close()
     flattener.end_block()
 
-    level = _content_level(flattener.blocks)
+    places = _places(flattener.blocks, flattener.containers)
     return [
         {
             "text": block.text,
             "words": block.words,
             "link_words": block.link_words,
             "heading": int(block.context.heading > 0),
-            "place": block.context.place(level),
+            "place": place,
         }
-        for block in flattener.blocks
+        for block, place in zip(flattener.blocks, places)
     ]
 
 
@@ -80,11 +84,6 @@ class _Context:
     in_form: bool = False
     content: int = 0
 
-    def place(self, content_level: int) -> int:
-        if self.furniture or self.in_form or self.content < content_level:
-            return OUTSIDE
-        return INSIDE if content_level else UNMARKED
-
 
 @dataclass(frozen=True)
 class _Block:
@@ -93,67 +92,110 @@ class _Block:
     link_words: int
     context: _Context
 
+    @property
+    def is_furniture(self) -> bool:
+        return self.context.furniture or self.context.in_form
+
+    @property
+    def is_title(self) -> bool:
+        return self.context.heading == 1 and not self.is_furniture
+
+    @property
+    def prose(self) -> int:
+        return 0 if self.is_furniture else self.words - self.link_words
+
 
 def _count_words(text: str) -> int:
     return len(text.split()) + (0 if text.isascii() else len(_UNSPACED.findall(text)))
 
 
+def _places(blocks: list[_Block], containers: list[range]) -> list[int]:
+    if level := _content_level(blocks):
+        places = [INSIDE if block.context.content >= level else OUTSIDE for block in blocks]
+    elif titled := _title_container(blocks, containers):
+        places = [INSIDE if index in titled else OUTSIDE for index in range(len(blocks))]
+    else:
+        places = [UNMARKED] * len(blocks)
+    return [OUTSIDE if block.is_furniture else place for block, place in zip(blocks, places)]
+
+
 def _content_level(blocks: list[_Block]) -> int:
     """The surest mark that covers the title or a fair share of the prose, and not just teasers."""
-    prose = [block for block in blocks if not block.context.furniture]
-    total = sum(block.words - block.link_words for block in prose)
+    total = sum(block.prose for block in blocks)
     for level in (_ARTICLE, _MAIN, _BY_NAME):
-        inside = [block for block in prose if block.context.content >= level]
-        titled = any(block.context.heading == 1 for block in inside)
-        if titled or 5 * sum(block.words - block.link_words for block in inside) > total:
+        inside = [block for block in blocks if block.context.content >= level]
+        body = sum(block.prose for block in inside if not block.is_title)
+        if 5 * body > total or any(b.is_title for b in inside) and (body or level > _BY_NAME):
             return level
     return 0
 
 
+def _title_container(blocks: list[_Block], containers: list[range]) -> range | None:
+    """The innermost element with the title and a fair share of the prose, unless it has menus."""
+    title = next((index for index, block in enumerate(blocks) if block.is_title), -1)
+    prose = list(accumulate((block.prose for block in blocks), initial=0))
+    for held in containers:
+        if title in held and 3 * (prose[held.stop] - prose[title + 1]) > prose[-1]:
+            menu_items = sum(blocks[at].link_words == blocks[at].words for at in held)
+            return held if menu_items < 3 and len(held) < len(blocks) else None
+    return None
+
+
 def _entered(outer: _Context, tag: str, attributes: dict[str, str | None]) -> _Context:
     """The context inside an element."""
     if tag in ("html", "body"):
         return outer
-    role = (attributes.get("role") or "").lower()
-    hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "")
-    if tag in _UNSEEN or hidden:
+    if tag in _UNSEEN or "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or ""):
         return replace(outer, unseen=True)
     if tag == "a":
         return replace(outer, link="href" in attributes)
-
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
-    spelt = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
-    named = [set(words) for words in spelt if words and words[0] not in _DESCRIBING_WORDS]
     if tag in _HEADINGS:
         # The id of a heading is mostly made from its text, and says nothing about its purpose.
-        outer, named = replace(outer, heading=int(tag[1])), named[: -1 if "id" in attributes else None]
-    as_content = [
-        words <= _CONTENT_WORDS | _CONTENT_PARTS and ("header" not in words or words & _CONTENT_WORDS)
-        for words in named
-    ]
-    by_name = any(words & _FURNITURE_WORDS for words, safe in zip(named, as_content) if not safe)
-    if by_name and tag in _BREAKING - {"main"} or role in _FURNITURE_ROLES:
-        return replace(outer, furniture=True)
-    if tag == "form":
-        return replace(outer, in_form=True)
-    if tag in _FURNITURE and not (tag == "header" and outer.content == _ARTICLE):
+        outer, attributes = replace(outer, heading=int(tag[1])), attributes | {"id": None}
+
+    role = (attributes.get("role") or "").lower()
+    if "main" in (tag, role):
+        return replace(outer, furniture=False, in_form=False, content=max(outer.content, _MAIN))
+    called_content, called_furniture = _called(attributes)
+    by_tag = tag in _FURNITURE - {"form"} and not (tag == "header" and outer.content == _ARTICLE)
+    if by_tag or role in _FURNITURE_ROLES or (called_furniture and tag in _BREAKING):
         return replace(outer, furniture=True)
-    level = _ARTICLE if "article" in (tag, role) else _MAIN if "main" in (tag, role) else 0
-    if level or any(as_content):
+    if "article" in (tag, role) or called_content:
+        level = _ARTICLE if "article" in (tag, role) else _BY_NAME
         # Some sites wrap the whole page in one form.
-        return replace(outer, in_form=False, content=max(outer.content, level, _BY_NAME))
-    return outer
+        return replace(outer, in_form=False, content=max(outer.content, level))
+    return replace(outer, in_form=True) if tag == "form" else outer
+
+
+def _called(attributes: dict[str, str | None]) -> tuple[bool, bool]:
+    """Whether an element has a class or id that calls it content, and one that says otherwise."""
+    content = furniture = False
+    for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
+        spelt = [word.lower() for word in _NAME_WORD.findall(name)]
+        if not spelt or spelt[0] in _DESCRIBING_WORDS:
+            continue
+        words = set(spelt)
+        of_content = words <= _CONTENT_WORDS | _CONTENT_PARTS
+        if of_content and (words & _CONTENT_WORDS or "header" not in words):
+            content = True
+        elif words & _FURNITURE_WORDS:
+            furniture = True
+    return content, furniture
 
 
 class _Flattener(HTMLParser):
-    """Collects blocks in one pass, closing elements that the page leaves open as browsers do."""
+    """Collects ``blocks`` in one pass, closing elements that the page leaves open as browsers do.
+
+    ``containers`` has the blocks of each element that holds several, inner elements first.
+    """
 
     _MEANINGFUL = _UNSEEN | _FURNITURE | _HEADINGS | {"article", "main"}
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[_Block] = []
-        self._open: list[tuple[str, _Context]] = [("", _Context())]
+        self.containers: list[range] = []
+        self._open: list[tuple[str, _Context, int]] = [("", _Context(), 0)]
         self._open_count: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_words = 0
@@ -166,19 +208,19 @@ class _Flattener(HTMLParser):
         elif tag in _BREAKING and not self._open[-1][1].unseen:
             self.end_block()
             self._close("p")
-        if tag == self._open[-1][0] and (tag in _SELF_ENDING or tag == "p"):
+        if tag == self._open[-1][0] and tag in _SELF_ENDING:
             self._close(tag)
         if tag not in _VOID:
             context = self._open[-1][1]
             if attrs or tag in self._MEANINGFUL:
                 context = _entered(context, tag, dict(attrs))
-            self._open.append((tag, context))
+            self._open.append((tag, context, len(self.blocks)))
             self._open_count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        self._close(tag)
         if tag in _BREAKING and not self._open[-1][1].unseen:
             self.end_block()
+        self._close(tag)
 
     def handle_data(self, data: str) -> None:
         context = self._open[-1][1]
@@ -205,5 +247,7 @@ class _Flattener(HTMLParser):
     def _close(self, tag: str) -> None:
         closed = None if self._open_count[tag] else tag
         while closed != tag:
-            closed, _ = self._open.pop()
+            closed, _, first_block = self._open.pop()
             self._open_count[closed] -= 1
+            if len(self.blocks) > first_block + 1:
+                self.containers.append(range(first_block, len(self.blocks)))

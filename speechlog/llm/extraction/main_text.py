@@ -59,7 +59,7 @@ def labelled_pages(spark: SparkSession) -> DataFrame:
 
 
 def fit_block_classifier(pages: DataFrame, marked_depth: int = 3, unmarked_depth: int = 5) -> Split:
-    """Grow a tree on pages whose ``blocks`` are as `flat_blocks` gives them, plus ``content`` 1 or 0.
+    """Grow a tree on pages' ``blocks``, as `flat_blocks` gives them plus ``content`` 1 or 0.
 
     Blocks that the markup places and blocks that it does not get a subtree each. Grown together,
     the caution needed without hints would also cost articles their short paragraphs.
@@ -73,7 +73,8 @@ def fit_block_classifier(pages: DataFrame, marked_depth: int = 3, unmarked_depth
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
 
     def grown(chosen: Column, depth: int) -> Split | bool:
-        fitted = DecisionTreeClassifier(maxDepth=depth, maxBins=128, seed=0).fit(vectors.filter(chosen))
+        grower = DecisionTreeClassifier(maxDepth=depth, maxBins=128, seed=0)
+        fitted = grower.fit(vectors.filter(chosen))
         return _parsed(iter(fitted.toDebugString.splitlines()[1:]))
 
     marked = grown(F.col("place") != UNMARKED, marked_depth)

@@ -8,8 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from speechlog.llm import queries
+from speechlog.llm.extraction import main_text
 from speechlog.llm.extraction.blocks import flat_blocks
-from speechlog.llm.extraction.main_text import extract_main_text, fit_block_classifier, labelled_pages
 from tests.llm.made_up import table, text_of
 from tests.support import read_records, rows
 
@@ -23,22 +23,25 @@ LAYOUTS = [
     f'<body class="sidebar"><div id="cookieBanner">{NOISE}</div><div class="wrap has-sidebar">'
     f'<div class="post-body">{STORY}<div class="ad-slot">{NOISE}</div></div>'
     f'<div id="comments"><article><p>{NOISE} {NOISE}</article></div></div>',
-    f"<form><div>{MENU}</div><article>{STORY}<p hidden>{NOISE}</p><button>Like</button></article></form>",
-    f'<div>{MENU}</div><div>{STORY}</div><div><a href="/">Home</a> | <a href="/a">About us</a></div>'
-    "<div>Copyright 2020 Someone</div>",
-    f'<title>x</title><script>a("<p>{NOISE}</p>")</script><style>p{{}}</style><!-- <p>no -->{STORY}',
+    f"<form>{MENU}<article>{STORY}<p hidden>{NOISE}</p><button>Like</button></article></form>",
+    f'<div class="content-sidebar"><main>{STORY}</main><div>{NOISE}</div></div>',
+    f"<div><div>{NOISE}</div>{MENU}<div>{STORY}</div><div><p>{NOISE}<p>{NOISE}</div></div>",
+    f'{MENU}{STORY}<div><a href="/">Home</a> | <a href="/a">About us</a></div>Copyright by Someone',
+    f'<title>x</title><script>a("<p>{NOISE}</p>")</script><style>p{{}}</style><!--<p>no-->{STORY}',
 ]
 
 
 @pytest.fixture(scope="module")
 def extracted(spark):
-    tree = fit_block_classifier(labelled_pages(spark))
-    return lambda pages: rows(extract_main_text(table(spark, "pages", pages), tree))
+    tree = main_text.fit_block_classifier(main_text.labelled_pages(spark))
+    return lambda pages: rows(main_text.extract_main_text(table(spark, "pages", pages), tree))
 
 
 def test_only_the_article_is_left_of_each_layout(extracted):
     found = extracted([(n, "url", page) for n, page in enumerate(LAYOUTS)])
-    assert [text for _, _, text, _ in found] == [f"The title of it\n{FIRST}\n{SECOND}"] * len(LAYOUTS)
+    assert [text for _, _, text, _ in found] == [
+        f"The title of it\n{FIRST}\n{SECOND}"
+    ] * len(LAYOUTS)
 
 
 def test_short_blocks_references_and_white_space(extracted):
@@ -52,13 +55,15 @@ def test_short_blocks_references_and_white_space(extracted):
 
 def test_odd_rows(extracted):
     long = "<article>" + "<div><b>" * 20_000 + f"<p>{FIRST}" * 5_000
-    found = extracted([(1, None, None), (2, "u", ""), (2, "u", ""), (3, "u", MENU), (None, "u", long)])
+    found = extracted(
+        [(1, None, None), (2, "u", ""), (2, "u", ""), (3, "u", MENU), (None, "u", long)]
+    )
     assert found[:4] == [(1, None, "", 0), (2, "u", "", 0), (2, "u", "", 0), (3, "u", "", 0)]
     assert found[4][2] == "\n".join([FIRST] * 5_000)
     assert extracted([]) == []
 
 
-MARKUP = '< > </ /> <! <![ ]> <!-- --> <? & &# ; " = p a br h1 svg script form class id x 9 é'.split()
+MARKUP = '< > </ /> <! <![ ]> <!-- --> <? & &# ; " = p a br h1 svg script form class id 9 é'.split()
 
 
 @settings(max_examples=500, deadline=None, database=None)
@@ -75,5 +80,7 @@ def test_sample_pages(spark, data_root):
         return "\n".join(" ".join(html.unescape(part).split()) for part in parts if part.strip())
 
     folder = str(data_root / "sf0.1")
-    expected = sorted((row["page_id"], article(row["html"])) for row in read_records(folder, "pages"))
+    expected = sorted(
+        (row["page_id"], article(row["html"])) for row in read_records(folder, "pages")
+    )
     assert rows(queries.page_texts(spark, folder), "page_id", "text") == expected
