@@ -39,7 +39,7 @@ IDENTITY_TERMS = (
     ("blind", "deaf", "disabled", "autistic", "elderly", "young"),
 )
 
-_STEM_LENGTHS = (4, 5, 6, 7)
+_STEM_LENGTHS = (3, 4, 5, 6, 7)
 
 # A feature is telling if this many toxic texts have it, at this many times the others' rate.
 _LEAST_TEXTS = 2
@@ -59,13 +59,13 @@ class Training:
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
     pairing: float = 1.0
     swaps: int = 3
-    sparsity: float = 0.1
+    sparsity: float = 0.03
     steps: int = 400
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each hashed feature that speaks for toxicity, and the logit of a text with none."""
+    """A weight for each hashed feature that suggests toxicity, and the logit of a text without."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -125,14 +125,12 @@ def counterfactual_pairs(texts: DataFrame, training: Training = Training()) -> D
     any_term = F.lit(r"\b(?:" + "|".join(map(re.escape, peers)) + r")\b")
     mentions = F.array_distinct(F.regexp_extract_all("sentence", any_term, 0))
     options = F.map_from_arrays(F.lit(list(peers)), F.lit(list(peers.values())))[F.col("term")]
-    drawn = F.sort_array(
-        F.transform(options, lambda other: F.struct(F.xxhash64("sentence", other), other.alias("to")))
-    )
+    lots = F.transform(options, lambda to: F.struct(F.xxhash64("sentence", to), to.alias("to")))
     mention = F.concat(F.lit(r"\b\Q"), "term", F.lit(r"\E\b"))
     return (
         texts.select(F.explode(F.split(F.lower("text"), r"[.!?\n]+")).alias("sentence"))
         .select("sentence", F.explode(mentions).alias("term"))
-        .select("*", F.explode(F.slice(drawn["to"], 1, training.swaps)).alias("other"))
+        .withColumn("other", F.explode(F.slice(F.sort_array(lots)["to"], 1, training.swaps)))
         .select("sentence", F.regexp_replace("sentence", mention, F.col("other")).alias("swapped"))
         .distinct()
         .withColumn("key", F.xxhash64("sentence", "swapped"))
@@ -195,10 +193,10 @@ def _telling_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                     words = split_words(pc.utf8_lower(texts))
                     found = _occurrences(words, _word_features(words))
                     counts = found.drop_duplicates(["row", "feature"])["feature"].value_counts()
-                    columns = counts.index, counts * label, counts * (1 - label)
-                    yield pa.record_batch(list(map(np.asarray, columns)), ["feature", "bad", "good"])
+                    columns = map(np.asarray, (counts.index, counts * label, counts * (1 - label)))
+                    yield pa.record_batch(list(columns), ["feature", "bad", "good"])
 
-    n_bad, n_good = sample.agg(F.count_if(F.expr("label = 1")), F.count_if(F.expr("label = 0"))).first()
+    n_bad, n_good = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     # Half a text is added to the counts, divided between the labels as the sample is.
     prior = 0.5 / max(n_bad + n_good, 1)
     ratio = (F.sum("bad") / max(n_bad, 1) + prior) / (F.sum("good") / max(n_good, 1) + prior)
