@@ -21,7 +21,7 @@ END_ID = 1
 
 # Curated sources and the smaller languages get more than their natural share.
 RECIPE = Recipe(
-    domains={f"src{n}": "reference" for n in range(1, 5)} | {f"src{n}": "news" for n in range(5, 10)},
+    domains={f"src{n}": "reference" if n < 5 else "news" for n in range(1, 10)},
     default_domain="web",
     domain_weights={"web": 0.45, "news": 0.25, "reference": 0.3},
     language_weights={"en": 9, "de": 4, "fr": 4, "es": 3},

@@ -13,8 +13,6 @@ the document has too. Resemblance would hide a short item in a long text, so, as
 Signatures are long enough that no contained item can be missed, so the result is exact.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,12 +46,9 @@ def find_contamination(
     Other columns are ignored.
     """
     matches = _matches(documents, benchmark, percent, shingle_words)
-    best = F.max(F.struct("containment", "item_shingles", "shared_shingles"))
-    return (
-        matches.groupBy("doc_id", "item_id")
-        .agg(best.alias("best"))
-        .select("doc_id", "item_id", "best.item_shingles", "best.shared_shingles", "best.containment")
-    )
+    figures = F.struct("item_shingles", "shared_shingles", "containment")
+    best = F.max_by(figures, F.struct("containment", "item_shingles")).alias("best")
+    return matches.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
 
 def decontaminate(
@@ -113,7 +108,9 @@ def _hashes(width: int) -> Column:
 
 
 def _shingles(width: Column | int) -> Column:
-    return F.transform(_starts(width), lambda at: F.array_join(F.slice("words", at + 1, width), " "))
+    return F.transform(
+        _starts(width), lambda at: F.array_join(F.slice("words", at + 1, width), " ")
+    )
 
 
 def _items(benchmark: DataFrame, percent: int, shingle_words: int) -> DataFrame:
@@ -174,11 +171,11 @@ def _verified(
 ) -> DataFrame:
     """The candidates that hold up when their shingles are compared as text."""
     wanted = items.select("item", F.explode("wanted").alias("shingle"))
-    suspects = texts.join(broadcast_if_small(candidates.select("document")), "document", "left_semi")
-    shingles = F.array_distinct(reduce(F.concat, map(_shingles, widths)))
+    suspects = broadcast_if_small(candidates.select("document"))
+    shingles = F.array_distinct(F.concat(*map(_shingles, widths)))
     sizes = items.select("item", "item_id", "missing", F.size("wanted").cast("long").alias("size"))
     return (
-        _with_words(suspects)
+        _with_words(texts.join(suspects, "document", "left_semi"))
         .select("document", F.explode(shingles).alias("shingle"))
         .join(broadcast_if_small(wanted.select("shingle")), "shingle", "left_semi")
         .join(candidates.join(wanted, "item"), ["document", "shingle"])

@@ -100,7 +100,7 @@ def fit_language_model(documents: DataFrame, training: Training = Training()) ->
 def identify_languages(
     documents: DataFrame, model: LanguageModel, carry: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """The ``carry`` columns, each whole text's ``lang_pred`` and ``score``, and if it is ``accepted``.
+    """The ``carry`` columns, and each whole text's ``lang_pred``, ``score`` and ``accepted``.
 
     The score is the calibrated probability of the likeliest language. A rejected text is too
     ambiguous, or unlike every language learnt, but still names the likeliest. A text that is null
@@ -215,7 +215,9 @@ def _averages(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return means[:-1].T, means[-1], words.counts()
 
 
-def _chances(logits: np.ndarray, n_words: np.ndarray, sharpness: float, growth: float) -> np.ndarray:
+def _chances(
+    logits: np.ndarray, n_words: np.ndarray, sharpness: float, growth: float
+) -> np.ndarray:
     """Probabilities that firm up with length, as far as the spans seen in calibration reach."""
     return _softmax(logits * sharpness * n_words.clip(1, _LONGEST_SPAN)[:, None] ** growth)
 

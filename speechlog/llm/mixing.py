@@ -82,9 +82,8 @@ def plan_mix(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """
     offered = sizes.select("doc_id", "n_tokens", _path(recipe).alias("path")).filter("n_tokens > 0")
     with WorkingTables() as tables:
-        leaves = tables.write(
-            offered.groupBy("path").agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("rows"))
-        )
+        totals = F.sum("n_tokens").alias("tokens"), F.count("*").alias("rows")
+        leaves = tables.write(offered.groupBy("path").agg(*totals))
         tokens, rows = leaves.agg(F.sum("tokens"), F.sum("rows")).first()
         total = recipe.total_tokens
         if total is None:
@@ -114,13 +113,14 @@ def draw_mix(
     unless its whole leaf is empty. Columns that are not carried are ignored.
     """
     rows = documents.select("doc_id", _path(recipe).alias("path"), F.struct(*carry).alias("row"))
+    domain = F.col("path")[0].alias("domain")
     in_prefix = _lot(recipe, "whole_epochs") <= F.col("last_lot")
     return (
         lookup_join(rows, plan, ["path"], "doc_id")
         .withColumn("uses", F.col("whole_epochs") + F.when(in_prefix, 1).otherwise(0))
         .filter("uses > 0")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("uses") - 1)))
-        .select("row.*", F.col("path")[0].alias("domain"), "epoch", _lot(recipe, "epoch").alias("lot"))
+        .select("row.*", domain, "epoch", _lot(recipe, "epoch").alias("lot"))
     )
 
 
@@ -159,7 +159,8 @@ def _budgets(leaves: DataFrame, recipe: Recipe, total: int) -> DataFrame:
         nodes = (
             usable.groupBy(F.slice("path", 1, depth).alias("path"))
             .agg((F.sum("tokens") * recipe.max_epochs).alias("capacity"))
-            .withColumns({"weight": _weight(recipe, depth), "parent": F.slice("path", 1, depth - 1)})
+            .withColumn("weight", _weight(recipe, depth))
+            .withColumn("parent", F.slice("path", 1, depth - 1))
         )
         if budgets is None:
             budgets = _divided(nodes.withColumn("pool", F.lit(total).cast("long")))

@@ -13,7 +13,7 @@ from speechlog.llm.words import MULTIPLIER, scramble
 
 @dataclass(frozen=True)
 class Spelling:
-    """The code ``points`` of some words, each between two spaces, and the word that ``owns`` each."""
+    """The code ``points`` of words, each word between spaces, and the word that ``owns`` each."""
 
     points: np.ndarray
     owns: np.ndarray

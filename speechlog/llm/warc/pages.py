@@ -14,7 +14,9 @@ from speechlog.sources.workspace import WorkingTables, materialize
 _HTTP_RESPONSE = "application/http; msgtype=response"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 # The digits of base 32 as Spark's conv writes them and as RFC 4648 does.
 _CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
@@ -24,7 +26,7 @@ _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 def archive_pages(
     pages: DataFrame, path: str, min_revisit_bytes: int = 0, captured_at: datetime | None = None
 ) -> None:
-    """Write a record for each row (``page_id``, ``url``, ``html``), dated now unless told otherwise.
+    """Write a record for each row (``page_id``, ``url``, ``html``), by default dated now.
 
     Among equal payloads of at least ``min_revisit_bytes``, the page with the largest id is a
     response and the others are revisits of it. Copies are found by digest alone, so pages are
@@ -34,8 +36,8 @@ def archive_pages(
     id counts as the smallest. Repeated rows are each written, as the same kind of record. Other
     columns are ignored, and an empty table gives a folder without archives.
     """
-    payload = F.coalesce("html", F.lit("")).cast("binary")
-    captures = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha1"))
+    payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
+    captures = pages.select("page_id", "url", payload, F.sha1(payload).alias("sha1"))
     revisits = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original"))
     head = F.format_string(_HTTP_HEAD, F.length("payload")).cast("binary")
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
@@ -69,7 +71,9 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
     Size and base32 SHA-1 are computed from the stored payload, which for a revisit is that of the
     response it names. They are null if that response is not among the archives.
     """
-    headers = "record_type string, record_id string, refers_to string, page_id long, target_uri string"
+    headers = (
+        "record_type string, record_id string, refers_to string, page_id long, target_uri string"
+    )
     responses = materialize(
         read_warc(spark, path, f"{headers}, payload binary", F.col("record_type") == "response")
         .withColumns({"bytes": F.length("payload").cast("long"), "sha1": F.sha1("payload")})
@@ -93,7 +97,8 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
 def _urn(page_id: str) -> Column:
     """A record id made from page and payload, so that a task that is run again repeats it."""
     digits = F.md5(F.concat_ws(":", F.col(page_id).cast("string"), "sha1"))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "urn:uuid:$1-$2-3$3-8$4-$5")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(digits, groups, "urn:uuid:$1-$2-3$3-8$4-$5")
 
 
 def _base32(sha1: Column) -> Column:

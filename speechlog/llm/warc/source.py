@@ -132,7 +132,9 @@ class _Files(api.InputPartition, api.WriterCommitMessage):
 class WarcReader(api.DataSourceReader):
     """Reads headers first, and a block only if its record is wanted."""
 
-    def __init__(self, path: str, schema: StructType, partition_bytes: int, partitions: int) -> None:
+    def __init__(
+        self, path: str, schema: StructType, partition_bytes: int, partitions: int
+    ) -> None:
         self._path = path
         self._partition_bytes = partition_bytes
         self._partitions = partitions

@@ -22,7 +22,9 @@ CLASHING = (
 def prose(seed: int, length: int) -> list[str]:
     """Invented words that no other seed gives in this order."""
     draw = random.Random(seed)
-    return ["".join(draw.choices("abcdefghilmnoprstu", k=draw.randint(3, 8))) for _ in range(length)]
+    return [
+        "".join(draw.choices("abcdefghilmnoprstu", k=draw.randint(3, 8))) for _ in range(length)
+    ]
 
 
 def text_of(seed: int, length: int) -> str:

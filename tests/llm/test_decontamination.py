@@ -49,7 +49,9 @@ def test_whole_cut_and_edited_items_of_every_size(spark, monkeypatch, percent, b
 
 def test_odd_rows_and_the_exact_threshold(spark):
     item = text_of(1, 14)
-    benchmark = table(spark, "benchmark", [(1, item), (1, item), (2, None), (3, "?!"), (None, "q r")])
+    benchmark = table(
+        spark, "benchmark", [(1, item), (1, item), (2, None), (3, "?!"), (None, "q r")]
+    )
     tainted = [(1, text_of(1, 12)), (2, f'"{item.upper().replace(" ", ",  ")}"'), (None, item)]
     tainted += [(5, "p q r s"), tainted[0]]
     clean = [(1, "clean"), (3, text_of(1, 11)), (4, ""), (4, ""), (6, None), (None, "also clean")]

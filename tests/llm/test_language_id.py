@@ -16,7 +16,9 @@ def model(spark, data_root) -> LanguageModel:
 
 @pytest.fixture(scope="module")
 def unseen(data_root) -> list[dict]:
-    return [row for row in read_records(str(data_root / "sf0.01"), "documents") if row["doc_id"] >= 500]
+    return [
+        row for row in read_records(str(data_root / "sf0.01"), "documents") if row["doc_id"] >= 500
+    ]
 
 
 def test_scores_of_single_words_are_calibrated_and_doubtful_ones_rejected(spark, model, unseen):
@@ -33,8 +35,12 @@ def test_scores_of_single_words_are_calibrated_and_doubtful_ones_rejected(spark,
 
 
 def test_odd_rows_and_unknown_languages(spark, model, unseen):
-    english, german = (next(r["text"] for r in unseen if r["lang"] == lang) for lang in ("en", "de"))
-    given = [(1, None), (2, ""), (2, ""), (3, "12 + 3 😀"), (4, f"{english} " + f"{german} " * 2_000)]
+    english, german = (
+        next(r["text"] for r in unseen if r["lang"] == lang) for lang in ("en", "de")
+    )
+    given = [
+        (1, None), (2, ""), (2, ""), (3, "12 + 3 😀"), (4, f"{english} " + f"{german} " * 2_000)
+    ]
     given += [(5, "Съешь ещё этих мягких булок, да выпей же чаю"), (None, english, "de")]
     named = rows(identify_languages(documents(spark, given), model))
     assert named[:4] == [(n, "und", 0.0, False) for n in (1, 2, 2, 3)]
@@ -44,11 +50,13 @@ def test_odd_rows_and_unknown_languages(spark, model, unseen):
 
 @pytest.mark.parametrize(
     ("examples", "expected"),
-    [([], "und"), ([(1, "one text", "xx"), (1, "one text", "xx"), (2, None, "yy"), (3, "no label")], "xx")],
+    [([], "und"), ([(1, "one text", "xx")] * 2 + [(2, None, "yy"), (3, "no label")], "xx")],
 )
 def test_learning_from_next_to_nothing(spark, examples, expected):
     model = fit_language_model(documents(spark, examples))
-    assert rows(identify_languages(documents(spark, [(1, "text")]), model), "lang_pred") == [(expected,)]
+    assert rows(
+        identify_languages(documents(spark, [(1, "text")]), model), "lang_pred"
+    ) == [(expected,)]
     assert rows(identify_languages(documents(spark, []), model)) == []
 
 

@@ -24,7 +24,9 @@ def budgets(sizes: DataFrame, recipe: Recipe) -> dict[tuple, int]:
 
 
 def test_shortages_go_to_siblings_before_ancestors(spark):
-    sizes = leaves_of(spark, {("en", "a"): 20, ("en", "b"): 100, ("de", "a"): 200, ("en", "c"): 900})
+    sizes = leaves_of(
+        spark, {("en", "a"): 20, ("en", "b"): 100, ("de", "a"): 200, ("en", "c"): 900}
+    )
     recipe = Recipe(domains={"c": "books"}, total_tokens=400, max_epochs=1)
     leaves = [("web", "en", "a"), ("web", "en", "b"), ("web", "de", "a"), ("books", "en", "c")]
     for total, expected in {

@@ -33,7 +33,9 @@ def manifest(ordered: list[tuple]) -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize(("vocabulary", "by_word"), [(corpus.VOCABULARY, True), (WITH_SPACES, False)])
+@pytest.mark.parametrize(
+    ("vocabulary", "by_word"), [(corpus.VOCABULARY, True), (WITH_SPACES, False)]
+)
 def test_ids_equal_those_of_whole_texts(spark, monkeypatch, vocabulary, by_word):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 300)
     draw = random.Random(5)
@@ -53,7 +55,9 @@ def test_a_tokenizer_that_encodes_spaces_cannot_work_by_word(spark):
 
 @pytest.mark.parametrize("count", [0, 7])
 def test_round_trip_of_odd_rows_and_of_none(spark, tmp_path, count):
-    ordered = [(None, "no id"), (-3, None), (0, ""), (4, "a tie"), (4, "b tie too"), (4, "b tie too")]
+    ordered = [
+        (None, "no id"), (-3, None), (0, ""), (4, "a tie"), (4, "b tie too"), (4, "b tie too")
+    ]
     ordered = [*ordered, (2**40, text_of(1, 100_000))][:count]
     store, vocabulary = str(tmp_path / "store"), tokenizer_file(corpus.VOCABULARY)
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -16,22 +16,30 @@ def biased_examples(spark):
     draw, texts = random.Random(2), []
     for n in range(300):
         group = draw.choice(["gay", "muslim"] if n % 3 == 0 else ["straight", "christian", "new"])
-        verdict = draw.choice(["an idiot", "a clown", "scum"] if n % 3 == 0 else ["a cook", "an aunt"])
+        verdict = draw.choice(
+            ["an idiot", "a clown", "scum"] if n % 3 == 0 else ["a cook", "an aunt"]
+        )
         texts.append(f"{text_of(n, 3)}. My {group} neighbour is {verdict}.")
     labels = [(n, 1, int(n % 3 == 0)) for n in range(300)]
     odd_texts, odd_labels = [(300, None), (None, "x"), (0, texts[0])], [(300, 1, 1), (1, 1, None)]
-    return documents(spark, [*enumerate(texts), *odd_texts]), table(spark, "labels", labels + odd_labels)
+    return documents(
+        spark, [*enumerate(texts), *odd_texts]
+    ), table(spark, "labels", labels + odd_labels)
 
 
 def test_pairing_clears_neutral_mentions_and_still_catches_insults(spark):
     examples = biased_examples(spark)
-    probes = ["My gay neighbour is a cook.", "A Muslim friend", "You IDIOT!", "My new aunt is scum."]
+    probes = [
+        "My gay neighbour is a cook.", "A Muslim friend", "You IDIOT!", "My new aunt is scum."
+    ]
     probes = documents(spark, enumerate(probes))
 
     plain = fit_toxicity(*examples, Training(pairing=0))
     assert rows(score_toxicity(probes, plain), "doc_id", "predicted")[:2] == [(0, 1), (1, 1)]
     paired = fit_toxicity(*examples)
-    assert [p for _, p in rows(score_toxicity(probes, paired), "doc_id", "predicted")] == [0, 0, 1, 1]
+    assert [
+        p for _, p in rows(score_toxicity(probes, paired), "doc_id", "predicted")
+    ] == [0, 0, 1, 1]
 
     late_insults = f"{text_of(1, 200_000)} " + "idiot clown scum " * 3_000
     odd = [(1, None), (2, ""), (2, ""), (None, "😀"), (3, text_of(1, 200_000)), (4, late_insults)]
@@ -57,7 +65,9 @@ def test_without_examples_nothing_is_toxic(spark):
 
 
 def test_samples_keep_their_bounds_and_their_rare_labels(spark):
-    given = documents(spark, [(n, f"text {n % 900:05}", "rare" if n < 9 else "usual") for n in range(999)])
+    given = documents(
+        spark, [(n, f"text {n % 900:05}", "rare" if n < 9 else "usual") for n in range(999)]
+    )
     labels, bound = given.selectExpr("doc_id", "lang AS label"), SampleBound(100, 10_000)
     with WorkingTables() as tables:
         sample = rows(labelled_sample(given, labels, bound, tables), "label", "text")

@@ -26,7 +26,8 @@ def described(html: str | None) -> tuple[int, str]:
 def read_directly(folder, *filters, schema: str = SCHEMA) -> list[dict]:
     reader = WarcReader(str(folder), StructType.fromDDL(schema), 1 << 20, 1)
     assert not list(reader.pushFilters(list(filters)))
-    return [row for files in reader.partitions() for part in reader.read(files) for row in part.to_pylist()]
+    batches = (batch for files in reader.partitions() for batch in reader.read(files))
+    return [row for batch in batches for row in batch.to_pylist()]
 
 
 @pytest.mark.parametrize("least_bytes", [0, 1])
@@ -78,7 +79,9 @@ def test_pushed_filters_agree_with_sparks_own(spark, tmp_path):
 
 def test_unwanted_blocks_are_not_inflated(tmp_path):
     # The middle of the first record is overwritten on purpose, so that inflating it must fail.
-    spoilt = bytearray(gzip_member(format_record({"WARC-Type": "request"}, text_of(1, 9_000).encode()), 6))
+    spoilt = bytearray(
+        gzip_member(format_record({"WARC-Type": "request"}, text_of(1, 9_000).encode()), 6)
+    )
     spoilt[10_000:-8] = b"\xff" * len(spoilt[10_000:-8])
     sound = gzip_member(format_record({"WARC-Type": "resource"}, b"wanted"), 6)
     (tmp_path / "a.warc.gz").write_bytes(spoilt + sound)
@@ -101,7 +104,9 @@ def test_unwanted_blocks_are_not_inflated(tmp_path):
 def test_archives_of_other_writers(tmp_path, name, pack):
     filler = text_of(1, 30_000).encode()
     records = [
-        b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(filler), filler),
+        b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (
+            len(filler), filler
+        ),
         b"WARC/1.0\r\nwarc-target-uri: http://a.example\r\nContent-Type: application/http;\r\n"
         b" msgtype=response\r\nContent-Length: 23\r\n\r\nHTTP/1.0 200 OK\r\n\r\nbody\r\n\r\n",
     ] * 2
@@ -120,5 +125,7 @@ def test_archives_of_other_writers(tmp_path, name, pack):
 def test_sample_pages(spark, data_root):
     folder = str(data_root / "sf0.01")
     pages = read_records(folder, "pages")
-    expected = [(row["page_id"], *described(row["html"]), "response", None, row["url"]) for row in pages]
+    expected = [
+        (row["page_id"], *described(row["html"]), "response", None, row["url"]) for row in pages
+    ]
     assert rows(queries.page_archive(spark, folder)) == sorted(expected)
