@@ -157,7 +157,9 @@ def build_parser() -> argparse.ArgumentParser:
         if command.returns_unwritten_table:
             subcommand.add_argument("--output", help="a folder to write the whole result to")
         if command.is_stream:
-            subcommand.add_argument("--watch", action="append", metavar="NAME=VALUE", help=_WATCH_HELP)
+            subcommand.add_argument(
+                "--watch", action="append", metavar="NAME=VALUE", help=_WATCH_HELP
+            )
         for parameter in command.signature.parameters.values():
             if parameter.name == "sink":
                 subcommand.add_argument("--sink", choices=_SINKS, default="console")

@@ -47,7 +47,8 @@ def text_preview(text: Column, width: int = 50, always_mark: bool = False) -> Co
 def speakable_pieces(text: Column, limit: int) -> Column:
     """The whole text in pieces of at most ``limit`` code points.
 
-    Each is cut after its last sentence or line, failing that after its last space, else at the limit.
+    Each is cut after its last sentence or line, failing that after its last space, else at the
+    limit.
     """
     sentence_end, up_to = r"[.!?\u3002\n]", f".{{0,{limit - 1}}}"
     piece = rf"(?s).{{1,{limit}}}+\z|{up_to}{sentence_end}|{up_to} |.{{{limit}}}"

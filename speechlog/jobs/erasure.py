@@ -22,7 +22,9 @@ _CLIENT_STORES = {
 }
 
 
-def erase_clients(spark: SparkSession, addresses: Sequence[str], data: str, output: str) -> DataFrame:
+def erase_clients(
+    spark: SparkSession, addresses: Sequence[str], data: str, output: str
+) -> DataFrame:
     """Write the stores of a data folder anew, without the clients at the given addresses.
 
     Their events, calls and downloads go, and so do the replies to those calls, the clips of those
@@ -31,7 +33,8 @@ def erase_clients(spark: SparkSession, addresses: Sequence[str], data: str, outp
     of erased and of kept rows for each store.
     """
     source = partial(load, spark, data)
-    forgotten = spark.createDataFrame(pa.table({"client_ip": pa.array(set(addresses), pa.string())}))
+    listed = pa.array(set(addresses), pa.string())
+    forgotten = spark.createDataFrame(pa.table({"client_ip": listed}))
 
     def by_client(store: str, how: str) -> DataFrame:
         return lookup_join(source(store), forgotten, ["client_ip"], _CLIENT_STORES[store], how)
@@ -62,5 +65,5 @@ def erase_clients(spark: SparkSession, addresses: Sequence[str], data: str, outp
         counted = written.agg(F.count("*").alias("kept_rows"))
         return counted.select(F.lit(store).alias("store"), erased_rows, kept)
 
-    accounts = run_together(spark, *(partial(rewrite, store) for store in [*traces, *_CLIENT_STORES]))
-    return reduce(DataFrame.union, accounts)
+    rewrites = [partial(rewrite, store) for store in [*traces, *_CLIENT_STORES]]
+    return reduce(DataFrame.union, run_together(spark, *rewrites))

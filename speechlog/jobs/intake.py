@@ -123,6 +123,7 @@ def _copying_from(replies: DataFrame, service: Service) -> ClipSupplier:
 
     def copy(store: AppendTable, successes: DataFrame, number: int) -> None:
         usable = outcomes.reply_outcomes(replies, service).filter("success")
-        store.append(outcomes.build_clips(keep_listed(usable, successes, "call_id"), service), number)
+        accepted = keep_listed(usable, successes, "call_id")
+        store.append(outcomes.build_clips(accepted, service), number)
 
     return copy

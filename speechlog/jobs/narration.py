@@ -62,24 +62,26 @@ def narrate(
 
 
 def _utterances(queue: DataFrame, styles: DataFrame, piece_length: int) -> DataFrame:
-    """A row per piece, styled at the text's two ends; for a request without text, a row of nulls."""
+    """A row per piece, styled at the text's two ends. A request without text has a null piece."""
     first, last = F.col("piece_no") == 1, F.col("piece_no") == F.col("count")
     text = F.concat_ws(
         "", F.when(first, F.col("chosen.prefix")), "piece", F.when(last, F.col("chosen.suffix"))
     )
+    utterance = F.struct(text.alias("text"), *SETTINGS)
     pieces = speakable_pieces(F.col("text"), piece_length).alias("pieces")
     return (
         with_style(queue, styles)
         .transform(normalize_requests)
         .select(KEY, *SETTINGS, "chosen", pieces)
-        .select("*", F.size("pieces").alias("count"), F.posexplode_outer("pieces").alias("at", "piece"))
+        .withColumn("count", F.size("pieces"))
+        .select("*", F.posexplode_outer("pieces").alias("at", "piece"))
         .withColumn("piece_no", F.col("at") + 1)
         .select(
             KEY,
             "piece_no",
             "piece",
             F.xxhash64(KEY, "piece_no").alias("piece_key"),
-            F.when(F.isnotnull("piece"), F.struct(text.alias("text"), *SETTINGS)).alias("utterance"),
+            F.when(F.isnotnull("piece"), utterance).alias("utterance"),
         )
     )
 

@@ -43,21 +43,23 @@ def update_daily_usage(
         usage.arrival_date(),
         event.day(),
         event.language(),
-    )
+    ).distinct()
     with WorkingTables() as tables:
-        backlog = tables.write(deliveries.distinct().join(applied.read(), _DELIVERY.names, "left_anti"))
+        backlog = tables.write(deliveries.join(applied.read(), _DELIVERY.names, "left_anti"))
         day_start = F.unix_date("day").cast("long") * DAY
         dates, start, end = backlog.agg(
             F.sort_array(F.collect_set("arrival_date")), F.min(day_start), F.max(day_start) + DAY
         ).first()
-        parts = tables.write(usage.usage_by_arrival(arrived.filter(F.col("timestamp").between(start, end))))
+        affected = arrived.filter(F.col("timestamp").between(start, end))
+        parts = tables.write(usage.usage_by_arrival(affected))
 
         per_load = max(1, math.ceil(len(dates) / max_loads))
         for own_dates in (dates[at : at + per_load] for at in range(0, len(dates), per_load)):
             load = backlog.filter(F.col("arrival_date").between(own_dates[0], own_dates[-1]))
             reached = F.greatest("last_arrival_date", F.lit(own_dates[-1])).alias("reached")
             touched = load.select(*keys).distinct().join(table.read(), keys, "left")
-            due = parts.join(touched.select(*keys, reached), keys).filter("last_arrival_date <= reached")
+            own_parts = parts.join(touched.select(*keys, reached), keys)
+            due = own_parts.filter(F.col("last_arrival_date") <= F.col("reached"))
             table.upsert(usage.total_usage(due), table.commits.next_number())
             applied.append(load.select(*_DELIVERY.names).distinct())
     return table.read()

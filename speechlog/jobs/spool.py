@@ -66,7 +66,8 @@ class Spool:
     def hand_over(self, store: AppendTable, wanted: DataFrame) -> None:
         """Commit the clips that ``wanted`` names, all of which must be spooled.
 
-        They are copied only if the spool holds others too, as after two tries of a task ran at once.
+        They are copied only if the spool holds others too, as after two tries of a task ran at
+        once.
         """
         if self._number in store.commits:
             return

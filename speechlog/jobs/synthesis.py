@@ -15,12 +15,7 @@ from speechlog.operators import outcomes
 from speechlog.operators.audio_store import describe_clips
 from speechlog.operators.downloads import clips_named
 from speechlog.operators.outcomes import Service
-from speechlog.operators.synthesis import (
-    prepare_hosted,
-    prepare_offline,
-    prepare_shared,
-    synthesize_requests,
-)
+from speechlog.operators.synthesis import prepare_hosted, prepare_offline, prepare_shared
 from speechlog.operators.voices import voice_catalog
 from speechlog.plans.broadcasting import lookup_join
 from speechlog.sources.datasets import read_table
@@ -40,6 +35,10 @@ def queue_publisher(
 ) -> Publisher:
     """The stores of a queue job. Its responses keep the ``settings`` and the engine's own error."""
     keep = [KEY, *settings, "engine_error"]
+
+    def hand_over(store: AppendTable, successes: DataFrame, number: int) -> None:
+        Spool(spark, output, number).hand_over(store, successes)
+
     return Publisher(
         spark,
         output,
@@ -47,7 +46,7 @@ def queue_publisher(
         service,
         respond=lambda settled: outcomes.build_responses(settled, service, keep, echo=()),
         log=(lambda settled: outcomes.build_events(settled, service)) if log_events else None,
-        supply_clips=lambda store, made, number: Spool(spark, output, number).hand_over(store, made),
+        supply_clips=hand_over,
     )
 
 

@@ -28,9 +28,9 @@ _WEIGHT_UNIT = 1e-6
 class Suggester:
     """A naive Bayes model from a text to the event ``field`` that holds one of ``choices``.
 
-    The model is a table with a row of weights for every feature ever seen, and is applied by a join.
-    Each feature counts as if ``caution`` more requests had used it and chosen as everyone does, so
-    a rare one says little instead of being left out.
+    The model is a table with a row of weights for every feature ever seen, and is applied by a
+    join. Each feature counts as if ``caution`` more requests had used it and chosen as everyone
+    does, so a rare one says little instead of being left out.
     """
 
     field: str

@@ -58,7 +58,7 @@ def request_topics(
             model.unpersist()
 
         likeliest = _likeliest_topic(context.broadcast(_log_probabilities(counts)))
-        placed = tables.write(corpus.select("text_hash", "terms", "requests", likeliest.alias("topic")))
+        placed = tables.write(corpus.withColumn("topic", likeliest).drop("words", "language"))
         language = F.get(F.lit(list(LANGUAGES)), (F.col("topic") / per_language).cast("int"))
         texts = _with_stock_themes(placed.withColumn("language", language), first=len(counts))
         requests = F.col("requests")
@@ -77,12 +77,14 @@ def _distinct_texts(events: DataFrame) -> DataFrame:
     numbers = {language: number for number, language in enumerate(LANGUAGES)}
     language = translate_value(F.col("language_selected"), numbers).alias("language")
     spoken = F.filter(F.array_distinct(terms(F.col("text"))), lambda term: term.rlike(r"\p{L}"))
+    buckets = F.transform("terms", lambda term: F.pmod(F.hash(term), F.lit(_BUCKETS)))
     return (
         distinct_events(events.filter(F.isnotnull("text")), "text", language)
         .groupBy("text")
         .agg(F.count("*").alias("requests"), F.min("language").alias("language"))
-        .select(F.xxhash64("text").alias("text_hash"), spoken.alias("terms"), "requests", "language")
-        .withColumn("words", F.transform("terms", lambda term: F.pmod(F.hash(term), F.lit(_BUCKETS))))
+        .withColumns({"text_hash": F.xxhash64("text"), "terms": spoken})
+        .withColumn("words", buckets)
+        .drop("text")
     )
 
 
@@ -169,8 +171,10 @@ def _typical_words(texts: DataFrame, shown: int, tables: WorkingTables) -> DataF
     sizes = uses.groupBy("theme").agg(F.sum("count").alias("in_topic"))
     sizes = sizes.withColumn("in_language", F.sum("in_topic").over(language))
     own = F.col("count") / F.col("in_topic")
-    general = F.sum("count").over(Window.partitionBy("theme.language", "term")) / F.col("in_language")
-    scored = uses.join(F.broadcast(sizes), "theme").withColumn("merit", own * F.log(own / general) ** 3)
+    same_term = Window.partitionBy("theme.language", "term")
+    general = F.sum("count").over(same_term) / F.col("in_language")
+    merit = own * F.log(own / general) ** 3
+    scored = uses.join(F.broadcast(sizes), "theme").withColumn("merit", merit)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
     return (
         top_per_group(scored, ["theme"], [F.desc("merit"), F.desc("count"), "term"], shown)

@@ -146,16 +146,17 @@ def plan_restoration(events: DataFrame, clips: DataFrame, tables: WorkingTables)
     """
     sound = fingerprint(F.to_json(F.struct(*_SOUND))).alias("sound")
     logged = audio.displayed_bytes(F.col("file_size")).alias("logged")
-    owner = F.struct(event.age(), "request_id", logged, sound, (F.trim("text") != "").alias("has_text"))
+    has_text = (F.trim("text") != "").alias("has_text")
+    owner = F.struct(event.age(), "request_id", logged, sound, has_text)
     size = F.col("size_bytes")
-    intact = audio.is_usable(size) & (100 * size).between(99 * F.col("logged"), 101 * F.col("logged"))
+    as_logged = (100 * size).between(99 * F.col("logged"), 101 * F.col("logged"))
     names = tables.write(
         events.filter(F.isnotnull("filename"))
         .groupBy(event.audio_name())
         .agg(F.min(owner).alias("owner"))
         .select("name", "owner.*")
         .join(clips.select("name", _size()), "name", "left")
-        .withColumn("intact", intact)
+        .withColumn("intact", audio.is_usable(size) & as_logged)
     )
     sources = names.filter("intact").groupBy("sound").agg(F.min("name").alias("source_name"))
     action = (

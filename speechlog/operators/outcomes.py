@@ -1,8 +1,8 @@
 """What became of each request, and the clips, events and responses that follow from it.
 
 An *attempt* is a request with its ``refusal``, if it was turned away, and the engine's answer:
-``started_at``, ``finished_at``, ``engine_error`` and ``size_bytes``. `check_audio` needs no audio to
-settle attempts into *outcomes*, which add ``request_id``, ``status``, ``error`` and ``success``.
+``started_at``, ``finished_at``, ``engine_error`` and ``size_bytes``. `check_audio` needs no audio
+to settle attempts into *outcomes*, which add ``request_id``, ``status``, ``error`` and ``success``.
 """
 
 from collections.abc import Sequence
@@ -57,7 +57,9 @@ LEGACY_ENDPOINT = Service("legacy-call", "Desk Voice", "wav", no_audio_error=CON
 QUEUE = Service("request")
 CACHE = Service("cache")
 NARRATION = Service("narration")
-OFFLINE_QUEUE = Service("offline-request", "Desk Voice", "wav", no_audio_error="WAV file not created")
+OFFLINE_QUEUE = Service(
+    "offline-request", "Desk Voice", "wav", no_audio_error="WAV file not created"
+)
 
 
 def refusal(status: int, error: str) -> Column:

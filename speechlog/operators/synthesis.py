@@ -123,6 +123,11 @@ def speaker(
             error = f"{type(failure).__name__}: {failure}".encode(errors="replace")
         return started, time.time_ns() // 1_000, error, audio
 
+    def answered(requests: pa.RecordBatch, attempts: list[tuple]) -> pa.RecordBatch:
+        inputs = requests.drop_columns("utterance")
+        columns = [*inputs.columns, *map(pa.array, zip(*attempts), _ATTEMPT_TYPES)]
+        return pa.RecordBatch.from_arrays(columns, [*inputs.column_names, *attempt_names])
+
     def speak(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         synthesize, handed_over = None, 0
         for batch in filter(len, batches):
@@ -137,9 +142,7 @@ def speaker(
                     or attempts[-1][1] - attempts[0][0] >= _MICROS_PER_BATCH
                     or len(attempts) >= max(_FIRST_BATCH_ROWS, handed_over * _BATCH_SHARE)
                 ):
-                    inputs = batch.drop_columns("utterance").slice(done - len(attempts), len(attempts))
-                    columns = [*inputs.columns, *map(pa.array, zip(*attempts), _ATTEMPT_TYPES)]
-                    yield pa.RecordBatch.from_arrays(columns, [*inputs.column_names, *attempt_names])
+                    yield answered(batch.slice(done - len(attempts), len(attempts)), attempts)
                     handed_over += len(attempts)
                     attempts, held_bytes = [], 0
 

@@ -38,7 +38,7 @@ def audio_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restore_lost_audio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair the audio store from the clips of equal requests; gives what was done for each name."""
+    """Repair the audio store from the clips of equal requests; gives each name's action."""
     events, audio = location(data_dir, "speech_events"), location(data_dir, "audio_files")
     return restore_audio(spark, events, audio, new_folder(spark, "restored"))
 

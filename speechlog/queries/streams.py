@@ -122,7 +122,9 @@ def stream_reply_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_host_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each time that a host failed three or more calls running, and when it recovered."""
-    received = load(spark, data_dir, "api_calls").select("call_id", "received_at", "hostname", "body")
+    received = load(spark, data_dir, "api_calls").select(
+        "call_id", "received_at", "hostname", "body"
+    )
     replies = History(load(spark, data_dir, "engine_replies"), "finished_at")
     job = replay(spark, calls.start_host_incidents, [History(received, "received_at"), replies])
     return job.result()

@@ -26,7 +26,7 @@ def numbered_children(spark: SparkSession, folder: str, label: str) -> Iterator[
 
 
 def listed_files(scan: DataFrame) -> DataFrame:
-    """The ``uri`` of each file that Spark listed for a scan, also of the empty ones that it skips."""
+    """The ``uri`` of each file that Spark listed for a scan, also of empty ones."""
     spark, java = scan.sparkSession, scan.sparkSession._jvm
     uris = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     table = spark._jsparkSession.createDataset(uris, java.org.apache.spark.sql.Encoders.STRING())

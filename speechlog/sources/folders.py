@@ -60,7 +60,9 @@ def watch_event_lines(spark: SparkSession, path: str, **options: str) -> DataFra
     if is_packed(path):
         return lines_of_files(watch_table(spark, path, schemas.EVENT_FILE, **options))
     if hidden := filesystem.hidden_names(spark, path):
-        warnings.warn(f"{len(hidden)} hidden files will not be streamed, such as {path}/{hidden[0]}")
+        warnings.warn(
+            f"{len(hidden)} hidden files will not be streamed, such as {path}/{hidden[0]}"
+        )
     reader = spark.readStream.options(**WATCH_DEFAULTS | options)
     lines = reader.text(path, recursiveFileLookup=True).select(
         _file_name().alias("source_file"),
@@ -110,7 +112,7 @@ def read_log_lines(spark: SparkSession, path: str, keep_empty: bool = False) ->
 
 
 def read_audio(spark: SparkSession, path: str) -> DataFrame:
-    """Each file's ``name``, ``mime``, ``modified_at`` and ``content``, empty and hidden ones too."""
+    """Each file's ``name``, ``mime``, ``modified_at`` and ``content``, even if empty or hidden."""
     if not filesystem.exists(spark, path):
         files = no_rows(spark, schemas.AUDIO_FILE)
     elif is_packed(path):
@@ -150,7 +152,9 @@ def _unquoted(name: Column) -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
-def _skipped_files(scan: DataFrame, path: str, empty: bool = True, hidden: bool = True) -> DataFrame:
+def _skipped_files(
+    scan: DataFrame, path: str, empty: bool = True, hidden: bool = True
+) -> DataFrame:
     """``name``, ``modified_at`` and ``content`` of the files that Spark's readers pass over.
 
     They are found by comparing listings as tables, and are then opened by tasks.
@@ -171,8 +175,8 @@ def _skipped_files(scan: DataFrame, path: str, empty: bool = True, hidden: bool
             folder = root.rpartition("/")[0] if source.get_file_info(root).is_file else root
             for file in source.get_file_info([f"{folder}/{name}" for name in batch["name"]]):
                 if file.is_file:
+                    modified = pa.array([file.mtime_ns // 10**6 * 1_000], pa.timestamp("us", "UTC"))
                     with source.open_input_file(file.path) as opened:
-                        modified = pa.array([file.mtime_ns // 10**6 * 1_000], pa.timestamp("us", "UTC"))
                         row = [[file.base_name], modified, [opened.read()]]
                     yield pa.record_batch(row, ["name", "modified_at", "content"])
 

@@ -47,8 +47,8 @@ def start_client_sessions(
 ) -> StreamJob:
     """Write each client's visit to ``sessions`` once it has been silent for over ``pause_seconds``.
 
-    Calls may be out of order by ``disorder``; those that come too late to count go to ``set_aside``.
-    Only open visits are kept in state, and the result adds them to the closed ones.
+    Calls may be out of order by ``disorder``; those that come too late to count go to
+    ``set_aside``. Only open visits are kept in state, and the result adds them to the closed ones.
     """
     known = calls.filter(F.isnotnull("client_ip")).select("call_id", "client_ip", "received_at")
     visits = (
@@ -120,7 +120,8 @@ def start_host_incidents(
 
     def continued(judged: DataFrame, number: int) -> DataFrame:
         new = judged.filter(~settled_before(number))
-        return incidents.failure_runs(new.union(incidents.carried_calls(latest_runs.read())), failures)
+        carried = incidents.carried_calls(latest_runs.read())
+        return incidents.failure_runs(new.union(carried), failures)
 
     def extend_runs(judged: DataFrame, number: int) -> None:
         latest_runs.replace(continued(judged.filter(settled_before(number + 1)), number), number)
@@ -166,7 +167,7 @@ def start_rate_alerts(
             alerts.upsert(_exceeding(touched, limit), number)
 
     minute = clock.period_start(F.unix_seconds("received_at"), clock.MINUTE).alias("window_start")
-    known = calls.filter(F.isnotnull("client_ip")).select("call_id", "client_ip", minute, "received_at")
+    known = calls.select("call_id", "client_ip", minute, "received_at").dropna(subset="client_ip")
     spec = QuerySpec("alerts", once_per_batch(known, update, alerts.commits), "0 seconds")
     return StreamJob(spark, output, [spec], options, alerts.read)
 
@@ -230,7 +231,8 @@ def _start_session_table(
         .select(F.struct("*").alias("closed"))
         .unionByName(inputs.select(F.struct("*").alias("input")), allowMissingColumns=True)
     )
-    spec = QuerySpec(name, once_per_batch(both, store, closed.commits), settings=_LOCAL_SESSION_MERGE)
+    writer = once_per_batch(both, store, closed.commits)
+    spec = QuerySpec(name, writer, settings=_LOCAL_SESSION_MERGE)
     return StreamJob(spark, output, [spec], options, result)
 
 

@@ -98,7 +98,7 @@ def checkpoint_folder(output: str, name: str) -> str:
 
 
 def closed_until(spark: SparkSession, checkpoint: str, number: int) -> int:
-    """The watermark, in epoch milliseconds, up to which a query had let go before batch ``number``."""
+    """The epoch milliseconds up to which a query had closed its state before batch ``number``."""
     if number == 0:
         return 0
     logged = spark.read.json(f"{checkpoint}/offsets/{number - 1}", "batchWatermarkMs long")
@@ -125,7 +125,7 @@ def once_per_batch(
 
 
 def consume(batch: DataFrame) -> None:
-    """Compute a micro-batch whose rows are not needed, since only that makes Spark save its state."""
+    """Compute a micro-batch whose rows are not needed. Only that makes Spark save its state."""
     batch.write.format("noop").mode("append").save()
 
 

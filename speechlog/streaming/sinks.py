@@ -60,10 +60,11 @@ class Report:
 
 
 def print_pages(title: str, rows: DataFrame) -> None:
-    """Print all rows uncut, fetching one partition at a time and repeating the heading each page."""
-    spelt = rows.select(*(F.col(name).cast("string") for name in rows.columns)).toLocalIterator()
-    while page := list(islice(spelt, PAGE_ROWS)):
-        cells = [rows.columns, *(["NULL" if cell is None else cell for cell in row] for row in page)]
+    """Print all rows uncut, fetching one partition at a time and heading each page."""
+    spelt = rows.select(*(F.col(name).cast("string") for name in rows.columns)).fillna("NULL")
+    remaining = spelt.toLocalIterator()
+    while page := list(islice(remaining, PAGE_ROWS)):
+        cells = [rows.columns, *page]
         widths = [max(map(len, column)) for column in zip(*cells)]
         print("\n".join([title, *(" | ".join(map(str.ljust, row, widths)) for row in cells), ""]))
 

@@ -73,7 +73,9 @@ def test_suggestions_beat_always_offering_the_commonest_choice(spark, sample):
 def test_the_stricter_targets_hold_with_more_to_learn_from(spark, data_root):
     large = str(data_root / "sf0.1")
     emotions = learning.emotion_suggestion(spark, large).toPandas()
-    assert (emotions.chosen == emotions.suggested).mean() > (emotions.chosen == "happy").mean() + 0.08
+    assert (
+        emotions.chosen == emotions.suggested
+    ).mean() > (emotions.chosen == "happy").mean() + 0.08
     languages = learning.language_suggestion(spark, large).toPandas()
     assert (languages.chosen == languages.suggested).mean() > 0.9
 
@@ -208,7 +210,9 @@ def test_a_theme_of_rare_words_and_a_stock_text_both_get_their_words(spark):
     texts += [(f"regen wind schnee {n}", "de") for n in range(4)] + [("good morning", "en")] * 99
     records = [{"text": text, "language_selected": language} for text, language in texts]
     found = topics.request_topics(event_table(spark, records), per_language=2, passes=3)
-    assert {("regen schnee wind", 4), ("good morning", 99)} <= set(rows(found, "top_words", "requests"))
+    assert {
+        ("regen schnee wind", 4), ("good morning", 99)
+    } <= set(rows(found, "top_words", "requests"))
 
 
 @pytest.mark.parametrize("size", [0, 1])

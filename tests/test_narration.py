@@ -14,7 +14,9 @@ from speechlog.sources.tables import SnapshotTable
 from tests.awkward import STYLES
 from tests.support import read_records, recording_engine, rows, write_data_folder, write_table
 
-EDGES = ["x" * 500, "😀" * 501, "a. " + "b " * 300, "x" * 499 + "。y", " " * 1_001, "x" * 500 + ".", "hi"]
+EDGES = [
+    "x" * 500, "😀" * 501, "a. " + "b " * 300, "x" * 499 + "。y", " " * 1_001, "x" * 500 + ".", "hi"
+]
 
 
 def cut(text: str) -> list[str]:
@@ -42,7 +44,9 @@ def test_pieces_offsets_and_clips(spark, data_root, tmp_path, texts):
         audio = [piece.encode() * 8 for piece in styled]
         stored = request["language"] in (*LANGUAGES, None) and sum(map(len, audio)) > 100
         checksum = hashlib.sha256(b"".join(audio)).hexdigest()
-        for number, (piece, offset) in enumerate(zip(pieces, accumulate(map(len, audio), initial=0)), 1):
+        for number, (piece, offset) in enumerate(
+            zip(pieces, accumulate(map(len, audio), initial=0)), 1
+        ):
             place = (offset, checksum) if stored else (None, None)
             expected.append((request["request_no"], number, piece, *place))
     assert rows(narrate_long_texts(spark, folder)) == sorted(expected)
@@ -57,7 +61,9 @@ def test_one_failed_piece_fails_only_its_own_request(spark, tmp_path):
     narrate(spark, queue, styles, str(tmp_path / "out"), engine, piece_length=10)
 
     assert [utterance["speed"] for utterance in heard()] == [2.0] * 6
-    assert rows(read_audio(spark, str(tmp_path / "out/audio.parquet")), "content") == [(b"sound" * 100,)]
+    assert rows(
+        read_audio(spark, str(tmp_path / "out/audio.parquet")), "content"
+    ) == [(b"sound" * 100,)]
     failures = SnapshotTable(spark, str(tmp_path / "out/failures")).read()
     assert rows(failures, "request_no", "status", "engine_error") == [
         (1, 500, "RuntimeError: refused"),

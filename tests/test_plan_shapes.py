@@ -68,4 +68,6 @@ def test_only_the_texts_of_repeated_events_are_shuffled(plan, name):
     found = plan(name)
     with_text = [step for step in re.findall(r"\) Exchange\nInput.*", found) if "text#" in step]
     assert len(with_text) == 1
-    assert re.search(r"Exchange.*\n.*HashAggregate.*\n(.*Project.*\n)?.*BroadcastHashJoin LeftSemi", found)
+    assert re.search(
+        r"Exchange.*\n.*HashAggregate.*\n(.*Project.*\n)?.*BroadcastHashJoin LeftSemi", found
+    )

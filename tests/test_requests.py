@@ -23,7 +23,9 @@ def test_absent_keys_take_their_defaults(spark):
 
 
 def test_speed_accepts_numbers_booleans_and_decimal_strings(spark):
-    sent = {'"1.5"': 1.5, '" 2 "': 2, "true": 1, "1e3": 1_000, "-0.25": -0.25, "1e999": float("inf")}
+    sent = {
+        '"1.5"': 1.5, '" 2 "': 2, "true": 1, "1e3": 1_000, "-0.25": -0.25, "1e999": float("inf")
+    }
     sent |= dict.fromkeys(["null", '"abc"', '"NaN"', '"1d"', '"0x1p1"', '"true"', '""', "[1]"])
     found = parse(spark, [f'{{"speed": {value}}}' for value in sent], "speed")
     assert found == [(speed,) for speed in sent.values()]

@@ -36,7 +36,9 @@ def test_names_that_spark_hides_are_read_but_its_own_markers_are_not(spark, tmp_
     files = {"_u.json": "{}", ".d é%41.json": "{}", "v.json": "{}", "_empty": "", "e m+p%20ty": ""}
     folder = write_files(tmp_path / "a b", files | {"_SUCCESS": ""})
     (tmp_path / "a b" / "_draft-1").mkdir()
-    assert rows(read_events(spark, folder), "file_name") == [(".d é%41.json",), ("_u.json",), ("v.json",)]
+    assert rows(read_events(spark, folder), "file_name") == [
+        (".d é%41.json",), ("_u.json",), ("v.json",)
+    ]
     clips = rows(folders.read_audio(spark, folder), "name", "content")
     assert dict(clips) == {name: content.encode() for name, content in files.items()}
 

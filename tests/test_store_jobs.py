@@ -195,7 +195,9 @@ def test_retention_and_downloads_copy_audio_unchanged(spark, tmp_path):
 def test_recent_clips_are_retained_without_a_shuffle(spark, monkeypatch, capsys):
     monkeypatch.setattr(broadcasting, "BROADCAST_LIMIT_BYTES", -1)
     times = {"expired": 0, "fetched": 0, "recent": 8 * DAY}
-    clips = frame(spark, schemas.CLIP, [{"name": n, "modified_at": at(t)} for n, t in times.items()])
+    clips = frame(
+        spark, schemas.CLIP, [{"name": n, "modified_at": at(t)} for n, t in times.items()]
+    )
     fetches = frame(spark, schemas.DOWNLOAD, [{"name": "fetched", "requested_at": at(DAY)}])
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         kept = audio_store.retained_clips(clips, plan_retention(clips, fetches))
@@ -206,7 +208,9 @@ def test_recent_clips_are_retained_without_a_shuffle(spark, monkeypatch, capsys)
 
 def test_a_repaired_store_has_kept_copied_and_unlogged_clips(spark, tmp_path):
     texts = {"good": "one", "cut": "one", "lost": "two", "blank": " "}
-    logged = [stored_event(n, 0, 0, filename=n, text=t, file_size="200 B") for n, t in texts.items()]
+    logged = [
+        stored_event(n, 0, 0, filename=n, text=t, file_size="200 B") for n, t in texts.items()
+    ]
     stored = {"good.mp3": b"g" * 198, "cut.mp3": b"c" * 197, "blank.mp3": b"", "stray": b"s"}
     files = [{"name": name, "content": content} for name, content in stored.items()]
     events = write_table(tmp_path / "events.parquet", schemas.STORED_EVENT, logged * 2)
@@ -222,11 +226,15 @@ def test_erasing_follows_calls_and_events_and_can_be_repeated(spark, tmp_path):
     lines = ['{"ip": "gone"', '"a": 1 "x"gone"', '"gone too" gone', '"gone']
     data = write_data_folder(
         tmp_path / "data",
-        speech_events=[stored_event(ip, 0, 0, client_ip=ip, filename="f") for ip in ("gone", "stays")],
+        speech_events=[
+            stored_event(ip, 0, 0, client_ip=ip, filename="f") for ip in ("gone", "stays")
+        ],
         api_calls=[{"call_id": 1, "client_ip": "gone"}] * 2 + [{"call_id": 2}],
         engine_replies=[{"call_id": 1}, {"call_id": 2}],
         audio_files=[{"name": "f.mp3"}, {"name": "f.wav"}],
-        event_log_lines=[{"log_name": "l", "line_no": n, "line": text} for n, text in enumerate(lines)],
+        event_log_lines=[
+            {"log_name": "l", "line_no": n, "line": text} for n, text in enumerate(lines)
+        ],
     )
     erase = partial(erase_clients, spark, ["gone", "unused"])
     with stopping_at("audio_files.parquet", commit=0), pytest.raises(InterruptedError):

@@ -191,7 +191,9 @@ def test_calls_wait_for_a_reply_stream_that_lags(spark, incoming_calls, drain, t
     assert rows(match().result(), "call_id", "outcome") == [(1, "failed"), (2, "unanswered")]
 
 
-def test_an_incident_opens_grows_and_ends_across_stops(spark, incoming_calls, drain, output, tmp_path):
+def test_an_incident_opens_grows_and_ends_across_stops(
+    spark, incoming_calls, drain, output, tmp_path
+):
     replies = Inbox(spark, tmp_path / "replies", schemas.REPLY)
     watch = partial(drain, calls.start_host_incidents, incoming_calls.stream, replies.stream)
     stored = KeyedTable(spark, f"{output}/incidents", INCIDENT, ["first_call_id"])
@@ -202,7 +204,9 @@ def test_an_incident_opens_grows_and_ends_across_stops(spark, incoming_calls, dr
         valid = {"body": '{"text": "hi"}'}
         incoming_calls.deliver(*(call(n, n) | valid | {"hostname": h} for n, h in hosts.items()))
         answered = [*served, seconds[-1] + 900]
-        replies.deliver(*({"call_id": n, "finished_at": at(n), "audio": b"x" * 101} for n in answered))
+        replies.deliver(
+            *({"call_id": n, "finished_at": at(n), "audio": b"x" * 101} for n in answered)
+        )
 
     deliver(0, 1)
     assert rows(watch().result()) == []
@@ -211,7 +215,9 @@ def test_an_incident_opens_grows_and_ends_across_stops(spark, incoming_calls, dr
         watch()
     assert rows(watch().result()) == rows(stored.read()) == [("h", 0, at(0), at(1_000), None, 4)]
     deliver(5, 2_000, 2_001, 2_002, served=[2_001])
-    assert rows(watch().result()) == rows(stored.read()) == [("h", 0, at(0), at(1_000), at(2_001), 5)]
+    assert rows(watch().result()) == rows(stored.read()) == [
+        ("h", 0, at(0), at(1_000), at(2_001), 5)
+    ]
     assert rows(spark.read.parquet(f"{output}/set_aside"), "call_id") == [(5,)]
 
 
@@ -310,7 +316,9 @@ def test_a_month_old_file_counts_and_a_hidden_one_is_reported(spark, drain, outp
     drain(reports.start_length_distribution, watched)
     write_files(tmp_path / "files", {"restored.json": '{"request_id": "old"}'})
     os.utime(tmp_path / "files/restored.json", (time.time() - 31 * 86_400,) * 2)
-    assert rows(drain(intake.start_event_landing, lines).result(), "request_id") == [("a",), ("old",)]
+    assert rows(
+        drain(intake.start_event_landing, lines).result(), "request_id"
+    ) == [("a",), ("old",)]
     assert rows(drain(reports.start_length_distribution, watched).result()) == [(None, 2)]
 
 

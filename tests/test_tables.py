@@ -41,7 +41,9 @@ def test_a_few_keys_are_looked_up_without_reading_the_history(spark, tmp_path):
         return known
 
     for start in range(0, 20_000, 5_000):
-        table.append(spark.range(start, start + 5_000, 1, 1).select(key, F.col("id").alias("value")))
+        table.append(
+            spark.range(start, start + 5_000, 1, 1).select(key, F.col("id").alias("value"))
+        )
         with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
             assert table.unseen(offered, ["key"], noting_rows_read).count() == 50
     assert read == [5_000] * 4

@@ -171,6 +171,8 @@ def test_each_cause_of_a_failed_download(answer):
 
 
 def test_a_repeated_key_inside_a_value_hides_no_field(answer):
-    files = [{"file_name": "f", "modified_at": at(0), "content": '{"n": {"a": 1, "a": 2}, "text": ""}'}]
+    files = [
+        {"file_name": "f", "modified_at": at(0), "content": '{"n": {"a": 1, "a": 2}, "text": ""}'}
+    ]
     found = answer("event_schema_drift", "field", "json_type", "declared", event_files=files)
     assert found == [("n", "object", False), ("text", "string", True)]
