@@ -3,8 +3,11 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
 ``sf_dir`` is the corpus folder. Its result is written to the cluster's shared folder before the
 next begins, so a lost executor never repeats more than part of one stage.
+
+    spark-submit corpus_pipeline.py CORPUS_FOLDER TOKEN_STORE
 """
 
+import argparse
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,7 @@ from speechlog.llm.decontamination import decontaminate
 from speechlog.llm.jaccard.join import drop_near_copies
 from speechlog.llm.token_store import token_manifest, write_token_store
 from speechlog.llm.tokenizing import tokenizer_file
+from speechlog.session import build_session
 from speechlog.sources.workspace import WorkingTables, materialize, new_folder
 
 # A corpus that has just been freed of copies is not given new ones.
@@ -43,12 +47,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.draw_mix(docs, plan, RECIPE, carry=DOCUMENT_COLUMNS).select(*DOCUMENT_COLUMNS)
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Store every row's ids under ``tokens-*`` in the shared folder, and list what is stored.
+def write_token_ids(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, store: str | None = None
+) -> DataFrame:
+    """Store every row's ids, by default under ``tokens-*`` in the shared folder, and list them.
 
     A null or empty text is stored as just the end id.
     """
-    store = new_folder(spark, "tokens")
+    store = store or new_folder(spark, "tokens")
     write_token_store(docs, store, tokenizer_file(corpus.VOCABULARY), corpus.END_ID, by_word=True)
     return token_manifest(spark, store)
 
@@ -62,8 +68,8 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply `STAGES` to the folder's documents, and return the last stage's manifest.
+def run(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame:
+    """Apply `STAGES` to the folder's documents, and return the token ``store``'s manifest.
 
     Every stage ignores columns that documents do not have, and turns no rows into no rows.
     """
@@ -75,4 +81,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = tables.write(stage(spark, docs, sf_dir))
             tables.release(*superseded)
             superseded = [docs]
-        return materialize(last_stage(spark, docs, sf_dir))
+        return materialize(last_stage(spark, docs, sf_dir, store))
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and say how much it stored."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("store", help="a new folder for the token ids")
+    given = parser.parse_args()
+    manifest = run(build_session(), given.corpus, given.store)
+    manifest.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
