@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterator
 from typing import Self
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|_draft-.*|\..*\.crc")
@@ -18,18 +18,15 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def numbered_children(spark: SparkSession, folder: str, label: str) -> Iterator[int]:
     """The numbers of a folder's ``<label>=<number>`` entries, unordered; none if it is missing."""
-    filesystem, location = _resolve(spark, folder)
-    if filesystem.exists(location):
-        labelled = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(f"{label}=*")
-        for status in filesystem.listStatus(location, labelled):
-            yield int(status.getPath().getName().removeprefix(f"{label}="))
+    names = _child_names(spark, folder, f"{label}=*")
+    return (int(name.removeprefix(f"{label}=")) for name in names)
 
 
 def listed_files(scan: DataFrame) -> DataFrame:
     """The ``uri`` of each file that Spark listed for a scan, also of empty ones."""
-    spark, java = scan.sparkSession, scan.sparkSession._jvm
-    uris = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    table = spark._jsparkSession.createDataset(uris, java.org.apache.spark.sql.Encoders.STRING())
+    spark = scan.sparkSession
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    table = spark._jsparkSession.createDataset(_sequence(spark, scan._jdf.inputFiles()), strings)
     return DataFrame(table.toDF(), spark).toDF("uri")
 
 
@@ -38,11 +35,7 @@ def hidden_names(spark: SparkSession, folder: str) -> list[str]:
 
     The markers, checksums and drafts of Spark and of this library are left out.
     """
-    filesystem, location = _resolve(spark, folder)
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    paths = hadoop.FileUtil.stat2Paths(filesystem.listStatus(location, hadoop.GlobFilter("[._]*")))
-    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
-    names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
+    names = _child_names(spark, folder, "[._]*")
     return [name for name in names if not _BOOKKEEPING.fullmatch(name)]
 
 
@@ -99,6 +92,24 @@ class OwnedFolder:
         self._filesystem.delete(self._location, True)
 
 
+def _child_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """A folder's entries that match a glob. They are matched in the JVM and fetched in one call."""
+    filesystem, location = _resolve(spark, folder)
+    if not filesystem.exists(location):
+        return []
+    matching = filesystem.listStatus(location, _hadoop(spark, "GlobFilter")(pattern))
+    paths = _sequence(spark, _hadoop(spark, "FileUtil").stat2Paths(matching)).mkString("\0")
+    return [path.rpartition("/")[2] for path in paths.split("\0") if path]
+
+
+def _sequence(spark: SparkSession, array: JavaObject) -> JavaObject:
+    return getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)
+
+
+def _hadoop(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _hadoop(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

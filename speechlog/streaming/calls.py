@@ -35,7 +35,6 @@ _LOCAL_SESSION_MERGE = {
 
 _CLIENT_MINUTE = {"client_ip": schemas.STRING, "window_start": schemas.INSTANT}
 _ALERT = schemas.record(**_CLIENT_MINUTE, calls=schemas.LONG, exceeded_at=schemas.INSTANT)
-_COUNTED_CALL = schemas.record(call_id=schemas.LONG, **_CLIENT_MINUTE, received_at=schemas.INSTANT)
 
 
 def start_client_sessions(
@@ -150,21 +149,26 @@ def start_rate_alerts(
 ) -> StreamJob:
     """Keep one row in ``alerts`` for each client and minute with over ``limit`` distinct calls.
 
-    Calls and their repeats may come in any order, so every call is noted once in ``calls`` and the
-    minutes that a batch touches are counted again from there. The query itself has no state, and
-    its scans skip the stored calls outside the batch's span of time.
+    Calls and their repeats may come in any order, so all are noted in ``calls``, by day, and the
+    minutes that a batch touches are counted again from there. The query has no state, and it opens
+    only the days of its batch. A replayed batch merely notes more repeats.
     """
-    spark, keys = calls.sparkSession, list(_CLIENT_MINUTE)
-    counted = AppendTable(spark, f"{output}/calls", _COUNTED_CALL)
+    spark, keys, noted = calls.sparkSession, list(_CLIENT_MINUTE), f"{output}/calls"
     alerts = KeyedTable(spark, f"{output}/alerts", _ALERT, keys)
+    second = F.unix_seconds("window_start")
+    day = clock.utc_date(second)
 
     def update(batch: DataFrame, number: int) -> None:
         with cached(batch.distinct()) as arrived:
-            same_span = _within_minutes_of(arrived)
-            new = arrived.join(counted.read().filter(same_span), "call_id", "left_anti")
-            counted.append(new.sortWithinPartitions("window_start"), number)
-            touched = counted.read().filter(same_span).join(arrived, keys, "left_semi")
-            alerts.upsert(_exceeding(touched, limit), number)
+            days, *span = arrived.agg(F.collect_set(day), F.min(second), F.max(second)).first()
+            if not days:
+                return
+            by_day = arrived.withColumn("day", day).hint("rebalance", "day")
+            by_day.write.partitionBy("day").mode("append").parquet(noted)
+            stored = spark.read.schema(batch.schema).parquet(*(f"{noted}/day={d}" for d in days))
+            in_span = F.col("window_start").between(*(F.timestamp_seconds(F.lit(s)) for s in span))
+            found = _exceeding(stored.filter(in_span).distinct(), limit)
+            alerts.upsert(found.join(arrived.select(*keys).distinct(), keys), number)
 
     minute = clock.period_start(F.unix_seconds("received_at"), clock.MINUTE).alias("window_start")
     known = calls.select("call_id", "client_ip", minute, "received_at").dropna(subset="client_ip")
@@ -215,7 +219,8 @@ def _start_session_table(
     def store(batch: DataFrame, number: int) -> None:
         horizon = F.timestamp_millis(F.lit(closed_until(spark, checkpoint, number)))
         with cached(batch):
-            set_aside.append(batch.select("input.*").filter(F.col("time") <= horizon), number)
+            if not (late := batch.select("input.*").filter(F.col("time") <= horizon)).isEmpty():
+                set_aside.append(late, number)
             newly_closed = batch.filter(F.isnotnull("closed")).select("closed.*")
             if follow_up is not None:
                 follow_up(newly_closed.union(closed.read()), number)
@@ -249,13 +254,6 @@ def _open_sessions(sessions: DataFrame, checkpoint: str) -> DataFrame:
     return state.toDF(*state.columns[:2], *sessions.columns[2:])
 
 
-def _within_minutes_of(calls: DataFrame) -> Column:
-    """A constant range around the calls' minutes, by which a scan skips all others."""
-    second = F.unix_seconds("window_start")
-    bounds = calls.agg(F.min(second), F.max(second)).first()
-    return F.col("window_start").between(*[F.timestamp_seconds(F.lit(end or 0)) for end in bounds])
-
-
 def _exceeding(calls: DataFrame, limit: int) -> DataFrame:
     """An alert for each client minute that has over ``limit`` of the given distinct calls."""
     keys = list(_CLIENT_MINUTE)

@@ -71,7 +71,8 @@ def start_event_landing(
         in_order = batch.withColumn("read_order", F.monotonically_increasing_id())
         with cached(with_parsed_event(in_order, "line")) as parsed, WorkingTables() as tables:
             unusable = parsed.filter(~identified).select("source_file", "arrived_at", "line")
-            quarantine.append(quarantine.unseen(unusable, unusable.columns, tables.write))
+            if not unusable.isEmpty():
+                quarantine.append(quarantine.unseen(unusable, unusable.columns, tables.write))
             events = parsed.filter(identified).select("event.*", *_ARRIVAL_ORDER)
             new = landed.unseen(events, ["request_id"], tables.write)
             firsts = first_per_group(new, ["request_id"], _ARRIVAL_ORDER)

@@ -226,7 +226,7 @@ def test_an_alert_is_corrected_but_never_doubled(incoming_calls, drain):
     incoming_calls.deliver(call(1, 30), call(2, 40), call(2, 40), call(9, 86_400))
     assert rows(watch().result()) == []
     incoming_calls.deliver(call(3, 50))
-    with stopping_at("out/calls", 1, written=True), pytest.raises(StreamingQueryException):
+    with stopping_at("alerts/changes", 1), pytest.raises(StreamingQueryException):
         watch()
     assert rows(watch().result(), "calls", "exceeded_at") == [(3, at(50))]
     incoming_calls.deliver(call(1, 30), call(4, 10))
