@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 3 << 20
 
 # 2**64 divided by the golden ratio: an odd multiplier whose bits follow no pattern.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -34,6 +34,8 @@ def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[pa.Array
     cuts = np.flatnonzero(np.diff(ends // piece_bytes)) + 1
     for start, stop in pairwise([0, *cuts, len(texts)]):
         yield texts[start:stop]
+        # Workers outlive their tasks, and would otherwise hold on to their largest piece's memory.
+        pa.default_memory_pool().release_unused()
 
 
 def per_text(work: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str) -> Column:
