@@ -21,7 +21,7 @@ from speechlog.session import shuffle_partitions
 from speechlog.sources.workspace import WorkingTables
 
 _OVERLAP_PER_WITNESS = 8
-_SHINGLES_PER_BUCKET = 3_000_000
+_SHINGLES_PER_BUCKET = 10_000_000
 _OWNER_BYTES = 7
 _SEVERAL_OWNERS = -1
 
@@ -66,7 +66,8 @@ def neighbourhoods(sets: DataFrame, settings: JoinSettings, tables: WorkingTable
     need only visit the hosts of its rarest shingles. Boilerplate comes last and gathers nobody,
     and a group of near copies has few hosts however large it is.
 
-    The ``marks`` of a placement are the earlier regions in which the set is placed too.
+    The ``marks`` of a placement are the earlier regions in which the set is placed too. Its
+    ``centrality`` is highest for the set that its near copies were most likely made from.
     """
     postings = sets.select("node", "size", F.explode("shingles").alias("shingle"))
     hosts = tables.write(
@@ -75,16 +76,18 @@ def neighbourhoods(sets: DataFrame, settings: JoinSettings, tables: WorkingTable
         .filter(F.col("holders") > 1)
     )
     common_first = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("host"))
+    commonness = F.sum(F.col("count") * F.col("holders")).over(Window.partitionBy("node"))
     return (
         postings.join(hosts, "shingle")
         .groupBy("node", "size", "holders", "host")
         .count()
         .withColumn("from_here", F.sum("count").over(common_first))
+        .withColumn("centrality", commonness / F.sqrt("size"))
         .filter(F.col("from_here") >= _least_overlap(F.col("size"), settings))
-        .groupBy("node")
+        .groupBy("node", "centrality")
         .agg(F.sort_array(F.collect_set("host")).alias("hosts"))
-        .select("node", "hosts", F.posexplode("hosts").alias("earlier", "region"))
-        .select("region", "node", F.slice("hosts", 1, F.col("earlier")).alias("marks"))
+        .select("*", F.posexplode("hosts").alias("earlier", "region"))
+        .select("region", "node", "centrality", F.slice("hosts", 1, F.col("earlier")).alias("marks"))
     )
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speechlog.llm.jaccard.shingles import JoinSettings
-from speechlog.plans.ordered import top_per_group
+from speechlog.plans.broadcasting import broadcast_if_small
+from speechlog.plans.ordered import first_per_group, top_per_group
 from speechlog.sources.workspace import WorkingTables
 
 # Distances are doubles, so every bound leans this far to its safe side.
@@ -27,7 +28,7 @@ _WORTHWHILE = 0.75
 def final_regions(
     regions: DataFrame, sets: DataFrame, settings: JoinSettings, tables: WorkingTables
 ) -> DataFrame:
-    """Split placements (``region``, ``node``, ``marks``) until each region is small or indivisible.
+    """Split the placements of `neighbourhoods` until each region is small or indivisible.
 
     Each final placement also has the set's ``size`` and ``copies``, and a struct ``pivot`` with the
     ``node`` and first ``mark`` of its region's pivot and the set's ``distance`` from it. Every
@@ -55,9 +56,14 @@ def _distance(left: Column, right: Column) -> Column:
 
 
 def _draw_pivots(regions: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """A few members of each region of two or more, without those in an earlier one's window."""
+    """Each region's most central member and a few others, without those in an earlier one's window.
+
+    A region of one gets no pivots, and so drops out.
+    """
+    central = first_per_group(regions, ["region"], [F.desc("centrality"), "node"])
     lot = [F.xxhash64("region", "node"), "node"]
-    drawn = top_per_group(regions, ["region"], lot, max(settings.pivots, 2))
+    others = top_per_group(regions, ["region"], lot, max(settings.pivots - 1, 2))
+    drawn = others.unionByName(central.withColumn("rank", F.lit(0)))
     pivot = F.struct("rank", "node", F.get("marks", 0).alias("mark"), "shingles")
 
     def stands_apart(candidate: Column, index: Column) -> Column:
@@ -67,10 +73,10 @@ def _draw_pivots(regions: DataFrame, sets: DataFrame, settings: JoinSettings) ->
         )
 
     return (
-        drawn.join(sets, "node")
+        sets.join(broadcast_if_small(drawn), "node")
         .groupBy("region")
         .agg(F.sort_array(F.collect_list(pivot)).alias("drawn"))
-        .filter(F.size("drawn") > 1)
+        .filter(F.size("drawn") > 2)
         .select("region", F.filter("drawn", stands_apart).alias("pivots"))
     )
 
@@ -83,7 +89,7 @@ def _measure(regions: DataFrame, sets: DataFrame, pivots: DataFrame) -> DataFram
         return F.struct(pivot["node"].alias("node"), pivot["mark"].alias("mark"), distance)
 
     return (
-        regions.join(sets, "node")
+        sets.join(broadcast_if_small(regions), "node")
         .join(pivots, "region")
         .select(*regions.columns, "size", "copies", F.transform("pivots", measured).alias("pivots"))
     )
@@ -106,6 +112,7 @@ def _cells(measured: DataFrame, settings: JoinSettings) -> DataFrame:
             (F.col("earlier") + 1 == F.size("cells")).alias("home"),
             "node",
             F.concat("marks", F.slice("cells", 1, F.col("earlier"))).alias("marks"),
+            "centrality",
             "size",
             "copies",
             F.get("pivots", F.get("entered", "earlier")).alias("pivot"),

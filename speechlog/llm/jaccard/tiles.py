@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from speechlog.llm.jaccard.regions import SLACK
 from speechlog.llm.jaccard.shingles import JoinSettings
+from speechlog.plans.broadcasting import broadcast_if_small
 from speechlog.sources.workspace import WorkingTables
 
 _COLUMNS_PER_PRODUCT = 4_096
@@ -53,8 +54,10 @@ def region_links(
     def compare(tile: pa.Table) -> pa.Table:
         return _compare(tile, settings.percent)
 
+    unsettled = broadcast_if_small(_tiled(members.filter(F.col("rim_slices") > 0)))
     compared = (
-        _tiled(members.filter(F.col("rim_slices") > 0).join(sets.select("node", "shingles"), "node"))
+        sets.select("node", "copies", "shingles")
+        .join(unsettled, "node")
         .groupBy("region", "low", "high")
         .applyInArrow(compare, "node long, anchor long, links long")
     )
@@ -74,7 +77,7 @@ def _tiled(members: DataFrame) -> DataFrame:
     lot = F.xxhash64("node")
     own = F.when(core, F.pmod(lot, cores)).otherwise(cores + F.pmod(lot, rims))
     others = F.sequence(F.when(core, cores).otherwise(0), cores + rims - 1)
-    kept = ["region", "node", "marks", "copies", "shingles"]
+    kept = ["region", "node", "marks"]
     return members.select(*kept, own.alias("slice"), F.explode(others).alias("other")).select(
         *kept,
         "slice",

@@ -73,7 +73,9 @@ def test_pivots_alone_split_a_region_recursively_and_exactly(spark):
         F.lit(90).alias("size"),
         F.lit(1).cast("long").alias("copies"),
     )
-    one_region = sets.selectExpr("0L AS region", "node", "cast(array() AS array<long>) AS marks")
+    one_region = sets.selectExpr(
+        "0L AS region", "node", "0d AS centrality", "cast(array() AS array<long>) AS marks"
+    )
     with WorkingTables() as tables:
         regions = tables.write(final_regions(tables.write(one_region), sets, settings, tables))
         sizes = [size for _, size in rows(regions.groupBy("region").count())]
