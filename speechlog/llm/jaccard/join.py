@@ -1,9 +1,12 @@
 """Grouping documents into classes of near copies, and keeping one of each class."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speechlog.llm.jaccard.neighbourhoods import linkable, neighbourhoods
+from speechlog.llm.jaccard.neighbourhoods import linkable, neighbourhoods, sketch_size
 from speechlog.llm.jaccard.regions import final_regions
 from speechlog.llm.jaccard.shingles import JoinSettings, described
 from speechlog.llm.jaccard.tiles import region_links
@@ -32,13 +35,16 @@ def jaccard_join(
     """
     texts = documents.select("doc_id", "text").filter(F.col("doc_id").isNotNull())
     with WorkingTables() as tables:
-        members = tables.write(_with_sets(texts, ["doc_id"], settings).distinct())
+        sketches = tables.write(_as_sets(texts, settings, partial(sketch_size, settings=settings)))
+        members = tables.write(sketches.drop("shingles").distinct())
         classes = tables.write(
             members.filter(F.col("size") > 0)
             .groupBy("fingerprint", "size")
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         )
-        candidates = tables.write(linkable(texts, classes, settings))
+        candidates = tables.write(linkable(sketches, classes, settings))
+        tables.release(sketches)
+
         sets = tables.write(_representatives(texts, candidates, settings))
         regions = tables.write(neighbourhoods(sets, settings, tables))
         regions = final_regions(regions, sets, settings, tables)
@@ -75,18 +81,17 @@ def drop_near_copies(documents: DataFrame, settings: JoinSettings = JoinSettings
     return leaders.select("row.*")
 
 
-def _with_sets(
-    texts: DataFrame, carry: list[str], settings: JoinSettings, with_shingles: bool = False
-) -> DataFrame:
-    description = described("text", settings.shingle_words, with_shingles)
-    return texts.select(*carry, description.alias("set")).select(*carry, "set.*")
+def _as_sets(texts: DataFrame, settings: JoinSettings, kept: Callable[[int], int]) -> DataFrame:
+    """The rows with their ``text`` replaced by the columns of `described`."""
+    sets = texts.withColumn("text", described("text", settings.shingle_words, kept))
+    return sets.select("*", "text.*").drop("text")
 
 
 def _representatives(texts: DataFrame, classes: DataFrame, settings: JoinSettings) -> DataFrame:
     """The ``shingles`` of one document for each class of equal sets, numbered as a ``node``."""
     wanted = classes.select("doc_id", "copies", F.col("fingerprint").alias("wanted"))
     chosen = texts.join(broadcast_if_small(wanted), "doc_id")
-    sets = _with_sets(chosen, wanted.columns, settings, with_shingles=True)
+    sets = _as_sets(chosen, settings, kept=lambda size: size)
     right_text_first = [F.col("fingerprint").eqNullSafe(F.col("wanted")).desc()]
     return (
         first_per_group(sets, ["wanted"], right_text_first)

@@ -6,7 +6,9 @@ lose a link, therefore come first: one sets aside the sets that are too original
 other, and one gathers the rest into overlapping neighbourhoods that the pivots then take apart.
 """
 
+import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -15,44 +17,53 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from speechlog.functions.numeric import floor_div
-from speechlog.llm.jaccard.shingles import JoinSettings, fingerprint, shingle_sets
-from speechlog.llm.words import pieces, readable, scramble
+from speechlog.llm.jaccard.shingles import JoinSettings
+from speechlog.llm.words import scramble
 from speechlog.session import shuffle_partitions
 from speechlog.sources.workspace import WorkingTables
 
 _OVERLAP_PER_WITNESS = 8
 _SHINGLES_PER_BUCKET = 10_000_000
-_OWNER_BYTES = 7
+_POSTINGS_PER_PIECE = 250_000
 _SEVERAL_OWNERS = -1
 
 _POSTINGS = "bucket int, shingles array<long>, owners array<long>"
 
 
-def linkable(texts: DataFrame, classes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Those ``classes`` (``fingerprint``, ``size``, ``copies``) that may link to a different set.
+def sketch_size(size: int, settings: JoinSettings) -> int:
+    """How many of a set's lowest hashes `linkable` needs.
 
     A set of size ``n`` shares at least ``o = least_overlap(n)`` shingles with a partner, so the
-    ``k`` lowest shared hashes are among its ``n - o + k`` lowest. Every set posts that many, with
-    ``k`` an eighth of ``o``. A set cannot link unless enough of them are posted by others too.
+    ``k`` lowest shared ones are among its ``n - o + k`` lowest. Here ``k`` is an eighth of ``o``.
+    """
+    overlap = settings.least_overlap(size)
+    return size - overlap + math.ceil(overlap / _OVERLAP_PER_WITNESS)
+
+
+def linkable(sketches: DataFrame, classes: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Those ``classes`` (``fingerprint``, ``size``, ``copies``) that may link to a different set.
+
+    A set cannot link unless enough ``shingles`` of its sketch are in the sketches of other sets.
+    ``sketches`` must be a written table, so that a task that is run again routes them as before.
     """
     volume = classes.agg(F.sum(F.col("size") * F.col("copies"))).first()[0] or 0
-    buckets = max(shuffle_partitions(texts.sparkSession), volume // _SHINGLES_PER_BUCKET)
+    buckets = max(shuffle_partitions(sketches.sparkSession), volume // _SHINGLES_PER_BUCKET)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch.column(0)):
-                if sets := list(filter(len, shingle_sets(piece, settings.shingle_words))):
-                    yield _bucketed(*_salted(*_postings(sets, settings)), buckets)
+            for piece in _pieces(batch):
+                yield _bucketed(*_salted(*_postings(piece)), buckets)
 
+    owner = F.xxhash64("fingerprint")
     shared = (
-        texts.select(readable("text"))
+        sketches.filter(F.col("size") > 0)
+        .select(owner.alias("owner"), "shingles")
         .mapInArrow(post, _POSTINGS)
         .repartitionById(buckets, "bucket")
         .mapInArrow(_count_shared, "owner long, shared long")
         .groupBy("owner")
         .agg(F.sum("shared").alias("shared"))
     )
-    owner = F.conv(F.hex(F.substring("fingerprint", 1, _OWNER_BYTES)), 16, 10).cast("long")
     smallest_partner = _least_overlap(F.col("size"), settings)
     enough = F.col("shared") * _OVERLAP_PER_WITNESS >= _least_overlap(smallest_partner, settings)
     return classes.join(shared, (owner == F.col("owner")) & enough, "left_semi")
@@ -76,6 +87,7 @@ def neighbourhoods(sets: DataFrame, settings: JoinSettings, tables: WorkingTable
         .filter(F.col("holders") > 1)
     )
     common_first = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("host"))
+    marks = F.slice("hosts", 1, F.col("earlier")).alias("marks")
     commonness = F.sum(F.col("count") * F.col("holders")).over(Window.partitionBy("node"))
     return (
         postings.join(hosts, "shingle")
@@ -87,7 +99,7 @@ def neighbourhoods(sets: DataFrame, settings: JoinSettings, tables: WorkingTable
         .groupBy("node", "centrality")
         .agg(F.sort_array(F.collect_set("host")).alias("hosts"))
         .select("*", F.posexplode("hosts").alias("earlier", "region"))
-        .select("region", "node", "centrality", F.slice("hosts", 1, F.col("earlier")).alias("marks"))
+        .select("region", "node", "centrality", marks)
     )
 
 
@@ -95,16 +107,17 @@ def _least_overlap(size: Column, settings: JoinSettings) -> Column:
     return -floor_div(-size * settings.percent, 100)
 
 
-def _postings(sets: list[np.ndarray], settings: JoinSettings) -> tuple[np.ndarray, np.ndarray]:
-    """The lowest hashes of each distinct set, and beside each the set that owns it."""
-    lowest = {}
-    for shingles in sets:
-        overlap = settings.least_overlap(len(shingles))
-        witnesses = -(-overlap // _OVERLAP_PER_WITNESS)
-        owner = int.from_bytes(fingerprint(shingles)[:_OWNER_BYTES])
-        lowest[owner] = shingles[: len(shingles) - overlap + witnesses]
-    owners = np.repeat(list(lowest), list(map(len, lowest.values())))
-    return np.concatenate(list(lowest.values())), owners
+def _pieces(sketches: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    ends = np.cumsum(sketches["shingles"].value_lengths().to_numpy())
+    cuts = np.flatnonzero(np.diff(ends // _POSTINGS_PER_PIECE)) + 1
+    return (sketches[start:stop] for start, stop in pairwise([0, *cuts, len(sketches)]))
+
+
+def _postings(sketches: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each distinct sketch, and beside each the set that owns it."""
+    owners, firsts = np.unique(sketches["owner"].to_numpy(), return_index=True)
+    lists = sketches["shingles"].take(firsts)
+    return np.array(lists.flatten()), np.repeat(owners, lists.value_lengths().to_numpy())
 
 
 def _salted(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +128,7 @@ def _salted(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.nd
     """
     matched = pd.Series(shingles).duplicated(keep=False).to_numpy()
     common = pd.unique(shingles[matched])
-    salt = np.bitwise_xor.reduce(shingles) + owners[0]
+    salt = np.bitwise_xor.reduce(shingles) ^ owners[0]
     shingles[matched] = scramble((shingles[matched] ^ salt).view(np.uint64)).view(np.int64)
     return np.append(shingles, common), np.append(owners, np.full(len(common), _SEVERAL_OWNERS))
 

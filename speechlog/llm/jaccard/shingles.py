@@ -1,5 +1,6 @@
 """Texts as sets of word shingles, and the settings of a join between such sets."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -56,26 +57,23 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [_distinct(part) for part in np.split(hashes, ends)[:-1]]
 
 
-def fingerprint(shingles: np.ndarray) -> bytes:
-    """128 bits that stand for a whole set."""
-    return xxhash.xxh3_128_digest(shingles.tobytes())
+def described(text: Column | str, width: int, kept: Callable[[int], int]) -> Column:
+    """A text's set as a struct of ``size``, ``fingerprint`` and its lowest ``shingles``.
 
-
-def described(text: Column | str, width: int, with_shingles: bool = False) -> Column:
-    """A struct of a text's set: its ``size``, ``fingerprint`` (null if empty) and ``shingles``."""
+    ``kept`` says how many of those, given the size. The fingerprint is 128 bits that stand for the
+    whole set, or null if that is empty.
+    """
 
     def describe(texts: pa.Array) -> pa.StructArray:
         sets = shingle_sets(texts, width)
-        fields = {
-            "size": pa.array(map(len, sets), pa.int64()),
-            "fingerprint": pa.array((fingerprint(s) if len(s) else None for s in sets), pa.binary()),
-        }
-        if with_shingles:
-            fields["shingles"] = pa.array(sets, pa.list_(pa.int64()))
-        return struct_array(**fields)
-
-    result_type = "size long, fingerprint binary" + ", shingles array<long>" * with_shingles
-    return per_text(describe, result_type, text)
+        digests = [xxhash.xxh3_128_digest(each.tobytes()) if len(each) else None for each in sets]
+        return struct_array(
+            size=pa.array(map(len, sets), pa.int64()),
+            fingerprint=pa.array(digests, pa.binary()),
+            shingles=pa.array([each[: kept(len(each))] for each in sets], pa.list_(pa.int64())),
+        )
+
+    return per_text(describe, "size long, fingerprint binary, shingles array<long>", text)
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:

@@ -36,7 +36,8 @@ def region_links(
     mark = F.get("marks", 0)
     # Sets that have a mark in common have met before, so they need no comparing either.
     settled = mark.isNotNull() | (F.col("pivot.distance") <= reach)
-    members = tables.write(regions.withColumn("core", mark.eqNullSafe(F.col("pivot.mark")) & settled))
+    core = mark.eqNullSafe(F.col("pivot.mark")) & settled
+    members = tables.write(regions.withColumn("core", core))
     shapes = tables.write(
         members.groupBy("region").agg(
             _slices(F.col("core"), settings).alias("core_slices"),

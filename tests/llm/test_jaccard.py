@@ -79,7 +79,9 @@ def test_pivots_alone_split_a_region_recursively_and_exactly(spark):
     with WorkingTables() as tables:
         regions = tables.write(final_regions(tables.write(one_region), sets, settings, tables))
         sizes = [size for _, size in rows(regions.groupBy("region").count())]
-        found = rows(region_links(regions, sets, settings, True, tables).groupBy("node").sum("links"))
+        found = rows(
+            region_links(regions, sets, settings, True, tables).groupBy("node").sum("links")
+        )
     assert len(sizes) > settings.pivots and max(sizes) < count / 2 < count < sum(sizes)
     assert found == [(n, min(n % chain, 2) + min(chain - 1 - n % chain, 2)) for n in range(count)]
 
