@@ -63,14 +63,14 @@ def rotate_perspectives(
     speakers = outline.select("conversation", F.col("speaker").alias("perspective"))
     participants = materialize(speakers.filter(F.col("perspective") != SYSTEM).distinct())
 
-    dialogues = (
-        _in_parts(messages, segments, turns_per_segment)
-        .groupBy(*keys, "part")
-        .agg(F.sort_array(F.collect_set(F.struct("turn", "lot", "speaker", "text"))).alias("turns"))
-    )
-    views = segments.select(*keys).join(participants, "conversation")
+    placed = _in_parts(messages, segments, turns_per_segment)
+    in_order = F.sort_array(F.collect_set(F.struct("turn", "lot", "speaker", "text")))
+    # Views are joined on the very keys that gather the turns, so texts are shuffled only once.
+    views = materialize(placed.select(*keys, "part").distinct()).join(participants, "conversation")
     return (
-        dialogues.join(views, keys)
+        placed.groupBy(*keys, "part")
+        .agg(in_order.alias("turns"))
+        .join(views, [*keys, "part"])
         .withColumn("turns", F.transform("turns", lambda turn: _rendered(turn, template)))
         .select(
             "conversation.conv_id",
