@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql.datasource import EqualTo, IsNotNull
@@ -48,8 +49,9 @@ def test_round_trip_of_odd_rows(spark, tmp_path, least_bytes):
     assert plain.startswith(b"WARC/1.1\r\nWARC-Type: re") and plain.count(tricky.encode()) == 2
 
 
-def test_empty_table(spark, tmp_path):
-    archive_pages(table(spark, "pages", []), str(tmp_path / "none"))
+def test_empty_table_archived_from_another_thread(spark, tmp_path):
+    with ThreadPoolExecutor(1) as thread:
+        thread.submit(archive_pages, table(spark, "pages", []), str(tmp_path / "none")).result()
     assert rows(archived_pages(spark, str(tmp_path / "none"))) == []
 
 
