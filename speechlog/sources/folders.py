@@ -38,14 +38,8 @@ def read_event_folder(spark: SparkSession, path: str, keep_empty: bool = False)
         return no_rows(spark, schemas.EVENT_FILE)
     if is_packed(path):
         return read_table(spark, path, schemas.EVENT_FILE)
-    scan = spark.read.text(path, wholetext=True)
-    files = scan.select(
-        _file_name().alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("content"),
-    )
-    skipped = _skipped_files(scan, path, empty=keep_empty)
-    return files.union(skipped.withColumn("content", F.col("content").cast("string")))
+    files = _whole_files(spark, path, keep_empty).toDF(*schemas.EVENT_FILE.names)
+    return files.withColumn("content", F.col("content").cast("string"))
 
 
 def watch_event_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
@@ -55,7 +49,7 @@ def watch_event_lines(spark: SparkSession, path: str, **options: str) -> DataFra
     parallel: ``split`` orders a file's pieces, and within a piece rows come in line order.
 
     Files count however old they are. Spark cannot watch those whose names begin with ``_`` or
-    ``.``, so a warning names the ones present at the start; the batch jobs do read them.
+    ``.``, so there is a warning if any are present at the start; the batch jobs do read them.
     """
     if is_packed(path):
         return lines_of_files(watch_table(spark, path, schemas.EVENT_FILE, **options))
@@ -95,8 +89,7 @@ def read_log_lines(spark: SparkSession, path: str, keep_empty: bool = False) ->
         return spark.createDataFrame(blank, schemas.LOG_LINE)
     if is_packed(path):
         return read_table(spark, path, schemas.LOG_LINE)
-    scan = spark.read.text(path)
-    lines = scan.select(
+    lines = spark.read.text(path).select(
         _file_name().alias("log_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("read_order"),
@@ -107,7 +100,7 @@ def read_log_lines(spark: SparkSession, path: str, keep_empty: bool = False) ->
     ).select(*schemas.LOG_LINE.names)
     if not keep_empty:
         return numbered
-    empty = _skipped_files(scan, path, hidden=False)
+    empty = _empty_names(spark.read.format("binaryFile").load(path))
     return numbered.union(empty.select("name", F.lit(1), F.lit("")))
 
 
@@ -118,9 +111,7 @@ def read_audio(spark: SparkSession, path: str) -> DataFrame:
     elif is_packed(path):
         files = read_table(spark, path, schemas.AUDIO_FILE)
     else:
-        scan = spark.read.format("binaryFile").load(path)
-        files = scan.select(_file_name(), "modificationTime", "content")
-        files = files.toDF(*schemas.AUDIO_FILE.names).union(_skipped_files(scan, path))
+        files = _whole_files(spark, path, keep_empty=True)
     return files.withColumn("mime", mime_type(F.col("name"))).select(*schemas.CLIP.names)
 
 
@@ -152,22 +143,26 @@ def _unquoted(name: Column) -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
-def _skipped_files(
-    scan: DataFrame, path: str, empty: bool = True, hidden: bool = True
-) -> DataFrame:
-    """``name``, ``modified_at`` and ``content`` of the files that Spark's readers pass over.
+def _whole_files(spark: SparkSession, path: str, keep_empty: bool) -> DataFrame:
+    """Each file's ``name``, ``modified_at`` and binary ``content``, also where Spark skips it."""
+    scan = spark.read.format("binaryFile").load(path)
+    files = scan.select(_file_name(), "modificationTime", "content").toDF(*schemas.AUDIO_FILE.names)
+    if keep_empty:
+        files = files.union(_opened(_empty_names(scan), path))
+    if hidden := filesystem.hidden_names(spark, path):
+        files = files.union(_opened(spark.createDataFrame(pa.table({"name": hidden})), path))
+    return files
 
-    They are found by comparing listings as tables, and are then opened by tasks.
-    """
-    spark = scan.sparkSession
-    names = no_rows(spark, schemas.AUDIO_FILE).select("name")
-    if empty:
-        listed = filesystem.listed_files(scan).select(_unquoted(F.substring_index("uri", "/", -1)))
-        filled = spark.read.format("binaryFile").load(path).select(_file_name())
-        names = names.union(listed.subtract(filled))
-    if hidden and (found := filesystem.hidden_names(spark, path)):
-        names = names.union(spark.createDataFrame(pa.table({"name": found})))
-    uri = filesystem.task_uri(spark, path)
+
+def _empty_names(scan: DataFrame) -> DataFrame:
+    """The ``name`` of each file that a scan lists but does not read. No file is opened for this."""
+    name = _unquoted(F.substring_index("uri", "/", -1)).alias("name")
+    return filesystem.listed_files(scan).select(name).subtract(scan.select(_file_name()))
+
+
+def _opened(names: DataFrame, path: str) -> DataFrame:
+    """Have tasks read the named files at a path themselves."""
+    uri = filesystem.task_uri(names.sparkSession, path)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -184,12 +184,13 @@ def _exchanges(
     asked = calls.select("call_id", F.col("received_at").alias("time"), call.alias("call"))
     answered = replies.select("call_id", F.col("finished_at").alias("time"), reply.alias("reply"))
     inputs = asked.select("call_id", F.lit("call").alias("kind"), "time")
-    return inputs.union(answered.select("call_id", F.lit("reply"), "time")), (
+    exchanges = (
         asked.withWatermark("time", disorder)
         .unionByName(answered.withWatermark("time", disorder), allowMissingColumns=True)
         .groupBy("call_id", F.session_window("time", f"{limit_seconds} seconds"))
         .agg(F.min("call").alias("call"), F.max("reply").alias("reply"))
     )
+    return inputs.union(answered.select("call_id", F.lit("reply"), "time")), exchanges
 
 
 def _start_session_table(

@@ -31,7 +31,6 @@ def test_a_job_takes_its_engine_and_labels_from_options(spark, data_root, tmp_pa
             f"--output={tmp_path}",
             "--engine=speechlog.engines:hosted_stand_in",
             "--provider=Rehearsal",
-            "--wave-size=100",
         ]
     )
     served = AppendTable(spark, str(tmp_path / "responses")).read().filter("success")
@@ -48,8 +47,17 @@ def test_a_trained_model_scores_new_requests(spark, data_root, tmp_path):
 
 
 def test_a_stream_drains_into_the_chosen_sink(spark, tmp_path):
-    folder = write_files(tmp_path / "files", {"a": '{"timestamp": 1}\n{"timestamp": 2}'})
+    folder = write_files(tmp_path / "files", {"a": '{"timestamp": 1}', "b": '{"timestamp": 2}'})
     output = tmp_path / "out"
-    locations = [f"--events={folder}", f"--output={output}"]
+    locations = [f"--events={folder}", f"--output={output}", "--watch=maxFilesPerTrigger=1"]
     cli.main(["stream-minute-counts", *locations, "--sink=table", "--drain"])
-    assert rows(SnapshotTable(spark, str(output / "count")).read(), "count") == [(2,)]
+    counts = SnapshotTable(spark, str(output / "count"))
+    assert rows(counts.read(), "count") == [(2,)] and sorted(counts.commits) == [0, 1]
+
+
+def test_lists_may_come_from_a_file_and_numbers_are_parsed(tmp_path):
+    write_files(tmp_path, {"addresses": "192.0.2.1\n192.0.2.2\n"})
+    parse = cli.build_parser().parse_args
+    erasing = ["erase-clients", "--data=in", "--output=out", "--addresses"]
+    assert parse([*erasing, f"@{tmp_path}/addresses"]).addresses == ["192.0.2.1", "192.0.2.2"]
+    assert parse(["stream-rate-alerts", "--calls=in", "--output=out", "--limit=3"]).limit == 3
