@@ -14,6 +14,7 @@ from speechlog import engines, schemas
 from speechlog.jobs import intake, synthesis
 from speechlog.operators import synthesis as synthesis_operators
 from speechlog.operators.outcomes import AuditContext
+from speechlog.plans import broadcasting
 from speechlog.sources.folders import read_audio
 from speechlog.sources.tables import SnapshotTable
 from tests.awkward import STYLES, VOICES
@@ -55,7 +56,9 @@ def logged_events(stores):
     return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
 
 
-def test_intake_stores_logs_and_answers_once(spark, call_tables, tmp_path):
+@pytest.mark.parametrize("limit", [broadcasting.BROADCAST_LIMIT_BYTES, -1])
+def test_intake_stores_logs_and_answers_once(spark, call_tables, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(broadcasting, "BROADCAST_LIMIT_BYTES", limit)
     for _ in range(2):
         stores = intake.run_intake(spark, *call_tables, str(tmp_path / "out"))
     assert rows(stores.responses.read(), "call_id", "status", "error") == [
