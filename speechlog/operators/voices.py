@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from speechlog.functions.settings import DEFAULT_VOICE, or_default
 from speechlog.plans.broadcasting import broadcast_if_small
-from speechlog.sources.workspace import materialize
 
 
 def voice_catalog(host_voices: DataFrame) -> DataFrame:
@@ -42,13 +41,12 @@ def match_voices(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     voice = F.struct("voice_index", "id", "name", "gender")
     wishes = F.concat(_substrings(F.col("gender")), _substrings(F.lower("name")))
     exact = (F.col("wish") == F.col("gender")) | F.lower("name").contains(F.col("wish"))
-    answers = materialize(
+    answers = (
         catalog.withColumn("wish", F.explode(wishes))
         .groupBy("wish")
         .agg(F.min(voice).alias("loose"), F.min(F.when(exact, voice)).alias("strict"))
     )
-    # Every name contains the empty wish, so its answer is the first voice of all.
-    first_voice = answers.filter(F.col("wish") == "").select("loose").scalar()
+    first_voice = catalog.agg(F.min(voice)).scalar()
     found = [F.coalesce(rule, first_voice).alias(rule) for rule in ("loose", "strict")]
     return (
         requests.withColumn("wish", F.lower(or_default(F.col("voice"), DEFAULT_VOICE)))
