@@ -3,12 +3,14 @@
 A compressed archive has one gzip member per record. Members written here state their own length in
 the ``sl`` extra field of the gzip header, as GNU Wget's do, so that a reader can jump over an
 unwanted block without inflating it. Other members are inflated and thrown away piece by piece.
+
+Members also let several readers share an archive: each takes those that begin in its byte range.
 """
 
 import io
 import struct
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import BinaryIO
 
 _CHUNK_BYTES = 1 << 16
@@ -19,7 +21,11 @@ _LONGEST_LINE = 1 << 20
 # of all extra fields; and the field's name, its length, the member's size and the record's size.
 _MEMBER_HEAD = "<4s6xH2sHII"
 _HEAD_BYTES = struct.calcsize(_MEMBER_HEAD)
-_GZIP_WITH_EXTRA = b"\x1f\x8b\x08\x04"
+_GZIP = b"\x1f\x8b\x08"
+_GZIP_WITH_EXTRA = _GZIP + b"\x04"
+
+# The most bytes in a row that deflate can store as they are.
+_LONGEST_VERBATIM = 65_535
 
 _LINE_BREAKS = str.maketrans({"\r": "%0D", "\n": "%0A"})
 
@@ -56,16 +62,22 @@ class Record:
         self.headers = headers
         self._stream = stream
         self._unread = int(headers["content-length"])
+        self._http: dict[str, str] | None = None
+
+    def http_headers(self) -> dict[str, str]:
+        """Read just the head of the block's HTTP message, if any. A response has a ``status``."""
+        if self._http is None:
+            is_http = self.headers.get("content-type", "").startswith("application/http")
+            opening = self._line().decode(errors="replace").split() if is_http else []
+            self._http = _headers(self._line) if opening else {}
+            if len(opening) > 1 and opening[0].startswith("HTTP/"):
+                self._http["status"] = opening[1]
+        return self._http
 
     def payload(self) -> bytes:
         """Read the block. Of an HTTP message only the body is returned, as it was sent."""
-        block = self._take(self._unread)
-        if not self.headers.get("content-type", "").startswith("application/http"):
-            return block
-        body = io.BytesIO(block)
-        while body.readline().strip():
-            pass
-        return body.read()
+        self.http_headers()
+        return self._take(self._unread)
 
     def skip(self) -> None:
         """Move past what is left of the block."""
@@ -75,6 +87,11 @@ class Record:
         while self._unread:
             self._take(min(self._unread, _CHUNK_BYTES))
 
+    def _line(self) -> bytes:
+        line = self._stream.readline(self._unread)
+        self._unread -= len(line)
+        return line
+
     def _take(self, size: int) -> bytes:
         if len(content := self._stream.read(size)) < size:
             raise DamagedArchive(f"the record at byte {self.offset} breaks off")
@@ -82,14 +99,22 @@ class Record:
         return content
 
 
-def scan(file: io.BufferedReader) -> Iterator[Record]:
-    """The records of a plain or compressed archive, each with the offset to read it from."""
+def scan(file: io.BufferedReader, start: int, stop: int) -> Iterator[Record]:
+    """The records of the members that begin in a byte range, each with the offset to read it from.
+
+    A plain archive counts as one member. A range makes sure that the next one will take up where
+    it left off, so damage near a cut fails the read instead of hiding records.
+    """
     end = file.seek(0, io.SEEK_END)
     file.seek(0)
-    if not file.peek(2).startswith(_GZIP_WITH_EXTRA[:2]):
-        yield from _records(file)
+    if not file.peek(len(_GZIP)).startswith(_GZIP):
+        if start == 0:
+            yield from _records(file)
+        return
+    if (first := _next_member(file, start, stop) if start else 0) is None:
         return
-    while (offset := file.tell()) < end:
+    file.seek(first)
+    while (offset := file.tell()) < stop:
         size = _stated_size(file)
         records = _records(io.BufferedReader(_Member(file), _HEADER_CHUNK_BYTES), offset)
         if size is None:
@@ -99,6 +124,32 @@ def scan(file: io.BufferedReader) -> Iterator[Record]:
         else:
             yield record
             file.seek(offset + size)
+    if _next_member(file, stop, offset + 1) != (offset if offset < end else None):
+        raise DamagedArchive(f"the records after byte {stop} do not follow from those before")
+
+
+def _next_member(file: io.BufferedReader, start: int, stop: int) -> int | None:
+    """The offset of the first member that begins in a byte range."""
+    for base in range(start, stop, _CHUNK_BYTES):
+        file.seek(base)
+        chunk, found = file.read(min(_CHUNK_BYTES, stop - base) + len(_GZIP) - 1), -1
+        while (found := chunk.find(_GZIP, found + 1)) >= 0:
+            if _begins_members(file, base + found):
+                return base + found
+    return None
+
+
+def _begins_members(file: io.BufferedReader, offset: int) -> bool:
+    """Whether sound members follow for longer than those of a gzip file inside a payload could."""
+    file.seek(offset)
+    try:
+        while file.tell() - offset <= _LONGEST_VERBATIM and file.peek(1):
+            member = _Member(file)
+            while member.read(_CHUNK_BYTES):
+                pass
+    except DamagedArchive:
+        return False
+    return True
 
 
 def _stated_size(file: BinaryIO) -> int | None:
@@ -114,15 +165,15 @@ def _records(stream: BinaryIO, member_offset: int | None = None) -> Iterator[Rec
             offset = stream.tell() - len(line) if member_offset is None else member_offset
             if not line.startswith(b"WARC/"):
                 raise DamagedArchive(f"no record begins at byte {offset}")
-            record = Record(stream, offset, _headers(stream))
+            record = Record(stream, offset, _headers(stream.readline))
             yield record
             record.skip()
 
 
-def _headers(stream: BinaryIO) -> dict[str, str]:
+def _headers(next_line: Callable[[], bytes]) -> dict[str, str]:
     """Lines up to the next blank one. Folded lines are joined, and of repeats the last counts."""
     headers, name = {}, None
-    while (line := stream.readline().decode(errors="replace")).strip("\r\n"):
+    while (line := next_line().decode(errors="replace")).strip("\r\n"):
         if line[0] in " \t" and name is not None:
             headers[name] += f" {line.strip()}"
         else:

@@ -1,18 +1,21 @@
 """The ``warc`` format for ``spark.read`` and ``DataFrame.write``.
 
 ``payload``, ``file`` and ``offset`` are columns of their own. Every other column is a header: one
-of `HEADERS`, or else the header of the column's name with dashes for underscores. A header that
-is absent, or no number where the column is one, reads as null.
+of `HEADERS`, or else the header of the column's name with dashes for underscores. Columns that
+begin with ``http_``, such as ``http_status`` and ``http_content_type``, are read from the head of
+the captured HTTP message. A header that is absent, or no number that its column can hold, is null.
 
 Tasks open files through PyArrow, so a location is a local path or any URI that it supports.
 """
 
 import io
 import operator
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
 from pyarrow import fs
@@ -20,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as api
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import StructType
 
 from speechlog.llm.warc.records import DamagedArchive, Record, format_record, gzip_member, scan
 
@@ -38,7 +41,7 @@ HEADERS = {
 SCHEMA = (
     "record_type string, record_id string, date string, target_uri string, payload_digest string, "
     "refers_to string, profile string, content_type string, content_length long, "
-    "file string, offset long, payload binary"
+    "http_status int, http_content_type string, file string, offset long, payload binary"
 )
 
 _ENDINGS = (".warc", ".warc.gz")
@@ -46,6 +49,9 @@ _UNFINISHED = ".open"
 _BATCH_ROWS = 2_048
 _BATCH_BYTES = 8 << 20
 _BUFFER_BYTES = 1 << 18
+_LEAST_CUT_BYTES = 1 << 20
+_HTTP = "http_"
+_INTEGER = re.compile(r"-?[0-9]{1,20}")
 
 _COMPARISONS: dict[type, Callable[[object, object], bool]] = {
     api.EqualTo: operator.eq,
@@ -69,8 +75,9 @@ def read_warc(
 ) -> DataFrame:
     """The records of one archive, or of all archives under a folder, that satisfy ``where``.
 
-    Conditions on header columns are decided before a block is touched, and no block is decoded
-    unless ``schema`` has ``payload``. Files are packed into tasks of about ``partition_bytes``. A
+    Conditions on a record's headers are decided before its block is touched, and those on HTTP
+    headers before the body is. No body is decoded unless ``schema`` has ``payload``. Tasks read
+    about ``partition_bytes``: small files together, and large compressed ones in byte ranges. A
     damaged archive fails the read, and a folder without archives gives no rows.
     """
     register(spark)
@@ -126,8 +133,15 @@ class WarcSource(api.DataSource):
 
 
 @dataclass
-class _Files(api.InputPartition, api.WriterCommitMessage):
-    """The archives that one task is to read or has written."""
+class _Ranges(api.InputPartition):
+    """The archives that one task is to read, each with its range of bytes."""
+
+    parts: list[tuple[str, range]]
+
+
+@dataclass
+class _Files(api.WriterCommitMessage):
+    """The archives that one task has written."""
 
     paths: list[str]
 
@@ -142,35 +156,42 @@ class WarcReader(api.DataSourceReader):
         self._partition_bytes = partition_bytes
         self._partitions = partitions
         self._schema = to_arrow_schema(schema)
-        self._numbers = {f.name for f in schema if isinstance(f.dataType, IntegralType)}
-        self._headers = {name: _header(name).lower() for name in schema.names}
+        self._bits = {f.name: f.type.bit_width for f in self._schema if pa.types.is_integer(f.type)}
+        self._with_payload = "payload" in schema.names
+        self._headers, self._http_headers = {}, {}
+        for name in schema.names:
+            headers = self._http_headers if name.startswith(_HTTP) else self._headers
+            headers[name] = _header(name.removeprefix(_HTTP)).lower()
         self._filters: list[api.Filter] = []
+        self._http_filters: list[api.Filter] = []
 
     def pushFilters(self, filters: list[api.Filter]) -> Iterable[api.Filter]:
-        self._filters = [condition for condition in filters if _is_on_header(condition)]
-        return [condition for condition in filters if not _is_on_header(condition)]
+        self._filters = [each for each in filters if _subject(each) in self._headers]
+        self._http_filters = [each for each in filters if _subject(each) in self._http_headers]
+        return [each for each in filters if each not in self._filters + self._http_filters]
 
-    def partitions(self) -> list[_Files]:
-        """Whole files, largest first, in at least as many tasks as can run at once."""
+    def partitions(self) -> list[_Ranges]:
+        """Files and parts of files, largest first, in about as many tasks as can run or more."""
         filesystem, root = _locate(self._path)
         found = [filesystem.get_file_info(root)]
         if not found[0].is_file:
             listed = filesystem.get_file_info(fs.FileSelector(root, recursive=True))
             found = [file for file in listed if file.is_file and file.path.endswith(_ENDINGS)]
         limit = min(self._partition_bytes, sum(file.size for file in found) / self._partitions)
-        planned, filled = [_Files([])], 0
-        for file in sorted(found, key=lambda file: (-file.size, file.path)):
-            if filled and filled + file.size > limit:
-                planned.append(_Files([]))
+        parts = [(file.path, span) for file in found for span in _cut(file, limit)]
+        planned, filled = [_Ranges([])], 0
+        for path, span in sorted(parts, key=lambda part: (-len(part[1]), part[0])):
+            if filled and filled + len(span) > limit:
+                planned.append(_Ranges([]))
                 filled = 0
-            planned[-1].paths.append(file.path)
-            filled += file.size
+            planned[-1].parts.append((path, span))
+            filled += len(span)
         return planned
 
-    def read(self, partition: _Files) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: _Ranges) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for path in partition.paths:
-            for row in self._rows(path):
+        for path, span in partition.parts:
+            for row in self._rows(path, span):
                 rows.append(row)
                 size += len(row.get("payload", b""))
                 if len(rows) >= _BATCH_ROWS or size >= _BATCH_BYTES:
@@ -179,23 +200,31 @@ class WarcReader(api.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, self._schema)
 
-    def _rows(self, path: str) -> Iterator[dict]:
+    def _rows(self, path: str, span: range) -> Iterator[dict]:
         filesystem, _ = _locate(self._path)
         with io.BufferedReader(filesystem.open_input_file(path), _BUFFER_BYTES) as file:
             try:
-                for record in scan(file):
-                    row = self._described(record) | {"file": path, "offset": record.offset}
-                    if all(_holds(condition, row) for condition in self._filters):
-                        if "payload" in self._headers:
-                            row["payload"] = record.payload()
+                for record in scan(file, span.start, span.stop):
+                    if row := self._wanted(record, path):
                         yield row
             except DamagedArchive as error:
                 raise DamagedArchive(f"{path}: {error}") from error
 
-    def _described(self, record: Record) -> dict:
-        row = {name: record.headers.get(header) for name, header in self._headers.items()}
-        for name in self._numbers:
-            row[name] = int(row[name]) if (row[name] or "").removeprefix("-").isdecimal() else None
+    def _wanted(self, record: Record, path: str) -> dict | None:
+        """A record's row, unless a filter rejects it. It is read no further than that takes."""
+        row = self._values(record.headers, self._headers) | {"file": path, "offset": record.offset}
+        if not all(_holds(condition, row) for condition in self._filters):
+            return None
+        if self._http_headers:
+            row |= self._values(record.http_headers(), self._http_headers)
+        if not all(_holds(condition, row) for condition in self._http_filters):
+            return None
+        return row | {"payload": record.payload()} if self._with_payload else row
+
+    def _values(self, found: dict[str, str], columns: dict[str, str]) -> dict:
+        row = {name: found.get(header) for name, header in columns.items()}
+        for name in self._bits.keys() & row:
+            row[name] = _integer(row[name], self._bits[name])
         return row
 
 
@@ -238,6 +267,19 @@ class WarcWriter(api.DataSourceArrowWriter):
         return gzip_member(record, self._level) if self._level else record
 
 
+def _cut(file: fs.FileInfo, size: float) -> list[range]:
+    """A file as equal ranges of about ``size`` bytes. Only gzip members give places to cut at."""
+    count = round(file.size / max(size, _LEAST_CUT_BYTES)) if file.extension == "gz" else 1
+    cuts = [0, *(file.size * part // count for part in range(1, count)), file.size]
+    return [range(start, stop) for start, stop in pairwise(cuts)]
+
+
+def _integer(text: str | None, bits: int) -> int | None:
+    if not _INTEGER.fullmatch(text or ""):
+        return None
+    return int(text) if -(1 << bits - 1) <= int(text) < 1 << bits - 1 else None
+
+
 def _in_rows(batch: pa.RecordBatch) -> Iterator[dict]:
     for start in range(0, len(batch), _BATCH_ROWS):
         yield from batch.slice(start, _BATCH_ROWS).to_pylist()
@@ -255,11 +297,13 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path) if ":/" in path else (fs.LocalFileSystem(), path)
 
 
-def _is_on_header(condition: api.Filter) -> bool:
+def _subject(condition: api.Filter) -> str | None:
+    """The column that a filter is about, if headers alone can decide it."""
     if isinstance(condition, api.Not):
-        return _is_on_header(condition.child)
+        return _subject(condition.child)
     known = isinstance(condition, (*_COMPARISONS, api.IsNull, api.IsNotNull, api.EqualNullSafe))
-    return known and len(condition.attribute) == 1 and condition.attribute != ("payload",)
+    decidable = known and len(condition.attribute) == 1 and condition.attribute != ("payload",)
+    return condition.attribute[0] if decidable else None
 
 
 def _holds(condition: api.Filter, row: dict) -> bool | None:

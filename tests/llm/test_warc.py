@@ -3,7 +3,10 @@
 import base64
 import gzip
 import hashlib
+import io
+import random
 from concurrent.futures import ThreadPoolExecutor
+from itertools import pairwise
 
 import pytest
 from pyspark.sql.datasource import EqualTo, IsNotNull
@@ -11,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from speechlog.llm import queries
 from speechlog.llm.warc.pages import archive_pages, archived_pages
-from speechlog.llm.warc.records import DamagedArchive, format_record, gzip_member
+from speechlog.llm.warc.records import DamagedArchive, format_record, gzip_member, scan
 from speechlog.llm.warc.source import SCHEMA, WarcReader, read_warc, write_warc
 from tests.llm.made_up import table, text_of
 from tests.support import read_records, rows
@@ -124,6 +127,70 @@ def test_archives_of_other_writers(tmp_path, name, pack):
         read_directly(tmp_path, schema="record_type string")
 
 
+def in_ranges(archive: bytes, step: int) -> list[bytes]:
+    file = io.BufferedReader(io.BytesIO(archive))
+    spans = pairwise([*range(0, len(archive), step), len(archive)])
+    return [record.payload() for span in spans for record in scan(file, *span)]
+
+
+@pytest.mark.parametrize(
+    "pack",
+    [
+        b"".join,
+        lambda records: b"".join(gzip_member(record, 6) for record in records),
+        lambda records: b"".join(gzip.compress(record, 0) for record in records),
+        lambda records: gzip.compress(b"".join(records)),
+    ],
+)
+def test_byte_ranges_give_each_record_once_and_none_from_inside_a_payload(pack):
+    noise = [random.Random(n).randbytes(n * 97) for n in range(60)]
+    nested = [format_record({"WARC-Type": "resource"}, block) for block in noise]
+    inner = [b"".join(nested), *(b"".join(gzip_member(r, 6) for r in nested[:n]) for n in (9, 60))]
+    blocks = noise[:40] + inner + noise[40:] + inner[1:2]
+    archive = pack([format_record({}, block) for block in blocks])
+    for step in (len(pack([format_record({}, b"")])) * 50, 65_536, len(archive) - 1):
+        assert in_ranges(archive, step) == blocks
+
+
+def test_a_cut_may_fall_on_any_byte():
+    blocks = [b"one", b"", b"three"]
+    assert in_ranges(b"".join(gzip_member(format_record({}, b), 6) for b in blocks), 1) == blocks
+
+
+def test_damage_just_after_a_cut_is_not_passed_over():
+    members = [gzip_member(format_record({}, text_of(n, 50).encode()), 6) for n in range(4)]
+    # The third member's first bytes are overwritten on purpose.
+    archive = b"".join([*members[:2], b"??" + members[2][2:], members[3]])
+    with pytest.raises(DamagedArchive, match="do not follow"):
+        in_ranges(archive, len(members[0]) + 10)
+
+
+def test_one_large_archive_is_shared_between_tasks(spark, tmp_path):
+    blocks = [random.Random(n).randbytes(40_000) for n in range(100)]
+    members = (gzip.compress(format_record({"Page-Id": n}, b)) for n, b in enumerate(blocks))
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    found = read_warc(spark, str(tmp_path), "page_id long, payload binary", partition_bytes=1 << 20)
+    assert found.rdd.getNumPartitions() == 4 and rows(found) == list(enumerate(blocks))
+
+
+def test_http_heads_are_filtered_before_their_bodies_are_inflated(spark, tmp_path):
+    def member(head: str, body: str = "body", kind: str = "application/http") -> bytes:
+        block = f"{head}\r\n\r\n{body}".encode()
+        return gzip_member(format_record({"Content-Type": kind}, block), 6)
+
+    # The body of the failed response is overwritten on purpose, so that inflating it must fail.
+    spoilt = bytearray(member("HTTP/1.1 404 Gone\r\nContent-Type: text/html", text_of(1, 9_000)))
+    spoilt[10_000:-8] = b"\xff" * len(spoilt[10_000:-8])
+    others = [member("HTTP/2 200\r\ncontent-type: text/html; charset=utf-8"), member("GET / HTTP/1")]
+    others += [member("HTTP/1.1 99999999999"), member("HTTP/1.1 200 OK", kind="text/plain")]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join([spoilt, *others]))
+
+    pages = "http_status = 200 AND http_content_type LIKE 'text/html%'"
+    assert rows(read_warc(spark, str(tmp_path), where=pages), "payload") == [(b"body",)]
+    statuses = rows(read_warc(spark, str(tmp_path), "http_status int"))
+    assert statuses == [(200,), (404,), (None,), (None,), (None,)]
+
+
 def test_sample_pages(spark, data_root):
     folder = str(data_root / "sf0.01")
     pages = read_records(folder, "pages")
