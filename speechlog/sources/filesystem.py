@@ -7,7 +7,7 @@ from typing import Self
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|_draft-.*|\..*\.crc")
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|_draft-.*|_keys-\w[\w-]*|\..*\.crc")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -33,7 +33,7 @@ def listed_files(scan: DataFrame) -> DataFrame:
 def hidden_names(spark: SparkSession, folder: str) -> list[str]:
     """A folder's entries that Spark never lists, because they begin with ``_`` or ``.``.
 
-    The markers, checksums and drafts of Spark and of this library are left out.
+    The markers, checksums, drafts and indexes of Spark and of this library are left out.
     """
     names = _child_names(spark, folder, "[._]*")
     return [name for name in names if not _BOOKKEEPING.fullmatch(name)]

@@ -6,7 +6,8 @@ which is what makes a replayed micro-batch or load harmless. A table has one wri
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ KEPT_SNAPSHOTS = 10
 # Up to this many keys are looked up by name, so that a scan can skip the files that lack them.
 _NAMED_KEYS = 500
 
+# The keys of this many commits are compacted together. It is a power of two.
+_COMMITS_PER_RUN = 16
+
 
 def indexed_by(column: str) -> dict[str, str]:
     """Write options for Parquet files that can say whether they hold a value of ``column``."""
@@ -82,7 +86,11 @@ class Commits:
 
     def release(self, keep: int) -> None:
         """Remove all but the last ``keep`` of the commits that this very object made."""
-        for number in sorted(self._owned, reverse=True)[keep:]:
+        self.discard(sorted(self._owned, reverse=True)[keep:])
+
+    def discard(self, numbers: Iterable[int]) -> None:
+        """Remove those of the given commits that this very object made."""
+        for number in self._owned.keys() & numbers:
             self._owned.pop(number).remove()
 
 
@@ -133,7 +141,7 @@ class AppendTable(_CommittedTable):
     """A table that only grows. Any Spark batch or stream reader can read its folder directly."""
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
-        """Add rows as commit ``number``, by default the next one."""
+        """Add rows as commit ``number``, by default the next one. New numbers must rise."""
         self._write(rows, number)
 
     def unseen(
@@ -147,11 +155,13 @@ class AppendTable(_CommittedTable):
         Their keys are sent to the table if they are few enough, so that a small increment does not
         shuffle the table's keys, and a very small one reads only the row groups that may hold them.
         The keys found are put down with ``write``, which lets Spark broadcast them if they are few
-        and split a hot key's partition if they are not.
+        and split a hot key's partition if they are not. Only the table's writer may ask, since
+        asking also keeps its `_KeyIndex` up to date.
         """
-        if not self.commits:
+        if not (commits := sorted(self.commits)):
             return rows
-        stored = self.read().select(*keys)
+        self.schema = self.schema or self.read_commits(commits[-1:]).drop(COMMIT).schema
+        stored = self._indexes.setdefault(tuple(keys), _KeyIndex(self, keys)).read(commits)
         if len(named := rows.select(keys[0]).distinct().take(_NAMED_KEYS + 1)) <= _NAMED_KEYS:
             stored = stored.filter(F.col(keys[0]).isin([value for (value,) in named]))
         offered = broadcast_if_small(rows.select(*keys).distinct())
@@ -162,6 +172,51 @@ class AppendTable(_CommittedTable):
         """Every row committed so far."""
         return self._load([self.path] if self.commits else []).drop(COMMIT)
 
+    @cached_property
+    def _indexes(self) -> dict[tuple[str, ...], "_KeyIndex"]:
+        return {}
+
+
+class _KeyIndex:
+    """A table's keys compacted into a few sorted runs, so that a lookup need not open every commit.
+
+    The commits themselves stay, because a stream that watches them would take rewritten rows for
+    new ones. Run ``n`` ends before commit ``n`` and spans as many commits as the lowest bit of
+    ``n``. Runs thus merge like the digits of a binary counter: a lookup opens logarithmically many,
+    and a key is rewritten logarithmically often. They lie in a folder that Spark's readers ignore.
+    """
+
+    def __init__(self, table: AppendTable, keys: Sequence[str]) -> None:
+        folder = f"{table.path}/_keys-{'-'.join(keys)}"
+        schema = StructType([table.schema[key] for key in keys])
+        self._runs = AppendTable(table.spark, folder, schema, **indexed_by(keys[0]))
+        self._table = table
+        self._keys = keys
+
+    def read(self, commits: list[int]) -> DataFrame:
+        """The keys of all of the table's ``commits``, compacted first if enough are new."""
+        done, end = self._runs.commits.latest() or 0, commits[-1] + 1
+        if done > end:
+            raise RuntimeError(f"the newest commits are gone; remove {self._runs.path} as well")
+        for run in _runs_before(end - end % _COMMITS_PER_RUN):
+            if run > done:
+                start = run & (run - 1)
+                merged = [earlier for earlier in _runs_before(done) if earlier > start]
+                keys = self._keys_in(merged, [n for n in commits if done <= n < run])
+                self._runs.append(keys.orderBy(*self._keys), run)
+                self._runs.commits.discard(merged)
+                done = run
+        return self._keys_in(_runs_before(done), [n for n in commits if n >= done])
+
+    def _keys_in(self, runs: list[int], commits: list[int]) -> DataFrame:
+        recent = self._table.read_commits(commits).select(*self._keys)
+        return recent.union(self._runs.read_commits(runs).drop(COMMIT))
+
+
+def _runs_before(commit: int) -> list[int]:
+    """The runs that together hold all earlier commits, oldest first."""
+    return [*_runs_before(commit & (commit - 1)), commit] if commit else []
+
 
 class SnapshotTable(_CommittedTable):
     """A table that each write replaces whole. The former rows stay readable until it succeeds."""

@@ -1,5 +1,6 @@
 """Output tables under repeated and interrupted writes, and the shared working space."""
 
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,7 +11,7 @@ from speechlog import schemas
 from speechlog.session import session_settings
 from speechlog.sources import tables, workspace
 from speechlog.sources.datasets import read_table
-from tests.support import frame, rows
+from tests.support import frame, rows, stopping_at, write_table
 
 PAIR = schemas.record(key=schemas.STRING, value=schemas.LONG)
 
@@ -49,6 +50,44 @@ def test_a_few_keys_are_looked_up_without_reading_the_history(spark, tmp_path):
     assert read == [5_000] * 4
 
 
+def test_a_lookup_opens_few_folders_however_many_commits_there_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_COMMITS_PER_RUN", 4)
+    table, opened = tables.AppendTable(spark, str(tmp_path), PAIR), []
+    offered = spark.range(300).selectExpr("string(id) AS key", "id AS value")
+
+    def noting_folders(known):
+        opened.append(len({Path(file).parent for file in known.inputFiles()}))
+        return known
+
+    def unseen_after(commits: range) -> set[int]:
+        for number in commits:
+            write_table(tmp_path / f"commit={number}/part.parquet", PAIR, [{"key": str(number)}])
+        return {row.value for row in table.unseen(offered, ["key"], noting_folders).collect()}
+
+    def runs() -> list[int]:
+        return sorted(tables.Commits(spark, f"{tmp_path}/_keys-key"))
+
+    for start, stop in pairwise([0, 3, 5, 14, 17, 134]):
+        assert unseen_after(range(start, stop)) == set(range(stop, 300))
+    assert opened == [3, 2, 4, 2, 4] and runs() == [128, 132]
+
+    table = tables.AppendTable(spark, str(tmp_path))
+    assert unseen_after(range(290, 293)) == set(range(134, 300)) - {290, 291, 292}
+    assert runs() == [128, 132, 256, 288, 292]
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 137
+
+
+@pytest.mark.parametrize("written", [False, True])
+def test_a_stop_while_keys_are_compacted_forgets_none(spark, tmp_path, written):
+    for number in range(50):
+        write_table(tmp_path / f"commit={number}/part.parquet", PAIR, [{"key": f"k{number}"}])
+    offered = pairs(spark, k0=0, k40=0, k49=0, new=1)
+    with stopping_at("_keys-key", 48, written), pytest.raises(InterruptedError):
+        tables.AppendTable(spark, str(tmp_path), PAIR).unseen(offered, ["key"])
+    resumed = tables.AppendTable(spark, str(tmp_path), PAIR)
+    assert rows(resumed.unseen(offered, ["key"])) == [("new", 1)]
+
+
 def test_working_tables_are_removed_also_after_a_failure(spark):
     folder = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(folder.iterdir())
