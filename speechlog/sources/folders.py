@@ -5,14 +5,17 @@ line whose path ends in ``.parquet``, and gives the same columns for both. Listi
 files costs more than reading them, so large folders should be packed once and read packed.
 """
 
+import io
 import warnings
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 from pathlib import PurePosixPath
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from speechlog import schemas
 from speechlog.functions.audio import mime_type
@@ -23,6 +26,10 @@ from speechlog.sources.datasets import WATCH_DEFAULTS, no_rows, read_table, watc
 
 PACKED_SUFFIX = ".parquet"
 
+_LINES_PER_BATCH = 10_000
+
+_FileReader = Callable[[arrow_fs.FileSystem, arrow_fs.FileInfo], Iterator[pa.RecordBatch]]
+
 
 def is_packed(path: str) -> bool:
     """Whether a path names the packed form of a folder."""
@@ -82,7 +89,8 @@ def read_log_lines(spark: SparkSession, path: str, keep_empty: bool = False) ->
     """One row of ``log_name``, ``line_no`` and ``line`` per line of a log or a folder of logs.
 
     Large logs are read and numbered in parallel splits. A missing or zero-byte log has no rows,
-    unless ``keep_empty`` asks for one blank line that keeps its name in reports.
+    unless ``keep_empty`` asks for one blank line that keeps its name in reports. Logs count
+    whatever their names begin with.
     """
     if not filesystem.exists(spark, path):
         blank = [(PurePosixPath(path).name, 1, "")] if keep_empty else []
@@ -98,6 +106,8 @@ def read_log_lines(spark: SparkSession, path: str, keep_empty: bool = False) ->
     numbered = running_sum(
         lines, "line_no", F.lit(1), keys=["log_name"], block=F.col("split"), order=["read_order"]
     ).select(*schemas.LOG_LINE.names)
+    if hidden := filesystem.hidden_names(spark, path):
+        numbered = numbered.union(_opened_logs(_named(spark, hidden), path, keep_empty))
     if not keep_empty:
         return numbered
     empty = _empty_names(spark.read.format("binaryFile").load(path))
@@ -150,10 +160,14 @@ def _whole_files(spark: SparkSession, path: str, keep_empty: bool) -> DataFrame:
     if keep_empty:
         files = files.union(_opened(_empty_names(scan), path))
     if hidden := filesystem.hidden_names(spark, path):
-        files = files.union(_opened(spark.createDataFrame(pa.table({"name": hidden})), path))
+        files = files.union(_opened(_named(spark, hidden), path))
     return files
 
 
+def _named(spark: SparkSession, names: list[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"name": names}))
+
+
 def _empty_names(scan: DataFrame) -> DataFrame:
     """The ``name`` of each file that a scan lists but does not read. No file is opened for this."""
     name = _unquoted(F.substring_index("uri", "/", -1)).alias("name")
@@ -161,18 +175,41 @@ def _empty_names(scan: DataFrame) -> DataFrame:
 
 
 def _opened(names: DataFrame, path: str) -> DataFrame:
-    """Have tasks read the named files at a path themselves."""
+    """The named files at a path, each as one row."""
+
+    def whole(source: arrow_fs.FileSystem, file: arrow_fs.FileInfo) -> Iterator[pa.RecordBatch]:
+        modified = pa.array([file.mtime_ns // 10**6 * 1_000], pa.timestamp("us", "UTC"))
+        with source.open_input_file(file.path) as opened:
+            row = [[file.base_name], modified, [opened.read()]]
+        yield pa.record_batch(row, ["name", "modified_at", "content"])
+
+    return _read_in_tasks(names, path, whole, schemas.AUDIO_FILE)
+
+
+def _opened_logs(names: DataFrame, path: str, keep_empty: bool) -> DataFrame:
+    """The numbered lines of the named logs at a path, read some at a time."""
+    columns = schemas.LOG_LINE.names
+
+    def by_line(source: arrow_fs.FileSystem, file: arrow_fs.FileInfo) -> Iterator[pa.RecordBatch]:
+        with io.TextIOWrapper(source.open_input_stream(file.path), "utf-8-sig", "replace") as text:
+            lines = enumerate([""] if keep_empty and not file.size else text, start=1)
+            rows = ((file.base_name, number, line.rstrip("\n")) for number, line in lines)
+            while some := list(islice(rows, _LINES_PER_BATCH)):
+                yield pa.record_batch(list(map(list, zip(*some))), columns)
+
+    return _read_in_tasks(names, path, by_line, schemas.LOG_LINE)
+
+
+def _read_in_tasks(names: DataFrame, path: str, read: _FileReader, schema: StructType) -> DataFrame:
+    """Have tasks open the named files at a path themselves, where Spark's readers would not."""
     uri = filesystem.task_uri(names.sparkSession, path)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             source, root = arrow_fs.FileSystem.from_uri(uri)
             folder = root.rpartition("/")[0] if source.get_file_info(root).is_file else root
             for file in source.get_file_info([f"{folder}/{name}" for name in batch["name"]]):
                 if file.is_file:
-                    modified = pa.array([file.mtime_ns // 10**6 * 1_000], pa.timestamp("us", "UTC"))
-                    with source.open_input_file(file.path) as opened:
-                        row = [[file.base_name], modified, [opened.read()]]
-                    yield pa.record_batch(row, ["name", "modified_at", "content"])
+                    yield from read(source, file)
 
-    return names.mapInArrow(read, schemas.AUDIO_FILE)
+    return names.mapInArrow(read_all, schema)

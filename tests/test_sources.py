@@ -67,6 +67,18 @@ def test_log_lines_keep_their_numbers_across_splits(spark, tmp_path):
     assert folders.read_log_lines(spark, f"{folder}/missing.log").count() == 0
 
 
+@pytest.mark.parametrize("keep_empty", [False, True])
+def test_logs_that_spark_hides_read_like_any_others(spark, tmp_path, keep_empty):
+    logs = {"mixed": "\ufeffé\r\n\r{}\n\u2028\n\nlast", "long": "{}\n" * 10_001, "empty": ""}
+    named = {prefix + name: text for prefix in "v_." for name, text in logs.items()}
+    found = rows(folders.read_log_lines(spark, write_files(tmp_path, named), keep_empty))
+    visible, *hidden = (
+        [(name[1:], *line) for name, *line in found if name[0] == prefix] for prefix in "v_."
+    )
+    assert hidden == [visible] * 2 and len(visible) == 10_007 + keep_empty
+    assert folders.read_log_lines(spark, str(tmp_path / "_mixed"), keep_empty).count() == 6
+
+
 def test_audio_files_survive_writing_and_reading(spark, tmp_path):
     contents = {"a.wav": bytes(range(256)), "b.WAV": b"\0", "c": b"x" * 101, "empty.mp3": b""}
     clips = frame(spark, schemas.CLIP, [{"name": n, "content": c} for n, c in contents.items()])
