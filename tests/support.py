@@ -102,10 +102,12 @@ def read_records(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(location(data_dir, table)).to_pylist()
 
 
-def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+def run_sql(
+    data_dir: str, sql: str, tables: Iterable[str] = schemas.TABLES
+) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for a statement over a data folder."""
     with duckdb.connect() as database:
-        for name in schemas.TABLES:
+        for name in tables:
             database.execute(f"CREATE VIEW {name} AS FROM '{location(data_dir, name)}'")
         result = database.sql(sql)
         return list(result.columns), _in_order(result.fetchall())
