@@ -55,14 +55,20 @@ def write_token_store(
     """Encode every whole text, as `encode_documents` does, into a folder that does not exist yet.
 
     Files hold consecutive ranges of ids in the order of their numbers. A null text is stored as
-    just ``end_id``. Rows without an id come first, and rows with the same id are all stored, in
-    the order of their texts. Other columns are ignored, and an empty table gives an empty store.
+    just ``end_id``. Rows without an id come first. Rows with the same id are all stored, shortest
+    text first and then by a hash, and may fill several files. Other columns are ignored, and an
+    empty table gives an empty store.
     """
-    ordered = (
-        documents.select("doc_id", "text")
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
+    rows = documents.select(
+        "doc_id",
+        "text",
+        F.octet_length("text").alias("bytes"),
+        F.xxhash64("text").alias("lot"),
+        # This spreads the copies of one row, and a task that is run again routes them as before.
+        F.spark_partition_id().alias("origin"),
     )
+    order = "doc_id", "bytes", "lot"
+    ordered = rows.repartitionByRange(*order, "origin").sortWithinPartitions(*order)
     encoded = encode_documents(ordered, vocabulary_file, end_id, by_word)
     encoded.write.options(**layout.options()).orc(path)
 

@@ -65,6 +65,19 @@ def test_round_trip_of_odd_rows_and_of_none(spark, tmp_path, count):
     assert token_manifest(spark, store).orderBy("start").collect() == manifest(ordered)
 
 
+@pytest.mark.parametrize("text", ["concat('text ', id)", "'one and the same'"])
+def test_an_id_that_most_rows_share_is_spread_over_files(spark, tmp_path, text):
+    given = spark.range(0, 2_000, 1, 8).selectExpr("if(id < 9, id, NULL) doc_id", f"{text} text")
+    store, vocabulary = tmp_path / "store", tokenizer_file(corpus.VOCABULARY)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_store(given, str(store), vocabulary, 1, by_word=True)
+    assert max(orc.ORCFile(file).nrows for file in store.glob("*.orc")) < 1_000
+
+    stored = token_manifest(spark, str(store)).orderBy("start").collect()
+    assert [row.doc_id for row in stored] == [None] * 1_991 + list(range(9))
+    assert all(row.start + row.n_tokens == after.start for row, after in zip(stored, stored[1:]))
+
+
 def test_stripes_are_read_in_parallel_and_pruned_by_their_indexes(spark, tmp_path):
     ordered = [(2 * n, text_of(n, 40)) for n in range(6_000)]
     store, vocabulary = tmp_path / "store", tokenizer_file(corpus.VOCABULARY)
