@@ -19,6 +19,8 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 ENCODED = "doc_id long, n_tokens long, ids array<int>"
 
 _REMEMBERED_WORDS = 2_000_000
+# In scripts without spaces a word is a whole paragraph, so a count alone does not bound memory.
+_REMEMBERED_BYTES = 128 << 20
 _WORDS_PER_LINE = 100
 _WORDS_PER_CALL = 20_000
 _SPACING_PROBE = " One,  two's\tthree\n\n4 5.\r\nÉté\x0b\x0c(six) "
@@ -115,7 +117,8 @@ class _WordEncoder(_TextEncoder):
         self._word_ids = pa.array([], pa.list_(pa.int32()))
 
     def _look_up(self, vocabulary: pa.Array) -> pa.ListArray:
-        if len(self._words) > _REMEMBERED_WORDS:
+        held = self._words.nbytes + self._word_ids.nbytes
+        if len(self._words) > _REMEMBERED_WORDS or held > _REMEMBERED_BYTES:
             self._forget()
         wanted_as = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
         places = np.full(len(vocabulary), -1)

@@ -5,6 +5,7 @@ import struct
 import zlib
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from pyarrow import orc
 from tokenizers import Tokenizer
@@ -48,6 +49,16 @@ def test_ids_equal_those_of_whole_texts(spark, monkeypatch, vocabulary, by_word)
     assert found == [(n, len(ids), ids) for n, ids in enumerate(encoded(texts, vocabulary))]
 
 
+def test_texts_without_spaces_do_not_pile_up_in_memory(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 50_000)
+    definition = Tokenizer.from_file(tokenizer_file(corpus.VOCABULARY)).to_str()
+    encoder, before = tokenizing._WordEncoder(definition), pa.total_allocated_bytes()
+    texts = [text_of(n, 500).replace(" ", "、") for n in range(60)]
+    for text, ids in zip(texts, encoded(texts)):
+        assert encoder.encode(pa.array([text])).to_pylist() == [ids[:-1]]
+    assert pa.total_allocated_bytes() - before < 150_000
+
+
 def test_a_tokenizer_that_encodes_spaces_cannot_work_by_word(spark):
     with pytest.raises(ValueError, match="white space"):
         encode_documents(documents(spark, []), tokenizer_file(WITH_SPACES), 1, by_word=True)
