@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechlog.llm.words import Words, per_text, scramble, split_words, struct_array
@@ -93,17 +93,31 @@ def build_ledger(documents: DataFrame, carry: Sequence[str] = ("doc_id",)) -> Da
     """
     fields = ", ".join(f"{name} long" for name in MEASUREMENTS)
     measured = documents.select(*carry, per_text(_measure, fields, "text").alias("_measured"))
-    bits = sum(F.when(F.expr(fails), _BITS[name]).otherwise(0) for name, fails in RULES.items())
-    return measured.select(*carry, "_measured.*").withColumn("failure_bits", bits.cast("long"))
+    return measured.select(*carry, "_measured.*").withColumn("failure_bits", _failure_bits())
 
 
 def store_ledger(documents: DataFrame, path: str) -> DataFrame:
-    """Write the ledger as Parquet to a folder that does not exist yet, and read it from there."""
-    ledger = build_ledger(documents)
+    """Write the ledger as Parquet to a folder that does not exist yet, and read it from there.
+
+    Its ``evaluated_bits`` say which rules there were at the time.
+    """
+    evaluated = F.lit(sum(_BITS[name] for name in RULES)).cast("long")
+    ledger = build_ledger(documents).withColumn("evaluated_bits", evaluated)
     ledger.write.parquet(path)
     return documents.sparkSession.read.schema(ledger.schema).parquet(path)
 
 
+def read_ledger(spark: SparkSession, *paths: str) -> DataFrame:
+    """Stored ledgers as one, whatever their age.
+
+    An entry keeps its verdicts. Rules added since it was made are evaluated on its measurements, so
+    that a newer policy does not take them for passed.
+    """
+    added = _failure_bits().bitwiseAND(F.bitwise_not("evaluated_bits"))
+    bits = F.col("failure_bits").bitwiseOR(added)
+    return spark.read.parquet(*paths).withColumn("failure_bits", bits).drop("evaluated_bits")
+
+
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Add whether each entry is ``kept``, and the ``policy_version`` that decided it."""
     verdict = {"kept": policy.failures() == 0, "policy_version": F.lit(policy.version)}
@@ -145,6 +159,11 @@ def ablations(ledger: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     )
 
 
+def _failure_bits() -> Column:
+    bits = (F.when(F.expr(fails), _BITS[name]).otherwise(0) for name, fails in RULES.items())
+    return sum(bits).cast("long")
+
+
 def _measure(texts: pa.Array) -> pa.StructArray:
     words = split_words(texts)
     vocabulary = words.vocabulary

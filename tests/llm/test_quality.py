@@ -78,3 +78,16 @@ def test_standard_policy_agrees_with_the_quality_labels(spark, data_root):
     judged = [(verdicts[row["doc_id"]], row["quality"]) for row in read_records(folder, "labels")]
     agree = [verdict.kept == bool(good) for verdict, good in judged if not verdict.base_failed]
     assert sum(agree) >= 0.995 * len(agree)
+
+
+def test_an_older_ledger_keeps_its_verdicts_and_is_judged_by_newer_rules(
+    spark, tmp_path, monkeypatch
+):
+    old, new, shouted = str(tmp_path / "old"), str(tmp_path / "new"), text_of(1, 60).upper()
+    with monkeypatch.context() as earlier:
+        earlier.setattr(quality, "RULES", {"too_few_words": "n_words < 20"})
+        stored = quality.store_ledger(documents(spark, [(1, shouted), (2, text_of(2, 30))]), old)
+    assert rows(stored, "failure_bits") == [(0,), (0,)]
+    quality.store_ledger(documents(spark, [(3, text_of(2, 30)), (4, text_of(4, 60))]), new)
+    judged = quality.apply_policy(quality.read_ledger(spark, old, new))
+    assert rows(judged, "doc_id", "kept") == [(1, False), (2, True), (3, False), (4, True)]
