@@ -104,12 +104,14 @@ def start_host_incidents(
 
     Calls are matched with replies as in `start_reply_matching`, which also notes late rows in
     ``set_aside``. They join their host's run once no earlier call can still be waiting, so an
-    incident is upserted as it opens, grows and ends, and is never withdrawn. The result adds what
-    the remaining calls would come to if nothing more arrived.
+    incident is upserted as it opens, grows and ends, and is never withdrawn. Until then they are
+    carried from trigger to trigger in ``held``, so no trigger reads the history of ``judged``. The
+    result adds what the remaining calls would come to if nothing more arrived.
     """
     spark, checkpoint = calls.sparkSession, checkpoint_folder(output, "judged")
     no_runs = incidents.failure_runs(no_rows(spark, incidents.JUDGED_CALL), failures)
     latest_runs = SnapshotTable(spark, f"{output}/runs", no_runs.schema)
+    held = SnapshotTable(spark, f"{output}/held", incidents.JUDGED_CALL)
     raised = KeyedTable(spark, f"{output}/incidents", incidents.INCIDENT, ["first_call_id"])
 
     def settled_before(number: int) -> Column:
@@ -122,9 +124,12 @@ def start_host_incidents(
         carried = incidents.carried_calls(latest_runs.read())
         return incidents.failure_runs(new.union(carried), failures)
 
-    def extend_runs(judged: DataFrame, number: int) -> None:
-        latest_runs.replace(continued(judged.filter(settled_before(number + 1)), number), number)
+    def extend_runs(newly_judged: DataFrame, number: int) -> None:
+        judged, settled = newly_judged.union(held.read()), settled_before(number + 1)
+        latest_runs.replace(continued(judged.filter(settled), number), number)
         raised.upsert(incidents.incidents(latest_runs.read(), failures), number)
+        # This comes last, so that a replayed batch with work left finds the calls that it had.
+        held.replace(judged.filter(~settled), number)
 
     valid = parse_text_only(calls).filter(F.isnotnull("hostname") & (F.col("text") != ""))
     call = F.struct("received_at", "hostname")
@@ -207,7 +212,7 @@ def _start_session_table(
 
     The ``inputs`` pass through the same query beside their sessions, so that each is held against
     the very watermark that its session was. Those whose ``time`` is behind it are set aside.
-    ``follow_up`` gets all sessions closed so far in each batch, and may be run twice for one.
+    ``follow_up`` gets the sessions that each batch closes, and may be run twice for one batch.
     """
     spark, checkpoint = sessions.sparkSession, checkpoint_folder(output, name)
 
@@ -224,7 +229,7 @@ def _start_session_table(
                 set_aside.append(late, number)
             newly_closed = batch.filter(F.isnotnull("closed")).select("closed.*")
             if follow_up is not None:
-                follow_up(newly_closed.union(closed.read()), number)
+                follow_up(newly_closed, number)
             closed.append(newly_closed, number)
 
     def result() -> DataFrame:

@@ -21,7 +21,7 @@ from speechlog.session import session_settings
 from speechlog.sources.datasets import watch_table
 from speechlog.sources.events import stream_events, write_events
 from speechlog.sources.folders import watch_event_lines
-from speechlog.sources.tables import AppendTable, KeyedTable
+from speechlog.sources.tables import AppendTable, KeyedTable, SnapshotTable
 from speechlog.streaming import calls, intake, reports, summaries
 from speechlog.streaming.runner import RunOptions, checkpoint_folder
 from speechlog.streaming.sinks import ConsoleSink, TableSink, TranscriptSink
@@ -221,6 +221,30 @@ def test_an_incident_opens_grows_and_ends_across_stops(
     assert rows(spark.read.parquet(f"{output}/set_aside"), "call_id") == [(5,)]
 
 
+def test_judged_calls_wait_for_their_run_without_a_read_of_history(
+    spark, incoming_calls, drain, output, tmp_path, monkeypatch
+):
+    replies = Inbox(spark, tmp_path / "replies", schemas.REPLY)
+    watch = partial(drain, calls.start_host_incidents, incoming_calls.stream, replies.stream)
+    stored = KeyedTable(spark, f"{output}/incidents", INCIDENT, ["first_call_id"])
+    held = SnapshotTable(spark, f"{output}/held")
+    monkeypatch.delattr(AppendTable, "read")
+
+    def deliver(*failed, served):
+        valid = {"body": '{"text": "hi"}', "hostname": "h"}
+        incoming_calls.deliver(*(call(n, n) | valid for n in (*failed, served)))
+        replies.deliver({"call_id": served, "finished_at": at(served), "audio": b"x" * 101})
+
+    deliver(0, 1, 2, served=250)
+    watch()
+    assert rows(held.read(), "call_id") == [(0,), (1,), (2,)] and rows(stored.read()) == []
+    deliver(served=1_000)
+    with stopping_at("held", 3), pytest.raises(StreamingQueryException):
+        watch()
+    watch()
+    assert rows(stored.read()) == [("h", 0, at(0), at(2), at(250), 3)] and rows(held.read()) == []
+
+
 def test_an_alert_is_corrected_but_never_doubled(incoming_calls, drain):
     watch = partial(drain, calls.start_rate_alerts, incoming_calls.stream, limit=2)
     incoming_calls.deliver(call(1, 30), call(2, 40), call(2, 40), call(9, 86_400))
