@@ -1,5 +1,7 @@
 """A data folder: one Parquet table, ``<name>.parquet``, for each entry of `schemas.TABLES`."""
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -48,3 +50,10 @@ def watch_table(spark: SparkSession, path: str, schema: StructType, **options: s
     """
     reader = spark.readStream.schema(schema).options(**WATCH_DEFAULTS | options)
     return reader.parquet(path, recursiveFileLookup=True)
+
+
+def warn_of_hidden_files(spark: SparkSession, path: str) -> None:
+    """Warn if a watched folder has files whose names keep Spark from seeing them."""
+    if hidden := filesystem.hidden_names(spark, path):
+        example = f"{path}/{min(hidden)}"
+        warnings.warn(f"{len(hidden)} hidden files will not be streamed, such as {example}")

@@ -6,7 +6,6 @@ files costs more than reading them, so large folders should be packed once and r
 """
 
 import io
-import warnings
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 from pathlib import PurePosixPath
@@ -22,7 +21,13 @@ from speechlog.functions.audio import mime_type
 from speechlog.functions.text import is_blank
 from speechlog.plans.ordered import running_sum
 from speechlog.sources import filesystem
-from speechlog.sources.datasets import WATCH_DEFAULTS, no_rows, read_table, watch_table
+from speechlog.sources.datasets import (
+    WATCH_DEFAULTS,
+    no_rows,
+    read_table,
+    warn_of_hidden_files,
+    watch_table,
+)
 
 PACKED_SUFFIX = ".parquet"
 
@@ -56,14 +61,11 @@ def watch_event_lines(spark: SparkSession, path: str, **options: str) -> DataFra
     parallel: ``split`` orders a file's pieces, and within a piece rows come in line order.
 
     Files count however old they are. Spark cannot watch those whose names begin with ``_`` or
-    ``.``, so there is a warning if any are present at the start; the batch jobs do read them.
+    ``.``, so they are warned of, here and by `StreamJob.wait`; the batch jobs do read them.
     """
     if is_packed(path):
         return lines_of_files(watch_table(spark, path, schemas.EVENT_FILE, **options))
-    if hidden := filesystem.hidden_names(spark, path):
-        warnings.warn(
-            f"{len(hidden)} hidden files will not be streamed, such as {path}/{hidden[0]}"
-        )
+    warn_of_hidden_files(spark, path)
     reader = spark.readStream.options(**WATCH_DEFAULTS | options)
     lines = reader.text(path, recursiveFileLookup=True).select(
         _file_name().alias("source_file"),

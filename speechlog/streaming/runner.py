@@ -1,5 +1,6 @@
 """Starting, supervising and stopping streaming queries."""
 
+import re
 import threading
 from collections.abc import Callable, Iterable, Mapping
 from concurrent import futures
@@ -9,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from speechlog.session import session_settings
+from speechlog.sources.datasets import warn_of_hidden_files
 from speechlog.sources.tables import Commits
 
 BatchHandler = Callable[[DataFrame, int], object]
 
 _STARTING = threading.Lock()
 
+_FILE_SOURCE = re.compile(r"FileStreamSource\[(.*)\]")
+
 # State lives on disk rather than on the heap, and a trigger saves only what it changed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -30,12 +34,14 @@ class RunOptions:
 
     ``drain`` processes what has arrived and then stops. Otherwise the job runs until stopped, at
     each query's own pace or every ``interval``. ``settings`` are Spark settings for this job only;
-    its shuffle partitions and state store, by default RocksDB, are fixed at its first start.
+    its shuffle partitions and state store, by default RocksDB, are fixed at its first start. Its
+    folders are searched for files that Spark cannot watch every ``hidden_check_seconds``.
     """
 
     drain: bool = False
     interval: str | None = None
     settings: Mapping[str, str] = field(default_factory=dict)
+    hidden_check_seconds: int = 300
 
 
 @dataclass(frozen=True)
@@ -61,7 +67,8 @@ class StreamJob:
     ) -> None:
         self.queries: list[StreamingQuery] = []
         self.result = result
-        self._drain = options.drain
+        self._spark = spark
+        self._options = options
         try:
             for spec in specs:
                 checkpoint = checkpoint_folder(output, spec.name)
@@ -74,13 +81,16 @@ class StreamJob:
         """Block until all queries have drained or, when running for good, until any of them ends.
 
         A query's failure is raised. Whatever ends the wait, an interrupt too, stops all queries.
+        A job that runs for good meanwhile warns of hidden files that appear in its folders.
         """
-        until = futures.FIRST_EXCEPTION if self._drain else futures.FIRST_COMPLETED
         # Other threads block on the JVM, since an interrupt would break this thread's connection.
         with futures.ThreadPoolExecutor(len(self.queries)) as threads:
             try:
                 endings = [threads.submit(query.awaitTermination) for query in self.queries]
-                futures.wait(endings, return_when=until)
+                if self._options.drain:
+                    futures.wait(endings, return_when=futures.FIRST_EXCEPTION)
+                else:
+                    self._supervise(endings)
             finally:
                 self.stop()
         for ending in endings:
@@ -91,6 +101,17 @@ class StreamJob:
         for query in self.queries:
             query.stop()
 
+    def _supervise(self, endings: list[futures.Future]) -> None:
+        pause = self._options.hidden_check_seconds
+        while not futures.wait(endings, pause, futures.FIRST_COMPLETED).done:
+            for folder in self._watched_folders():
+                warn_of_hidden_files(self._spark, folder)
+
+    def _watched_folders(self) -> set[str]:
+        reports = filter(None, (query.lastProgress for query in self.queries))
+        sources = (source.description for report in reports for source in report.sources)
+        return {found[1] for found in map(_FILE_SOURCE.fullmatch, sources) if found}
+
 
 def checkpoint_folder(output: str, name: str) -> str:
     """Where a query keeps its progress and state. Batch numbers tie it to the tables beside it."""
