@@ -1,9 +1,12 @@
 """The ``warc`` format for ``spark.read`` and ``DataFrame.write``.
 
-``payload``, ``file`` and ``offset`` are columns of their own. Every other column is a header: one
-of `HEADERS`, or else the header of the column's name with dashes for underscores. Columns that
-begin with ``http_``, such as ``http_status`` and ``http_content_type``, are read from the head of
-the captured HTTP message. A header that is absent, or no number that its column can hold, is null.
+``file``, ``offset``, ``payload`` and ``body`` are columns of their own. The payload is as it was
+sent; the body is the same without chunking and compression, or null where `decoded_body` says so.
+
+Every other column is a header: one of `HEADERS`, or else the header of the column's name with
+dashes for underscores. Columns that begin with ``http_``, such as ``http_status`` and
+``http_content_type``, are read from the head of the captured HTTP message. A header that is absent,
+or no number that its column can hold, is null.
 
 Tasks open files through PyArrow, so a location is a local path or any URI that it supports.
 """
@@ -25,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from speechlog.llm.warc.bodies import decoded_body
 from speechlog.llm.warc.records import DamagedArchive, Record, format_record, gzip_member, scan
 
 # Column names for the standard's own headers.
@@ -44,6 +48,8 @@ SCHEMA = (
     "http_status int, http_content_type string, file string, offset long, payload binary"
 )
 
+MAX_BODY_BYTES = 128 << 20
+
 _ENDINGS = (".warc", ".warc.gz")
 _UNFINISHED = ".open"
 _BATCH_ROWS = 2_048
@@ -51,6 +57,7 @@ _BATCH_BYTES = 8 << 20
 _BUFFER_BYTES = 1 << 18
 _LEAST_CUT_BYTES = 1 << 20
 _HTTP = "http_"
+_CONTENTS = ("payload", "body")
 _INTEGER = re.compile(r"-?[0-9]{1,20}")
 
 _COMPARISONS: dict[type, Callable[[object, object], bool]] = {
@@ -76,9 +83,10 @@ def read_warc(
     """The records of one archive, or of all archives under a folder, that satisfy ``where``.
 
     Conditions on a record's headers are decided before its block is touched, and those on HTTP
-    headers before the body is. No body is decoded unless ``schema`` has ``payload``. Tasks read
-    about ``partition_bytes``: small files together, and large compressed ones in byte ranges. A
-    damaged archive fails the read, and a folder without archives gives no rows.
+    headers before the payload is. None is read unless ``schema`` has ``payload`` or ``body``, and a
+    body that inflates beyond ``max_body_bytes`` is null. Tasks read about ``partition_bytes``:
+    small files together, and large compressed ones in byte ranges. A damaged archive fails the
+    read, and a folder without archives gives no rows.
     """
     register(spark)
     options = {"partitions": spark.sparkContext.defaultParallelism} | options
@@ -123,7 +131,8 @@ class WarcSource(api.DataSource):
     def reader(self, schema: StructType) -> "WarcReader":
         partition_bytes = int(self.options.get("partition_bytes", 128 << 20))
         partitions = int(self.options.get("partitions", 1))
-        return WarcReader(self.options["path"], schema, partition_bytes, partitions)
+        max_body_bytes = int(self.options.get("max_body_bytes", MAX_BODY_BYTES))
+        return WarcReader(self.options["path"], schema, partition_bytes, partitions, max_body_bytes)
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
@@ -150,14 +159,20 @@ class WarcReader(api.DataSourceReader):
     """Reads headers first, and a block only if its record is wanted."""
 
     def __init__(
-        self, path: str, schema: StructType, partition_bytes: int, partitions: int
+        self,
+        path: str,
+        schema: StructType,
+        partition_bytes: int,
+        partitions: int,
+        max_body_bytes: int = MAX_BODY_BYTES,
     ) -> None:
         self._path = path
         self._partition_bytes = partition_bytes
         self._partitions = partitions
+        self._max_body_bytes = max_body_bytes
         self._schema = to_arrow_schema(schema)
         self._bits = {f.name: f.type.bit_width for f in self._schema if pa.types.is_integer(f.type)}
-        self._with_payload = "payload" in schema.names
+        self._contents = [name for name in _CONTENTS if name in schema.names]
         self._headers, self._http_headers = {}, {}
         for name in schema.names:
             headers = self._http_headers if name.startswith(_HTTP) else self._headers
@@ -193,7 +208,7 @@ class WarcReader(api.DataSourceReader):
         for path, span in partition.parts:
             for row in self._rows(path, span):
                 rows.append(row)
-                size += len(row.get("payload", b""))
+                size += sum(len(row.get(name) or b"") for name in _CONTENTS)
                 if len(rows) >= _BATCH_ROWS or size >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, self._schema)
                     rows, size = [], 0
@@ -219,7 +234,11 @@ class WarcReader(api.DataSourceReader):
             row |= self._values(record.http_headers(), self._http_headers)
         if not all(_holds(condition, row) for condition in self._http_filters):
             return None
-        return row | {"payload": record.payload()} if self._with_payload else row
+        if self._contents:
+            row["payload"] = record.payload()
+        if "body" in self._contents:
+            row["body"] = decoded_body(row["payload"], record.http_headers(), self._max_body_bytes)
+        return row
 
     def _values(self, found: dict[str, str], columns: dict[str, str]) -> dict:
         row = {name: found.get(header) for name, header in columns.items()}
@@ -302,7 +321,7 @@ def _subject(condition: api.Filter) -> str | None:
     if isinstance(condition, api.Not):
         return _subject(condition.child)
     known = isinstance(condition, (*_COMPARISONS, api.IsNull, api.IsNotNull, api.EqualNullSafe))
-    decidable = known and len(condition.attribute) == 1 and condition.attribute != ("payload",)
+    decidable = known and len(condition.attribute) == 1 and condition.attribute[0] not in _CONTENTS
     return condition.attribute[0] if decidable else None
 
 
