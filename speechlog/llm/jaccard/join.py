@@ -10,7 +10,7 @@ from speechlog.llm.jaccard.neighbourhoods import linkable, neighbourhoods, sketc
 from speechlog.llm.jaccard.regions import final_regions
 from speechlog.llm.jaccard.shingles import JoinSettings, described
 from speechlog.llm.jaccard.tiles import region_links
-from speechlog.plans.broadcasting import broadcast_if_small
+from speechlog.plans.broadcasting import broadcast_if_small, lookup_join
 from speechlog.plans.components import connected_components
 from speechlog.plans.ordered import first_per_group
 from speechlog.sources.workspace import WorkingTables, materialize
@@ -51,7 +51,7 @@ def jaccard_join(
         links = tables.write(region_links(regions, sets, settings, count_links, tables))
         verdicts = tables.write(_class_verdicts(classes, sets, links, tables))
 
-        joined = members.join(verdicts, "fingerprint", "left").select(
+        joined = lookup_join(members, verdicts, ["fingerprint"], "doc_id", "left").select(
             "doc_id",
             F.col("size").alias("n_shingles"),
             F.coalesce("component_id", "doc_id").alias("component_id"),

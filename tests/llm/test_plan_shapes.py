@@ -43,7 +43,13 @@ def test_the_ledger_takes_one_pass_and_no_shuffle(plans):
 
 
 @pytest.mark.parametrize(
-    "query", [queries.source_mix, queries.chat_perspectives, queries.page_archive]
+    "query",
+    [
+        queries.source_mix,
+        queries.chat_perspectives,
+        queries.page_archive,
+        queries.near_copy_classes,
+    ],
 )
 def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, data_root, monkeypatch, query):
     folder = str(data_root / "sf0.001")
