@@ -10,6 +10,7 @@ from speechlog.llm.jaccard.neighbourhoods import linkable, neighbourhoods, sketc
 from speechlog.llm.jaccard.regions import final_regions
 from speechlog.llm.jaccard.shingles import JoinSettings, described
 from speechlog.llm.jaccard.tiles import region_links
+from speechlog.llm.words import small_batches
 from speechlog.plans.broadcasting import broadcast_if_small, lookup_join
 from speechlog.plans.components import connected_components
 from speechlog.plans.ordered import first_per_group
@@ -34,7 +35,7 @@ def jaccard_join(
     other columns are ignored, and an empty table gives an empty result.
     """
     texts = documents.select("doc_id", "text").filter(F.col("doc_id").isNotNull())
-    with WorkingTables() as tables:
+    with small_batches(documents.sparkSession), WorkingTables() as tables:
         sketches = tables.write(_as_sets(texts, settings, partial(sketch_size, settings=settings)))
         members = tables.write(sketches.drop("shingles").distinct())
         classes = tables.write(

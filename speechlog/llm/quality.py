@@ -15,8 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speechlog.llm.words import PIECE_BYTES, Words, per_text, scramble, split_words, struct_array
-from speechlog.session import session_settings
+from speechlog.llm.words import Words, per_text, scramble, small_batches, split_words, struct_array
 
 MEASUREMENTS = (
     "n_words",
@@ -104,9 +103,7 @@ def store_ledger(documents: DataFrame, path: str) -> DataFrame:
     """
     evaluated = F.lit(sum(_BITS[name] for name in RULES)).cast("long")
     ledger = build_ledger(documents).withColumn("evaluated_bits", evaluated)
-    # Texts are measured a piece at a time, so larger batches would only take up memory.
-    small_batches = {"spark.sql.execution.arrow.maxBytesPerBatch": str(PIECE_BYTES)}
-    with session_settings(documents.sparkSession, small_batches):
+    with small_batches(documents.sparkSession):
         ledger.write.parquet(path)
     return documents.sparkSession.read.schema(ledger.schema).parquet(path)
 

@@ -5,6 +5,7 @@ per distinct word of a piece and then spread over the word's occurrences by arra
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -12,9 +13,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from speechlog.session import session_settings
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 PIECE_BYTES = 3 << 20
@@ -38,6 +41,11 @@ def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[pa.Array
         pa.default_memory_pool().release_unused()
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, send Python about one piece at a time. More would only take up memory."""
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(PIECE_BYTES)})
+
+
 def per_text(work: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str) -> Column:
     """Apply ``work``, which gives one value for each text of a piece, to a column of texts."""
 
